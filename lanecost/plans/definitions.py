@@ -1,0 +1,29 @@
+"""The plain SQL definitions of the queries, which tests run on DuckDB and compare with Spark's results.
+
+A definition reads input tables and other definitions by name, and lists the latter in a line
+such as ``-- uses: processed_orders``.
+"""
+
+import re
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def definition_files(*more_folders: Path) -> dict[str, Path]:
+    """The file of every definition by name, from this package and any further folders."""
+    return {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql")}
+
+
+def sql_definition(name: str, *more_folders: Path) -> str:
+    """One statement that needs only the input tables, with all that it uses as named subqueries."""
+    files, ordered = definition_files(*more_folders), {}
+
+    def include(part: str) -> None:
+        text = files[part].read_text(encoding="utf-8")
+        for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
+            include(used)
+        ordered.setdefault(part, text)
+
+    include(name)
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in ordered.items()) + f"\nSELECT * FROM {name}"
