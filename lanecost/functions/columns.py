@@ -17,6 +17,8 @@ def named(**expressions: Sql | Column) -> list[Column]:
 
 def derive(rows: DataFrame, /, **expressions: Sql | Column) -> DataFrame:
     """Append new columns. Each may use the ones named before it."""
+    if all(isinstance(value, str) for value in expressions.values()):
+        return rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in expressions.items()))
     return rows.select("*", *named(**expressions))
 
 

@@ -15,8 +15,11 @@ MEAN_RADIUS_KM = 6371.0
 _RADIUS = double(EQUATORIAL_RADIUS_KM)
 _F = double(FLATTENING)
 _E2 = double(FLATTENING * (2 - FLATTENING))
+_SECOND_HARMONIC = "_gap_cos * (2 * _mid * _mid - 1)"
 
 Point = tuple[Sql, Sql]
+# Named terms that one projection computes for the later ones.
+Stage = dict[str, Sql]
 
 
 def is_located(lat: Sql, lng: Sql) -> Sql:
@@ -48,68 +51,85 @@ def with_geodesic_km(rows: DataFrame, name: str, start: Point, end: Point) -> Da
     solution is a fixed formula in generated code. That costs less than shuffling items to a table
     of distinct routes. Every term is symmetric, so direction does not change even the last digit.
     """
-    terms = {
-        **_endpoint_terms(start, end),
-        "_gap0": f"least(_lng_gap / sqrt(1 - {_E2} * _cosines), pi())",
-        **_sphere_terms(0),
-        "_step0": share(f"_lng_gap - _gap0 + {_F} * _sin_azimuth0 * _arc0", "_slope0"),
-        "_gap1": "least(_gap0 + _step0, pi())",
-        **_sphere_terms(1),
-        **_ellipsoid_terms(),
-    }
-    length = f"if({is_located(*start)} AND {is_located(*end)}, least(_km, {double(POLE_TO_POLE_KM)}), NULL)"
+    columns = rows.columns
+    for stage in (*_latitude_stages(start, end), *_newton_stages(), *_ellipsoid_stages()):
+        rows = derive(rows, **stage)
+    length = f"if({is_located(*start)} AND {is_located(*end)}, {_length_km()}, NULL)"
     # A later filter on the distance stops at the generator. Pushed any further, it would be
     # rewritten with every term spelled out at each of its uses, which grows exponentially.
-    return derive(rows, **terms).selectExpr("*", f"explode(array({length})) AS {name}").drop(*terms)
+    return rows.selectExpr(*(f"`{column}`" for column in columns), f"explode(array({length})) AS {name}")
 
 
-def _endpoint_terms(start: Point, end: Point) -> dict[str, Sql]:
-    """The reduced latitudes and the longitude gap, folded to at most half a turn."""
+def _latitude_stages(start: Point, end: Point) -> list[Stage]:
+    """The reduced latitudes, the longitude gap, and a first guess of that gap on the auxiliary sphere."""
     (lat1, lng1), (lat2, lng2) = start, end
+    degrees = f"abs({lng1} % 360 - {lng2} % 360) % 360"
+    cosines = f"cos(_beta1) * cos(_beta2) * int(abs({lat1}) < 90 AND abs({lat2}) < 90)"
+    return [
+        {
+            "_beta1": f"atan((1 - {_F}) * tan(radians({lat1})))",
+            "_beta2": f"atan((1 - {_F}) * tan(radians({lat2})))",
+            "_lng_gap": f"radians(least({degrees}, 360 - {degrees}))",
+        },
+        {
+            "_sines": "sin(_beta1) * sin(_beta2)",
+            "_cosines": cosines,
+            "_hav_latitude": "pow(sin((_beta1 - _beta2) * 0.5D), 2)",
+            "_guess": f"least(_lng_gap / sqrt(1 - {_E2} * ({cosines})), pi())",
+        },
+    ]
+
+
+def _great_circle(gap: str) -> Stage:
+    """The arc on the auxiliary sphere for a longitude gap there, and its azimuth at the equator."""
+    haversine = f"least(_hav_latitude + _cosines * pow(sin({gap} * 0.5D), 2), 1D)"
+    sine = f"2 * sqrt({haversine} * (1 - {haversine}))"
     return {
-        "_beta1": f"atan((1 - {_F}) * tan(radians({lat1})))",
-        "_beta2": f"atan((1 - {_F}) * tan(radians({lat2})))",
-        "_degrees": f"abs({lng1} % 360 - {lng2} % 360) % 360",
-        "_lng_gap": "radians(least(_degrees, 360 - _degrees))",
-        "_sines": "sin(_beta1) * sin(_beta2)",
-        "_cosines": f"if(abs({lat1}) = 90 OR abs({lat2}) = 90, 0D, cos(_beta1) * cos(_beta2))",
-        "_hav_difference": "pow(sin((_beta1 - _beta2) * 0.5D), 2)",
-        "_hav_sum": "pow(sin((_beta1 + _beta2) * 0.5D), 2)",
+        f"{gap}_arc": f"2 * asin(sqrt({haversine}))",
+        f"{gap}_sin": sine,
+        f"{gap}_cos": f"1 - 2 * {haversine}",
+        f"{gap}_azimuth_sin": f"least({share(f'_cosines * sin({gap})', sine)}, 1D)",
     }
 
 
-def _sphere_terms(n: int) -> dict[str, Sql]:
-    """The great circle on the auxiliary sphere for the n-th guess of the longitude gap there.
+def _turn(gap: str) -> Sql:
+    """The rate at which the azimuth's sine changes with the gap."""
+    return share(f"_cosines * cos({gap}) - pow({gap}_azimuth_sin, 2) * {gap}_cos", f"{gap}_sin")
 
-    ``turn`` and ``slope`` are the rates at which the azimuth's sine and the longitude reached on
-    the ellipsoid change with that guess.
-    """
-    return {
-        f"_sin_half{n}": f"sqrt(_hav_difference + _cosines * pow(sin(_gap{n} * 0.5D), 2))",
-        f"_cos_half{n}": f"sqrt(_hav_sum + _cosines * pow(cos(_gap{n} * 0.5D), 2))",
-        f"_arc{n}": f"2 * atan2(_sin_half{n}, _cos_half{n})",
-        f"_sin_arc{n}": f"2 * _sin_half{n} * _cos_half{n}",
-        f"_cos_arc{n}": f"1 - 2 * _sin_half{n} * _sin_half{n}",
-        f"_sin_azimuth{n}": share(f"_cosines * sin(_gap{n})", f"_sin_arc{n}"),
-        f"_turn{n}": share(f"_cosines * cos(_gap{n}) - pow(_sin_azimuth{n}, 2) * _cos_arc{n}", f"_sin_arc{n}"),
-        f"_slope{n}": f"1 - {_F} * (pow(_sin_azimuth{n}, 2) + _arc{n} * _turn{n})",
-    }
 
+def _slope(gap: str, turn: Sql) -> Sql:
+    """The rate at which the longitude reached on the ellipsoid changes with the gap."""
+    return f"1 - {_F} * (pow({gap}_azimuth_sin, 2) + {gap}_arc * {turn})"
 
-def _ellipsoid_terms() -> dict[str, Sql]:
-    """The length of the last guess's geodesic, extended by the longitude that it still misses."""
-    return {
-        "_cos2_azimuth": "1 - pow(_sin_azimuth1, 2)",
-        "_cos_mid": f"_cos_arc1 - {share('2 * _sines', '_cos2_azimuth')}",
-        "_second": "_cos_arc1 * (2 * _cos_mid * _cos_mid - 1)",
-        "_third": "_cos_mid * (4 * _sin_arc1 * _sin_arc1 - 3) * (4 * _cos_mid * _cos_mid - 3)",
-        "_k": f"1 - 2 / (1 + sqrt(1 + _cos2_azimuth * ({_E2} / (1 - {_E2}))))",
-        "_a": "(1 + 0.25D * _k * _k) / (1 - _k)",
-        "_b": "_k * (1 - 0.375D * _k * _k)",
-        "_c": f"{_F} / 16 * _cos2_azimuth * (4 + {_F} * (4 - 3 * _cos2_azimuth))",
-        "_shortening": "_b * _sin_arc1 * (_cos_mid + 0.25D * _b * (_second - 1 / 6 * _b * _third))",
-        "_swept": "_arc1 + _c * _sin_arc1 * (_cos_mid + _c * _second)",
-        "_miss": f"_lng_gap - _gap1 + (1 - _c) * {_F} * _sin_azimuth1 * _swept",
-        "_extension": f"_miss * (_sin_azimuth1 + 0.5D * _turn1 * {share('_miss', '_slope1')})",
-        "_km": f"{_RADIUS} * ((1 - {_F}) * _a * (_arc1 - _shortening) + _extension)",
-    }
+
+def _newton_stages() -> list[Stage]:
+    miss = f"_lng_gap - _guess + {_F} * _guess_azimuth_sin * _guess_arc"
+    improved = f"least(_guess + {share(miss, _slope('_guess', _turn('_guess')))}, pi())"
+    return [_great_circle("_guess"), {"_gap": improved}, _great_circle("_gap")]
+
+
+def _ellipsoid_stages() -> list[Stage]:
+    """Vincenty's series terms, and the longitude by which the improved geodesic still misses."""
+    azimuth_cos2 = "(1 - pow(_gap_azimuth_sin, 2))"
+    swept = f"_gap_arc + _c * _gap_sin * (_mid + _c * {_SECOND_HARMONIC})"
+    return [
+        {
+            "_mid": f"_gap_cos - {share('2 * _sines', azimuth_cos2)}",
+            "_k": f"1 - 2 / (1 + sqrt(1 + {azimuth_cos2} * ({_E2} / (1 - {_E2}))))",
+            "_c": f"{_F} / 16 * {azimuth_cos2} * (4 + {_F} * (4 - 3 * {azimuth_cos2}))",
+            "_turn": _turn("_gap"),
+        },
+        {
+            "_b": "_k * (1 - 0.375D * _k * _k)",
+            "_miss": f"_lng_gap - _gap + (1 - _c) * {_F} * _gap_azimuth_sin * ({swept})",
+        },
+    ]
+
+
+def _length_km() -> Sql:
+    """The improved geodesic's length, extended to second order by the longitude that it misses."""
+    third_harmonic = "_mid * (4 * _gap_sin * _gap_sin - 3) * (4 * _mid * _mid - 3)"
+    shortening = f"_b * _gap_sin * (_mid + _b / 4 * ({_SECOND_HARMONIC} - _b / 6 * {third_harmonic}))"
+    length = f"(1 - {_F}) * (1 + _k * _k / 4) / (1 - _k) * (_gap_arc - {shortening})"
+    extension = f"_miss * (_gap_azimuth_sin + _turn / 2 * {share('_miss', _slope('_gap', '_turn'))})"
+    return f"least({_RADIUS} * ({length} + {extension}), {double(POLE_TO_POLE_KM)})"

@@ -61,8 +61,12 @@ class _System:
         rows = derive(rows, seller="concat('s', seller_id)", month=f"concat('m', {month_label('purchase_ts')})")
         sums = named(items="count(*)", **{f"sum{i}": f"sum(double({_VARIABLES[i]}))" for i in _EACH})
         cross = [f"sum(double({a}) * {b})" for a in _VARIABLES for b in _VARIABLES]
-        products = materialize(rows.groupBy("product_id").agg(*sums, *named(cross=f"array({listed(cross)})")), "products")
-        means = products.select("product_id", *named(size="items", **{f"mean{i}": f"sum{i} / items" for i in _EACH}))
+        products = rows.groupBy("product_id").agg(*sums, *named(cross=f"array({listed(cross)})"))
+        # Every round shuffles by product, so the long text ids give way to numbers.
+        products = materialize(derive(products, product="monotonically_increasing_id()"), "products")
+        means = products.selectExpr(
+            "product_id", "product", "items AS size", *(f"sum{i} / items AS mean{i}" for i in _EACH)
+        )
 
         memberships = rows.selectExpr("*", "explode(array(seller, month)) AS node")
         links = materialize(memberships.groupBy("product_id", "node").agg(*sums).join(means, "product_id"), "links")
@@ -78,11 +82,14 @@ class _System:
         nodes = materialize(nodes, "nodes")
 
         n_obs, product_count, raw, within = products.selectExpr(
-            total("items"), "count(*)", _matrix("cross[{i} * 3 + {j}]"), _matrix("cross[{i} * 3 + {j}] - sum{i} * sum{j} / items")
+            total("items"),
+            "count(*)",
+            _matrix("cross[{i} * 3 + {j}]"),
+            _matrix("cross[{i} * 3 + {j}] - sum{i} * sum{j} / items"),
         ).first()
         node_counts = nodes.selectExpr("count_if(node LIKE 's%')", "count_if(node LIKE 'm%')").first()
         return cls(
-            links=links.select("product_id", "node", "items", "size"),
+            links=links.select("product", "node", "items", "size"),
             overlaps=materialize(overlaps, "overlaps"),
             nodes=nodes.where("diagonal > 0"),
             within_products=np.array(within),
@@ -93,10 +100,10 @@ class _System:
     def with_image(self, state: DataFrame) -> DataFrame:
         """Add ``image``, the matrix times each variable's ``direction``."""
         directions = state.select("node", *(f"direction{i}" for i in _EACH))
-        product_means = self.links.join(directions, "node").groupBy("product_id").agg(
+        product_means = self.links.join(directions, "node").groupBy("product").agg(
             *named(**{f"mean{i}": f"sum(items * direction{i} / size)" for i in _EACH})
         )
-        absorbed = self.links.join(product_means, "product_id").selectExpr(
+        absorbed = self.links.join(product_means, "product").selectExpr(
             "node", *(f"-items * mean{i} AS part{i}" for i in _EACH)
         )
         shared = self.overlaps.join(directions, "node").selectExpr("other", *(f"items * direction{i}" for i in _EACH))

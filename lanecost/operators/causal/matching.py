@@ -8,7 +8,6 @@ items that shipped free after the policy. Strata need no pairing of items and us
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +34,14 @@ _CATEGORICAL = ["product_category_name", "customer_state", "seller_state"]
 
 
 def with_propensity(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``log_odds`` of shipping free, from a logistic model of what is shipped and where."""
-    rows = derive(rows.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
+    """Each row's order, cell and price with its ``log_odds`` of shipping free, given what goes where."""
+    weighed = derive(rows.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
+    rows = materialize(weighed.select("order_id", *CELL_KEY, "price", *_NUMERIC, *_CATEGORICAL), "covariates")
     if rows.select("treated").distinct().count() < 2:
         return derive(rows, log_odds="0D")
-    encoded = FeatureLayout.fit(rows, list(_NUMERIC), _CATEGORICAL).with_vector(rows)
-    model = LogisticRegression(labelCol="treated", regParam=0.01).fit(encoded)
-    return model.transform(encoded).select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    layout = FeatureLayout.fit(rows, list(_NUMERIC), _CATEGORICAL)
+    model = LogisticRegression(labelCol="treated", regParam=0.01).fit(layout.with_sparse_vector(rows))
+    return layout.with_linear_score(rows, "log_odds", model.intercept, model.coefficients.toArray())
 
 
 def matched_effect(

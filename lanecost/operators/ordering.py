@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecost.functions.columns import Sql, derive, named
+from lanecost.operators.partitioning import shuffle_partitions
 from lanecost.sources.scratch import materialize
 
 
@@ -20,6 +21,11 @@ def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return derive(rows.repartitionByRange(*order), block="spark_partition_id()")
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Partition for windows over ``block``, which hashing would sometimes pile into one task."""
+    return blocks.repartitionById(shuffle_partitions(blocks), "block")
+
+
 def sum_before(amount: Sql, window: Sql) -> Sql:
     """The running sum over the rows before this one in a window such as ``ORDER BY block``."""
     return f"(sum({amount}) OVER ({window} ROWS UNBOUNDED PRECEDING) - {amount})"
@@ -32,4 +38,4 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
     # One row per shuffle partition, however large the table is.
     offsets = F.broadcast(sizes.select("block", *named(offset=sum_before("size", "ORDER BY block"))))
     position = F.col("offset") + F.row_number().over(Window.partitionBy("block").orderBy(*order))
-    return blocks.join(offsets, "block").withColumn(name, position).drop("block", "offset")
+    return one_task_per_block(blocks).join(offsets, "block").withColumn(name, position).drop("block", "offset")

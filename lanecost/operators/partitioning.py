@@ -1,13 +1,17 @@
-"""Partitioning for steps that do much work on few bytes."""
+"""Partitioning for the few steps where Spark's own choice would leave cores idle."""
 
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions per shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Hash rows over all cores before a step that multiplies them.
 
     Adaptive execution sizes partitions by their bytes and would put such rows into very few tasks.
+    The count differs from the session's, or Spark would drop this shuffle as a repeat of the last.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)) * 2, *key)

@@ -7,7 +7,7 @@ few very dear shipments.
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 
 from lanecost.functions.columns import derive, double
@@ -19,6 +19,8 @@ from lanecost.sources.schemas import ITEM_KEY
 # Paid shipments from this day on are kept out of training, to measure the estimates.
 TEST_FROM = date(2018, 10, 1)
 
+# MLlib solves the normal equations in one pass up to this width, and has to iterate beyond it.
+_MAX_ONE_PASS_FEATURES = 4_096
 _NUMERIC = {
     "weight": "log1p(greatest(product_weight_g, 0) / 1000)",
     "distance": "log1p(distance_km / 1000)",
@@ -47,9 +49,12 @@ def freight_estimates(facts: DataFrame, products: DataFrame, test_from: date = T
     if cheapest == dearest:
         return derive(facts.select(*columns), estimated_freight=double(cheapest or FALLBACK_FREIGHT))
 
-    weighed = facts.join(products.select("product_id", "product_weight_g"), "product_id", "left")
-    encoded = FeatureLayout.fit(training, list(_NUMERIC), _CATEGORICAL).with_vector(derive(weighed, **_NUMERIC))
-    model = LinearRegression(regParam=0.002).fit(derive(encoded.where("role = 'train'"), label="ln(freight_value)"))
+    layout = FeatureLayout.fit(training, list(_NUMERIC), _CATEGORICAL)
+    rows = derive(facts.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
+    examples = layout.with_sparse_vector(derive(rows.where("role = 'train'"), label="ln(freight_value)"))
+    regression = GeneralizedLinearRegression if len(layout.names) <= _MAX_ONE_PASS_FEATURES else LinearRegression
+    model = regression(regParam=0.002).fit(examples)
+    predicted = layout.with_linear_score(rows, "log_freight", model.intercept, model.coefficients.toArray())
     # Unusual inputs must not carry an estimate outside the range that was ever paid.
-    estimate = f"greatest(least(rint(exp(prediction) * 100) / 100, {double(dearest)}), {double(cheapest)})"
-    return model.transform(encoded).selectExpr(*columns, f"{estimate} AS estimated_freight")
+    estimate = f"greatest(least(rint(exp(log_freight) * 100) / 100, {double(dearest)}), {double(cheapest)})"
+    return predicted.selectExpr(*columns, f"{estimate} AS estimated_freight")

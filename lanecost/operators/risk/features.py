@@ -4,12 +4,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecost.errors import UnusableDataError
-from lanecost.functions.columns import Sql, derive, listed, named
+from lanecost.functions.columns import Sql, derive, double, listed, named
 from lanecost.sources.schemas import ITEM_KEY
 
 NUMERIC_FEATURES = ["distance_km", "price", "freight_value", "payment_installments", "order_month"]
@@ -96,7 +97,7 @@ class FeatureLayout:
 
     def with_point(self, rows: DataFrame) -> DataFrame:
         """Add ``point``."""
-        lists = {f"_{name}_levels": _text_array(levels) for name, levels in self.levels.items()}
+        lists = {f"_{name}_levels": _constant(levels, "array<string>") for name, levels in self.levels.items()}
         codes = [f"greatest(array_position(_{name}_levels, {name}) - 1, 0)" for name in self.levels]
         point = f"array({listed([f'double({value})' for value in (*self.numeric, *codes)])})"
         return derive(rows, **lists, point=point).drop(*lists)
@@ -110,14 +111,37 @@ class FeatureLayout:
         return f"concat({listed(blocks)})"
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the MLlib vector of each row."""
+        """Add ``features`` as a dense vector, in which trees look up a position fastest."""
         return self.with_point(rows).withColumn("features", array_to_vector(F.expr(self.widen()))).drop("point")
 
+    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` as a sparse vector, so that fitting a linear model skips the zeros."""
+        inputs = {f"_number{axis}": F.expr(f"point[{axis}]") for axis in range(len(self.numeric))}
+        # The encoder leaves out the last level, so the base level's code is moved to the end.
+        codes = {f"_code{start}": (code, size + 1) for code, start, size in self._blocks("point") if size}
+        indexed = [
+            F.expr(f"pmod({code} - 1, {n})").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n}})
+            for name, (code, n) in codes.items()
+        ]
+        encoded = self.with_point(rows).select("*", *named(**inputs), *indexed)
+        indicators = [f"{name}_indicators" for name in codes]
+        if codes:
+            encoded = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(encoded).transform(encoded)
+        assembled = VectorAssembler(inputCols=[*inputs, *indicators], outputCol="features").transform(encoded)
+        return assembled.select(*rows.columns, "features")
+
+    def with_linear_score(self, rows: DataFrame, name: str, intercept: float, weights: Sequence[float]) -> DataFrame:
+        """Add a linear model's output by looking up each level's weight, without building a vector."""
+        terms = [double(intercept), *(f"_weights[{axis}] * point[{axis}]" for axis in range(len(self.numeric)))]
+        terms += [f"if({code} > 0, _weights[{start - 1} + {code}], 0D)" for code, start, _ in self._blocks("point")]
+        weighted = derive(self.with_point(rows), _weights=_constant(list(map(float, weights)), "array<double>"))
+        return derive(weighted, **{name: " + ".join(terms)}).drop("point", "_weights")
+
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add ``feature_count`` and the ``hot_positions`` and ``hot_names`` of the indicators that are 1."""
         positions = [f"if({code} > 0, {start - 1} + {code}, -1)" for code, start, _ in self._blocks("point")]
         return derive(
-            derive(self.with_point(rows), _names=_text_array(self.names)),
+            derive(self.with_point(rows), _names=_constant(self.names, "array<string>")),
             feature_count=str(len(self.names)),
             hot_positions=f"array_remove(array({listed(positions)}), -1)",
             hot_names="transform(hot_positions, position -> _names[position])",
@@ -139,6 +163,6 @@ def one_hot_features(frame: DataFrame, layout: FeatureLayout) -> DataFrame:
     )
 
 
-def _text_array(values: list[str]) -> Column:
+def _constant(values: list, kind: str) -> Column:
     # One JSON literal, which Spark folds to a constant array, instead of one literal per value.
-    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -34,7 +34,7 @@ def logistic_coefficients(frame: DataFrame, penalty: float = PENALTY) -> DataFra
         regression = LogisticRegression(
             labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=2_000
         )
-        fitted = regression.fit(layout.with_vector(standardize(frame, layout.numeric)))
+        fitted = regression.fit(layout.with_sparse_vector(standardize(frame, layout.numeric)))
         terms = zip(["intercept", *layout.names], [fitted.intercept, *fitted.coefficients.toArray()])
     rows = [(position, name, value, math.exp(value)) for position, (name, value) in enumerate(terms, -1)]
     return small_table(frame.sparkSession, rows, _SCHEMA)

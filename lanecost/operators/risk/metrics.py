@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lanecost.functions.columns import Sql, derive, listed, named
 from lanecost.functions.numeric import share, total
-from lanecost.operators.ordering import in_blocks, sum_before
+from lanecost.operators.ordering import in_blocks, one_task_per_block, sum_before
 from lanecost.operators.risk.features import LABEL
 from lanecost.operators.risk.scoring import CUTOFFS_PCT, TIERS, risk_tier
 from lanecost.sources.tables import small_table
@@ -20,7 +20,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "probability
     """
     ties = scored.groupBy(*by, score).agg(*named(positives=f"sum({LABEL})", negatives=f"sum(1 - {LABEL})"))
     lower_in_block = sum_before("negatives", f"PARTITION BY {listed([*by, 'block'])} ORDER BY {score}")
-    wins = derive(in_blocks(ties, *by, score), wins=f"positives * ({lower_in_block} + negatives / 2)")
+    ordered = one_task_per_block(in_blocks(ties, *by, score))
+    wins = derive(ordered, wins=f"positives * ({lower_in_block} + negatives / 2)")
     blocks = wins.groupBy(*by, "block").agg(
         *named(positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins)")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lanecost.functions.columns import Sql, derive, named
 from lanecost.functions.draws import DEFAULT_SEED, Draws
 from lanecost.operators.ordering import with_position
+from lanecost.operators.partitioning import spread
 from lanecost.operators.risk.features import LABEL, FeatureLayout, class_counts
 from lanecost.operators.risk.neighbours import NEIGHBOUR_COUNT, NEIGHBOUR_KEY, nearest_neighbours
 from lanecost.sources.schemas import ITEM_KEY
@@ -55,7 +56,7 @@ def _draw_copies(rows: DataFrame, row_count: int, draws: int, seed: int) -> Data
     runs = with_position(rows, "base", *ITEM_KEY).join(tallies, "base")
     runs = runs.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_RUN})) AS run_start")
     if draws > row_count * _COPIES_PER_RUN:
-        runs = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, "base", "run_start")
+        runs = spread(runs, "base", "run_start")
     run = f"sequence(run_start, least(run_start + {_COPIES_PER_RUN - 1}, copies))"
     return runs.selectExpr(*rows.columns, "base", f"explode({run}) AS copy_no")
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from lanecost.functions.columns import derive, named
 from lanecost.functions.draws import DEFAULT_SEED, Draws
-from lanecost.operators.risk.features import LABEL, class_counts
+from lanecost.operators.risk.features import LABEL
 from lanecost.sources.schemas import ITEM_KEY
 
 TEST_SHARE = Fraction(1, 5)
 
 _ORDER = ["_draw", *ITEM_KEY]
-_BITS_PER_HISTOGRAM = 10
-_MAX_BOUNDARY_ROWS = 2_000
+_BITS_PER_HISTOGRAM = 11
+_MAX_BOUNDARY_ROWS = 20_000
 
 
 def holdout_sizes(negatives: int, positives: int, test_share: Fraction = TEST_SHARE) -> tuple[int, int]:
@@ -34,26 +34,32 @@ def holdout_sizes(negatives: int, positives: int, test_share: Fraction = TEST_SH
 def stratified_split(frame: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``split``, which is ``train`` or ``test``. The same rows always split the same way."""
     drawn = derive(frame, _draw=Draws("split", seed).bits(*ITEM_KEY))
-    counts = class_counts(frame)
     is_test = F.lit(False)
-    for label, quota in enumerate(holdout_sizes(*counts, test_share)):
-        if quota:
-            in_class = F.col(LABEL) == label
-            last = _nth_lowest(drawn.where(in_class).select(*_ORDER), quota, counts[label])
-            boundary = [F.lit(last[name]).cast(drawn.schema[name].dataType).alias(name) for name in _ORDER]
-            is_test |= in_class & (F.struct(*_ORDER) <= F.struct(*boundary))
+    for last in _last_test_rows(drawn.select(LABEL, *_ORDER), test_share):
+        boundary = [F.lit(last[name]).cast(drawn.schema[name].dataType).alias(name) for name in _ORDER]
+        is_test |= (F.col(LABEL) == last[LABEL]) & (F.struct(*_ORDER) <= F.struct(*boundary))
     return derive(drawn, split=F.when(is_test, "test").otherwise("train")).drop("_draw")
 
 
-def _nth_lowest(draws: DataFrame, rank: int, row_count: int) -> Row:
-    """The row at ``rank``, from 1, found by fixing its draw's leading bits a few at a time."""
-    shift = 64
-    while row_count > _MAX_BOUNDARY_ROWS and shift > _BITS_PER_HISTOGRAM:
-        shift -= _BITS_PER_HISTOGRAM
+def _last_test_rows(draws: DataFrame, test_share: Fraction) -> list[Row]:
+    """The row on which each class's quota ends, found by fixing its draw's leading bits a few at a time."""
+    ranks = None
+    for shift in range(64 - _BITS_PER_HISTOGRAM, 0, -_BITS_PER_HISTOGRAM):
         leading_bits = f"shiftright(_draw, {shift})"
-        for bucket, row_count in sorted(draws.groupBy(*named(bucket=leading_bits)).count().collect()):
-            if rank <= row_count:
-                draws = draws.where(f"{leading_bits} = {bucket}")
-                break
-            rank -= row_count
-    return sorted(draws.collect())[rank - 1]
+        histogram = sorted(draws.groupBy(LABEL, *named(bucket=leading_bits)).count().collect())
+        if ranks is None:
+            sizes = (sum(count for label, _, count in histogram if label == wanted) for wanted in (0, 1))
+            ranks = {label: quota for label, quota in enumerate(holdout_sizes(*sizes, test_share)) if quota}
+        chosen = {}
+        for label, bucket, count in histogram:
+            if label in ranks and label not in chosen:
+                if ranks[label] <= count:
+                    chosen[label] = bucket, count
+                else:
+                    ranks[label] -= count
+        within = (f"({LABEL} = {label} AND {leading_bits} = {bucket})" for label, (bucket, _) in chosen.items())
+        draws = draws.where(" OR ".join(["false", *within]))
+        if sum(count for _, count in chosen.values()) <= _MAX_BOUNDARY_ROWS:
+            break
+    candidates = sorted(draws.collect())
+    return [[row for row in candidates if row[LABEL] == label][rank - 1] for label, rank in ranks.items()]

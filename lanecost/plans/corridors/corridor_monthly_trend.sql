@@ -7,7 +7,8 @@ SELECT DISTINCT ON (product_category_name, customer_state, purchase_month)
     avg(cost_pct_of_order) OVER (corridor ORDER BY nth RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_cost_pct,
     avg(cost_pct_of_order) OVER (corridor ORDER BY nth RANGE 2 PRECEDING) AS trailing_cost_pct
 FROM (
-    SELECT *, strftime(purchase_ts, '%Y-%m') AS purchase_month, date_diff('month', DATE '2000-01-01', purchase_ts) AS nth
+    SELECT *, strftime(purchase_ts, '%Y-%m') AS purchase_month,
+        date_diff('month', DATE '2000-01-01', purchase_ts) AS nth
     FROM processed_orders SEMI JOIN corridor_summary USING (product_category_name, customer_state)
     WHERE purchase_ts IS NOT NULL
 )

@@ -12,5 +12,6 @@ WITH affected AS (
     FROM affected, range(41) AS drops (halves), range(1, 31) AS margins (margin), fact_overview
 )
 SELECT *,
-    row_number() OVER (PARTITION BY drop_rate, profit_margin ORDER BY round(net_total, 4) DESC, threshold) = 1 AS is_best
+    row_number() OVER (PARTITION BY drop_rate, profit_margin ORDER BY round(net_total, 4) DESC, threshold) = 1
+        AS is_best
 FROM settings

@@ -23,6 +23,7 @@ _DIALECT = {
 }
 _HEADER_BYTES = 1 << 14
 _HEADER_READERS = 16
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class _Layout(NamedTuple):
@@ -78,7 +79,8 @@ def _read_files(spark: SparkSession, files: list[str], layout: _Layout, fields:
         **_DIALECT, lineSep=layout.line_ending, multiLine=not non_text.issuperset(layout.columns)
     )
     as_text = StructType([StructField(name, StringType()) for name in layout.columns])
-    return reader.schema(as_text).csv(files).selectExpr(*map(_typed, fields))
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+    return reader.schema(as_text).csv(literal_paths).selectExpr(*map(_typed, fields))
 
 
 def _typed(field: StructField) -> Sql:

@@ -20,14 +20,18 @@ def input_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one Parquet input with its declared schema."""
-    path = input_path(folder, name)
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan a Parquet file or folder with the declared schema of the named input table."""
     if not Location(spark, path).exists():
         raise MissingInputError(f"The table '{name}' is missing: it has not been loaded, and there is no {path}.")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan the named table in a folder of Parquet inputs."""
+    return read_parquet(spark, input_path(folder, name), name)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few computed values, such as model coefficients, into a DataFrame.
 

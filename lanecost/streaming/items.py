@@ -21,7 +21,8 @@ def prepare_lookups(workspace: Workspace) -> ItemLookups:
     """Clean and join the static tables once, since Spark would otherwise redo it for every batch."""
     lookups = ItemLookups.from_tables(workspace.read)
     names = [field.name for field in fields(lookups)]
-    return ItemLookups(*map_concurrently(workspace.spark, lambda name: materialize(getattr(lookups, name), name), names))
+    stored = map_concurrently(workspace.spark, lambda name: materialize(getattr(lookups, name), name), names)
+    return ItemLookups(*stored)
 
 
 def stream_facts(workspace: Workspace, feed: Feed, lookups: ItemLookups | None = None) -> StreamingQuery:
