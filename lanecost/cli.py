@@ -14,7 +14,7 @@ from lanecost.plans.catalog import TOPICS, all_queries, topic_queries
 from lanecost.session import build_session
 from lanecost.sources.schemas import EXPORT_SCHEMAS
 from lanecost.sources.tables import read_parquet
-from lanecost.sources.workspace import Workspace
+from lanecost.sources.workspace import FACTS, Workspace
 from lanecost.streaming import items, orders, requests
 from lanecost.streaming.feeds import Feed
 
@@ -70,7 +70,11 @@ def _query(args: argparse.Namespace) -> None:
 
 def _update(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    apply_updates(Workspace(spark, args.workspace), read_parquet(spark, args.updates, "order_updates"))
+    workspace = Workspace(spark, args.workspace)
+    apply_updates(workspace, read_parquet(spark, args.updates, "order_updates"))
+    if args.compact:
+        workspace.merged_orders().compact()
+        workspace.table(FACTS).compact()
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -114,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     update = commands.add_parser("update", help="apply order versions to the stored facts and corridor report")
     update.add_argument("updates", help="Parquet file or folder of order versions")
     update.add_argument("workspace")
+    update.add_argument("--compact", action="store_true", help="then rewrite the tables, so that reading is a scan")
     update.set_defaults(run=_update)
 
     stream = commands.add_parser("stream", help="keep a live_<name> table current from arriving files")

@@ -25,4 +25,4 @@ def clip_to_unit(value: Sql) -> Sql:
 
 def cents(amount: Sql) -> Sql:
     """An amount of money as whole cents, halves rounded away from zero."""
-    return f"bigint(({amount}) * 100 + signum({amount}) / 2)"
+    return f"(bigint(signum({amount})) * floor(abs({amount}) * 100 + 0.5D))"

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 def store_facts(workspace: Workspace) -> dict[str, int]:
     """Replace the stored facts. Returns the ``dropped`` and ``remaining`` items, counted on the way."""
     observed = Observation()
-    workspace.table(FACTS).replace(processed_orders(master_table(workspace.read), observed))
+    workspace.table(FACTS).replace(processed_orders(master_table(workspace.read_current), observed))
     counts = observed.get
     log.info("Dropped %(dropped)d unlocated items; %(remaining)d remain.", counts)
     return counts

@@ -7,7 +7,6 @@ items that shipped free after the policy. Strata need no pairing of items and us
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from lanecost.functions.numeric import share, total
 from lanecost.operators.causal.design import CELL_KEY, CELL_SIGN, POLICY_DATE, regression_rows
 from lanecost.operators.causal.uncertainty import sandwich_error
 from lanecost.operators.risk.features import FeatureLayout
+from lanecost.operators.risk.logistic import fit_logistic
 from lanecost.operators.scalars import with_scalars
 from lanecost.sources.scratch import materialize
 
@@ -23,6 +23,8 @@ from lanecost.sources.scratch import materialize
 CALIPER = 0.2
 # Items further than this many strata from the mean share the outermost ones.
 _STRATA_EACH_SIDE = 25
+# Just enough to keep the odds of a level finite when all or none of its items shipped free.
+_PENALTY = 1e-4
 
 # Price, freight and payment are left out: they are the outcome, the treatment, or follow from them.
 _NUMERIC = {
@@ -37,11 +39,11 @@ def with_propensity(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Each row's order, cell and price with its ``log_odds`` of shipping free, given what goes where."""
     weighed = derive(rows.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
     rows = materialize(weighed.select("order_id", *CELL_KEY, "price", *_NUMERIC, *_CATEGORICAL), "covariates")
-    if rows.select("treated").distinct().count() < 2:
-        return derive(rows, log_odds="0D")
     layout = FeatureLayout.fit(rows, list(_NUMERIC), _CATEGORICAL)
-    model = LogisticRegression(labelCol="treated", regParam=0.01).fit(layout.with_sparse_vector(rows))
-    return layout.with_linear_score(rows, "log_odds", model.intercept, model.coefficients.toArray())
+    weights = fit_logistic(rows, layout, "treated", _PENALTY)
+    if weights is None:
+        return derive(rows, log_odds="0D")
+    return layout.with_linear_score(layout.with_point(rows), "log_odds", weights)
 
 
 def matched_effect(

@@ -59,6 +59,11 @@ def processed_orders(master: DataFrame, counts: Observation | None = None) -> Da
     return cost_to_serve(delivery_flags(attach_distance(drop_unlocated(master, counts))))
 
 
+def costed_items(master: DataFrame) -> DataFrame:
+    """The same rows without ``distance_km``, the one column that Spark cannot skip by itself."""
+    return cost_to_serve(delivery_flags(drop_unlocated(master)))
+
+
 def distinct_routes(master: DataFrame) -> DataFrame:
     """One row per pair of seller and customer prefix that has coordinates, with its item count."""
     ends = ["seller_zip_code_prefix", "customer_zip_code_prefix", *SELLER_POINT, *CUSTOMER_POINT]

@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 from lanecost.functions.columns import derive, double
 from lanecost.functions.timestamps import midnight
 from lanecost.operators.policy.baseline import FALLBACK_FREIGHT
-from lanecost.operators.risk.features import FeatureLayout
+from lanecost.operators.risk.features import MAX_DENSE_FEATURES, FeatureLayout
 from lanecost.sources.schemas import ITEM_KEY
 
 # Paid shipments from this day on are kept out of training, to measure the estimates.
 TEST_FROM = date(2018, 10, 1)
 
-# MLlib solves the normal equations in one pass up to this width, and has to iterate beyond it.
-_MAX_ONE_PASS_FEATURES = 4_096
 _NUMERIC = {
     "weight": "log1p(greatest(product_weight_g, 0) / 1000)",
     "distance": "log1p(distance_km / 1000)",
@@ -52,9 +50,10 @@ def freight_estimates(facts: DataFrame, products: DataFrame, test_from: date = T
     layout = FeatureLayout.fit(training, list(_NUMERIC), _CATEGORICAL)
     rows = derive(facts.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
     examples = layout.with_sparse_vector(derive(rows.where("role = 'train'"), label="ln(freight_value)"))
-    regression = GeneralizedLinearRegression if len(layout.names) <= _MAX_ONE_PASS_FEATURES else LinearRegression
+    regression = GeneralizedLinearRegression if len(layout.names) <= MAX_DENSE_FEATURES else LinearRegression
     model = regression(regParam=0.002).fit(examples)
-    predicted = layout.with_linear_score(rows, "log_freight", model.intercept, model.coefficients.toArray())
+    weights = [model.intercept, *model.coefficients.toArray()]
+    predicted = layout.with_linear_score(layout.with_point(rows), "log_freight", weights)
     # Unusual inputs must not carry an estimate outside the range that was ever paid.
     estimate = f"greatest(least(rint(exp(log_freight) * 100) / 100, {double(dearest)}), {double(cheapest)})"
     return predicted.selectExpr(*columns, f"{estimate} AS estimated_freight")

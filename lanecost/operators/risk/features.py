@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecost.errors import UnusableDataError
-from lanecost.functions.columns import Sql, derive, double, listed, named
+from lanecost.functions.columns import Sql, derive, listed, named
 from lanecost.sources.schemas import ITEM_KEY
 
 NUMERIC_FEATURES = ["distance_km", "price", "freight_value", "payment_installments", "order_month"]
 CATEGORICAL_FEATURES = ["payment_type", "product_category_name", "customer_state", "seller_state"]
 LABEL = "is_problem_order"
+# The fact columns that ``model_frame`` reads.
+FRAME_INPUTS = [*ITEM_KEY, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES[:-1], "purchase_ts", LABEL]
 
 # A model has one input per level, so its levels must fit in every task.
 MAX_LEVELS = 100_000
+# Up to this width, a linear model is solved from a matrix with one entry per pair of inputs.
+MAX_DENSE_FEATURES = 4_096
 
 _NEEDED = ["customer_state", "seller_state", "price", "freight_value", "payment_installments", "purchase_ts"]
 HAS_MODEL_INPUTS = "(" + " AND ".join(f"{column} IS NOT NULL" for column in _NEEDED) + ")"
@@ -41,9 +45,9 @@ def class_distribution(frame: DataFrame) -> DataFrame:
     return derive(counts, item_share="item_count / sum(item_count) OVER ()")
 
 
-def class_counts(frame: DataFrame) -> tuple[int, int]:
+def class_counts(frame: DataFrame, label: str = LABEL) -> tuple[int, int]:
     """The number of rows with label 0 and with label 1."""
-    return tuple(frame.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first())
+    return tuple(frame.selectExpr(f"count_if({label} = 0)", f"count_if({label} = 1)").first())
 
 
 def feature_levels(rows: DataFrame, *keep: str, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -110,6 +114,10 @@ class FeatureLayout:
             blocks.append(f"slice({with_base}, 2, {size})")
         return f"concat({listed(blocks)})"
 
+    def hot_positions(self, point: Sql = "point") -> list[Sql]:
+        """Per categorical feature, the position of the indicator that a point sets; null if none."""
+        return [f"if({code} > 0, {start - 1} + {code}, NULL)" for code, start, _ in self._blocks(point)]
+
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` as a dense vector, in which trees look up a position fastest."""
         return self.with_point(rows).withColumn("features", array_to_vector(F.expr(self.widen()))).drop("point")
@@ -130,16 +138,16 @@ class FeatureLayout:
         assembled = VectorAssembler(inputCols=[*inputs, *indicators], outputCol="features").transform(encoded)
         return assembled.select(*rows.columns, "features")
 
-    def with_linear_score(self, rows: DataFrame, name: str, intercept: float, weights: Sequence[float]) -> DataFrame:
-        """Add a linear model's output by looking up each level's weight, without building a vector."""
-        terms = [double(intercept), *(f"_weights[{axis}] * point[{axis}]" for axis in range(len(self.numeric)))]
-        terms += [f"if({code} > 0, _weights[{start - 1} + {code}], 0D)" for code, start, _ in self._blocks("point")]
-        weighted = derive(self.with_point(rows), _weights=_constant(list(map(float, weights)), "array<double>"))
-        return derive(weighted, **{name: " + ".join(terms)}).drop("point", "_weights")
+    def with_linear_score(self, points: DataFrame, name: str, weights: Sequence[float]) -> DataFrame:
+        """Add a linear model's output to rows that have a ``point``. The intercept is the first weight."""
+        numbers = [f"_weights[{axis + 1}] * point[{axis}]" for axis in range(len(self.numeric))]
+        levels = [f"coalesce(_weights[{position} + 1], 0D)" for position in self.hot_positions()]
+        weighted = derive(points, _weights=_constant(list(map(float, weights)), "array<double>"))
+        return derive(weighted, **{name: " + ".join(["_weights[0]", *numbers, *levels])}).drop("_weights")
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add ``feature_count`` and the ``hot_positions`` and ``hot_names`` of the indicators that are 1."""
-        positions = [f"if({code} > 0, {start - 1} + {code}, -1)" for code, start, _ in self._blocks("point")]
+        positions = [f"coalesce({position}, -1)" for position in self.hot_positions()]
         return derive(
             derive(self.with_point(rows), _names=_constant(self.names, "array<string>")),
             feature_count=str(len(self.names)),

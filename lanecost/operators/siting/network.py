@@ -78,7 +78,7 @@ def _choose_stock(facts: DataFrame, networks: list[sites.Network], worth_per_km:
         "product_category_name", "distance_km", f"{unit_vector(*CUSTOMER_POINT)} AS place"
     )
     places = sites.with_nearest_site(items.select("place").distinct(), networks)
-    options = places.groupBy("place").agg(*named(options="collect_list(struct(network, site_no, site_km))"))
+    options = places.groupBy("place").agg(*named(options="sort_array(collect_list(struct(network, site_no, site_km)))"))
     routed = items.join(options.hint("rebalance"), "place").selectExpr("*", "inline(options)")
     categories = routed.where("site_km < distance_km").groupBy("network", "site_no", "product_category_name").agg(
         *named(items="count(*)", saving=f"sum(distance_km - site_km) * {double(worth_per_km)}")

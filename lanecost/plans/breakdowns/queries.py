@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.operators import breakdowns, outcomes
 from lanecost.operators.cleaning import clean_orders
-from lanecost.plans.workspaces import open_workspace
+from lanecost.plans.workspaces import fact_columns, open_workspace
 from lanecost.sources.workspace import Workspace
 
+_COSTS = ["distance_km", "price", "freight_value", "cost_to_serve", "cost_pct_of_order", "is_problem_order"]
+
 
 def state_lane_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-state to destination-state lanes by distance, cost, delivery time and failures."""
-    return breakdowns.state_lane_costs(open_workspace(spark, data_dir).facts())
+    journey = ["seller_state", "customer_state", "purchase_ts", "delivered_ts", "is_delayed", "is_cancelled"]
+    return breakdowns.state_lane_costs(fact_columns(spark, data_dir, *journey, *_COSTS))
 
 
 def distance_band_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight, cost ratio and failures grow with shipping distance."""
-    return breakdowns.distance_band_costs(open_workspace(spark, data_dir).facts())
+    return breakdowns.distance_band_costs(fact_columns(spark, data_dir, *_COSTS))
 
 
 def order_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of whole baskets instead of single items."""
-    return breakdowns.order_cost_rollup(open_workspace(spark, data_dir).facts())
+    return breakdowns.order_cost_rollup(fact_columns(spark, data_dir, "order_id", "seller_id", *_COSTS))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from lanecost.jobs.effect import estimate_effect
 from lanecost.operators.causal import design, diagnostics, regression, robustness, uncertainty
 from lanecost.operators.causal.fixed_effects import fixed_effects
 from lanecost.operators.causal.matching import matched_effect
-from lanecost.plans.workspaces import open_workspace
+from lanecost.plans.workspaces import fact_columns, open_workspace
+from lanecost.sources.schemas import ITEM_KEY, SHIPMENT_COLUMNS
+from lanecost.sources.workspace import Workspace
 
 
 def free_shipping_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +38,13 @@ def did_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial correlation of the residuals over the whole ordered fact table."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, *ITEM_KEY, reread=True)
     return diagnostics.durbin_watson(rows, design.cell_moments(rows))
 
 
 def did_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect within each product category."""
-    return robustness.effect_by(_facts(spark, data_dir), "product_category_name")
+    return robustness.effect_by(_facts(spark, data_dir, "product_category_name"), "product_category_name")
 
 
 def did_placebo_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,30 +59,30 @@ def did_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust errors for the effect, since items of one order, seller or area are not independent."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, *uncertainty.CLUSTERINGS.values(), reread=True)
     return uncertainty.clustered_errors(rows, design.cell_moments(rows))
 
 
 def did_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A resampling interval for the effect that does not assume normal prices."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, "order_id", reread=True)
     return uncertainty.bootstrap(rows, design.price_moments(rows))
 
 
 def did_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect net of product, seller and month differences."""
-    return fixed_effects(_facts(spark, data_dir))
+    return fixed_effects(_facts(spark, data_dir, "product_id", "seller_id", reread=True))
 
 
 def did_matched_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect against paid-shipping items with the same likelihood of shipping free."""
-    workspace = open_workspace(spark, data_dir)
-    return matched_effect(workspace.facts(), workspace.read("products"))
+    facts = _facts(spark, data_dir, "order_id", *SHIPMENT_COLUMNS)
+    return matched_effect(facts, Workspace(spark, data_dir).read("products"))
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_workspace(spark, data_dir).facts()
+def _facts(spark: SparkSession, data_dir: str, *also: str, reread: bool = False) -> DataFrame:
+    return fact_columns(spark, data_dir, "price", "freight_value", "purchase_ts", *also, reread=reread)
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return design.regression_rows(_facts(spark, data_dir))
+def _rows(spark: SparkSession, data_dir: str, *also: str, reread: bool = False) -> DataFrame:
+    return design.regression_rows(_facts(spark, data_dir, *also, reread=reread))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.jobs.costing import cost_corridors
 from lanecost.operators import corridor_detail, corridors
-from lanecost.plans.workspaces import open_workspace
+from lanecost.plans.workspaces import fact_columns, open_workspace
 from lanecost.sources.schemas import CORRIDOR_KEY, ITEM_KEY
 
 
@@ -42,22 +42,25 @@ def worst_corridor_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corridor_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corridor's cost ratio and problem rate by month, to tell lasting losses from one bad month."""
-    return corridor_detail.monthly_trend(open_workspace(spark, data_dir).facts())
+    facts = fact_columns(spark, data_dir, *CORRIDOR_KEY, "purchase_ts", "cost_pct_of_order", "is_problem_order")
+    return corridor_detail.monthly_trend(facts)
 
 
 def cost_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, freight and reverse cost by corridor, category, state and overall."""
-    return corridor_detail.cost_subtotals(open_workspace(spark, data_dir).facts())
+    amounts = ["price", "freight_value", "reverse_logistics_cost", "cost_to_serve"]
+    return corridor_detail.cost_subtotals(fact_columns(spark, data_dir, *CORRIDOR_KEY, *amounts))
 
 
 def approx_corridor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme cost ratios per corridor, since a few cheap items can dominate the mean."""
-    return corridor_detail.approx_ratio_quantiles(open_workspace(spark, data_dir).facts())
+    return corridor_detail.approx_ratio_quantiles(fact_columns(spark, data_dir, *CORRIDOR_KEY, "cost_pct_of_order"))
 
 
 def approx_corridor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many orders, customers and sellers a policy would touch per corridor, state and overall."""
-    return corridor_detail.approx_reach(open_workspace(spark, data_dir).facts())
+    facts = fact_columns(spark, data_dir, *CORRIDOR_KEY, "order_id", "customer_id", "seller_id")
+    return corridor_detail.approx_reach(facts)
 
 
 def _worst_items(spark: SparkSession, data_dir: str) -> DataFrame:

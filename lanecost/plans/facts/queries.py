@@ -6,7 +6,7 @@ from lanecost.functions.columns import named
 from lanecost.jobs.costing import store_facts
 from lanecost.operators import cleaning, facts, master, quality
 from lanecost.operators.policy.baseline import DATASET_MONTHS, MEAN_PAID_FREIGHT
-from lanecost.plans.workspaces import open_workspace
+from lanecost.plans.workspaces import fact_columns, open_workspace
 from lanecost.sources.scratch import materialize
 from lanecost.sources.workspace import Workspace
 
@@ -47,7 +47,8 @@ def processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts in one row: their size, their span, and the freight rate that projections assume."""
-    return open_workspace(spark, data_dir).facts().agg(
+    rows = fact_columns(spark, data_dir, "freight_value", "purchase_ts", "is_delayed", "is_cancelled")
+    return rows.agg(
         *named(
             item_count="count(*)",
             free_items=f"count_if({facts.SHIPS_FREE})",

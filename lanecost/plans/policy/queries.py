@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.jobs.margin import assess_margin, worst_corridor_trials
 from lanecost.operators.policy import freight, margin, thresholds
-from lanecost.plans.workspaces import open_workspace
-from lanecost.sources.schemas import CORRIDOR_KEY
+from lanecost.plans.workspaces import fact_columns, open_workspace
+from lanecost.sources.schemas import CORRIDOR_KEY, ITEM_KEY, SHIPMENT_COLUMNS
+from lanecost.sources.workspace import Workspace
 
 
 def threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,31 +17,29 @@ def threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved scenario with its threshold applied to the whole basket, as a checkout would."""
-    workspace = open_workspace(spark, data_dir)
-    return thresholds.basket_threshold_impact(
-        workspace.facts(), workspace.read("order_items"), workspace.read("policy_scenarios")
-    )
+    facts, read = _facts(spark, data_dir, "order_id"), Workspace(spark, data_dir).read
+    return thresholds.basket_threshold_impact(facts, read("order_items"), read("policy_scenarios"))
 
 
 def threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every allowed setting, with the best threshold marked for each drop rate and margin."""
-    return thresholds.threshold_grid(open_workspace(spark, data_dir).facts())
+    return thresholds.threshold_grid(_facts(spark, data_dir))
 
 
 def threshold_impact_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the default threshold gains or loses."""
-    return thresholds.impact_by_corridor(open_workspace(spark, data_dir).facts())
+    return thresholds.impact_by_corridor(_facts(spark, data_dir, *CORRIDOR_KEY))
 
 
 def subsidised_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free-shipping items below the default threshold."""
-    return thresholds.subsidised_items(open_workspace(spark, data_dir).facts())
+    return thresholds.subsidised_items(_facts(spark, data_dir, *ITEM_KEY, "seller_id", *CORRIDOR_KEY))
 
 
 def freight_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shipping each item would normally cost, learned from the items that paid freight."""
-    workspace = open_workspace(spark, data_dir)
-    return freight.freight_estimates(workspace.facts(), workspace.read("products"))
+    facts = _facts(spark, data_dir, *ITEM_KEY, *SHIPMENT_COLUMNS)
+    return freight.freight_estimates(facts, Workspace(spark, data_dir).read("products"))
 
 
 def margin_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +63,8 @@ def margin_at_risk_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_impact_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of monthly margin impact for each of the worst corridors, in fifty bins."""
     return margin.impact_histogram(worst_corridor_trials(open_workspace(spark, data_dir), CORRIDOR_KEY), CORRIDOR_KEY)
+
+
+def _facts(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    columns = ["price", "freight_value", "purchase_ts", "is_problem_order", *also]
+    return fact_columns(spark, data_dir, *columns, reread=True)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.jobs import training
 from lanecost.operators.risk import features, logistic, model, neighbours, requests, scoring, smote, split, validation
-from lanecost.operators.risk.features import LABEL, NUMERIC_FEATURES, FeatureLayout
-from lanecost.plans.workspaces import open_workspace
+from lanecost.operators.risk.features import FRAME_INPUTS, LABEL, NUMERIC_FEATURES, FeatureLayout
+from lanecost.plans.workspaces import fact_columns, open_workspace
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.workspace import RISK_MODEL, Workspace
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features known at purchase and the problem label of every usable item."""
-    return features.model_frame(open_workspace(spark, data_dir).facts())
+    return features.model_frame(fact_columns(spark, data_dir, *FRAME_INPUTS))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,28 +27,28 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row as numbers and named indicators."""
-    frame = model_frame(spark, data_dir)
+    frame = _frame_to_reread(spark, data_dir)
     return features.one_hot_features(frame, FeatureLayout.fit(frame))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows split 80/20 at random, with exact sizes and equal class shares."""
-    return split.stratified_split(model_frame(spark, data_dir)).select(*ITEM_KEY, LABEL, "split")
+    return split.stratified_split(_frame_to_reread(spark, data_dir)).select(*ITEM_KEY, LABEL, "split")
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar problem items of every problem item, exactly."""
-    return _problem_neighbours(model_frame(spark, data_dir), reach=1.0)
+    return _problem_neighbours(_frame_to_reread(spark, data_dir), reach=1.0)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near problem items for every problem item, from a search that visits fewer cells."""
-    return _problem_neighbours(model_frame(spark, data_dir), reach=neighbours.APPROXIMATE_REACH)
+    return _problem_neighbours(_frame_to_reread(spark, data_dir), reach=neighbours.APPROXIMATE_REACH)
 
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, balanced with synthetic minority rows between near neighbours."""
-    frame = model_frame(spark, data_dir)
+    frame = _frame_to_reread(spark, data_dir)
     layout = FeatureLayout.fit(frame)
     balanced = smote.smote_balance(split.stratified_split(frame).where("split = 'train'"), layout)
     return smote.with_blended_numbers(balanced, layout).select(
@@ -114,17 +114,21 @@ def risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk model tested on the last six months after training on the earlier ones."""
-    return validation.backtest(open_workspace(spark, data_dir).facts())
+    return validation.backtest(fact_columns(spark, data_dir, *FRAME_INPUTS, reread=True))
 
 
 def risk_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree depths and counts compared by cross-validation that keeps each order's items together."""
-    return validation.cross_validate(model_frame(spark, data_dir))
+    return validation.cross_validate(_frame_to_reread(spark, data_dir))
 
 
 def logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and odds ratios of a linear risk model."""
-    return logistic.logistic_coefficients(model_frame(spark, data_dir))
+    return logistic.logistic_coefficients(_frame_to_reread(spark, data_dir))
+
+
+def _frame_to_reread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.model_frame(fact_columns(spark, data_dir, *FRAME_INPUTS, reread=True))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.operators.siting import medians, network, sites
-from lanecost.plans.workspaces import open_workspace
+from lanecost.plans.workspaces import fact_columns
 from lanecost.sources.workspace import Workspace
 
+_DESTINATION = ["customer_lat", "customer_lng", "customer_state", "distance_km"]
+
 
 def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight regional warehouse sites, from clustering where items are delivered."""
-    return sites.warehouse_sites(open_workspace(spark, data_dir).facts())
+    return sites.warehouse_sites(fact_columns(spark, data_dir, *_DESTINATION))
 
 
 def warehouse_network_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of one to eight warehouses with their stock and saving, against restricting free shipping."""
-    return network.network_savings(open_workspace(spark, data_dir).facts())
+    sale = ["product_category_name", "price", "freight_value", "purchase_ts", "is_problem_order"]
+    return network.network_savings(fact_columns(spark, data_dir, *_DESTINATION, *sale, reread=True))
 
 
 def zip_geometric_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = halves_by_arrival(workspace.read("order_updates"))
     for batch in (earlier, later, earlier):
         incremental.merge_orders(workspace, batch)
-    return incremental.current_orders(workspace).read().drop("last_changed_at")
+    return workspace.merged_orders().read().drop("last_changed_at")
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

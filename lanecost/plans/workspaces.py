@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.jobs.costing import store_facts, summarize_corridors
 from lanecost.jobs.training import HOLDOUT_REPORT, train_risk_model
+from lanecost.operators.facts import costed_items, processed_orders
+from lanecost.operators.master import master_table
 from lanecost.sources.files import Location, digest
 from lanecost.sources.schemas import FACT_INPUTS
-from lanecost.sources.scratch import application_folder, scratch_path
+from lanecost.sources.scratch import application_folder, materialize, scratch_path
 from lanecost.sources.tables import input_path
 from lanecost.sources.workspace import CORRIDOR_REPORT, FACTS, RISK_MODEL, Workspace
 
@@ -49,6 +51,20 @@ def open_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return OnDemandWorkspace(spark, f"{application_folder(spark)}/workspace-{inputs}", folder.read)
 
 
+def fact_columns(spark: SparkSession, data_dir: str, *columns: str, reread: bool = False) -> DataFrame:
+    """Some columns of the facts, for a query that does not need them to be stored.
+
+    Stored facts are scanned. Over bare inputs without any, only these columns are derived, so Spark
+    leaves out the joins that they do not need. A query that scans them again asks to ``reread``.
+    """
+    workspace = open_workspace(spark, data_dir)
+    if not isinstance(workspace, OnDemandWorkspace) or workspace.output(FACTS).latest():
+        return workspace.facts().select(*columns)
+    build = processed_orders if "distance_km" in columns else costed_items
+    derived = build(master_table(workspace.read)).select(*columns)
+    return materialize(derived, "facts") if reread else derived
+
+
 def trial_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """An empty scratch workspace over the folder's inputs, for queries that alter what they store."""
     return Workspace(spark, scratch_path(spark, "workspace"), Workspace(spark, data_dir).read)

@@ -5,10 +5,14 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# From this many files on, a Spark job lists them faster than asking about each one.
+_MANY_FILES = 200
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -38,10 +42,11 @@ class Location:
 
     def fingerprint(self) -> str:
         """A digest that changes when a data file here is added, removed or rewritten."""
-        statuses = self._data_statuses(self._hadoop_path) if self.exists() else []
-        return digest(
-            sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in statuses)
-        )
+        statuses = list(islice(self._data_statuses(self._hadoop_path), _MANY_FILES)) if self.exists() else []
+        if len(statuses) < _MANY_FILES:
+            return digest(sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in statuses))
+        listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        return digest(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())
 
     def head(self, size: int) -> bytes:
         """Up to ``size`` bytes from the start of the file, decompressed if its name says so."""

@@ -48,3 +48,5 @@ FACT_INPUTS = [table for table in EXPORT_SCHEMAS if table != "order_reviews"]
 
 ITEM_KEY = ["order_id", "order_item_id"]
 CORRIDOR_KEY = ["product_category_name", "customer_state"]
+# The fact columns that say what is shipped, from where and to where.
+SHIPMENT_COLUMNS = ["product_id", *CORRIDOR_KEY, "seller_state", "distance_km"]

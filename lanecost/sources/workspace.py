@@ -46,6 +46,17 @@ class Workspace:
         """The current folder of a report or model; stops with a message if there is none."""
         return self.output(name).current().path
 
+    def merged_orders(self) -> StoredTable:
+        """The place of the orders with updates merged in. Each newly loaded export gets its own."""
+        export = self.table("market_orders").latest()
+        return self.table(f"merged_orders/export-{export.number if export else 0}")
+
+    def read_current(self, name: str) -> DataFrame:
+        """Like ``read``, except that the orders include any updates merged since their export."""
+        if name == "market_orders" and (merged := self.merged_orders()).latest():
+            return merged.read()
+        return self.read(name)
+
     def facts(self) -> DataFrame:
         """The stored item facts."""
         return self.read(FACTS)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanecost.concurrency import map_concurrently
 from lanecost.operators.corridors import corridor_contributions, corridor_means, corridor_totals
-from lanecost.operators.facts import cost_to_serve, delivery_flags, drop_unlocated, processed_orders
+from lanecost.operators.facts import costed_items, processed_orders
 from lanecost.operators.master import ItemLookups, attach_lookups
 from lanecost.sources.scratch import materialize
 from lanecost.sources.workspace import Workspace
@@ -32,7 +32,7 @@ def stream_facts(workspace: Workspace, feed: Feed, lookups: ItemLookups | None =
 
 def stream_corridors(workspace: Workspace, feed: Feed, lookups: ItemLookups | None = None) -> StreamingQuery:
     """Replace ``live_corridors`` after each batch with the figures of all items seen so far."""
-    costed = cost_to_serve(delivery_flags(drop_unlocated(_joined_items(workspace, feed, lookups))))
+    costed = costed_items(_joined_items(workspace, feed, lookups))
     corridors = corridor_means(corridor_totals(corridor_contributions(costed)))
     return republish(workspace, LIVE_CORRIDORS, corridors, workspace.table(LIVE_CORRIDORS).replace, feed)
 

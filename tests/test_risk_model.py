@@ -176,7 +176,9 @@ def test_calibration_is_the_isotonic_fit_of_the_held_out_rows(trained):
     assert list(rows.calibrated) == approx(np.interp(rows.probability, pooled.index, fitted))
 
 
-def test_logistic_model_minimises_the_penalised_loss(planted):
+@pytest.mark.parametrize("widest_for_newton", [100, 0])
+def test_logistic_model_minimises_the_penalised_loss(planted, monkeypatch, widest_for_newton):
+    monkeypatch.setattr(logistic, "MAX_DENSE_FEATURES", widest_for_newton)
     frame = model_frame(planted)
     rows = frame.toPandas()
     numbers = rows[["distance_km", "price", "freight_value", "payment_installments", "order_month"]]

@@ -76,7 +76,7 @@ def test_every_encoding_gives_the_same_vectors(frame):
     for encode in (layout.with_vector, layout.with_sparse_vector):
         assert np.array_equal([row.features.toArray() for row in encode(frame).orderBy("order_id").collect()], expected)
     weights = np.arange(len(layout.names)) + 1.0
-    scores = layout.with_linear_score(frame, "score", -2.0, weights).orderBy("order_id").collect()
+    scores = layout.with_linear_score(layout.with_point(frame), "score", [-2, *weights]).orderBy("order_id").collect()
     assert [row.score for row in scores] == approx(list(expected @ weights - 2))
 
 

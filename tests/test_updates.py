@@ -49,7 +49,7 @@ def test_refreshed_facts_and_report_equal_a_rebuild_to_the_last_digit(updated, r
 
 
 def test_replaying_the_feed_writes_no_order_or_fact(updated):
-    tables = [updated.table(FACTS), incremental.current_orders(updated), updated.table(incremental.CORRIDOR_TOTALS)]
+    tables = [updated.table(FACTS), updated.merged_orders(), updated.table(incremental.CORRIDOR_TOTALS)]
     before = [stored.current() for stored in tables]
     incremental.apply_updates(updated, updated.read("order_updates"))
     assert [stored.current() for stored in tables] == before
@@ -83,11 +83,11 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
     second = [version("a", 9, 1, "old"), version("b", 8, 1, "tie")]
     for batch in (first, second):
         incremental.merge_orders(workspace, table(spark, "order_updates", *batch))
-    merged = incremental.current_orders(workspace).read().select("order_id", "order_status", "merge_action")
+    merged = workspace.merged_orders().read().select("order_id", "order_status", "merge_action")
     assert_same_rows(merged.collect(), [("a", None, "updated"), ("b", "tie", "inserted")])
 
     workspace.table("market_orders").replace(table(spark, "market_orders", dict(order_id="c")))
-    assert [row.order_id for row in incremental.current_orders(workspace).read().collect()] == ["c"]
+    assert [row.order_id for row in workspace.read_current("market_orders").collect()] == ["c"]
 
 
 def test_reloading_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
