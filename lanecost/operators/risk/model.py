@@ -43,7 +43,7 @@ class RiskModel:
         """Train on stored rows of ``smote_balance``.
 
         MLlib samples each partition to place its split candidates. The rows are therefore laid
-        out by their keys and count alone, which gives the same model on any cluster.
+        out by their keys and count alone, so that the input's order and the cluster do not matter.
         """
         checkpoint_folder(balanced.sparkSession)
         key = [*ITEM_KEY, "copy_no"]

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField,
 from lanecost.errors import MissingInputError, UnusableDataError
 from lanecost.functions.columns import Sql
 from lanecost.sources.files import Location
+from lanecost.sources.tables import small_table
 
 # Spark would otherwise escape quotes with a backslash and trim the text that it writes.
 _DIALECT = {
@@ -23,6 +24,7 @@ _DIALECT = {
 }
 _HEADER_BYTES = 1 << 14
 _HEADER_READERS = 16
+_LARGE_FILE_BYTES = 64 << 20
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -40,26 +42,26 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file or a folder of files, picking the schema's columns by header name.
 
     Files may differ in column order, extra columns and line endings. Empty fields, ``NaN`` and
-    infinities become null; any other text that does not fit its type stops the job. Records with
-    text may span lines, so such a file is read by one task: deliver large tables as many files.
+    infinities become null; any other text that does not fit its type stops the job. A large file
+    is split among tasks unless it is compressed or its records span lines.
     """
     location = Location(spark, path)
     if not location.exists():
         raise MissingInputError(f"There is no CSV file or folder at {path}.")
     fields = StructType.fromDDL(schema).fields
     groups = [_read_files(spark, files, layout, fields) for layout, files in _group_by_layout(location).items()]
-    return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, groups) if groups else small_table(spark, [], schema)
 
 
-def _group_by_layout(location: Location) -> dict[_Layout, list[str]]:
+def _group_by_layout(location: Location) -> dict[_Layout, dict[str, int]]:
     """Spark applies one file's header to all files of a read, so unlike files are read apart."""
     files = location.data_files()
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         layouts = pool.map(lambda file: _layout_of(Location(location.spark, file)), files)
-    groups = defaultdict(list)
+    groups = defaultdict(dict)
     for file, layout in zip(files, layouts):
         if layout.columns:
-            groups[layout].append(file)
+            groups[layout][file] = files[file]
     return groups
 
 
@@ -69,18 +71,22 @@ def _layout_of(file: Location) -> _Layout:
     return _Layout(tuple(next(csv.reader([header]))), line_ending or "\n")
 
 
-def _read_files(spark: SparkSession, files: list[str], layout: _Layout, fields: list[StructField]) -> DataFrame:
+def _read_files(spark: SparkSession, sizes: dict[str, int], layout: _Layout, fields: list[StructField]) -> DataFrame:
     missing = [field.name for field in fields if field.name not in layout.columns]
     if missing:
-        raise UnusableDataError(f"{files[0]} lacks the columns {', '.join(missing)}.")
-    non_text = {field.name for field in fields if field.dataType != StringType()}
+        raise UnusableDataError(f"{min(sizes)} lacks the columns {', '.join(missing)}.")
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
+    whole_files = max(sizes.values()) < _LARGE_FILE_BYTES or _records_span_lines(spark, paths, layout)
     # Naming the line ending keeps the parser from rewriting line breaks inside quotes.
-    reader = spark.read.options(
-        **_DIALECT, lineSep=layout.line_ending, multiLine=not non_text.issuperset(layout.columns)
-    )
+    reader = spark.read.options(**_DIALECT, lineSep=layout.line_ending, multiLine=whole_files)
     as_text = StructType([StructField(name, StringType()) for name in layout.columns])
-    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    return reader.schema(as_text).csv(literal_paths).selectExpr(*map(_typed, fields))
+    return reader.schema(as_text).csv(paths).selectExpr(*map(_typed, fields))
+
+
+def _records_span_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> bool:
+    """A line that ends inside a quoted field has an odd number of quotes."""
+    lines = spark.read.text(paths, lineSep=layout.line_ending)
+    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) & 1 = 1""").isEmpty()
 
 
 def _typed(field: StructField) -> Sql:

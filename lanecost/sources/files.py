@@ -36,9 +36,9 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
-    def data_files(self) -> list[str]:
-        """The paths that Spark would read here: this file, or the visible files of this folder."""
-        return sorted(status.getPath().toString() for status in self._data_statuses(self._hadoop_path))
+    def data_files(self) -> dict[str, int]:
+        """The size by path of what Spark would read here: this file, or the visible files of this folder."""
+        return {status.getPath().toString(): status.getLen() for status in self._data_statuses(self._hadoop_path)}
 
     def fingerprint(self) -> str:
         """A digest that changes when a data file here is added, removed or rewritten."""

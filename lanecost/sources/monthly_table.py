@@ -1,43 +1,56 @@
 """Facts stored by purchase month, so that one month can be loaded or read on its own."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lanecost.functions.columns import derive
 from lanecost.functions.timestamps import month_label
-from lanecost.sources.outputs import Output
+from lanecost.sources.outputs import Output, Version
+from lanecost.sources.tables import small_table
 
 UNKNOWN_MONTH = "unknown"
 
+_FOLDER_PREFIX = "purchase_month="
+
 
 def with_purchase_month(facts: DataFrame) -> DataFrame:
     """Add the partition column: ``yyyy-MM``, or ``unknown`` without a purchase time."""
     return derive(facts, purchase_month=f"coalesce({month_label('purchase_ts')}, '{UNKNOWN_MONTH}')")
 
 
-class MonthlyTable:
-    """A Parquet table with one folder per ``purchase_month``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.output = Output(spark, path)
+class MonthlyTable(Output):
+    """A Parquet table with one folder per ``purchase_month``, each from the last load that had it."""
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> Version:
         """Make these rows the whole table."""
-        self.output.publish(_by_month(rows).parquet, schema=rows.schema.jsonValue())
+        return self._write(rows, earlier={})
 
-    def load_months(self, rows: DataFrame) -> None:
+    def load_months(self, rows: DataFrame) -> Version:
         """Add the months that occur in the rows, or replace them. Other months' files stay as they are."""
-        writer = _by_month(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.output.current().path)
+        return self._write(rows, earlier=self._versions_by_month(self.current()))
 
     def read(self, month: str | None = None) -> DataFrame:
         """The whole table, or only one month's files."""
-        version = self.output.current()
-        rows = self.output.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(version.path)
-        return rows if month is None else rows.where(F.col("purchase_month") == month)
-
-
-def _by_month(rows: DataFrame) -> DataFrameWriter:
-    # Rebalancing gathers a small month into few files and spreads a large one over many tasks.
-    return rows.hint("rebalance", "purchase_month").write.partitionBy("purchase_month")
+        current = self.current()
+        schema = StructType.fromJson(current.notes["schema"])
+        folders = defaultdict(list)
+        for stored_month, name in self._versions_by_month(current).items():
+            if month in (None, stored_month):
+                folders[f"{self.folder.path}/{name}"].append(_FOLDER_PREFIX + stored_month)
+        loads = (
+            self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in names))
+            for base, names in folders.items()
+        )
+        return reduce(DataFrame.unionByName, loads, small_table(self.spark, [], schema))
+
+    def _write(self, rows: DataFrame, earlier: dict[str, str]) -> Version:
+        # Rebalancing gathers a small month into few files and spreads a large one over many tasks.
+        writer = rows.hint("rebalance", "purchase_month").write.partitionBy("purchase_month")
+        return self.publish(writer.parquet, schema=rows.schema.jsonValue(), earlier=earlier)
+
+    def _versions_by_month(self, version: Version) -> dict[str, str]:
+        own = (name for name in (self.folder / version.name).names() if name.startswith(_FOLDER_PREFIX))
+        return version.notes["earlier"] | {name.removeprefix(_FOLDER_PREFIX): version.name for name in own}

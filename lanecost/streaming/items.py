@@ -1,7 +1,5 @@
 """Turn arriving order items into facts and corridor figures; the other tables are static."""
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,13 +14,31 @@ from lanecost.streaming.feeds import Feed, append_to, republish
 LIVE_FACTS = "live_facts"
 LIVE_CORRIDORS = "live_corridors"
 
+_JOIN_KEYS = {"orders": "order_id", "products": "product_id", "sellers": "seller_id"}
+
 
 def prepare_lookups(workspace: Workspace) -> ItemLookups:
-    """Clean and join the static tables once, since Spark would otherwise redo it for every batch."""
+    """Clean and join the static tables once, and cache each in the layout that its join needs.
+
+    A batch then shuffles only its own items. A lost executor's part is read again from the stored
+    copy. Streams may share the result; ``release_lookups`` frees it when they have stopped.
+    """
     lookups = ItemLookups.from_tables(workspace.read)
-    names = [field.name for field in fields(lookups)]
-    stored = map_concurrently(workspace.spark, lambda name: materialize(getattr(lookups, name), name), names)
-    return ItemLookups(*stored)
+
+    def prepare(name: str) -> DataFrame:
+        key = _JOIN_KEYS[name]
+        cached = materialize(getattr(lookups, name), name).repartition(key).sortWithinPartitions(key).persist()
+        # Spark knows a cache's layout only once it is filled.
+        cached.count()
+        return cached
+
+    return ItemLookups(**dict(zip(_JOIN_KEYS, map_concurrently(workspace.spark, prepare, _JOIN_KEYS))))
+
+
+def release_lookups(lookups: ItemLookups) -> None:
+    """Drop prepared lookups from the executors' caches."""
+    for name in _JOIN_KEYS:
+        getattr(lookups, name).unpersist()
 
 
 def stream_facts(workspace: Workspace, feed: Feed, lookups: ItemLookups | None = None) -> StreamingQuery:

@@ -5,9 +5,13 @@ import re
 import pytest
 
 from lanecost.operators.cleaning import ORDER_TIMES
-from lanecost.operators.master import master_table
+from lanecost.operators.master import attach_lookups, master_table
 from lanecost.plans.catalog import all_queries
+from lanecost.plans.definitions import sql_definition
 from lanecost.sources.scratch import materialize
+from lanecost.sources.workspace import Workspace
+from lanecost.streaming.items import prepare_lookups, release_lookups
+from tests.compare import assert_matches_sql
 
 # These are plain DataFrame plans over the inputs or the stored facts, so one plan shows all their work.
 SINGLE_PLAN_QUERIES = """
@@ -15,6 +19,7 @@ SINGLE_PLAN_QUERIES = """
     corridor_monthly_trend seller_scorecard overdue_orders one_hot_features unseen_request_levels did_placebo_dates
     did_bootstrap did_by_category threshold_grid basket_threshold_impact subsidised_items margin_impact_histogram
 """.split()
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(rows) -> str:
@@ -23,10 +28,26 @@ def plan_of(rows) -> str:
 
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
 def test_no_cross_join_python_or_forced_broadcast(spark, tiny_dir, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NOTHING_IS_SMALL)
     assert not re.search("Cartesian|Broadcast|Python|InPandas|InArrow", plan_of(all_queries()[name](spark, tiny_dir)))
 
 
+def test_a_one_off_query_derives_only_the_fact_columns_that_it_uses(spark, tiny_dir, tmp_path):
+    (tmp_path / "tables").symlink_to(tiny_dir)
+    cells = all_queries()["did_cells"](spark, f"{tmp_path}/tables")
+    assert "geolocation_lat" in plan_of(cells) and not re.search("payment_value|customer_city|ASIN", plan_of(cells))
+    assert_matches_sql(cells, sql_definition("did_cells"), tiny_dir)
+
+
+def test_a_batch_of_items_does_not_shuffle_the_prepared_lookups(spark, tiny_dir, configure):
+    configure(NOTHING_IS_SMALL)
+    workspace = Workspace(spark, tiny_dir)
+    lookups = prepare_lookups(workspace)
+    plan = plan_of(attach_lookups(workspace.read("order_items"), lookups))
+    release_lookups(lookups)
+    assert plan.count("ENSURE_REQUIREMENTS") == 3
+
+
 def test_filters_and_columns_reach_the_scan_of_the_facts(spark, tiny_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(all_queries()["subsidised_items"](spark, tiny_dir))
@@ -66,7 +87,7 @@ def test_every_join_on_a_key_with_a_third_of_the_rows_is_split(spark, configure)
 
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            **NOTHING_IS_SMALL,
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from lanecost.errors import ConfigurationError, MissingInputError, UnusableDataError
-from lanecost.sources import reports, scratch, stored_table
+from lanecost.sources import csv_files, files, reports, scratch, stored_table
 from lanecost.sources.csv_files import read_csv, write_csv
 from lanecost.sources.stored_table import StoredTable
 from lanecost.sources.tables import small_table
@@ -36,6 +36,28 @@ def test_csv_files_may_differ_in_column_order_line_ending_and_compression(spark,
     assert_same_rows(read_csv(spark, str(tmp_path), PAIRS).collect(), expected)
 
 
+@pytest.mark.parametrize("last, is_split", [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_its_records_span_lines(spark, tmp_path, monkeypatch, configure, last, is_split):
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    rows = [*((n, f' "{n}",\r\\ ') for n in range(300)), (300, last)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("k", "v"), *rows])
+    read = read_csv(spark, f"{tmp_path}/t.csv", PAIRS)
+    assert (read.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(read.collect(), rows)
+
+
+@pytest.mark.parametrize("many_files", [1, 100])
+def test_fingerprint_follows_the_data_files_only(spark, tmp_path, monkeypatch, many_files):
+    monkeypatch.setattr(files, "_MANY_FILES", many_files)
+    fingerprints = []
+    for name, text in [("a", "1"), ("_SUCCESS", "x"), ("a", "12"), ("b", "1")]:
+        (tmp_path / name).write_text(text)
+        fingerprints.append(files.Location(spark, tmp_path).fingerprint())
+    assert fingerprints[0] == fingerprints[1] and len(set(fingerprints)) == 3
+
+
 def test_csv_numbers_are_finite_or_null_and_bad_input_stops_the_job(spark, tmp_path):
     (tmp_path / "t.csv").write_text("x,y\n1e3,1\nNaN,2\n-inf,three\n")
     path = f"{tmp_path}/t.csv"
@@ -50,8 +72,8 @@ def test_corridor_report_is_sorted_and_reads_back_exactly(spark, tmp_path):
     rows = [("", " ", 5, 0.1 + 0.2, 1 / 3, 0.0), ('a,"b"', "AA", 6, None, None, 1.0), ("c", "AA", 7, 1e-9, 2e17, 0.5)]
     reports.write_corridor_report(small_table(spark, rows, reports.CORRIDOR_SCHEMA), f"{tmp_path}/r")
     assert_same_rows(reports.read_corridor_report(spark, f"{tmp_path}/r").collect(), rows, tolerance=0)
-    files = sorted(tmp_path.glob("r/*.csv"))
-    written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    parts = sorted(tmp_path.glob("r/*.csv"))
+    written = [row for file in parts for row in csv.DictReader(file.read_text().splitlines())]
     assert [row["total_orders"] for row in written] == ["7", "5", "6"]
 
 

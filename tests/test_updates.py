@@ -8,8 +8,9 @@ import pytest
 from lanecost.jobs import backfill, incremental
 from lanecost.jobs.costing import store_facts
 from lanecost.operators.corridors import corridor_summary, worst_corridors
-from lanecost.operators.updates import compare_corridor_reports, halves_by_arrival, with_refresh_action
+from lanecost.operators.updates import halves_by_arrival
 from lanecost.plans.definitions import sql_definition
+from lanecost.plans.updates import queries
 from lanecost.plans.workspaces import open_workspace, trial_workspace
 from lanecost.sources.monthly_table import MonthlyTable
 from lanecost.sources.schemas import INPUT_SCHEMAS
@@ -55,22 +56,26 @@ def test_replaying_the_feed_writes_no_order_or_fact(updated):
     assert [stored.current() for stored in tables] == before
 
 
-def test_items_and_corridors_are_labelled_by_what_changed(spark, odd_dir, updated, rebuilt):
-    export, feed = open_workspace(spark, odd_dir), updated.read("order_updates")
+def test_refreshed_items_are_labelled_by_what_changed(spark, odd_dir, rebuilt):
+    export = open_workspace(spark, odd_dir)
     known = {row[:2] for row in export.facts().collect()}
-    changed = {row.order_id for row in feed.collect()}
-    labelled = with_refresh_action(rebuilt, export.facts(), feed).collect()
-    assert len(labelled) == rebuilt.count() and known - {row[:2] for row in labelled}
-    for row in labelled:
+    changed = {row.order_id for row in export.read("order_updates").collect()}
+    labelled = queries.fact_incremental_refresh(spark, odd_dir)
+    rows = labelled.collect()
+    assert_same_rows((row[:-1] for row in rows), rebuilt.select(*labelled.columns[:-1]).collect())
+    assert known - {row[:2] for row in rows}, "the feed should also delete some facts"
+    for row in rows:
         if_known = "updated" if row.order_id in changed else "kept"
         assert row.refresh_action == (if_known if row[:2] in known else "inserted")
 
-    compared = compare_corridor_reports(export.corridors(), updated.corridors()).collect()
-    for side, report in (("before", export.corridors()), ("after", updated.corridors())):
-        assert {row[:2] for row in compared if row[f"orders_{side}"]} == {row[:2] for row in report.collect()}
-        worst = worst_corridors(report).collect()
-        assert {row[:2] for row in compared if row[f"worst_{side}"]} == {row[:2] for row in worst}
-        assert {row[f"worst_{side}"] for row in compared} == {True, False}
+
+def test_compared_reports_equal_full_builds_with_their_own_cutoffs(spark, odd_dir, rebuilt):
+    compared = queries.corridor_incremental_refresh(spark, odd_dir).collect()
+    for start, report in ((2, open_workspace(spark, odd_dir).corridors()), (6, corridor_summary(rebuilt))):
+        worst = {row[:2] for row in worst_corridors(report).collect()}
+        expected = {row[:2]: (row.total_orders, *row[4:], row[:2] in worst) for row in report.collect()}
+        sides = {row[:2]: row[start : start + 4] for row in compared}
+        assert sides == dict.fromkeys(sides, (None, None, None, False)) | expected
 
 
 def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
@@ -95,7 +100,8 @@ def test_reloading_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
     stored = MonthlyTable(spark, str(tmp_path))
 
     def files(month):
-        return {(file, file.stat().st_mtime_ns) for file in Path(tmp_path).glob(f"*/purchase_month={month}/*.parquet")}
+        in_use = (Path(name.removeprefix("file://")) for name in stored.read().inputFiles())
+        return {(file, file.stat().st_mtime_ns) for file in in_use if file.match(f"purchase_month={month}/*")}
 
     assert backfill.latest_months(rows, 2) == ["2018-02", "2018-03"]
     backfill.load_history(stored, rows, without=["2018-02"])
@@ -103,7 +109,7 @@ def test_reloading_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
     others, february = files("2018-0[13]"), files("2018-02")
     backfill.load_month(stored, rows, "2018-02")
     backfill.load_month(stored, rows, "unknown")
-    assert files("2018-0[13]") == others and files("2018-02").isdisjoint(february)
+    assert len(others) == 2 and files("2018-0[13]") == others and files("2018-02").isdisjoint(february)
     totals = backfill.monthly_totals(stored.read()).select("purchase_month", "item_count")
     assert dict(totals.collect()) == {"2018-01": 1, "2018-02": 2, "2018-03": 1, "unknown": 1}
 
