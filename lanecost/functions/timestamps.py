@@ -19,10 +19,9 @@ def parse_timestamp(text: Sql) -> Sql:
     cast also accepts fragments such as ``2018-07``, so the shape is checked first.
     """
     as_written = f"try_cast(left({text}, if(substr({text}, 17, 1) = ':', 19, 16)) AS timestamp_ntz)"
-    has_offset = f"length(rtrim({text})) > 21 AND substr(rtrim({text}), -6, 1) IN ('+', '-')"
+    has_offset = f"octet_length({text}) > 21 AND {text} RLIKE '[+-]..:'"
     offset = f"try_cast(right(rtrim({text}), 6) AS interval hour to minute)"
-    in_utc = f"{as_written} - if({has_offset}, {offset}, interval '0:0' hour to minute)"
-    return f"if({text} RLIKE r'{_VALID_TEXT}', {in_utc}, NULL)"
+    return f"if({text} RLIKE r'{_VALID_TEXT}', if({has_offset}, {as_written} - {offset}, {as_written}), NULL)"
 
 
 def midnight(day: date) -> Sql:

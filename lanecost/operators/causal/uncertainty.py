@@ -60,7 +60,8 @@ def bootstrap(rows: DataFrame, moments: DataFrame, replicates: int = REPLICATES,
     sums = {"n0": "1 - treated", "n1": "treated", "amount0": "(1 - treated) * price", "amount1": "treated * price"}
     draws = Draws("bootstrap", seed)
     orders = rows.groupBy("order_id", "post").agg(*named(**{name: f"sum(double({x}))" for name, x in sums.items()}))
-    orders = spread(orders.selectExpr(f"{draws.bits('order_id')} AS ticket", "post", *sums), "ticket")
+    orders = orders.selectExpr(f"{draws.bits('order_id')} AS ticket", "post", *sums)
+    orders = spread(orders, "ticket", work=replicates * sum(cell.n for cell in moments.collect()))
     weighted = derive(
         orders.selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate"),
         level=draws.uniform("ticket", "replicate"),

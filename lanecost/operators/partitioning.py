@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+_WORK_PER_TASK = 1_000_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of partitions per shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash rows over all cores before a step that multiplies them.
+def spread(rows: DataFrame, *key: str, work: int = 0) -> DataFrame:
+    """Hash rows over all cores before a costly step; ``work`` counts its draws or tree visits.
 
     Adaptive execution sizes partitions by their bytes and would put such rows into very few tasks.
-    The count differs from the session's, or Spark would drop this shuffle as a repeat of the last.
     """
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)) * 2, *key)
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, work // _WORK_PER_TASK)
+    # With the session's own count, Spark would drop this shuffle as a repeat of the one before.
+    return rows.repartition(tasks + (tasks == shuffle_partitions(rows)), *key)

@@ -29,13 +29,11 @@ LOSSES = {
 }
 
 
-class ForeignKey(NamedTuple):
-    """A column whose values should all occur in another table."""
+class Field(NamedTuple):
+    """A column of a raw table."""
 
     table: str
     column: str
-    target_table: str
-    target_column: str
 
 
 class ValueRule(NamedTuple):
@@ -46,16 +44,21 @@ class ValueRule(NamedTuple):
     broken: Sql
 
 
-FOREIGN_KEYS = [
-    ForeignKey("order_items", "order_id", "market_orders", "order_id"),
-    ForeignKey("order_items", "product_id", "products", "product_id"),
-    ForeignKey("order_items", "seller_id", "sellers", "seller_id"),
-    ForeignKey("order_payments", "order_id", "market_orders", "order_id"),
-    ForeignKey("order_reviews", "order_id", "market_orders", "order_id"),
-    ForeignKey("market_orders", "customer_id", "customers", "customer_id"),
-    ForeignKey("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-    ForeignKey("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-]
+# Each key, and the columns whose values should all occur in it.
+FOREIGN_KEYS = {
+    Field("market_orders", "order_id"): [
+        Field("order_items", "order_id"),
+        Field("order_payments", "order_id"),
+        Field("order_reviews", "order_id"),
+    ],
+    Field("products", "product_id"): [Field("order_items", "product_id")],
+    Field("sellers", "seller_id"): [Field("order_items", "seller_id")],
+    Field("customers", "customer_id"): [Field("market_orders", "customer_id")],
+    Field("geolocation", "geolocation_zip_code_prefix"): [
+        Field("customers", "customer_zip_code_prefix"),
+        Field("sellers", "seller_zip_code_prefix"),
+    ],
+}
 VALUE_RULES = {
     "market_orders": [
         ValueRule(text, "unreadable", f"{parse_timestamp(text)} IS NULL") for text in ORDER_TIMES.values()
@@ -72,7 +75,7 @@ TABLES_WITH_REPEATS = ["order_payments", "order_reviews", "geolocation"]
 def raw_data_audit(read: TableReader) -> DataFrame:
     """One row per table, column and rule: how many rows there are, are null and break the rule."""
     findings = [
-        *(_orphans(read, key) for key in FOREIGN_KEYS),
+        *(_orphans(read, key, users) for key, users in FOREIGN_KEYS.items()),
         *(_broken_values(table, read(table), rules) for table, rules in VALUE_RULES.items()),
         *(_repeats(table, read(table)) for table in TABLES_WITH_REPEATS),
     ]
@@ -80,27 +83,29 @@ def raw_data_audit(read: TableReader) -> DataFrame:
     return reduce(DataFrame.union, findings).toDF(*columns)
 
 
-def _orphans(read: TableReader, key: ForeignKey) -> DataFrame:
-    # One aggregate over both sides replaces a join, so a hot value is counted before the shuffle.
-    uses = read(key.table).selectExpr(f"{key.column} AS value", "1L AS uses", "false AS known")
-    targets = read(key.target_table).selectExpr(key.target_column, "0L", "true")
-    values = uses.union(targets).groupBy("value").agg(*named(uses="sum(uses)", known="bool_or(known)"))
-    return values.selectExpr(
-        f"'{key.table}'",
-        f"'{key.column}'",
-        "'orphan'",
-        total("uses"),
-        total("if(value IS NULL, uses, 0)"),
-        total("if(value IS NULL OR known, 0, uses)"),
-    )
+def _orphans(read: TableReader, key: Field, users: list[Field]) -> DataFrame:
+    """One aggregate over the key and its users replaces the joins, so a hot value is counted before the shuffle."""
+    fields = enumerate([key, *users])
+    tagged = (read(field.table).selectExpr(f"{field.column} AS value", f"{n} AS source") for n, field in fields)
+    counts = {f"uses{n}": f"count_if(source = {n})" for n in range(len(users) + 1)}
+    findings = [
+        f"""struct('{user.table}', '{user.column}', 'orphan', {total(f"uses{n}")},
+            {total(f"if(value IS NULL, uses{n}, 0)")}, {total(f"if(value IS NULL OR uses0 > 0, 0, uses{n})")})"""
+        for n, user in enumerate(users, 1)
+    ]
+    return _as_rows(reduce(DataFrame.union, tagged).groupBy("value").agg(*named(**counts)), findings)
 
 
 def _broken_values(table: str, rows: DataFrame, rules: list[ValueRule]) -> DataFrame:
     findings = [
         f"""struct('{table}', '{rule.column}', '{rule.name}', count(*), count_if({rule.column} IS NULL),
-                   count_if({rule.column} IS NOT NULL AND {rule.broken}))"""
+            count_if({rule.column} IS NOT NULL AND {rule.broken}))"""
         for rule in rules
     ]
+    return _as_rows(rows, findings)
+
+
+def _as_rows(rows: DataFrame, findings: list[Sql]) -> DataFrame:
     return rows.selectExpr(f"array({listed(findings)}) AS findings").selectExpr("inline(findings)")
 
 

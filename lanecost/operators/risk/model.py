@@ -18,6 +18,8 @@ from lanecost.sources.scratch import checkpoint_folder
 from lanecost.sources.tables import small_table
 
 _MAX_ROWS_PER_TASK = 500_000
+# Every task carries the trees since the last checkpoint, so frequent ones keep tasks light.
+_TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,7 @@ class RiskModel:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             seed=settings.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
         )
         return cls(classifier.fit(with_blended_vector(laid_out, layout).select("features", LABEL)), layout)
 

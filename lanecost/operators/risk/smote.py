@@ -56,7 +56,7 @@ def _draw_copies(rows: DataFrame, row_count: int, draws: int, seed: int) -> Data
     runs = with_position(rows, "base", *ITEM_KEY).join(tallies, "base")
     runs = runs.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_RUN})) AS run_start")
     if draws > row_count * _COPIES_PER_RUN:
-        runs = spread(runs, "base", "run_start")
+        runs = spread(runs, "base", "run_start", work=draws)
     run = f"sequence(run_start, least(run_start + {_COPIES_PER_RUN - 1}, copies))"
     return runs.selectExpr(*rows.columns, "base", f"explode({run}) AS copy_no")
 

@@ -66,7 +66,7 @@ def did_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def did_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A resampling interval for the effect that does not assume normal prices."""
     rows = _rows(spark, data_dir, "order_id", reread=True)
-    return uncertainty.bootstrap(rows, design.price_moments(rows))
+    return uncertainty.bootstrap(rows, design.cell_moments(rows))
 
 
 def did_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:

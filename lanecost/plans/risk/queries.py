@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.jobs import training
+from lanecost.operators.partitioning import spread
 from lanecost.operators.risk import features, logistic, model, neighbours, requests, scoring, smote, split, validation
 from lanecost.operators.risk.features import FRAME_INPUTS, LABEL, NUMERIC_FEATURES, FeatureLayout
 from lanecost.plans.workspaces import fact_columns, open_workspace
@@ -102,13 +103,13 @@ def unseen_request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned shipments scored by the saved model, with a risk tier and the main factors."""
     package = training.load_risk_model(open_workspace(spark, data_dir))
-    return requests.score_requests(_requests(spark, data_dir), package.score)
+    return requests.score_requests(_requests_to_explain(spark, data_dir, package), package.score)
 
 
 def risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's risk, explained by resetting one feature at a time to a baseline."""
     package = training.load_risk_model(open_workspace(spark, data_dir))
-    accepted = _requests(spark, data_dir).where("status = 'accepted'")
+    accepted = _requests_to_explain(spark, data_dir, package).where("status = 'accepted'")
     return scoring.ranked_factors(scoring.with_factors(accepted, package.score), ["request_id"])
 
 
@@ -135,6 +136,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_requests(Workspace(spark, data_dir).read("score_requests"))
 
 
+def _requests_to_explain(spark: SparkSession, data_dir: str, package: model.RiskModel) -> DataFrame:
+    sent = Workspace(spark, data_dir).read("score_requests")
+    tree_visits = sent.count() * (1 + len(scoring.BASELINES)) * package.trees.getNumTrees
+    return spread(requests.validate_requests(sent), "request_id", work=tree_visits)
+
+
 def _problem_neighbours(frame: DataFrame, reach: float) -> DataFrame:
     layout = FeatureLayout.fit(frame)
     return neighbours.nearest_neighbours(layout.with_point(frame.where(f"{LABEL} = 1")), layout, reach=reach)

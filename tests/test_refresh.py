@@ -106,3 +106,11 @@ def test_command_line_lists_and_runs_queries(command, spark, tiny_dir, tmp_path,
     assert set(all_queries()) <= set(capsys.readouterr().out.split())
     assert command("query", "zip_centroids", tiny_dir, "--output", tmp_path / "result") == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql_definition("zip_centroids"), tiny_dir)
+
+
+def test_command_line_catches_up_with_a_stream(command, spark, tiny_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copyfile(input_path(tiny_dir, "order_payments"), tmp_path / "inbox" / "payments.parquet")
+    assert command("stream", "payments", tmp_path / "inbox", tmp_path / "out") == 0
+    live = Workspace(spark, tmp_path / "out").read("live_payments").drop("payment_sequential", "payment_count")
+    assert_matches_sql(live, sql_definition("primary_payment"), tiny_dir)
