@@ -4,7 +4,7 @@ A prefix may have any number of points, so they are first merged into the centro
 grid around a rough centre. Rings widen geometrically, which keeps that summary to a few thousand
 rows. Merging points can only shorten distances, so the summary also gives a floor on the true
 minimum, against which the answer is checked on all points. A prefix that fails the check goes
-round again with the grid centred on its answer.
+round again with a finer grid centred on its answer.
 """
 
 from functools import reduce
@@ -25,7 +25,7 @@ _SECTORS = 64
 _RING_GROWTH = 1.15
 # Rings stop below a millionth of the mean distance; closer points share the innermost one.
 _INNERMOST_RING = -100
-_MAX_ROUNDS = 8
+_MAX_ROUNDS = 5
 
 # Tasks receive the solver with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(weiszfeld)
@@ -37,8 +37,9 @@ def geometric_medians(geolocation: DataFrame) -> DataFrame:
         "geolocation_zip_code_prefix AS zip_prefix", "geolocation_lat AS y", "geolocation_lng AS x"
     ).where("zip_prefix IS NOT NULL AND abs(y) <= 90 AND abs(x) <= 180")
     centres, finished = materialize(_rough_centres(points), "centres"), []
-    for _ in range(_MAX_ROUNDS):
-        measured = materialize(_measure(points, materialize(_solve(points, centres), "medians")), "spreads")
+    for attempt in range(_MAX_ROUNDS):
+        solved = materialize(_solve(points, centres, fineness=3**attempt), "medians")
+        measured = materialize(_measure(points, solved), "spreads")
         is_proven = f"median_spread <= floor * {double(1 + TOLERANCE)} + 1e-13"
         finished.append(measured.where(is_proven))
         centres = measured.where(f"NOT {is_proven}").select(*centres.columns)
@@ -60,14 +61,15 @@ def _rough_centres(points: DataFrame) -> DataFrame:
     )
 
 
-def _solve(points: DataFrame, centres: DataFrame) -> DataFrame:
+def _solve(points: DataFrame, centres: DataFrame, fineness: int) -> DataFrame:
     """Move each centre to the median of its prefix's grid summary, and add the ``floor``."""
+    ring = f"greatest(log({double(_RING_GROWTH)}, try_divide(hypot(dx, dy), scale)), {_INNERMOST_RING})"
     gridded = derive(
         points.join(centres, "zip_prefix"),
         dy="y - lat",
         dx="x - lng",
-        ring=f"greatest(floor(log({double(_RING_GROWTH)}, try_divide(hypot(dx, dy), scale))), {_INNERMOST_RING})",
-        sector=f"floor(atan2(dy, dx) / (2 * pi()) * {_SECTORS})",
+        ring=f"floor({ring} * {fineness})",
+        sector=f"floor(atan2(dy, dx) / (2 * pi()) * {_SECTORS * fineness})",
     )
     cells = gridded.groupBy("zip_prefix", "ring", "sector").agg(
         *named(cell="struct(avg(dx) AS x, avg(dy) AS y, count(*) AS weight)")

@@ -14,7 +14,7 @@ def median_offsets(summaries: pa.Array) -> pa.Array:
     comes from the dual problem: pulls of at most unit length that cancel out bound every choice.
     """
     lists = np.repeat(np.arange(len(summaries)), summaries.value_lengths().to_numpy())
-    x, y, weight = (np.asarray(field, float) for field in summaries.flatten().flatten())
+    x, y, weight = (np.asarray(summaries.flatten().field(name), float) for name in ("x", "y", "weight"))
     points = x + 1j * y
     weight = weight / np.bincount(lists, weight)[lists]
 

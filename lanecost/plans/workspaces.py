@@ -1,11 +1,13 @@
 """Finding the stored facts, corridor report and model that a query reads."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.jobs.costing import store_facts, summarize_corridors
 from lanecost.jobs.training import HOLDOUT_REPORT, train_risk_model
 from lanecost.operators.facts import costed_items, processed_orders
-from lanecost.operators.master import master_table
+from lanecost.operators.master import ItemLookups, attach_lookups
 from lanecost.sources.files import Location, digest
 from lanecost.sources.schemas import FACT_INPUTS
 from lanecost.sources.scratch import application_folder, materialize, scratch_path
@@ -60,8 +62,12 @@ def fact_columns(spark: SparkSession, data_dir: str, *columns: str, reread: bool
     workspace = open_workspace(spark, data_dir)
     if not isinstance(workspace, OnDemandWorkspace) or workspace.output(FACTS).latest():
         return workspace.facts().select(*columns)
+    lookups = ItemLookups.from_tables(workspace.read)
+    if "product_category_name" not in columns:
+        # Spark cannot know that products are unique, but it does drop a left join to an empty table.
+        lookups = replace(lookups, products=lookups.products.limit(0))
     build = processed_orders if "distance_km" in columns else costed_items
-    derived = build(master_table(workspace.read)).select(*columns)
+    derived = build(attach_lookups(workspace.read("order_items"), lookups)).select(*columns)
     return materialize(derived, "facts") if reread else derived
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanecost.errors import ConfigurationError
 from lanecost.sources.files import ScratchFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _lock = threading.Lock()
 _serial_numbers = itertools.count(1)
 
@@ -22,23 +22,21 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="lanecost-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not configured and context.master.partition("[")[0] != "local":
+            raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lanecost-"))
+    return configured or context.getCheckpointDir()
 
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own part of the checkpoint folder. It goes when the application ends."""
     with _lock:
-        if spark.sparkContext not in _application_folders:
-            folder = ScratchFolder(spark, checkpoint_folder(spark), "application")
-            _application_folders[spark.sparkContext] = folder.path
-        return _application_folders[spark.sparkContext]
+        parent, made = checkpoint_folder(spark), _application_folders.setdefault(spark.sparkContext, {})
+        if parent not in made:
+            made[parent] = ScratchFolder(spark, parent, "application").path
+        return made[parent]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -148,8 +148,9 @@ def panel(is_free):
         (lambda random, seller, month: random.random() < 0.1 + 0.1 * seller, [True, True]),
         (lambda random, seller, month: seller < 2, [False, True]),
         (lambda random, seller, month: month >= 4 and random.random() < 0.3, [False, False]),
+        (lambda random, seller, month: month < 4 or random.random() < 0.3, [False, False]),
     ],
-    ids=["mixed", "whole sellers", "only after the policy"],
+    ids=["mixed", "whole sellers", "only after the policy", "always before the policy"],
 )
 def test_fixed_effects_match_a_regression_on_dummies(spark, is_free, determined):
     rows = facts(spark, *panel(is_free), {"product_id": None}, {"purchase_ts": None})

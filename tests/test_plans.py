@@ -35,7 +35,8 @@ def test_no_cross_join_python_or_forced_broadcast(spark, tiny_dir, configure, na
 def test_a_one_off_query_derives_only_the_fact_columns_that_it_uses(spark, tiny_dir, tmp_path):
     (tmp_path / "tables").symlink_to(tiny_dir)
     cells = all_queries()["did_cells"](spark, f"{tmp_path}/tables")
-    assert "geolocation_lat" in plan_of(cells) and not re.search("payment_value|customer_city|ASIN", plan_of(cells))
+    assert "geolocation_lat" in plan_of(cells)
+    assert not re.search("payment_value|product_id|customer_city|ASIN", plan_of(cells))
     assert_matches_sql(cells, sql_definition("did_cells"), tiny_dir)
 
 

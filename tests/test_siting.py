@@ -49,6 +49,16 @@ def test_medians_are_within_one_percent_of_the_best_point(spark):
         assert median.median_spread <= 1.01 * least_mean_distance(points)
 
 
+def test_prefixes_split_evenly_between_two_clusters_are_solved(spark):
+    """Merging the far cluster into one point draws a coarse answer there, wherever the grid is centred."""
+    random = np.random.default_rng(12)
+    prefixes = np.array([0, 0, 1, 1]) * (1 + 0.7j) + 0.03 * (random.normal(size=(300, 4, 2)) @ [1, 1j])
+    rows = [(prefix, point.imag, point.real) for prefix, points in enumerate(prefixes) for point in points]
+    medians = sorted(geometric_medians(small_table(spark, rows, INPUT_SCHEMAS["geolocation"])).collect())
+    for median, points in zip(medians, prefixes, strict=True):
+        assert median.median_spread <= 1.01 * least_mean_distance(points)
+
+
 @pytest.mark.parametrize("rounds", [1, 50])
 def test_sites_match_k_means_over_single_items(spark, tiny_dir, rounds):
     stored = open_workspace(spark, tiny_dir).facts()
