@@ -3,12 +3,13 @@
 A prefix may have any number of points, so they are first merged into the centroids of a polar
 grid around a rough centre. Rings widen geometrically, which keeps that summary to a few thousand
 rows. Merging points can only shorten distances, so the summary also gives a floor on the true
-minimum, against which the answer is checked on all points. A prefix that fails the check goes
-round again with a finer grid centred on its answer.
+minimum, against which the answer is checked on all points. A prefix that fails the check is
+solved again with a finer grid centred on its answer.
 """
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ _SECTORS = 64
 _RING_GROWTH = 1.15
 # Rings stop below a millionth of the mean distance; closer points share the innermost one.
 _INNERMOST_RING = -100
-_MAX_ROUNDS = 5
+_SOLVER_STEPS = 2_000
+_MAX_ATTEMPTS = 5
 
 # Tasks receive the solver with their work, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(weiszfeld)
@@ -37,7 +39,7 @@ def geometric_medians(geolocation: DataFrame) -> DataFrame:
         "geolocation_zip_code_prefix AS zip_prefix", "geolocation_lat AS y", "geolocation_lng AS x"
     ).where("zip_prefix IS NOT NULL AND abs(y) <= 90 AND abs(x) <= 180")
     centres, finished = materialize(_rough_centres(points), "centres"), []
-    for attempt in range(_MAX_ROUNDS):
+    for attempt in range(_MAX_ATTEMPTS):
         solved = materialize(_solve(points, centres, fineness=3**attempt), "medians")
         measured = materialize(_measure(points, solved), "spreads")
         is_proven = f"median_spread <= floor * {double(1 + TOLERANCE)} + 1e-13"
@@ -46,7 +48,7 @@ def geometric_medians(geolocation: DataFrame) -> DataFrame:
         if centres.isEmpty():
             columns = ["zip_prefix", "point_count", "lat", "lng", "median_spread", "centroid_spread"]
             return reduce(DataFrame.union, finished).select(*columns)
-    raise NotConvergedError(f"Some prefixes' medians were not proven within {_MAX_ROUNDS} rounds.")
+    raise NotConvergedError(f"Some prefixes' medians were not proven within {_MAX_ATTEMPTS} attempts.")
 
 
 def _rough_centres(points: DataFrame) -> DataFrame:
@@ -75,7 +77,11 @@ def _solve(points: DataFrame, centres: DataFrame, fineness: int) -> DataFrame:
         *named(cell="struct(avg(dx) AS x, avg(dy) AS y, count(*) AS weight)")
     )
     summaries = cells.groupBy("zip_prefix").agg(*named(cells="collect_list(cell)"))
-    solve = F.arrow_udf(weiszfeld.median_offsets, "struct<x: double, y: double, floor: double>")
+
+    @F.arrow_udf("struct<x: double, y: double, floor: double>")
+    def solve(batch: pa.Array) -> pa.Array:
+        return weiszfeld.median_offsets(batch, _SOLVER_STEPS * fineness)
+
     solved = summaries.select("zip_prefix", solve("cells").alias("best")).join(centres, "zip_prefix")
     return solved.selectExpr(
         "zip_prefix", "lat + best.y AS lat", "lng + best.x AS lng", "mean_y", "mean_x", "scale", "best.floor"

@@ -4,10 +4,9 @@ import numpy as np
 import pyarrow as pa
 
 _TARGET_GAP = 1e-5
-_MAX_STEPS = 2_000
 
 
-def median_offsets(summaries: pa.Array) -> pa.Array:
+def median_offsets(summaries: pa.Array, max_steps: int) -> pa.Array:
     """For each list of weighted points (x, y, weight): its median and a ``floor`` on the least mean distance.
 
     Runs Weiszfeld's iteration on all lists at once, with points as complex numbers. The floor
@@ -27,7 +26,7 @@ def median_offsets(summaries: pa.Array) -> pa.Array:
     # Distances are kept above a tiny share of the spread, so that landing on a point is harmless.
     softening = np.maximum(mean(np.abs(points - centroid[lists])) * _TARGET_GAP / 10, 1e-150)
     median, floor = centroid.copy(), np.zeros(len(summaries))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         offsets = points - median[lists]
         distances = np.abs(offsets)
         closeness = 1 / np.maximum(distances, softening[lists])
