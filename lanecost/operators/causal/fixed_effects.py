@@ -8,6 +8,7 @@ stay in tables, a multiplication is two joins, and only dot products leave the e
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ _VARIABLES = ("treated", "treated_post", "price")
 _EACH = range(len(_VARIABLES))
 # A regressor with less than this share of its sum of squares left is absorbed by the others.
 _ABSORBED = 1e-11
+# A residual below this share of a variable's sum of squares is rounding noise.
+_SOLVED = 1e-24
+_NODE_COLUMNS = ["node", "items", "diagonal"]
 _SCHEMA = (
     "term string, coefficient double, n_obs bigint, product_count bigint, seller_count bigint, "
     "month_count bigint, rounds int"
@@ -61,8 +65,8 @@ class _System:
         rows = derive(rows, seller="concat('s', seller_id)", month=f"concat('m', {month_label('purchase_ts')})")
         sums = named(items="count(*)", **{f"sum{i}": f"sum(double({_VARIABLES[i]}))" for i in _EACH})
         cross = [f"sum(double({a}) * {b})" for a in _VARIABLES for b in _VARIABLES]
-        products = rows.groupBy("product_id").agg(*sums, *named(cross=f"array({listed(cross)})"))
-        # Every round shuffles by product, so the long text ids give way to numbers.
+        products = rows.groupBy("product_id").agg(*sums, *named(crossed=f"array({listed(cross)})"))
+        # Every iteration shuffles by product, so the long text ids give way to numbers.
         products = materialize(derive(products, product="monotonically_increasing_id()"), "products")
         means = products.selectExpr(
             "product_id", "product", "items AS size", *(f"sum{i} / items AS mean{i}" for i in _EACH)
@@ -84,8 +88,8 @@ class _System:
         n_obs, product_count, raw, within = products.selectExpr(
             total("items"),
             "count(*)",
-            _matrix("cross[{i} * 3 + {j}]"),
-            _matrix("cross[{i} * 3 + {j}] - sum{i} * sum{j} / items"),
+            _matrix("crossed[{i} * 3 + {j}]"),
+            _matrix("crossed[{i} * 3 + {j}] - sum{i} * sum{j} / items"),
         ).first()
         node_counts = nodes.selectExpr("count_if(node LIKE 's%')", "count_if(node LIKE 'm%')").first()
         return cls(
@@ -114,47 +118,72 @@ class _System:
 
 def _matrix(entry: str) -> Sql:
     """A square matrix of sums over rows, with one row and column per variable."""
-    return f"array({listed(['array(' + listed([total(entry.format(i=i, j=j)) for j in _EACH]) + ')' for i in _EACH])})"
+    rows = [listed([total(entry.format(i=i, j=j)) for j in _EACH]) for i in _EACH]
+    return f"array({listed([f'array({row})' for row in rows])})"
 
 
-def _absorb(system: _System, max_rounds: int) -> tuple[np.ndarray, int]:
-    """The variables' cross products net of all fixed effects, and the rounds that it took.
+class _Step(NamedTuple):
+    """One conjugate-gradient step of all three variables.
 
-    A round needs a single aggregate, since the next residual's norm follows from this round's sums.
+    Each moves by ``length`` along its direction, of which ``carry`` stays in the next direction.
+    ``explained`` is what the step takes out of the variables' cross products.
     """
-    fixed = ["node", "items", "diagonal"]
+
+    length: np.ndarray
+    carry: np.ndarray
+    explained: np.ndarray
+
+    @classmethod
+    def measure(cls, state: DataFrame, scale: np.ndarray) -> "_Step":
+        """One aggregate is enough, since the next residual's norm follows from these sums."""
+        sums = state.selectExpr(
+            _matrix("direction{i} * image{j}"),
+            _matrix("direction{i} * residual{j}"),
+            _matrix("residual{i} * residual{j} / diagonal"),
+            _matrix("residual{i} * image{j} / diagonal"),
+            _matrix("image{i} * image{j} / diagonal"),
+        )
+        curvature, pull, *norms = map(np.array, sums.first())
+        norm, mixed, image_norm = map(np.diag, norms)
+        unsolved = (norm > _SOLVED * scale) & (np.diag(curvature) > 0)
+        length = np.divide(np.diag(pull), np.diag(curvature), out=np.zeros_like(norm), where=unsolved)
+        next_norm = np.maximum(norm - 2 * length * mixed + length**2 * image_norm, 0)
+        moved = length[:, None] * pull
+        return cls(
+            length=length,
+            carry=np.divide(next_norm, norm, out=np.zeros_like(norm), where=unsolved),
+            explained=moved + moved.T - np.outer(length, length) * curvature,
+        )
+
+    def take(self, state: DataFrame) -> DataFrame:
+        """The residuals and directions after this step."""
+        residuals = [f"(residual{i} - {double(self.length[i])} * image{i})" for i in _EACH]
+        return state.selectExpr(
+            *_NODE_COLUMNS,
+            *(f"{residuals[i]} AS residual{i}" for i in _EACH),
+            *(f"{residuals[i]} / diagonal + {double(self.carry[i])} * direction{i} AS direction{i}" for i in _EACH),
+        )
+
+
+def _absorb(system: _System, max_rounds: int) -> tuple[np.ndarray, int]:
+    """The variables' cross products net of all fixed effects, and the iterations that it took."""
     state = system.nodes.selectExpr(
-        *fixed, *(f"target{i} AS residual{i}" for i in _EACH), *(f"target{i} / diagonal AS direction{i}" for i in _EACH)
-    )
-    products = (
-        "direction{i} * image{j}",
-        "direction{i} * residual{j}",
-        "residual{i} * residual{j} / diagonal",
-        "residual{i} * image{j} / diagonal",
-        "image{i} * image{j} / diagonal",
+        *_NODE_COLUMNS,
+        *(f"target{i} AS residual{i}" for i in _EACH),
+        *(f"target{i} / diagonal AS direction{i}" for i in _EACH),
     )
     versions, remaining = IterationState("effects"), system.within_products
     last_gain = np.zeros(len(_VARIABLES))
     for rounds in range(1, max_rounds + 1):
         state = versions.advance(system.with_image(state))
-        curvature, pull, *norms = map(np.array, state.selectExpr(*map(_matrix, products)).first())
-        norm, mixed, image_norm = map(np.diag, norms)
-        moving = (norm > 1e-24 * system.scale) & (np.diag(curvature) > 0)
-        step = np.divide(np.diag(pull), np.diag(curvature), out=np.zeros(len(norm)), where=moving)
-        moved = step[:, None] * pull
-        remaining = remaining - moved - moved.T + np.outer(step, step) * curvature
-        gain = np.diag(moved)
-        if _is_settled(remaining, (gain + last_gain) * moving, system.scale):
+        step = _Step.measure(state, system.scale)
+        remaining, gain = remaining - step.explained, np.diag(step.explained)
+        # Assume that the recent pace could go on for as many iterations again.
+        still_to_gain = np.where(gain > 0, rounds * (gain + last_gain) / 2, 0)
+        if _is_settled(remaining, still_to_gain, system.scale):
             return remaining, rounds
-        next_norm = np.maximum(norm - 2 * step * mixed + step**2 * image_norm, 0)
-        carry, last_gain = np.divide(next_norm, norm, out=np.zeros(len(norm)), where=moving), gain
-        residuals = [f"(residual{i} - {double(step[i])} * image{i})" for i in _EACH]
-        state = state.selectExpr(
-            *fixed,
-            *(f"{residuals[i]} AS residual{i}" for i in _EACH),
-            *(f"{residuals[i]} / diagonal + {double(carry[i])} * direction{i} AS direction{i}" for i in _EACH),
-        )
-    raise NotConvergedError(f"The fixed effects did not settle within {max_rounds} rounds.")
+        state, last_gain = step.take(state), gain
+    raise NotConvergedError(f"The fixed effects did not settle within {max_rounds} iterations.")
 
 
 def _own_part(remaining: np.ndarray, scale: np.ndarray, term: int) -> np.ndarray | None:
@@ -171,13 +200,13 @@ def _coefficients(remaining: np.ndarray, scale: np.ndarray) -> list[float | None
     return [None if part is None else float(part @ remaining[:, 2] / (part @ remaining @ part)) for part in parts]
 
 
-def _is_settled(remaining: np.ndarray, recent_gain: np.ndarray, scale: np.ndarray) -> bool:
-    """Take the sum of squares removed lately as what is left to remove, and bound its effect.
+def _is_settled(remaining: np.ndarray, still_to_gain: np.ndarray, scale: np.ndarray) -> bool:
+    """Whether the sums of squares that are still to be removed can no longer matter.
 
     An unfinished variable errs in a cross product only through another's error, so the bound is
     a product of two errors and falls quickly.
     """
-    errors = np.sqrt(np.abs(recent_gain))
+    errors = np.sqrt(np.abs(still_to_gain))
     for term, coefficient in enumerate(_coefficients(remaining, scale)):
         if coefficient is not None:
             part = _own_part(remaining, scale, term)

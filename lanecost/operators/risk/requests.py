@@ -18,6 +18,7 @@ class Limits(NamedTuple):
     default: int
 
 
+# What a request may contain.
 REQUEST_LIMITS = {
     "price": Limits(1, 10_000, default=120),
     "freight_value": Limits(0, 1_000, default=25),

@@ -27,6 +27,7 @@ class Baseline(NamedTuple):
     label: str
 
 
+# The ordinary shipment against which a risk is explained.
 BASELINES = (
     Baseline("distance_km", 150, "Distance (km)"),
     Baseline("price", 80, "Product Price (BRL)"),
