@@ -18,6 +18,11 @@ def latest_months(facts: DataFrame, count: int) -> list[str]:
     return sorted(row.purchase_month for row in months.distinct().orderBy(F.desc("purchase_month")).take(count))
 
 
+def of_months(facts: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The facts that were purchased in the given months."""
+    return with_purchase_month(facts).where(F.col("purchase_month").isin(list(months))).drop("purchase_month")
+
+
 def load_history(table: MonthlyTable, facts: DataFrame, without: Sequence[str] = ()) -> None:
     """Replace the table with the facts of all months but the given ones."""
     table.replace(with_purchase_month(facts).where(~F.col("purchase_month").isin(list(without))))
@@ -25,11 +30,7 @@ def load_history(table: MonthlyTable, facts: DataFrame, without: Sequence[str] =
 
 def load_month(table: MonthlyTable, facts: DataFrame, month: str) -> None:
     """Add one month's facts, or reload them without doubling any."""
-    if month == UNKNOWN_MONTH:
-        in_month = F.isnull("purchase_ts")
-    else:
-        in_month = F.expr("trunc(date(purchase_ts), 'month')") == F.to_date(F.lit(month), "yyyy-MM")
-    table.load_months(with_purchase_month(facts.where(in_month)))
+    table.load_months(with_purchase_month(of_months(facts, [month])))
 
 
 def monthly_totals(stored: DataFrame) -> DataFrame:

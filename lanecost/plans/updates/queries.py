@@ -11,7 +11,7 @@ from lanecost.operators.updates import compare_corridor_reports, halves_by_arriv
 from lanecost.plans.workspaces import open_workspace, trial_workspace
 from lanecost.sources.monthly_table import MonthlyTable
 from lanecost.sources.schemas import ITEM_KEY
-from lanecost.sources.scratch import scratch_path
+from lanecost.sources.scratch import materialize, scratch_path
 
 
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +20,9 @@ def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = MonthlyTable(spark, scratch_path(spark, backfill.FACTS_BY_MONTH))
     recent = backfill.latest_months(facts, 3)
     backfill.load_history(table, facts, without=recent)
+    recent_facts = materialize(backfill.of_months(facts, recent), "recent-months")
     for month in [*recent, *recent[:1]]:
-        backfill.load_month(table, facts, month)
+        backfill.load_month(table, recent_facts, month)
     return backfill.monthly_totals(table.read())
 
 
