@@ -26,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is here."""
         return self._fs.exists(self._hadoop_path)
