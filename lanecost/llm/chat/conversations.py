@@ -39,7 +39,8 @@ def format_conversations(
     def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, part), of_part in groupby(rows, itemgetter("conv_id", "part")):
             for piece, spoken in enumerate(batched(of_part, turns_per_part)):
-                text, spans = render([{"role": escape_role(t["role"]), "content": escape_text(t["text"])} for t in spoken])
+                messages = [{"role": escape_role(row["role"]), "content": escape_text(row["text"])} for row in spoken]
+                text, spans = render(messages)
                 yield {"conv_id": conv_id, "part": part, "piece": piece, "text": text, "loss_spans": spans}
 
     filled = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))

@@ -92,8 +92,9 @@ _CLOSING = {
 }
 _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL)
 _LITERALS = {"true": True, "false": False, "none": None}
+_COMPARISONS = ("==", "!=", "<", "<=", ">", ">=", "in")
 # How tightly each binary operator binds. The word "not" binds between "and" and the comparisons.
-_BINDING = {"or": 1, "and": 2, "==": 4, "!=": 4, "<": 4, "<=": 4, ">": 4, ">=": 4, "in": 4, "+": 5, "-": 5, "~": 6, "%": 7}
+_BINDING = {"or": 1, "and": 2, **dict.fromkeys(_COMPARISONS, 4), "+": 5, "-": 5, "~": 6, "%": 7}
 _NOT_BINDING = 3
 
 

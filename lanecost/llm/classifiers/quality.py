@@ -57,7 +57,9 @@ def train_quality(
     return QualityModel(parameters[:_SLOTS], parameters[_SLOTS:])
 
 
-def grade_documents(documents: DataFrame, model: QualityModel, min_grade: int, *, text_column: str = "text") -> DataFrame:
+def grade_documents(
+    documents: DataFrame, model: QualityModel, min_grade: int, *, text_column: str = "text"
+) -> DataFrame:
     """Add or replace ``expected_grade`` and ``tail_probability``, the chance of ``min_grade`` or better.
 
     Every row is graded alone and on its whole text, without a shuffle. A null text is empty.

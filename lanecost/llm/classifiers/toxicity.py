@@ -133,7 +133,7 @@ def judge_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.A
     worst = np.zeros(len(texts))
     np.maximum.at(worst, sentences.rows, of_sentences)
     offends = (scores >= threshold)[sentences.rows] & (of_sentences >= np.minimum(worst, threshold)[sentences.rows])
-    spans = [sentences.starts[offends].astype(np.int32), sentences.ends[offends].astype(np.int32), of_sentences[offends]]
+    spans = [*(edge[offends].astype(np.int32) for edge in (sentences.starts, sentences.ends)), of_sentences[offends]]
     offsets = np.searchsorted(sentences.rows[offends], np.arange(len(texts) + 1)).astype(np.int32)
     offending = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(spans, ["start", "end", "score"]))
     return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])

@@ -105,7 +105,8 @@ def _in_stream_order(sized: DataFrame, targets: DataFrame, seed: int) -> DataFra
     """
     bits = max(_MIN_STRATUM_BITS, (sized.count() // _ROWS_PER_STRATUM).bit_length())
     order = F.xxhash64(F.lit(seed), *_ROW)
-    keyed = sized.withColumns({"order": order, "stratum": F.struct("source", F.shiftright(order, 64 - bits).alias("no"))})
+    stratum = F.struct("source", F.shiftright(order, 64 - bits).alias("no"))
+    keyed = sized.withColumns({"order": order, "stratum": stratum})
 
     def words_before(window):
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

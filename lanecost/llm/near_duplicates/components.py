@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, work: WorkTables, links_per_task: int
     while True:
         tasks = math.ceil(links.count() / links_per_task) or 1
         contracted = work.store(links.repartition(tasks, "doc_id").mapInArrow(_contract, LINK_COLUMNS), "contracted")
-        ends = contracted.select(F.inline(F.expr("array(struct(doc_id AS id, 1 AS up), struct(parent AS id, 0 AS up))")))
+        ends = contracted.selectExpr("stack(2, doc_id, 1, parent, 0) AS (id, up)")
         roles = ends.groupBy("id").agg(F.sum("up").alias("parents"), F.count("*").alias("links"))
         if not roles.where("parents > 0 AND links > 1").count():
             return contracted

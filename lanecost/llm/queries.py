@@ -85,7 +85,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and how many of its sentences offend."""
     model = toxicity_model(read_table(spark, data_dir, "documents"), data_dir)
     return score_toxicity(_texts(spark, data_dir), model).select(
-        "doc_id", is_held_out("doc_id").alias("held_out"), "score", "predicted", F.size("offending").alias("n_offending")
+        "doc_id",
+        is_held_out("doc_id").alias("held_out"),
+        "score",
+        "predicted",
+        F.size("offending").alias("n_offending"),
     )
 
 

@@ -61,7 +61,7 @@ class _Bucket:
             # A twin in another bucket shares the bytes from the anchor on with the splitter in between.
             distinct = owners[first]
             if len(crossing := distinct[self._with_boundary[distinct] >= self._window - lead]):
-                windows = [self._data[start : start + self._window].tobytes() for start in self._suffixes[crossing] - lead]
+                windows = [self._data[at : at + self._window].tobytes() for at in self._suffixes[crossing] - lead]
                 start = anchors[crossing] - lead
                 yield _spans(self._places[crossing], start, start + self._window, windows)
 
@@ -70,7 +70,7 @@ class _Bucket:
         yield _spans(self._places[hit], (anchors - most_lead)[hit], (anchors - least_lead + self._window)[hit])
 
     def _window_classes(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each ``lead``, the bytes of a window before its anchor: who has such a window, and a number for its content.
+        """For each ``lead`` of bytes before the anchor: the segments with such a window, and a number for its content.
 
         Suffixes that agree on the rest of the window are neighbours in the sorted order. Sorting the
         same segments leftwards from their anchors does the same for the lead.

@@ -61,7 +61,8 @@ def search_shard(candidates: Vectors, queries: Vectors, k: int) -> tuple[BestMat
     # Long vectors first: they raise the score to beat soonest.
     candidates = candidates.take(np.argsort(-candidates.lengths(), kind="stable"))
     asked, offered = queries.values.astype(float), candidates.values.astype(float)
-    levels = [(segment_statistics(asked, width), segment_statistics(offered, width)) for width in _widths(asked.shape[1])]
+    widths = _widths(asked.shape[1])
+    levels = [(segment_statistics(asked, width), segment_statistics(offered, width)) for width in widths]
 
     best, scored = BestMatches(queries, candidates, k), 0
     for start in range(0, len(offered), _CANDIDATES_PER_STEP):

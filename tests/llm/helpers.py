@@ -18,8 +18,8 @@ def documents(spark, rows, partitions: int = 3):
 
 def prose(seed, words: int) -> str:
     """Random words that no other seed repeats."""
-    generator = random.Random(seed)
-    return " ".join("".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=generator.randint(2, 8))) for _ in range(words))
+    generator, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyzé"
+    return " ".join("".join(generator.choices(letters, k=generator.randint(2, 8))) for _ in range(words))
 
 
 def with_edits(text: str, edits: int, seed) -> str:

@@ -14,15 +14,20 @@ from tests.compare import assert_same_rows
 from tests.llm.helpers import prose, sha256
 
 TURNS = "conv_id long, turn long, role string, text string"
-MESSAGES = [{"role": "system", "content": " be kind "}, {"role": "user", "content": "hi"}, {"role": "assistant", "content": "𓀀!"}]
+MESSAGES = [
+    {"role": "system", "content": " be kind "},
+    {"role": "user", "content": "hi"},
+    {"role": "assistant", "content": "𓀀!"},
+]
 
 
 @pytest.mark.parametrize(
     ("template", "expected"),
     [
         ("{{ '<' + messages[0].content | trim | upper + '>' }}", "<BE KIND>"),
-        ("{% for m in messages[1:] %}{{ loop.index }}{{ m['role'][0] }}{{ ',' if not loop.last }}{% endfor %}", "1u,2a"),
-        ("{% if messages | length < 2 %}a{% elif messages[-1].role in ['x', 'assistant'] %}b{% else %}c{% endif %}", "b"),
+        ("{% for m in messages[1:] %}{{ loop.index }}{{ m['role'][0] }}{% endfor %}", "1u2a"),
+        ("{% for n in [1, 2] %}{{ n }}{{ ',' if not loop.last }}{% endfor %}", "1,2"),
+        ("{% if messages | length < 2 %}a{% elif messages[-2].role in ['x', 'user'] %}b{% else %}c{% endif %}", "b"),
         ("{% set n = 7 % 4 - 1 %}{% for m in messages %}{% set n = 9 %}{% endfor %}{{ n }}", "2"),
         ("a {#- note -#} b {{- '}}' -}} c", "ab}}c"),
         ("{{ missing or messages[9].role | default('none') }}{{ false and 1 % 0 }}", "noneFalse"),
@@ -35,7 +40,10 @@ def test_language(template, expected):
 
 @pytest.mark.parametrize(
     "template",
-    ["{{ open('x') }}", "{{ 'a' * 9 }}", "{{ a | eval }}", "{% import os %}", "{% if a %}", "{% endfor %}", "{{ a", "{{ }}"],
+    [
+        *("{{ open('x') }}", "{{ 'a' * 9 }}", "{{ a | eval }}", "{% import os %}"),
+        *("{% if a %}", "{% endfor %}", "{{ a", "{{ }}"),
+    ],
 )
 def test_faulty_or_unsafe_templates_do_not_compile(template):
     with pytest.raises(TemplateError):

@@ -40,7 +40,8 @@ def test_document_labels_locate_the_offending_sentence(spark):
     model = train_toxicity(documents(spark, rows), small_table(spark, marks, "doc_id long, toxic int"))
 
     long = ". ".join(prose(number, 10) for number in range(3000))
-    fresh = [(1, paragraph(901, True)), (1, f"{long}.\n{INSULT}!"), (0, paragraph(902, False)), (0, None), (0, ""), (0, "")]
+    fresh = [(1, paragraph(901, True)), (1, f"{long}.\n{INSULT}!")]
+    fresh += [(0, paragraph(902, False)), (0, None), (0, ""), (0, "")]
     table = documents(spark, fresh).withColumns({"score": F.lit("old"), "verdict": F.lit(1)})
     for row in score_toxicity(table, model).collect():
         assert row.predicted == row.doc_id and 0 <= row.score <= 1 and (row.text or row.score == 0)
@@ -87,9 +88,10 @@ def test_held_out_accuracy_on_the_corpus(spark, tiny_dir):
 
 
 def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
-    flipped = {name: F.when(is_held_out("doc_id"), 1 - F.col(name)).otherwise(F.col(name)) for name in ("toxic", "quality")}
+    flipped = {name: F.col(name).bitwiseXOR(is_held_out("doc_id").cast("int")) for name in ("toxic", "quality")}
     read_table(spark, tiny_dir, "labels").withColumns(flipped).write.parquet(input_path(str(tmp_path), "labels"))
     read_table(spark, tiny_dir, "documents").write.parquet(input_path(str(tmp_path), "documents"))
     for query in (queries.toxicity_scores, queries.quality_grades):
-        before, after = ({row.doc_id: row.score for row in query(spark, folder).collect()} for folder in (tiny_dir, str(tmp_path)))
+        results = (query(spark, folder).select("doc_id", "score") for folder in (tiny_dir, str(tmp_path)))
+        before, after = (dict(scores.collect()) for scores in results)
         assert len(before) == len(table_rows(tiny_dir, "documents")) and before == approx(after)

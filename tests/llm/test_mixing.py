@@ -25,7 +25,8 @@ def reshared_targets(sizes: dict) -> dict:
     weights, full = {name: (3, 1, 2)[number % 3] for number, name in enumerate(names)}, {}
     while True:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
-        shares = {name: left * weights[name] / sum(weights[n] for n in names if n not in full) for name in names if name not in full}
+        sharing = {name: weight for name, weight in weights.items() if name not in full}
+        shares = {name: left * weight / sum(sharing.values()) for name, weight in sharing.items()}
         if not (over := {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}):
             return shares | full
         full |= over
@@ -48,13 +49,15 @@ def check_report(report, rows):
 def test_mix_meets_targets_with_odd_rows_and_reruns_agree(spark):
     sources = ["hot", "hot", "hot", "hot", "Z", "é", "𓀀", "\uffff", None]
     rows = [(number, sources[number % 9], prose(number, 5 + number % 30)) for number in range(400)]
-    rows += [rows[0], rows[0], (None, "hot", "no id"), (500, "blank", None), (501, "blank", " \t"), (502, "hot", prose(1, 900))]
+    rows += [rows[0], rows[0], (None, "hot", "no id")]
+    rows += [(500, "blank", None), (501, "blank", " \t"), (502, "hot", prose(1, 900))]
     table = small_table(spark, rows, DOCUMENTS).withColumns({"size": F.lit("mine"), "shard": F.lit("old")})
     report = mix_report(table, SETTINGS).collect()
     check_report(report, rows)
 
     mixed = mix_sources(table.repartition(4), SETTINGS)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", mixed._jdf.queryExecution().executedPlan().toString())
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
     assert mixed.columns == ["doc_id", "source", "text", "size", "epoch", "shard"]
     taken = mixed.withColumn("partition", F.spark_partition_id()).collect()
     assert Counter((row.doc_id, row.shard) for row in taken) == Counter((r.doc_id, s) for r in report for s in r.shards)
@@ -84,7 +87,8 @@ def test_every_block_goes_to_one_shard_and_shards_are_even(spark):
     quotas = [3000, 0, 1, 1500, 77]
     table = small_table(spark, list(enumerate(quotas)), "source_no int, quota long")
     dealt = deal_blocks(table, shards=67, seed=1).collect()
-    assert sorted((row.source_no, row.block) for row in dealt) == [(s, b) for s, n in enumerate(quotas) for b in range(n)]
+    blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted((row.source_no, row.block) for row in dealt) == blocks
     assert set(Counter(row.shard for row in dealt).values()) == {68, 69}
     of_first = Counter(row.shard for row in dealt if row.source_no == 0).values()
     assert 28 < min(of_first) < max(of_first) - 5 < 57

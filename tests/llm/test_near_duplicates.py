@@ -31,9 +31,11 @@ def brute_force(rows):
 def test_large_groups_chains_and_the_threshold(spark):
     base, passage, long = prose("base", 120), prose("passage", 70), prose("long", 30_000)
     ladder = prose("ladder", 400).split()
-    texts = [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É a", "é a", long, with_edits(long, 300, 0)]
+    texts = [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É a", "é a"]
+    texts += [long, with_edits(long, 300, 0)]
     texts += [" ".join(ladder[start : start + 100]) for start in range(0, 300, 12)]
-    texts += ["a b c d e f g", "a b c d e f g h", prose("edge", 304), prose("edge", 404), prose("miss", 303), prose("miss", 404)]
+    texts += ["a b c d e f g", "a b c d e f g h"]
+    texts += [prose("edge", 304), prose("edge", 404), prose("miss", 303), prose("miss", 404)]
     texts += [with_edits(base, number % 5 + 1, number) for number in range(150)] + [prose("copy", 50)] * 80
     texts += [f"{prose(number, number % 40 + 4)} {passage}" for number in range(120)]
     random.Random(0).shuffle(texts)
@@ -57,7 +59,8 @@ def test_an_empty_table_has_no_clusters(spark):
 
 def test_hot_values_give_few_rows(spark):
     base, passage = prose("base", 200), prose("passage", 60)
-    texts = [with_edits(base, 1, number) for number in range(1000)] + [f"{prose(n, 300)} {passage}" for n in range(1000)]
+    texts = [with_edits(base, 1, number) for number in range(1000)]
+    texts += [f"{prose(n, 300)} {passage}" for n in range(1000)]
     sketches = sketch_texts(pa.array([text.encode() for text in texts]), Similarity()).field("sketch").to_pylist()
     table = small_table(spark, list(enumerate(sketches)), "doc_id long, sketch array<long>")
     with WorkTables(spark, "test") as work:
@@ -70,7 +73,8 @@ def test_components_span_tasks(spark):
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(200, 260)]
     with WorkTables(spark, "test") as work:
         found = connected_components(small_table(spark, links, LINK_COLUMNS), work, links_per_task=40).collect()
-    expected = [(key, min(chain)) for key in chain if key != min(chain)] + [(key, 200) for key in (500, *range(201, 260))]
+    expected = [(key, min(chain)) for key in chain if key != min(chain)]
+    expected += [(key, 200) for key in (500, *range(201, 260))]
     assert_same_rows(found, expected)
 
 

@@ -26,7 +26,8 @@ def brute_force(texts, window):
         for i in range(len(text) - window + 1):
             if counts[text[i : i + window]] > 1:
                 covered[i : i + window] = b"x" * window
-        yield [run.span() for run in re.finditer(b"x+", covered)], bytes(b for b, gone in zip(text, covered) if not gone)
+        rest = bytes(byte for byte, gone in zip(text, covered) if not gone)
+        yield [run.span() for run in re.finditer(b"x+", covered)], rest
 
 
 def check(spark, texts, window, bucket_bytes):
@@ -59,7 +60,8 @@ def test_dense_repeats_across_bucket_boundaries(spark, window):
 
 
 def test_copies_of_one_passage_spread_over_the_buckets():
-    rows = pa.record_batch({"id_key": range(2000), "text_key": [0] * 2000, "bytes": [prose(1, 99).encode()[:200]] * 2000})
+    passage = prose(1, 99).encode()[:200]
+    rows = pa.record_batch({"id_key": range(2000), "text_key": [0] * 2000, "bytes": [passage] * 2000})
     keys = sorted(next(sample_keys([rows], 200, 0.5))["key"].to_pylist())
     parcels = next(pack_parcels([rows], 200, keys[100::100])).to_pylist()
     assert max(len(unpack_parcels([parcel])[0]) for parcel in parcels) < 300
@@ -72,7 +74,8 @@ def test_periodic_text_makes_few_segments():
 def test_removal_keeps_texts_valid_and_columns_unchanged(spark):
     shared, twice = prose(1, 60), prose(2, 60)
     # The letters before the passage end in the same byte, and those after it start with the same byte.
-    rows = [(None, f"1é{shared}é2"), (None, f"3©{shared}ê4"), (5, twice), (5, twice), (5, "own"), (6, None), (7, "")]
+    rows = [(None, f"1é{shared}é2"), (None, f"3©{shared}ê4")]
+    rows += [(5, twice), (5, twice), (5, "own"), (6, None), (7, "")]
     table = documents(spark, rows).withColumns({"repeats": F.lit(1), "bytes": F.lit(2)})
     expected = [(None, "12"), (None, "34"), (5, "own"), (6, None), (7, "")]
     assert_same_rows(remove_repeats(table).collect(), [(*row, 1, 2) for row in expected])

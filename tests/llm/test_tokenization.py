@@ -16,7 +16,8 @@ from lanecost.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.helpers import documents, prose, sha256, table_rows
 
-TRICKY = [*"aB z.\n\t\0", "  ", "\u3000", "\u00a0", "▁", "ﬁ", "①", "㍿", "e\u0301", "ｶﾞ", "\u200b", "¨", "𓀀", "<s>", "<ﬁx>"]
+TRICKY = [*"aB z.\n\t\0", "  ", "\u3000", "\u00a0", "▁", "ﬁ", "①", "㍿", "e\u0301"]
+TRICKY += ["ｶﾞ", "\u200b", "¨", "𓀀", "<s>", "<ﬁx>"]
 
 
 def sized_field(number: int, content: bytes) -> bytes:
@@ -79,11 +80,14 @@ def test_odd_rows_round_trip(spark):
 
 def test_unknown_ids_decode_to_null(spark):
     rows = small_table(spark, [(None,), ([5, None],), ([10**6],), ([],)], "ids array<int>")
-    assert [row.decoded for row in decode_pieces(rows, model_path(queries.TOKENIZER)).collect()] == [None, None, None, ""]
+    decoded = decode_pieces(rows, model_path(queries.TOKENIZER))
+    assert [row.decoded for row in decoded.collect()] == [None, None, None, ""]
 
 
 def test_query_digests_every_document(spark, tiny_dir):
     library = encoders("as published")[1]
     encoded = {row["doc_id"]: library.encode(row["text"], add_eos=True) for row in table_rows(tiny_dir, "documents")}
-    expected = [(key, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for key, ids in encoded.items()]
+    expected = [
+        (key, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for key, ids in encoded.items()
+    ]
     assert_same_rows(queries.piece_round_trip(spark, tiny_dir).collect(), expected)

@@ -15,7 +15,8 @@ from lanecost.sources.tables import small_table
 from tests.compare import assert_same_rows
 from tests.llm.helpers import table_rows
 
-UNUSABLE = [(900, None), (901, []), (902, [1.0] * 7 + [None]), (903, [math.nan] * 8), (904, [-math.inf] * 8), (None, [1.0] * 8)]
+UNUSABLE = [(900, None), (901, []), (902, [1.0] * 7 + [None])]
+UNUSABLE += [(903, [math.nan] * 8), (904, [-math.inf] * 8), (None, [1.0] * 8)]
 
 
 def embeddings(spark, rows):
@@ -26,7 +27,8 @@ def embeddings(spark, rows):
 def brute_force(rows, query_ids, k):
     matches = []
     for query_id, query in ((key, vector) for key, vector in rows if key in query_ids):
-        scores = [(sum(a * b for a, b in zip(query, v)), key) for key, v in rows if key != query_id and len(v) == len(query)]
+        others = ((key, vector) for key, vector in rows if key != query_id and len(vector) == len(query))
+        scores = [(sum(a * b for a, b in zip(query, vector)), key) for key, vector in others]
         best = sorted(scores, key=lambda pair: (-pair[0], pair[1]))[:k]
         matches += [(query_id, rank, key, score) for rank, (score, key) in enumerate(best, 1)]
     return matches
@@ -42,7 +44,8 @@ def mixed_rows():
 
 def clustered(count: int, dimension: int) -> Vectors:
     random = np.random.default_rng(2)
-    values = random.normal(size=(40, dimension))[random.integers(40, size=count)] + random.normal(0, 0.1, (count, dimension))
+    values = random.normal(size=(40, dimension))[random.integers(40, size=count)]
+    values += random.normal(0, 0.1, (count, dimension))
     return Vectors(np.arange(count), values / np.linalg.norm(values, axis=1, keepdims=True))
 
 
@@ -51,7 +54,8 @@ def test_factor_one_is_exact_with_ties_and_odd_rows(spark):
     table = embeddings(spark, [*rows, *rows[:20], *UNUSABLE, (910, [0.0] * 8)])
     index = build_index(table, leaf_size=4)
     assert index.rows.count() == len(rows)
-    found = nearest_neighbours(index, table.where("vec_id % 10 = 0 OR vec_id >= 900"), 7, factor=1, queries_per_block=25)
+    asked = table.where("vec_id % 10 = 0 OR vec_id >= 900")
+    found = nearest_neighbours(index, asked, 7, factor=1, queries_per_block=25)
     assert_same_rows(found.collect(), brute_force(rows, range(0, 800, 10), 7))
 
 
@@ -85,7 +89,7 @@ def test_exact_search_with_ties_and_odd_rows(spark):
 def test_bounds_tighten_and_spare_most_exact_scores():
     points = clustered(6000, 30)
     left, right = points.values[:500], points.values[500:1000]
-    bounds = [((segment_statistics(left, width) - segment_statistics(right, width)) ** 2).sum(1) for width in (32, 8, 2)]
+    bounds = [((segment_statistics(left, w) - segment_statistics(right, w)) ** 2).sum(1) for w in (32, 8, 2)]
     assert (np.diff([*bounds, ((left - right) ** 2).sum(1)], axis=0) > -1e-12).all()
 
     best, scored = search_shard(points, points.take(np.arange(50)), 5)
@@ -108,4 +112,5 @@ def test_queries_over_the_embeddings(spark, tiny_dir):
     assert all(found[pair] == pytest.approx(exact[pair], rel=1e-12) for pair in found.keys() & exact.keys())
 
     whole = [(key, [math.floor(256 * x) for x in vector]) for key, vector in rows]
-    assert_same_rows(queries.exact_neighbours(spark, tiny_dir).collect(), brute_force(whole, range(0, len(rows), 50), 5))
+    expected = brute_force(whole, range(0, len(rows), 50), 5)
+    assert_same_rows(queries.exact_neighbours(spark, tiny_dir).collect(), expected)

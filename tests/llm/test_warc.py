@@ -25,7 +25,8 @@ def member(block: bytes, level: int = 6) -> bytes:
 
 def scan(archive: bytes, split: int) -> list[bytes]:
     scanner = ArchiveScanner(io.BytesIO(archive), "archive")
-    return [record.body for start in range(0, len(archive), split) for _, record in scanner.records_between(start, start + split)]
+    starts = range(0, len(archive), split)
+    return [record.body for start in starts for _, record in scanner.records_between(start, start + split)]
 
 
 def test_round_trip_with_revisits_and_odd_pages(spark, tmp_path):
@@ -43,8 +44,10 @@ def test_round_trip_with_revisits_and_odd_pages(spark, tmp_path):
         payload, revisits = (html or "").encode(), html == large and page_id != 7
         kind = ("revisit", 7, None) if revisits else ("response", None, payload)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
-    assert_same_rows([(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in read], expected)
-    assert {row.refers_to_record for row in read if row.refers_to} == {row.record_id for row in read if row.page_id == 7}
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
+    assert_same_rows([[row[name] for name in columns] for row in read], expected)
+    referred_to = {row.refers_to_record for row in read if row.refers_to}
+    assert referred_to == {row.record_id for row in read if row.page_id == 7}
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.rglob("*.warc.gz"))
     with pytest.raises(FileExistsError):
         write_archives(table, folder)
