@@ -1,92 +1,106 @@
 """Headed UTF-8 CSV files as RFC 4180 describes them, read and written without altering any text."""
 
-import csv
-import re
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from lanecost.errors import MissingInputError, UnusableDataError
 from lanecost.functions.columns import Sql
+from lanecost.sources import csv_ranges
 from lanecost.sources.files import Location
 from lanecost.sources.tables import small_table
 
-# Spark would otherwise escape quotes with a backslash and trim the text that it writes.
+SPLIT_BYTES = 128 << 20
+
+# Spark would otherwise escape quotes with a backslash, trim the text, and rewrite line breaks inside quotes.
 _DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
-_HEADER_BYTES = 1 << 14
-_HEADER_READERS = 16
-_LARGE_FILE_BYTES = 64 << 20
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
+_RANGE = "path string, start long, end long"
 
-class _Layout(NamedTuple):
-    columns: tuple[str, ...]
-    line_ending: str
+# Tasks receive the parsing code with their work, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_ranges)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder with one headed file per partition."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
+    rows.write.options(**_DIALECT).csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what ``write_csv`` wrote with this schema. Its layout is known, and each file was one task's output."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"', mode="FAILFAST")
+    return reader.schema(schema).csv(path, enforceSchema=False)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read a file or a folder of files, picking the schema's columns by header name.
 
-    Files may differ in column order, extra columns and line endings. Empty fields, ``NaN`` and
-    infinities become null; any other text that does not fit its type stops the job. A large file
-    is split among tasks unless it is compressed or its records span lines.
+    Files may differ in column order and extra columns, and each record may end in LF, CR LF or CR.
+    Blank lines are skipped. Empty fields, ``NaN`` and infinities become null. The job stops at any
+    other text that does not fit its type, at a record with another number of fields than the header,
+    and at an unclosed quote. A file that is not compressed is read in ranges of ``split_bytes``, even
+    if its records span lines; the rows do not depend on that size.
     """
     location = Location(spark, path)
     if not location.exists():
         raise MissingInputError(f"There is no CSV file or folder at {path}.")
-    fields = StructType.fromDDL(schema).fields
-    groups = [_read_files(spark, files, layout, fields) for layout, files in _group_by_layout(location).items()]
-    return reduce(DataFrame.union, groups) if groups else small_table(spark, [], schema)
-
-
-def _group_by_layout(location: Location) -> dict[_Layout, dict[str, int]]:
-    """Spark applies one file's header to all files of a read, so unlike files are read apart."""
-    files = location.data_files()
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        layouts = pool.map(lambda file: _layout_of(Location(location.spark, file)), files)
-    groups = defaultdict(dict)
-    for file, layout in zip(files, layouts):
-        if layout.columns:
-            groups[layout][file] = files[file]
-    return groups
-
-
-def _layout_of(file: Location) -> _Layout:
-    start = file.head(_HEADER_BYTES).decode("utf-8-sig", errors="replace").lstrip("\r\n")
-    header, line_ending = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
-    return _Layout(tuple(next(csv.reader([header]))), line_ending or "\n")
-
-
-def _read_files(spark: SparkSession, sizes: dict[str, int], layout: _Layout, fields: list[StructField]) -> DataFrame:
-    missing = [field.name for field in fields if field.name not in layout.columns]
-    if missing:
-        raise UnusableDataError(f"{min(sizes)} lacks the columns {', '.join(missing)}.")
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
-    whole_files = max(sizes.values()) < _LARGE_FILE_BYTES or _records_span_lines(spark, paths, layout)
-    # Naming the line ending keeps the parser from rewriting line breaks inside quotes.
-    reader = spark.read.options(**_DIALECT, lineSep=layout.line_ending, multiLine=whole_files)
-    as_text = StructType([StructField(name, StringType()) for name in layout.columns])
-    return reader.schema(as_text).csv(paths).selectExpr(*map(_typed, fields))
-
-
-def _records_span_lines(spark: SparkSession, paths: list[str], layout: _Layout) -> bool:
-    """A line that ends inside a quoted field has an odd number of quotes."""
-    lines = spark.read.text(paths, lineSep=layout.line_ending)
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) & 1 = 1""").isEmpty()
+    fields, sizes = StructType.fromDDL(schema), location.data_files()
+    columns = fields.names
+    ranges = [(file, *bounds) for file, size in sizes.items() for bounds in _ranges(file, size, split_bytes)]
+    by_size = max(sum(sizes.values()) // SPLIT_BYTES, spark.sparkContext.defaultParallelism)
+    tasks = max(1, min(len(ranges), by_size))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows for batch in batches for part in batch.to_pylist() for rows in csv_ranges.parse(part, columns))
+
+    parts = _chain(_survey(small_table(spark, ranges, _RANGE).repartition(tasks)), columns)
+    parts = small_table(spark, parts, f"{_RANGE}, header array<string>, header_bytes long, starts_inside boolean")
+    as_text = StructType([StructField(name, StringType()) for name in columns])
+    return parts.repartition(tasks).mapInArrow(parse, as_text).selectExpr(*map(_typed, fields))
+
+
+def _ranges(file: str, size: int, split_bytes: int) -> list[tuple[int, int | None]]:
+    starts = [0] if file.endswith(csv_ranges.COMPRESSED) else range(0, size, split_bytes)
+    return list(zip(starts, [*starts[1:], None]))
+
+
+def _survey(ranges: DataFrame) -> list[Row]:
+    """One short row for each range, in the order of the files."""
+    found = StructType.fromDDL(csv_ranges.SURVEY_COLUMNS)
+    arrow_type = to_arrow_type(found)
+
+    @F.arrow_udf(found)
+    def survey(parts: pa.Array) -> pa.Array:
+        return pa.array([csv_ranges.survey(**part) for part in parts.to_pylist()], arrow_type)
+
+    surveyed = ranges.withColumn("found", survey(F.struct("*"))).select(*ranges.columns, "found.*")
+    return sorted(surveyed.collect(), key=attrgetter("path", "start"))
+
+
+def _chain(surveyed: list[Row], columns: list[str]) -> Iterator[tuple]:
+    """Give each range its file's header, and tell it whether it starts inside quotes."""
+    for file, group in groupby(surveyed, attrgetter("path")):
+        ranges, inside = list(group), False
+        header, header_bytes = ranges[0].header, ranges[0].header_bytes
+        if not header:
+            continue
+        if missing := [name for name in columns if name not in header]:
+            raise UnusableDataError(f"{file} lacks the columns {', '.join(missing)}.")
+        for part in ranges:
+            yield file, part.start, part.end, header, header_bytes, inside
+            inside = part.if_inside if inside else part.if_outside
 
 
 def _typed(field: StructField) -> Sql:

@@ -52,14 +52,6 @@ class Location:
         listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
         return digest(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())
 
-    def head(self, size: int) -> bytes:
-        """Up to ``size`` bytes from the start of the file, decompressed if its name says so."""
-        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
-        codec = codecs.getCodec(self._hadoop_path)
-        raw = self._fs.open(self._hadoop_path)
-        with closing(codec.createInputStream(raw) if codec else raw) as stream:
-            return bytes(stream.readNBytes(size))
-
     def read_json(self) -> Any:
         """Read a value that ``write_json`` stored."""
         with closing(self._fs.open(self._hadoop_path)) as stream:

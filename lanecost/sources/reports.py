@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecost.sources.csv_files import read_csv, write_csv
+from lanecost.sources.csv_files import read_written_csv, write_csv
 from lanecost.sources.schemas import CORRIDOR_KEY
 
 CORRIDOR_SCHEMA = (
@@ -24,7 +24,7 @@ def write_corridor_report(corridors: DataFrame, path: str) -> None:
 
 def read_corridor_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a corridor report. Its keys are never null, so an empty one is the empty text."""
-    return read_csv(spark, path, CORRIDOR_SCHEMA).fillna("", CORRIDOR_KEY)
+    return read_written_csv(spark, path, CORRIDOR_SCHEMA).fillna("", CORRIDOR_KEY)
 
 
 def write_margin_summary(summary: DataFrame, path: str) -> None:
