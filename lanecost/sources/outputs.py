@@ -19,6 +19,11 @@ _MARKER = "_finished.json"
 _VERSION_NAME = re.compile(r"v\d{8}")
 
 
+def version_name(number: int) -> str:
+    """The folder of the version with this number."""
+    return f"v{number:08d}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One finished write, with the notes that its writer left."""
@@ -43,7 +48,7 @@ class Output:
     def publish(self, write: Callable[[str], None], **notes: Any) -> Version:
         """Have ``write`` fill a new folder, then make that folder the current version."""
         last = max((int(name[1:]) for name in self.version_names()), default=0)
-        name = f"v{last + 1:08d}"
+        name = version_name(last + 1)
         path = f"{self.folder.path}/{name}"
         write(path)
         (self.folder / f"{name}/{_MARKER}").write_json(notes)

@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import itertools
-import tempfile
 import threading
 from weakref import WeakKeyDictionary
 
@@ -19,14 +18,15 @@ _serial_numbers = itertools.count(1)
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which MLlib's checkpoints will use as well.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then uses its SQL warehouse folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
         if not configured and context.master.partition("[")[0] != "local":
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lanecost-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(configured or ScratchFolder(spark, warehouse, "checkpoints").path)
     return configured or context.getCheckpointDir()
 
 

@@ -2,66 +2,62 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lanecost.functions.columns import derive, listed
-from lanecost.sources.outputs import Output, Version
+from lanecost.sources.outputs import Output, Version, version_name
 
-# Once this many batches of changes have piled up, the next upsert folds them into one.
-MAX_CHANGE_BATCHES = 16
-
-
-class Changes(NamedTuple):
-    """The rows of all upserted or deleted keys as they were, and as they are."""
-
-    removed: DataFrame
-    added: DataFrame
+# This many batches of changes, each standing for equally many upserts, are folded into one.
+BATCHES_PER_FOLD = 4
 
 
 class StoredTable(Output):
     """A base written by ``replace`` and ``append``, plus the batches of changes upserted since.
 
     Changes hit random keys and so nearly every file of a large table. Writing only the changed
-    rows, and applying them on reading, keeps an update's cost in proportion to its size.
+    rows, and applying them on reading, keeps an update's cost in proportion to its size. Batches are
+    folded as digits carry in counting, so both their number and the times that a row is written
+    grow with the logarithm of the upserts.
     """
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make these rows the whole table."""
         return self.publish(rows.write.parquet, schema=rows.schema.jsonValue(), **notes)
 
-    def append(self, rows: DataFrame) -> Version:
+    def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add rows. In a table that has been upserted, they replace stored rows with their keys."""
         last = self.latest()
         if last is None:
-            return self.replace(rows)
+            return self.replace(rows, **notes)
         if "key" in last.notes:
-            return self.upsert(rows, last.notes["key"])
+            return self.upsert(rows, last.notes["key"], **notes)
         rows = rows.select(*_schema(last).names)
-        return self.publish(rows.write.parquet, schema=last.notes["schema"], base=_base_names(last))
+        return self.publish(rows.write.parquet, schema=last.notes["schema"], base=_base_runs(last), **notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> Version:
+    def upsert(self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, **notes: Any) -> Version:
         """Insert or replace rows by key and remove the ``deleted`` keys. No key may occur twice.
 
         Repeating an upsert changes nothing, so a job can safely retry one.
         """
         last = self.latest()
         if last is None:
-            return self.replace(rows)
+            return self.replace(rows, **notes)
         changes = rows.selectExpr(*_schema(last).names, "false AS _deleted")
         if deleted is not None:
             changes = changes.unionByName(deleted.selectExpr(*key, "true AS _deleted"), allowMissingColumns=True)
-        earlier = _change_names(last)
-        if len(earlier) >= MAX_CHANGE_BATCHES:
-            changes, earlier = _newest_by_key([*self._change_batches(last), changes], key), []
+        earlier, upserts = _change_names(last), last.notes.get("upserts", 0) + 1
+        kept = len(earlier) - (BATCHES_PER_FOLD - 1) * _carries(upserts)
         return self.publish(
-            changes.write.parquet,
+            _newest_by_key([*self._change_batches(last, earlier[kept:]), changes], key).write.parquet,
             schema=last.notes["schema"],
             key=list(key),
-            base=_base_names(last),
-            earlier_changes=earlier,
+            base=_base_runs(last),
+            earlier_changes=earlier[:kept],
+            upserts=upserts,
+            **notes,
         )
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -71,19 +67,10 @@ class StoredTable(Output):
         if "key" not in version.notes:
             return base
         key = version.notes["key"]
-        batches = self._change_batches(version)
+        batches = self._change_batches(version, _change_names(version))
         kept = base.join(reduce(DataFrame.union, batches), key, "left_anti").select(*base.columns)
         return kept.unionByName(_newest_by_key(batches, key).where("NOT _deleted").drop("_deleted"))
 
-    def changes_between(self, earlier: Version | None, later: Version) -> Changes | None:
-        """What upserts changed from one version to a later one; None if more than upserts happened."""
-        if earlier is None or "key" not in later.notes or _base_names(earlier) != _base_names(later):
-            return None
-        key = later.notes["key"]
-        names = [name for name in _change_names(later) if name > earlier.name]
-        touched = self._scan(names, _schema(later)).select(*key)
-        return Changes(*(self.read(version).join(touched, key, "left_semi") for version in (earlier, later)))
-
     def compact(self) -> Version:
         """Rewrite the table with its changes applied, which makes reading it a plain scan again."""
         return self.replace(self.read())
@@ -95,9 +82,9 @@ class StoredTable(Output):
         unused = (name for name in self.version_names() if name < current.name and name not in used)
         return [f"{self.folder.path}/{name}" for name in unused]
 
-    def _change_batches(self, version: Version) -> list[DataFrame]:
+    def _change_batches(self, version: Version, names: list[str]) -> list[DataFrame]:
         schema = _schema(version).add("_deleted", "boolean")
-        return [self._scan([name], schema) for name in _change_names(version)]
+        return [self._scan([name], schema) for name in names]
 
     def _scan(self, names: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{name}" for name in names))
@@ -107,15 +94,28 @@ def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.notes["schema"])
 
 
+def _base_runs(version: Version) -> list[list[int]]:
+    """The first and last number of each run of versions in the base, so that appends do not lengthen the notes."""
+    runs = version.notes.get("base", [])
+    if "key" in version.notes:
+        return runs
+    if runs and runs[-1][1] == version.number - 1:
+        return [*runs[:-1], [runs[-1][0], version.number]]
+    return [*runs, [version.number, version.number]]
+
+
 def _base_names(version: Version) -> list[str]:
-    earlier = version.notes.get("base", [])
-    return earlier if "key" in version.notes else [*earlier, version.name]
+    return [version_name(number) for first, last in _base_runs(version) for number in range(first, last + 1)]
 
 
 def _change_names(version: Version) -> list[str]:
     return [*version.notes["earlier_changes"], version.name] if "key" in version.notes else []
 
 
+def _carries(count: int) -> int:
+    return 0 if count % BATCHES_PER_FOLD else 1 + _carries(count // BATCHES_PER_FOLD)
+
+
 def _newest_by_key(batches: list[DataFrame], key: Sequence[str]) -> DataFrame:
     """Each key's row from the last batch that has one. A key has one row per batch at most."""
     if len(batches) == 1:

@@ -6,24 +6,27 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from lanecost.errors import ConfigurationError, MissingInputError, UnusableDataError
-from lanecost.sources import csv_files, files, reports, scratch, stored_table
-from lanecost.sources.csv_files import read_csv, write_csv
+from lanecost.sources import files, reports, scratch, stored_table
+from lanecost.sources.csv_files import read_csv, read_written_csv, write_csv
 from lanecost.sources.stored_table import StoredTable
 from lanecost.sources.tables import small_table
 from tests.compare import assert_same_rows
 
 # Made-up text that is awkward for CSV on purpose.
 AWKWARD = ["a,b", 'say "hi"', '"', "a\r\nb", "a\nb", "x\r", " x ", "\t", "\\", '\\"', "#c", "NULL", "📦", "z" * 70_000]
+AWKWARD += ['a,\0"b', "some more text,\0\"and\0\n" * 9, "\ufeffmarked"]
 PAIRS = "k int, v string"
 
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
     rows = [(text, text) for text in AWKWARD] + [(None, None), ("a", "b"), ("a", "b")]
     write_csv(small_table(spark, [*rows, ("", "")], "a string, b string").repartition(3), f"{tmp_path}/t")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/t", "a string, b string").collect(), [*rows, (None, None)])
+    for read in (read_csv, read_written_csv):
+        assert_same_rows(read(spark, f"{tmp_path}/t", "a string, b string").collect(), [*rows, (None, None)])
 
 
 def test_csv_files_may_differ_in_column_order_line_ending_and_compression(spark, tmp_path):
@@ -36,16 +39,28 @@ def test_csv_files_may_differ_in_column_order_line_ending_and_compression(spark,
     assert_same_rows(read_csv(spark, str(tmp_path), PAIRS).collect(), expected)
 
 
-@pytest.mark.parametrize("last, is_split", [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_its_records_span_lines(spark, tmp_path, monkeypatch, configure, last, is_split):
-    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    rows = [*((n, f' "{n}",\r\\ ') for n in range(300)), (300, last)]
-    with open(tmp_path / "t.csv", "w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("k", "v"), *rows])
-    read = read_csv(spark, f"{tmp_path}/t.csv", PAIRS)
-    assert (read.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(read.collect(), rows)
+@pytest.mark.parametrize("split_bytes", [1, 7, 100, 10**9])
+def test_csv_rows_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes):
+    written = {'5" disk': '5" disk', '"a\n9,b\n\n"': "a\n9,b\n\n", '"""\n"",""\r\n"': '"\n","\r\n', "plain": "plain"}
+    records = list(enumerate(list(written) * 9))
+    body = "".join(f"{k},,{v}" + ("\n", "\r\n", "\n  \n")[k % 3] for k, v in records)
+    (tmp_path / "t.csv").write_bytes(f'\ufeff"k","two\nlines",v\r\n{body}'.encode())
+    read = read_csv(spark, f"{tmp_path}/t.csv", PAIRS, split_bytes).selectExpr("*", "spark_partition_id()").collect()
+    assert_same_rows((row[:2] for row in read), [(k, written[v]) for k, v in records])
+    assert (len({row[2] for row in read}) > 1) == (split_bytes < 10**9)
+
+
+def test_a_csv_header_may_be_long_and_end_in_a_carriage_return(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b"x" * 40_000 + b",k,v\r0,1,a\r0,2,b\r")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/t.csv", PAIRS).collect(), [(1, "a"), (2, "b")])
+
+
+# Records that are broken on purpose.
+@pytest.mark.parametrize("record", [b"1,a,b", b"1", b'1,"never closed\n2,b', b"1,\xff"])
+def test_a_broken_csv_record_stops_the_job_and_names_the_file(spark, tmp_path, record):
+    (tmp_path / "broken.csv").write_bytes(b"k,v\n0,fine\n" + record + b"\n")
+    with pytest.raises(Exception, match="broken.csv is not valid CSV"):
+        read_csv(spark, str(tmp_path), "k int").collect()
 
 
 @pytest.mark.parametrize("many_files", [1, 100])
@@ -117,25 +132,31 @@ def test_a_write_that_stops_midway_is_never_read(stored, pairs):
     with pytest.raises(InterruptedError):
         stored.publish(write_then_fail)
     assert_same_rows(stored.read().collect(), [(1, "a")])
-    stored.upsert(pairs((2, "b")), ["k"])
-    assert_same_rows(stored.read().collect(), [(1, "a"), (2, "b")])
+    stored.append(pairs((2, "b")))
+    stored.upsert(pairs((3, "c")), ["k"])
+    assert_same_rows(stored.read().collect(), [(1, "a"), (2, "b"), (3, "c")])
 
 
 def test_upserts_and_deletes_survive_folding_and_compaction(stored, pairs, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_CHANGE_BATCHES", 2)
+    monkeypatch.setattr(stored_table, "BATCHES_PER_FOLD", 2)
     stored.replace(pairs((1, "a"), (2, "b"), (3, "c"), (5, "e")))
-    first = stored.upsert(pairs((1, None), (4, "d")), ["k"], deleted=pairs((2, None), (3, None)))
+    stored.upsert(pairs((1, None), (4, "d")), ["k"], deleted=pairs((2, None), (3, None)))
     stored.append(pairs((3, "back")))
-    last = stored.upsert(pairs((4, "newer")), ["k"])
+    stored.upsert(pairs((4, "newer")), ["k"])
     expected = [(1, None), (3, "back"), (4, "newer"), (5, "e")]
     assert_same_rows(stored.read().collect(), expected)
-
-    removed, added = (set(rows.collect()) for rows in stored.changes_between(first, last))
-    assert (removed - added, added - removed) == ({(4, "d")}, {(3, "back"), (4, "newer")})
-    assert stored.changes_between(last, stored.compact()) is None
+    stored.compact()
     assert_same_rows(stored.read().collect(), expected)
 
 
+def test_many_upserts_write_each_row_a_few_times_only(stored, pairs):
+    stored.replace(pairs())
+    for batch in range(64):
+        stored.upsert(pairs((batch, "new")), ["k"])
+    assert sum(pq.read_metadata(file).num_rows for file in Path(stored.folder.path).rglob("*.parquet")) <= 64 * 4
+    assert_same_rows(stored.read().collect(), [(batch, "new") for batch in range(64)])
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_old_iterations_are_freed(spark):
     state = scratch.IterationState("test")
     first = state.advance(spark.range(3))
