@@ -12,9 +12,6 @@ from lanecost.functions.columns import Sql, double, listed
 
 DEFAULT_SEED = 42
 
-# Above this mean a Poisson draw uses an expansion whose probabilities are off by less than 1e-4.
-_LARGEST_TABULATED_MEAN = 30
-
 # P(count <= 0), P(count <= 1), ... for a mean of 1, until the rest is below 1e-14.
 _UNIT_POISSON_TABLE = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(17)))
 
@@ -43,23 +40,31 @@ class Draws:
         return f"(sqrt(-2 * ln({self.uniform(*key, '1')})) * cos(2 * pi() * {self.uniform(*key, '2')}))"
 
     def poisson(self, mean: Sql, table: Sql, *key: Sql) -> Sql:
-        """A Poisson count. ``table`` holds ``poisson_table(mean)``, computed once for many draws.
-
-        Small means invert the tabulated distribution. Large ones use its normal expansion
-        (Giles, "Approximation of the inverse Poisson cumulative distribution function", 2016).
-        """
-        level, z = self.uniform(*key), self.normal(*key)
-        inverted = f"array_position(sort_array(array_append({table}, {level})), {level}) - 1"
-        expanded = f"({mean}) + sqrt({mean}) * {z} + (2 + pow({z}, 2)) * (1 - {z} / 12 / sqrt({mean})) / 6"
-        return f"if({mean} <= {_LARGEST_TABULATED_MEAN}, {inverted}, greatest(floor({expanded}), 0))"
+        """A Poisson count, by binary search in ``poisson_table(mean)``, which is computed once for many draws."""
+        level = f"{self.uniform(*key)} * element_at({table}, -1)"
+        further = "passed + shiftleft(1, bit)"
+        step = f"(passed, bit) -> if(get({table}, {further} - 1) < {level}, {further}, passed)"
+        return f"({_lowest_count(mean)} + aggregate(sequence(int(log2(size({table}))), 0), 0, {step}))"
 
 
 def poisson_table(mean: Sql) -> Sql:
-    """P(count <= 0), P(count <= 1), ... until the rest is negligible; null for a large mean."""
-    # Horner's form of the sum of mean**i / i! for i from 0 to top.
-    series = f"aggregate(sequence(top + 1, 1), 0D, (rest, i) -> 1 + rest * ({mean}) / i)"
-    table = f"transform(sequence(0, int({mean} + 9 * sqrt({mean}) + 8)), top -> exp(-({mean})) * {series})"
-    return f"if({mean} <= {_LARGEST_TABULATED_MEAN}, {table}, NULL)"
+    """The cumulative distribution, up to a factor, over all counts whose probability a double can tell from zero.
+
+    Each count is ``mean / count`` times as likely as the one before; these ratios add up in log space.
+    """
+    counts = f"sequence({_lowest_count(mean)}, ceil({mean} + 9 * sqrt({mean}) + 16))"
+    log_ratios = f"transform({counts}, (k, i) -> if(i = 0, 0D, coalesce(ln(({mean}) / k), double('-Infinity'))))"
+    return _running_sums(f"transform({_running_sums(log_ratios)}, log_odds -> exp(log_odds))")
+
+
+def _lowest_count(mean: Sql) -> Sql:
+    return f"greatest(floor({mean} - 9 * sqrt({mean})), 0)"
+
+
+def _running_sums(values: Sql) -> Sql:
+    """Each pass adds to every entry the one twice as far back as in the pass before."""
+    added = "transform(sums, (x, i) -> x + coalesce(get(sums, i - shiftleft(1, pass)), 0D))"
+    return f"aggregate(sequence(0, 30), {values}, (sums, pass) -> if(shiftleft(1, pass) < size(sums), {added}, sums))"
 
 
 def unit_poisson(level: Sql) -> Sql:

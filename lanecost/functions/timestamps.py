@@ -9,14 +9,15 @@ SECONDS_PER_DAY = 86_400
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECONDS = ":[0-5][0-9](?:[.][0-9]+)?"
-_VALID_TEXT = rf"\A{_DATE}(?:[ T]{_CLOCK}(?:{_SECONDS})?(?:Z|[+-]{_CLOCK})?)? *\z"
+_OFFSET = "[+-](?:0[0-9]|1[0-4]):[0-5][0-9]"
+_VALID_TEXT = rf"\A{_DATE}(?:[ T]{_CLOCK}(?:{_SECONDS})?(?:Z|{_OFFSET})?)? *\z"
 
 
 def parse_timestamp(text: Sql) -> Sql:
     """Read ISO-8601 text as a whole-second ``timestamp_ntz``; anything unreadable gives null.
 
-    A bare date is midnight, fractions are cut off and offsets are converted to UTC. Spark's own
-    cast also accepts fragments such as ``2018-07``, so the shape is checked first.
+    A bare date is midnight, fractions are cut off and offsets, up to 14:59, are converted to UTC.
+    Spark's own cast also accepts fragments such as ``2018-07``, so the shape is checked first.
     """
     as_written = f"try_cast(left({text}, if(substr({text}, 17, 1) = ':', 19, 16)) AS timestamp_ntz)"
     has_offset = f"octet_length({text}) > 21 AND {text} RLIKE '[+-]..:'"

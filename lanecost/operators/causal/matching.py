@@ -8,7 +8,6 @@ items that shipped free after the policy. Strata need no pairing of items and us
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanecost.functions.columns import Sql, derive, double, named
 from lanecost.functions.numeric import share, total
@@ -21,8 +20,6 @@ from lanecost.sources.scratch import materialize
 
 # Strata are this many standard deviations of the log odds wide, the usual caliper for matching.
 CALIPER = 0.2
-# Items further than this many strata from the mean share the outermost ones.
-_STRATA_EACH_SIDE = 25
 # Just enough to keep the odds of a level finite when all or none of its items shipped free.
 _PENALTY = 1e-4
 
@@ -57,9 +54,9 @@ def matched_effect(
     scored = with_propensity(regression_rows(facts, policy_date), products)
     scored = materialize(scored.select("order_id", *CELL_KEY, "price", "log_odds"), "propensities")
     spread = scored.agg(*named(centre="avg(log_odds)", deviation="stddev_pop(log_odds)"))
-    stratum = f"int(greatest(least(round(score / {double(caliper)}), {_STRATA_EACH_SIDE}), -{_STRATA_EACH_SIDE}))"
+    stratum = f"bigint(round(score / {double(caliper)}))"
     rows = derive(with_scalars(scored, spread), score=share("log_odds - centre", "deviation")).selectExpr(
-        "*", f"stack(2, 'unmatched', 0, 'matched', {stratum}) AS (method, stratum)"
+        "*", f"stack(2, 'unmatched', 0L, 'matched', {stratum}) AS (method, stratum)"
     )
     cells = materialize(_weighted_cells(rows), "strata")
     return _estimates(cells).join(_order_influences(rows, cells), "method", "left").selectExpr(
@@ -100,8 +97,7 @@ def _estimates(cells: DataFrame) -> DataFrame:
 
 
 def _order_influences(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    # The number of strata is fixed, so the cells are a few hundred rows at most.
-    weighted = rows.join(F.broadcast(cells.where("weight IS NOT NULL")), ["method", "stratum", *CELL_KEY])
+    weighted = rows.join(cells.where("weight IS NOT NULL"), ["method", "stratum", *CELL_KEY])
     orders = weighted.groupBy("method", "order_id").agg(
         *named(items="count(*)", influence=f"sum(weight * {CELL_SIGN} * (price - mean) / n)")
     )

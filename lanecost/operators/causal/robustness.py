@@ -43,6 +43,8 @@ def effect_by(facts: DataFrame, column: str, policy_date: date = POLICY_DATE) ->
 def placebo_dates(facts: DataFrame, policy_date: date = POLICY_DATE) -> DataFrame:
     """The estimate at the start of each month before the policy, where no effect should appear."""
     months = arms_by_month(monthly_moments(facts.where(f"price IS NOT NULL AND purchase_ts < {midnight(policy_date)}")))
+    # Months are pooled around each arm's own level, so that high prices cost the variance no digits.
+    months = derive(months, **{f"centre{arm}": f"avg(mean{arm}) OVER ()" for arm in "01"})
     pooled = {name: value for cell in CELLS for name, value in _pooled_months(cell).items()}
     cells = derive(derive(months, **pooled), sse=" + ".join(f"squares{cell}" for cell in CELLS))
     return with_effect(cells.where("n00 + n10 > 0")).selectExpr(
@@ -59,11 +61,12 @@ def _pooled_months(cell: str) -> dict[str, Sql]:
     """A cell's moments if the policy had begun with the current month, from its arm's monthly ones."""
     arm, period = cell
     months = f"OVER (ORDER BY purchase_month ROWS BETWEEN {_PERIODS[period]})"
-    n, amount = f"sum(n{arm}) {months}", f"sum(n{arm} * mean{arm}) {months}"
-    squares = f"sum(squares{arm} + n{arm} * pow(mean{arm}, 2)) {months} - try_divide(pow({amount}, 2), {n})"
+    offset = f"(mean{arm} - centre{arm})"
+    n, amount = f"sum(n{arm}) {months}", f"sum(n{arm} * {offset}) {months}"
+    squares = f"sum(squares{arm} + n{arm} * pow({offset}, 2)) {months} - try_divide(pow({amount}, 2), {n})"
     return {
         f"n{cell}": f"coalesce({n}, 0)",
-        f"m{cell}": f"try_divide({amount}, {n})",
+        f"m{cell}": f"centre{arm} + try_divide({amount}, {n})",
         f"squares{cell}": f"if(min(lowest{arm}) {months} < max(highest{arm}) {months}, {squares}, 0D)",
     }
 

@@ -21,4 +21,4 @@ WITH texts AS (
 )
 SELECT text, ymd::TIMESTAMP + to_seconds(3600 * (h - side * zh) + 60 * (m - side * zm) + s) AS moment
 FROM numbers
-WHERE year(ymd) > 0 AND h < 24 AND m < 60 AND s < 60 AND zh < 24 AND zm < 60
+WHERE year(ymd) > 0 AND h < 24 AND m < 60 AND s < 60 AND zh < 15 AND zm < 60

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from lanecost.operators.causal import design, diagnostics, regression, robustness, uncertainty
+from lanecost.operators.causal import design, diagnostics, matching, regression, robustness, uncertainty
 from lanecost.operators.causal.fixed_effects import fixed_effects
 from lanecost.operators.causal.matching import matched_effect
+from lanecost.sources.tables import small_table
 from tests.builders import facts, in_cell, table
 
 CELLS = [(0, 0), (0, 1), (1, 0), (1, 1)]
@@ -176,3 +177,26 @@ def test_matching_removes_the_bias_of_a_changing_mix(spark):
     matched = estimates["matched"]
     assert matched.effect == approx(5, abs=4 * matched.std_error) and matched.std_error < 0.1
     assert (matched.strata, matched.treated_share, matched.imbalance) == approx((2, 1, 0), abs=1e-9)
+
+
+def test_extreme_items_are_not_matched_outside_the_caliper(spark, monkeypatch):
+    ordinary = [(f"o{n}", *CELLS[n % 4], 10.0, 0.0) for n in range(4000)]
+    extreme = [(f"x{n}", *cell, 99.0 * n**2, 50.0 + 10 * n) for n, cell in enumerate(CELLS)]
+    schema = "order_id string, treated int, post int, price double, log_odds double"
+    monkeypatch.setattr(matching, "with_propensity", lambda *_: small_table(spark, ordinary + extreme, schema))
+    matched = matched_effect(facts(spark), table(spark, "products")).where("method = 'matched'").first()
+    assert (matched.strata, matched.treated_items, matched.effect) == (1, 1000, 0)
+
+
+def test_placebo_errors_keep_their_digits_when_prices_are_high(spark):
+    def placebo(level):
+        cells = [(0, 1, 10), (0, 2, 12), (1, 1, 20), (1, 2, 27)]
+        rows = (
+            in_cell(arm, 0, level + price + noise, purchase_ts=datetime(2017, month, 5))
+            for arm, month, price in cells
+            for noise in (-1, 1)
+        )
+        return robustness.placebo_dates(facts(spark, *rows)).select("effect", "std_error").collect()
+
+    assert placebo(0.0) == [(approx(5), approx(2))]
+    assert placebo(1e9) == [(approx(5), approx(2))]

@@ -23,6 +23,8 @@ TIME_TEXTS = {
     "2018-01-01T22:00:00-03:00": datetime(2018, 1, 2, 1),
     "2018-01-01 02:00+05:30 ": datetime(2017, 12, 31, 20, 30),
     "2018-01-01 10:00:00-00:30": datetime(2018, 1, 1, 10, 30),
+    "2018-01-02 00:00+14:59": datetime(2018, 1, 1, 9, 1),
+    "2018-01-02 00:00+15:00": None,
     "2017-10-15 00:30:00": datetime(2017, 10, 15, 0, 30),
     "2016-02-29            ": datetime(2016, 2, 29),
     **dict.fromkeys(["2018-02-29", "2018-01", "2018-1-1", " 2018-01-01", "2018-01-01\n", "2018-01-01Z", "", "x", None]),
@@ -99,16 +101,18 @@ def test_geodesic_recovers_the_length_of_numerically_traced_paths_in_both_direct
 
 
 def test_tail_probabilities_match_closed_forms(spark):
-    statistics = [0.0, 0.3, 2.5, 400.0]
+    statistics = [0.0, 1e-4, 0.3, 2.5, 400.0]
     rows = small_table(spark, zip(statistics), "t double")
     closed_forms = {
         distributions.t_p_value("t", "1"): [1 - 2 * math.atan(t) / math.pi for t in statistics],
         distributions.t_p_value("t", "1000000000000"): [math.erfc(t / math.sqrt(2)) for t in statistics],
         distributions.f_p_value("t", 2, "30"): [(1 + t / 15) ** -15 for t in statistics],
+        distributions.f_p_value("t", 2, "4000000000"): [math.exp(-2e9 * math.log1p(t / 2e9)) for t in statistics],
+        distributions.f_p_value("t", 3, "2"): [1 - (3 * t / (2 + 3 * t)) ** 1.5 for t in statistics],
     }
     for formula, expected in closed_forms.items():
-        assert values(rows, formula) == approx(expected, rel=1e-6, abs=0)
-    assert values(rows, distributions.t_p_value("t", "NULL")) == [None] * 4
+        assert values(rows, formula) == approx(expected, rel=1e-9, abs=0)
+    assert values(rows, distributions.t_p_value("t", "NULL")) == [None] * len(statistics)
 
 
 def test_critical_values_match_the_t_table(spark):
@@ -116,12 +120,12 @@ def test_critical_values_match_the_t_table(spark):
     assert values(degrees, distributions.t_critical("df", 0.05)) == approx([12.7062047, 2.7764451, 1.959964, None])
 
 
-@pytest.mark.parametrize("mean", [0.2, 1.0, 29.0, 31.0, 5000.0])
+@pytest.mark.parametrize("mean", [0.2, 1.0, 29.0, 31.0, 90.0, 5000.0, 1e6])
 def test_poisson_draws_follow_their_distribution(spark, mean):
     draws = Draws("test")
-    trials = derive(derive(spark.range(1), table=poisson_table(f"{mean}D")), n="explode(sequence(1, 50000))")
+    prepared = derive(spark.range(1), table=poisson_table(f"{mean}D"))
     draw = unit_poisson(draws.uniform("n")) if mean == 1 else draws.poisson(f"{mean}D", "table", "n")
-    observed = np.bincount(values(trials, draw)) / 50_000
+    observed = np.bincount(values(prepared, f"explode(transform(sequence(1, 50000), n -> {draw}))")) / 50_000
     expected = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(len(observed))]
     assert np.abs(np.cumsum(observed - expected)).max() < 0.008
 
