@@ -1,5 +1,9 @@
 """Partitioning for the few steps where Spark's own choice would leave cores idle."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _WORK_PER_TASK = 1_000_000_000
@@ -18,3 +22,18 @@ def spread(rows: DataFrame, *key: str, work: int = 0) -> DataFrame:
     tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, work // _WORK_PER_TASK)
     # With the session's own count, Spark would drop this shuffle as a repeat of the one before.
     return rows.repartition(tasks + (tasks == shuffle_partitions(rows)), *key)
+
+
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, of a table or a stream in which rows with equal keys are copies.
+
+    Spark thins a table's copies out before it shuffles them, but not a stream's. That is done here,
+    so that a message that was sent a million times does not arrive at one task a million times.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{name: batch[name] for name in key}, "_row": np.arange(len(batch))})
+            yield batch.take(numbered.group_by(key).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(list(key))

@@ -1,24 +1,25 @@
 """What shipping an item normally costs, to value free shipping better than by one flat mean.
 
 Tariffs scale with weight and distance, so the model is a ridge regression on the logarithm of
-freight. It needs one pass over the facts, and its estimates are typical costs, not pulled up by a
+freight. It needs two passes over the facts, and its estimates are typical costs, not pulled up by a
 few very dear shipments.
 """
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 
 from lanecost.functions.columns import derive, double
 from lanecost.functions.timestamps import midnight
+from lanecost.operators.linear import SQUARED, fit_linear
 from lanecost.operators.policy.baseline import FALLBACK_FREIGHT
-from lanecost.operators.risk.features import MAX_DENSE_FEATURES, FeatureLayout
+from lanecost.operators.risk.features import FeatureLayout
 from lanecost.sources.schemas import ITEM_KEY
 
 # Paid shipments from this day on are kept out of training, to measure the estimates.
 TEST_FROM = date(2018, 10, 1)
 
+_PENALTY = 1e-5
 _NUMERIC = {
     "weight": "log1p(greatest(product_weight_g, 0) / 1000)",
     "distance": "log1p(distance_km / 1000)",
@@ -49,10 +50,8 @@ def freight_estimates(facts: DataFrame, products: DataFrame, test_from: date = T
 
     layout = FeatureLayout.fit(training, list(_NUMERIC), _CATEGORICAL)
     rows = derive(facts.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
-    examples = layout.with_sparse_vector(derive(rows.where("role = 'train'"), label="ln(freight_value)"))
-    regression = GeneralizedLinearRegression if len(layout.names) <= MAX_DENSE_FEATURES else LinearRegression
-    model = regression(regParam=0.002).fit(examples)
-    weights = [model.intercept, *model.coefficients.toArray()]
+    examples = derive(rows.where("role = 'train'"), label="ln(freight_value)")
+    weights = fit_linear(examples, layout, SQUARED, _PENALTY, intercept=0)
     predicted = layout.with_linear_score(layout.with_point(rows), "log_freight", weights)
     # Unusual inputs must not carry an estimate outside the range that was ever paid.
     estimate = f"greatest(least(rint(exp(log_freight) * 100) / 100, {double(dearest)}), {double(cheapest)})"

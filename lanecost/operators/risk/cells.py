@@ -3,89 +3,123 @@
 Every box that is too full is cut along its widest axis at quantiles of a small sample, until none
 is. The cuts stay in tables and points follow them by joins, so neither has to fit on one machine,
 and dense regions simply end up with smaller boxes.
+
+The first axes of a point are numbers and the others level codes. Two different codes are a squared
+distance of 2 apart, or of 1 if either is the base level 0, however close the codes themselves are.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanecost.functions.columns import Sql, derive, named
+from lanecost.functions.columns import Sql, derive, listed, named
 from lanecost.functions.draws import Draws
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.scratch import IterationState, materialize
 
 _MAX_CHILDREN = 8
 _SAMPLE_SIZE = 256
+# An axis on which all levels differ is as worth cutting as numbers that spread this far.
+_LEVEL_WIDTH = 3
+_MAX_BROADCAST_CELLS = 4096
 
 
 @dataclass(frozen=True)
 class CellIndex:
     """Points with their ``cell``, and for each depth the cuts that lead there.
 
-    A cell's name lists the child taken at each depth. ``extent`` is the squared diagonal of the
-    last cell that was cut above a point, so more points than a cell's capacity lie within it.
+    A cell's name lists the child taken at each depth. ``extent`` is the squared diagonal of the last
+    cell that was cut above a point, so more points than a cell's capacity lie within it. No point of
+    another cell lies at a smaller squared distance than ``margin``.
     """
 
     points: DataFrame
     cuts_by_depth: list[DataFrame]
+    dimensions: int
 
     @classmethod
-    def build(cls, points: DataFrame, dimensions: int, capacity: int) -> "CellIndex":
+    def build(cls, points: DataFrame, numeric_axes: int, dimensions: int, capacity: int) -> "CellIndex":
         """Index items by their ``point`` array. At most ``capacity`` items may share one point."""
         state = IterationState("cells")
-        points = derive(points, cell="''", extent="0D")
-        extent = " + ".join(f"pow(max(point[{axis}]) - min(point[{axis}]), 2)" for axis in range(dimensions))
+        points = derive(points, cell="''", extent="0D", margin="double('Infinity')")
+        sides = [f"pow(max(point[{axis}]) - min(point[{axis}]), 2)" for axis in range(numeric_axes)]
+        extent = " + ".join([*sides, str(2 * (dimensions - numeric_axes))])
         cuts_by_depth = []
         while True:
             sizes = points.groupBy("cell").agg(*named(size="count(*)", cell_extent=extent))
-            too_full = materialize(sizes.where(f"size > {capacity}"), "full-cells")
+            too_full, depth = materialize(sizes.where(f"size > {capacity}"), "full-cells"), len(cuts_by_depth)
             if too_full.isEmpty():
-                return cls(points, cuts_by_depth)
-            cuts_by_depth.append(materialize(_choose_cuts(points, too_full, dimensions, capacity), "cuts"))
+                return cls(points, cuts_by_depth, dimensions)
+            cuts = _choose_cuts(points, _by_cell(too_full, depth), numeric_axes, dimensions, capacity)
+            cuts_by_depth.append(_by_cell(materialize(cuts, "cuts"), depth))
             points = state.advance(_descend(points, cuts_by_depth[-1]))
 
     def cells_in_reach(self, probes: DataFrame) -> DataFrame:
-        """One row per probe and ``cell`` that may hold points within ``radius`` of its ``point``."""
-        lowest, highest = _child("point[axis] - radius"), _child("point[axis] + radius")
-        reached = derive(probes, cell="''")
+        """One row per probe and ``cell`` that may hold a point within the squared distance ``reach``.
+
+        On its way down, a probe adds up how far it is from the cell along each axis.
+        """
+        axes = range(self.dimensions)
+        gaps = [f"if(axis = {axis}, greatest(gaps[{axis}], gap), gaps[{axis}])" for axis in axes]
+        reached = derive(probes, cell="''", gaps=f"array_repeat(0D, {self.dimensions})")
         for cuts in self.cuts_by_depth:
             reached = (
                 reached.join(cuts, "cell", "left")
-                .selectExpr("*", f"explode_outer(nvl2(cuts, sequence({lowest}, {highest}), NULL)) AS child")
-                .selectExpr(*probes.columns, "concat_ws('', cell, child) AS cell")
+                .selectExpr("*", "explode_outer(sequence(0, array_size(cuts))) AS child")
+                .selectExpr("*", f"{_squared_gap('child')} AS gap")
+                .selectExpr(*probes.columns, "concat_ws('', cell, child) AS cell", f"array({listed(gaps)}) AS gaps")
+                .where(" + ".join(f"gaps[{axis}]" for axis in axes) + " <= reach")
             )
-        return reached
+        return reached.drop("gaps")
+
+
+def _by_cell(table: DataFrame, depth: int) -> DataFrame:
+    """Near the root there are too few cells to shuffle by, and so few that their rows can be broadcast."""
+    return F.broadcast(table) if _MAX_CHILDREN**depth <= _MAX_BROADCAST_CELLS else table
 
 
-def _child(coordinate: Sql) -> Sql:
-    return " + ".join(f"if(get(cuts, {index}) < {coordinate}, 1, 0)" for index in range(_MAX_CHILDREN - 1))
+def _squared_gap(child: Sql) -> Sql:
+    """How far a point is at least from a child, along the axis that was cut. Only child 0 can hold the base level."""
+    outside = f"greatest(get(cuts, {child} - 1) - point[axis], point[axis] - get(cuts, {child}), 0D)"
+    return f"if(by_level, if({outside} > 0, sign(point[axis]) + sign({child}), 0D), pow({outside}, 2))"
 
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
-    return points.join(cuts, "cell", "left").selectExpr(
+    child = " + ".join(f"if(get(cuts, {index}) < point[axis], 1, 0)" for index in range(_MAX_CHILDREN - 1))
+    siblings = {"0": "child > 0", "child - 1": "child > 0", "child + 1": "child < array_size(cuts)"}
+    margins = [f"if({exists}, {_squared_gap(sibling)}, NULL)" for sibling, exists in siblings.items()]
+    return derive(points.join(cuts, "cell", "left"), child=child).selectExpr(
         *ITEM_KEY,
         "point",
-        f"nvl2(cuts, concat(cell, {_child('point[axis]')}), cell) AS cell",
+        "nvl2(cuts, concat(cell, child), cell) AS cell",
         "coalesce(cell_extent, extent) AS extent",
+        f"least(margin, {listed(margins)}) AS margin",
     )
 
 
-def _choose_cuts(points: DataFrame, too_full: DataFrame, dimensions: int, capacity: int) -> DataFrame:
+def _choose_cuts(
+    points: DataFrame, too_full: DataFrame, numeric_axes: int, dimensions: int, capacity: int
+) -> DataFrame:
     """The sample only places the cuts; every point is kept and searched wherever they fall."""
     in_sample = f"{Draws('cuts').uniform(*ITEM_KEY, 'cell')} * size < {_SAMPLE_SIZE}"
     sampled = points.join(too_full, "cell").where(in_sample)
     samples = sampled.groupBy("cell", "size", "cell_extent").agg(*named(sample="collect_list(point)"))
-    # Width is judged without the outer tenths, so that a few outliers do not decide the axis.
-    # Cuts stay below the largest value, so that every cut separates some points.
+    # Numbers are judged without their outer tenths, so that a few outliers do not decide the axis,
+    # and levels by the share of pairs that differ.
+    spread = "v[int(n * 0.9)] - v[int(n * 0.1)] + (v[n - 1] - v[0]) / 1000"
+    unlike = "aggregate(v, 0D, (pairs, code) -> pairs + array_position(v, code) - 1) * 2 / n / n"
+    # Cuts stay below the largest value, so that every cut separates some points. They fall between codes.
     return derive(
         samples,
         n="size(sample)",
         axes=f"transform(sequence(0, {dimensions - 1}), a -> sort_array(transform(sample, p -> p[a])))",
-        widths="transform(axes, v -> v[int(n * 0.9)] - v[int(n * 0.1)] + (v[n - 1] - v[0]) / 1000)",
+        widths=f"transform(axes, (v, a) -> if(a < {numeric_axes}, {spread}, {_LEVEL_WIDTH} * {unlike}))",
         axis="int(array_position(widths, array_max(widths))) - 1",
+        by_level=f"axis >= {numeric_axes}",
         along="axes[axis]",
         last_below_top="array_position(along, along[n - 1]) - 2",
         children=f"int(least(ceil(1.5D * size / {capacity}), {_MAX_CHILDREN}))",
-        cuts="""array_distinct(transform(
-            sequence(1, children - 1), i -> along[int(least(i * n div children, last_below_top))]))""",
-    ).select("cell", "cell_extent", "axis", "cuts")
+        cuts="""array_distinct(transform(sequence(1, children - 1),
+            i -> along[int(least(i * n div children, last_below_top))] + if(by_level, 0.5D, 0D)))""",
+    ).select("cell", "cell_extent", "axis", "by_level", "cuts")

@@ -3,15 +3,15 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecost.errors import UnusableDataError
 from lanecost.functions.columns import Sql, derive, listed, named
 from lanecost.sources.schemas import ITEM_KEY
+from lanecost.sources.scratch import materialize
 
 NUMERIC_FEATURES = ["distance_km", "price", "freight_value", "payment_installments", "order_month"]
 CATEGORICAL_FEATURES = ["payment_type", "product_category_name", "customer_state", "seller_state"]
@@ -19,11 +19,6 @@ LABEL = "is_problem_order"
 # The fact columns that ``model_frame`` reads.
 FRAME_INPUTS = [*ITEM_KEY, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES[:-1], "purchase_ts", LABEL]
 
-# A model has one input per level, so its levels must fit in every task.
-MAX_LEVELS = 100_000
-# Up to this width, a linear model is solved from a matrix with one entry per pair of inputs.
-MAX_DENSE_FEATURES = 4_096
-
 _NEEDED = ["customer_state", "seller_state", "price", "freight_value", "payment_installments", "purchase_ts"]
 HAS_MODEL_INPUTS = "(" + " AND ".join(f"{column} IS NOT NULL" for column in _NEEDED) + ")"
 
@@ -86,13 +81,16 @@ class FeatureLayout:
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
     ) -> "FeatureLayout":
-        """Learn the levels that occur in the rows."""
-        found = feature_levels(frame, features=categorical).distinct().take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise UnusableDataError(f"The categorical features have over {MAX_LEVELS:,} levels; group some.")
+        """Learn the levels that occur in the rows, for a model that will have an input for each of them."""
+        found = feature_levels(frame, features=categorical).distinct().collect()
         levels = {name: sorted(row.level for row in found if row.feature == name) for name in categorical}
         return cls(list(numeric), levels)
 
+    @property
+    def dimensions(self) -> int:
+        """The length of a point."""
+        return len(self.numeric) + len(self.levels)
+
     @property
     def names(self) -> list[str]:
         """The name of every input, by position."""
@@ -122,22 +120,6 @@ class FeatureLayout:
         """Add ``features`` as a dense vector, in which trees look up a position fastest."""
         return self.with_point(rows).withColumn("features", array_to_vector(F.expr(self.widen()))).drop("point")
 
-    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as a sparse vector, so that fitting a linear model skips the zeros."""
-        inputs = {f"_number{axis}": F.expr(f"point[{axis}]") for axis in range(len(self.numeric))}
-        # The encoder leaves out the last level, so the base level's code is moved to the end.
-        codes = {f"_code{start}": (code, size + 1) for code, start, size in self._blocks("point") if size}
-        indexed = [
-            F.expr(f"pmod({code} - 1, {n})").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n}})
-            for name, (code, n) in codes.items()
-        ]
-        encoded = self.with_point(rows).select("*", *named(**inputs), *indexed)
-        indicators = [f"{name}_indicators" for name in codes]
-        if codes:
-            encoded = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(encoded).transform(encoded)
-        assembled = VectorAssembler(inputCols=[*inputs, *indicators], outputCol="features").transform(encoded)
-        return assembled.select(*rows.columns, "features")
-
     def with_linear_score(self, points: DataFrame, name: str, weights: Sequence[float]) -> DataFrame:
         """Add a linear model's output to rows that have a ``point``. The intercept is the first weight."""
         numbers = [f"_weights[{axis + 1}] * point[{axis}]" for axis in range(len(self.numeric))]
@@ -145,16 +127,6 @@ class FeatureLayout:
         weighted = derive(points, _weights=_constant(list(map(float, weights)), "array<double>"))
         return derive(weighted, **{name: " + ".join(["_weights[0]", *numbers, *levels])}).drop("_weights")
 
-    def with_indicators(self, rows: DataFrame) -> DataFrame:
-        """Add ``feature_count`` and the ``hot_positions`` and ``hot_names`` of the indicators that are 1."""
-        positions = [f"coalesce({position}, -1)" for position in self.hot_positions()]
-        return derive(
-            derive(self.with_point(rows), _names=_constant(self.names, "array<string>")),
-            feature_count=str(len(self.names)),
-            hot_positions=f"array_remove(array({listed(positions)}), -1)",
-            hot_names="transform(hot_positions, position -> _names[position])",
-        ).drop("point", "_names")
-
     def _blocks(self, point: Sql) -> list[tuple[Sql, int, int]]:
         """Per categorical feature: its code in the point, its first position and its indicator count."""
         blocks, start = [], len(self.numeric)
@@ -164,7 +136,60 @@ class FeatureLayout:
         return blocks
 
 
-def one_hot_features(frame: DataFrame, layout: FeatureLayout) -> DataFrame:
+@dataclass(frozen=True)
+class LevelTable:
+    """The encoding of ``FeatureLayout`` by joins, for jobs without a model. Any number of levels will do.
+
+    ``codes`` has a row for each ``feature`` and ``level`` but the base, and ``sizes`` counts those by feature.
+    """
+
+    numeric: list[str]
+    sizes: dict[str, int]
+    codes: DataFrame
+
+    @classmethod
+    def fit(cls, frame: DataFrame) -> "LevelTable":
+        """Learn the levels that occur in the rows."""
+        code = "row_number() OVER (PARTITION BY feature ORDER BY level) - 1"
+        codes = materialize(derive(feature_levels(frame).distinct(), code=code).where("code > 0"), "levels")
+        sizes = dict.fromkeys(CATEGORICAL_FEATURES, 0) | dict(codes.groupBy("feature").count().collect())
+        return cls(NUMERIC_FEATURES, sizes, codes)
+
+    @property
+    def dimensions(self) -> int:
+        """The length of a point."""
+        return len(self.numeric) + len(self.sizes)
+
+    def with_point(self, rows: DataFrame) -> DataFrame:
+        """Add ``point``."""
+        values = [*self.numeric, *(f"coalesce(_{name}_code, 0)" for name in self.sizes)]
+        point = f"array({listed([f'double({value})' for value in values])}) AS point"
+        return self._with_codes(rows).selectExpr(*rows.columns, point)
+
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add ``feature_count`` and the ``hot_positions`` and ``hot_names`` of the indicators that are 1."""
+        *starts, count = accumulate(self.sizes.values(), initial=len(self.numeric))
+        positions = [f"{start - 1} + _{name}_code" for name, start in zip(self.sizes, starts)]
+        names = [f"nvl2(_{name}_code, concat('{name}_', {name}), NULL)" for name in self.sizes]
+        return self._with_codes(rows).selectExpr(
+            *rows.columns,
+            f"{count} AS feature_count",
+            f"array_compact(array({listed(positions)})) AS hot_positions",
+            f"array_compact(array({listed(names)})) AS hot_names",
+        )
+
+    def _with_codes(self, rows: DataFrame) -> DataFrame:
+        for name in self.sizes:
+            codes = self.codes.where(f"feature = '{name}'").selectExpr(f"level AS {name}", f"code AS _{name}_code")
+            rows = rows.join(codes, name, "left")
+        return rows
+
+
+# Either one turns rows into points.
+Encoding = FeatureLayout | LevelTable
+
+
+def one_hot_features(frame: DataFrame, layout: LevelTable) -> DataFrame:
     """Every model row's numbers and label, with the indicators that its levels set."""
     return layout.with_indicators(frame).select(
         *ITEM_KEY, *layout.numeric, LABEL, "feature_count", "hot_positions", "hot_names"

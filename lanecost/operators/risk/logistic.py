@@ -1,29 +1,23 @@
 """A readable linear risk model, as a yardstick for the boosted trees.
 
 The penalty treats all indicators alike, however rare. MLlib's optimizer rescales them and then needs
-hundreds of passes, so the model is fitted by Newton's method, which needs about five. A pass is
-one aggregate, and only the summed gradient and curvature leave the executors.
+hundreds of passes, so the model is fitted by Newton's method.
 """
 
 import math
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanecost.errors import NotConvergedError
-from lanecost.functions.columns import derive, double, listed, named
-from lanecost.operators.risk.features import LABEL, MAX_DENSE_FEATURES, FeatureLayout, class_counts
+from lanecost.functions.columns import double, named
+from lanecost.operators.linear import LOGISTIC, fit_linear
+from lanecost.operators.risk.features import LABEL, FeatureLayout, class_counts
 from lanecost.sources.tables import small_table
 
 # The loss is the mean logistic loss plus this multiple of the squared coefficients.
 PENALTY = 0.005
 
-_MAX_PASSES = 60
-# Newton's method squares its error, so the step after one this small would be negligible.
-_LAST_STEP = 1e-4
 _SCHEMA = "position int, feature string, coefficient double, odds_ratio double"
 
 
@@ -42,13 +36,8 @@ def fit_logistic(rows: DataFrame, layout: FeatureLayout, label: str, penalty: fl
     negatives, positives = class_counts(rows, label)
     if not (negatives and positives):
         return None
-    if len(layout.names) <= MAX_DENSE_FEATURES:
-        return _newton(rows.withColumnRenamed(label, "label"), layout, penalty, math.log(positives / negatives))
-    regression = LogisticRegression(
-        labelCol=label, regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=10_000
-    )
-    fitted = regression.fit(layout.with_sparse_vector(rows))
-    return np.array([fitted.intercept, *fitted.coefficients.toArray()])
+    labelled = rows.withColumnRenamed(label, "label")
+    return fit_linear(labelled, layout, LOGISTIC, penalty, intercept=math.log(positives / negatives))
 
 
 def logistic_coefficients(frame: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -57,57 +46,3 @@ def logistic_coefficients(frame: DataFrame, penalty: float = PENALTY) -> DataFra
     weights = fit_logistic(standardize(frame, layout.numeric), layout, LABEL, penalty)
     terms = [] if weights is None else enumerate(zip(["intercept", *layout.names], weights), -1)
     return small_table(frame.sparkSession, [(n, name, value, math.exp(value)) for n, (name, value) in terms], _SCHEMA)
-
-
-def _newton(rows: DataFrame, layout: FeatureLayout, penalty: float, intercept: float) -> np.ndarray:
-    """The minimising weights, intercept first. A step that raises the loss is halved."""
-    weights = np.array([intercept] + [0.0] * len(layout.names))
-    ridge = np.array([0.0] + [2 * penalty] * len(layout.names))
-    step, least_loss = np.zeros(len(weights)), math.inf
-    for _ in range(_MAX_PASSES):
-        trial = weights + step
-        loss, gradient, curvature = _loss_and_derivatives(rows, layout, trial)
-        loss += ridge @ trial**2 / 2
-        if loss > least_loss:
-            step /= 2
-        else:
-            weights, least_loss = trial, loss
-            step = -np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * weights)
-        if np.abs(step).max() < _LAST_STEP:
-            return weights + step
-    raise NotConvergedError(f"The logistic model did not settle within {_MAX_PASSES} passes.")
-
-
-def _loss_and_derivatives(
-    rows: DataFrame, layout: FeatureLayout, weights: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean loss with its gradient and second derivatives.
-
-    Rows are first summed per combination of levels. Within one, every indicator that is set equals
-    the intercept's input of 1, so the sums over the numbers serve the indicators as well.
-    """
-    scored = derive(
-        layout.with_linear_score(layout.with_point(rows), "score", weights),
-        chance="1 / (1 + exp(-score))",
-        loss="greatest(score, 0) + log1p(exp(-abs(score))) - label * score",
-    )
-    inputs = list(enumerate(["1D", *layout.numeric]))
-    sums = {f"g{i}": f"sum((chance - label) * {x})" for i, x in inputs}
-    for (i, x), (j, y) in combinations_with_replacement(inputs, 2):
-        sums[f"h{i}_{j}"] = f"sum(chance * (1 - chance) * {x} * {y})"
-    hot = {f"hot{n}": position for n, position in enumerate(layout.hot_positions())}
-    groups = scored.groupBy(*named(**hot)).agg(*named(items="count(*)", loss="sum(loss)", **sums))
-
-    # Entries fill a matrix with two extra rows: the gradient with the loss, and the row count.
-    size = len(weights)
-    slots = [(f"{name} + 1", 0) for name in hot] + [(str(i), i) for i, _ in inputs]
-    entries = [(a, b, f"h{i}_{j}") for (a, i), (b, j) in combinations_with_replacement(slots, 2)]
-    entries += [(size, slot, f"g{i}") for slot, i in slots]
-    entries += [(size, size, "loss"), (size + 1, size + 1, "double(items)")]
-    structs = [f"named_struct('a', {a}, 'b', {b}, 'value', {value})" for a, b, value in entries]
-    spelled_out = groups.selectExpr(f"inline(array({listed(structs)}))").dropna(subset=["a", "b"])
-    a, b, values = (column.to_numpy() for column in spelled_out.groupBy("a", "b").sum("value").toArrow().columns)
-    matrix = np.zeros((size + 2, size + 2))
-    matrix[a, b] = matrix[b, a] = values
-    matrix /= matrix[-1, -1]
-    return matrix[size, size], matrix[size, :size], matrix[:size, :size]

@@ -1,18 +1,19 @@
 """Every item's nearest other items, by Euclidean distance over the unscaled one-hot features.
 
-Items are cut into cells of bounded size. An item's neighbours in its own cell tell how far away
-better ones can be at most, and it then visits only the cells within that radius. The work grows
-about linearly with the items, and the result is that of comparing all pairs.
+Items are cut into cells of bounded size and first searched within their own. A neighbour found there
+is certain if no other cell comes as close. Otherwise the neighbours at home tell how far away better
+ones can be at most, and the item visits only the cells within that distance.
 """
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lanecost.functions.columns import derive, double, listed, named
+from lanecost.functions.columns import derive, listed, named
+from lanecost.operators.partitioning import spread
 from lanecost.operators.risk import cell_search
 from lanecost.operators.risk.cells import CellIndex
-from lanecost.operators.risk.features import MAX_LEVELS, FeatureLayout
+from lanecost.operators.risk.features import Encoding
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.scratch import materialize
 
@@ -20,9 +21,6 @@ NEIGHBOUR_COUNT = 5
 NEIGHBOUR_KEY = ["neighbour_order_id", "neighbour_item_id"]
 CELL_CAPACITY = 1024
 
-# Most of a ball's volume lies within half its radius along any one axis.
-APPROXIMATE_REACH = 0.5
-
 _PROBES_PER_TASK = 50_000
 _FOUND = "found array<struct<squared_gap: double, neighbour_order_id: string, neighbour_item_id: bigint>>"
 
@@ -32,27 +30,30 @@ cloudpickle.register_pickle_by_value(cell_search)
 
 def nearest_neighbours(
     items: DataFrame,
-    layout: FeatureLayout,
+    layout: Encoding,
     count: int = NEIGHBOUR_COUNT,
-    reach: float = 1.0,
+    certainty: float = 1.0,
     capacity: int = CELL_CAPACITY,
 ) -> DataFrame:
-    """One row per item and ``neighbour_rank``, with the neighbour's key and ``gap``; ties go by key.
+    """One row per item and ``neighbour_rank``, with the neighbour's key and true ``gap``; ties go by key.
 
-    ``items`` needs the item key and ``point``. A ``reach`` below 1 shrinks the search radius, which
-    visits fewer cells and makes the choice approximate. Gaps are true distances either way.
+    ``items`` needs the item key and ``point``. On any data, at least the share ``certainty`` of the
+    rows are among their item's true nearest. At 1 the result is that of comparing all pairs. Below,
+    only the most doubtful items look beyond their own cell, and none does if enough is certain already.
     """
     if capacity <= count:
         raise ValueError("A cell must be able to hold an item and its neighbours.")
-    points = _search_points(items, layout)
+    # Adding zero turns -0.0 into 0.0, so that equal points are grouped together.
+    point = f"array({listed([f'point[{axis}] + 0D' for axis in range(layout.dimensions)])}) AS point"
+    points = items.selectExpr(*ITEM_KEY, point)
     # Of many equal items only the first few can be anyone's neighbour. Spark applies this limit
     # within each task before the shuffle, so a huge group of copies never meets in one place.
     copy_rank = f"row_number() OVER (PARTITION BY point ORDER BY {listed(ITEM_KEY)})"
     leading = derive(points, copy_rank=copy_rank).where(f"copy_rank <= {count + 1}").drop("copy_rank")
     leading = materialize(leading, "points")
 
-    index = CellIndex.build(leading, len(layout.numeric) + len(layout.levels), capacity)
-    candidates = _candidates(index, layout, count, reach).where(
+    index = CellIndex.build(leading, len(layout.numeric), layout.dimensions, capacity)
+    candidates = _candidates(index, len(layout.numeric), count, certainty).where(
         "order_id != neighbour_order_id OR order_item_id != neighbour_item_id"
     )
     rank = f"row_number() OVER (PARTITION BY {listed(ITEM_KEY)} ORDER BY gap, {listed(NEIGHBOUR_KEY)})"
@@ -62,45 +63,47 @@ def nearest_neighbours(
     return searched.union(_neighbours_of_later_copies(points, leading, count).select(*columns))
 
 
-def _search_points(items: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Shrink level codes to below 1, so that no single axis overstates the distance of two items."""
-    numeric_axes = len(layout.numeric)
-    numbers = [f"point[{axis}] + 0D" for axis in range(numeric_axes)]
-    codes = [f"point[{numeric_axes + offset}] / {MAX_LEVELS}" for offset in range(len(layout.levels))]
-    return items.selectExpr(*ITEM_KEY, f"array({listed(numbers + codes)}) AS point")
+def approximate_neighbours(items: DataFrame, layout: Encoding, count: int = NEIGHBOUR_COUNT) -> DataFrame:
+    """``nearest_neighbours`` with nine rows in ten certain, from larger cells that few items need to leave."""
+    return nearest_neighbours(items, layout, count, certainty=0.9, capacity=3 * CELL_CAPACITY)
 
 
-def _candidates(index: CellIndex, layout: FeatureLayout, count: int, reach: float) -> DataFrame:
-    """Each item's nearest members of every cell in its reach, itself included."""
-    numeric_axes = len(layout.numeric)
+def _candidates(index: CellIndex, numeric_axes: int, count: int, certainty: float) -> DataFrame:
+    """Each item's nearest members of every cell that it searches, itself included."""
 
     def search(probes, members):
         return cell_search.nearest_members(probes, members, numeric_axes, count + 1)
 
-    at_home = index.points.groupBy("cell").applyInArrow(lambda cell: search(cell, cell), _with_found(index.points))
+    cells = (spread(index.points, "cell") if index.cuts_by_depth else index.points).groupBy("cell")
+    at_home = cells.applyInArrow(lambda cell: search(cell, cell), _with_found(index.points))
     if not index.cuts_by_depth:
         return at_home.selectExpr(*ITEM_KEY, "inline(found)")
-    at_home = materialize(at_home, "home-neighbours")
-
-    # A cell with too few members gives no radius, but the cell that it was cut from had enough.
-    probes = at_home.select(
-        *ITEM_KEY,
-        "point",
-        *named(
-            home="cell",
-            farthest=f"coalesce(get(found, {count}).squared_gap, extent + {2 * len(layout.levels)})",
-            radius=f"sqrt(farthest) * {double(reach * (1 + 1e-9))}",
-        ),
-    )
-    visits = index.cells_in_reach(probes).where("cell != home").drop("home", "radius")
-    visitors, hosts = _share_out(visits, index.points.drop("extent"))
+    # An item whose cell has too few members gets more doubts than it can have neighbours.
+    doubts = f"if(size(found) > {count}, size(filter(found, f -> f.squared_gap * (1 + 1e-9) >= margin)), {count + 1})"
+    at_home = materialize(derive(at_home, doubts=doubts), "home-neighbours")
+    found_at_home = at_home.selectExpr(*ITEM_KEY, "inline(found)")
+    if (fewest := _fewest_doubts_to_settle(at_home, count, certainty)) is None:
+        return found_at_home
+
+    # A cell with too few members gives no distance, but the cell that it was cut from had enough.
+    reach = f"coalesce(get(found, {count}).squared_gap, extent) * (1 + 1e-9)"
+    probes = at_home.where(f"doubts >= {fewest}").select(*ITEM_KEY, "point", *named(home="cell", reach=reach))
+    visits = index.cells_in_reach(probes).where("cell != home").drop("home")
+    visitors, hosts = _share_out(visits, index.points)
     away = visitors.groupBy("cell", "shard").cogroup(hosts.groupBy("cell", "shard"))
-    closer = (
-        away.applyInArrow(search, _with_found(visitors))
-        .selectExpr(*ITEM_KEY, "farthest", "inline(found)")
-        .where("squared_gap <= farthest * (1 + 1e-9)")
-    )
-    return at_home.selectExpr(*ITEM_KEY, "inline(found)").union(closer.drop("farthest"))
+    found_away = away.applyInArrow(search, _with_found(visitors)).selectExpr(*ITEM_KEY, "reach", "inline(found)")
+    return found_at_home.union(found_away.where("squared_gap <= reach").drop("reach"))
+
+
+def _fewest_doubts_to_settle(at_home: DataFrame, count: int, certainty: float) -> int | None:
+    """From how many doubtful neighbours on an item has to search further; None if no item has to."""
+    histogram = sorted(at_home.groupBy("doubts").count().collect())
+    allowed = (1 - certainty) * count * sum(items for _, items in histogram)
+    for doubts, items in histogram:
+        allowed -= doubts * items
+        if allowed < 0 or doubts > count:
+            return doubts
+    return None
 
 
 def _share_out(visits: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:

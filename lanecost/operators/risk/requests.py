@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lanecost.functions.columns import Sql, derive, named
-from lanecost.operators.risk.features import NUMERIC_FEATURES, FeatureLayout, feature_levels, fill_unknown
+from lanecost.operators.partitioning import drop_copies
+from lanecost.operators.risk.features import NUMERIC_FEATURES, LevelTable, feature_levels, fill_unknown
 from lanecost.operators.risk.scoring import Scorer, with_decisions, with_factors
 from lanecost.operators.scalars import with_scalars
 
@@ -37,11 +38,11 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per ``request_id``, with defaults filled in and its ``status``. Accepts a stream."""
     defaults = {name: limits.default for name, limits in REQUEST_LIMITS.items()}
     in_range = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high, _) in REQUEST_LIMITS.items())
-    filled = fill_unknown(requests.dropDuplicates(["request_id"])).fillna(defaults)
+    filled = fill_unknown(drop_copies(requests, "request_id")).fillna(defaults)
     return derive(filled, status=f"if({in_range}, 'accepted', 'rejected')")
 
 
-def request_features(validated: DataFrame, layout: FeatureLayout) -> DataFrame:
+def request_features(validated: DataFrame, layout: LevelTable) -> DataFrame:
     """Validated requests in the training layout; rejected ones get no indicators."""
     return layout.with_indicators(validated).select(
         "request_id",

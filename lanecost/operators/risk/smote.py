@@ -8,20 +8,21 @@ from lanecost.functions.columns import Sql, derive, named
 from lanecost.functions.draws import DEFAULT_SEED, Draws
 from lanecost.operators.ordering import with_position
 from lanecost.operators.partitioning import spread
-from lanecost.operators.risk.features import LABEL, FeatureLayout, class_counts
-from lanecost.operators.risk.neighbours import NEIGHBOUR_COUNT, NEIGHBOUR_KEY, nearest_neighbours
+from lanecost.operators.risk.features import LABEL, Encoding, FeatureLayout, class_counts
+from lanecost.operators.risk.neighbours import NEIGHBOUR_COUNT, NEIGHBOUR_KEY, approximate_neighbours
 from lanecost.sources.schemas import ITEM_KEY
 
 _COPIES_PER_RUN = 1_000
 
 
 def smote_balance(
-    train: DataFrame, layout: FeatureLayout, neighbours: int = NEIGHBOUR_COUNT, seed: int = DEFAULT_SEED
+    train: DataFrame, layout: Encoding, neighbours: int = NEIGHBOUR_COUNT, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The training rows, with ``copy_no`` 0, plus synthetic rows until both classes are equal.
 
     A synthetic row lies ``blend`` of the way from a random minority row's ``point`` to the
-    ``neighbour_point`` of one of its nearest minority rows. A class of under two rows stays as it is.
+    ``neighbour_point`` of one of its ``approximate_neighbours`` in that class. A class of under two
+    rows stays as it is.
     """
     originals = layout.with_point(train).select(*ITEM_KEY, LABEL, "point")
     balanced = derive(
@@ -44,7 +45,7 @@ def smote_balance(
         blend=Draws("blend", seed).uniform("base", "copy_no"),
     )
     targets = minority.select(*ITEM_KEY, "point").toDF(*NEIGHBOUR_KEY, "neighbour_point")
-    paired = copies.join(nearest_neighbours(minority, layout, neighbours), [*ITEM_KEY, "neighbour_rank"])
+    paired = copies.join(approximate_neighbours(minority, layout, neighbours), [*ITEM_KEY, "neighbour_rank"])
     return balanced.union(paired.join(targets, NEIGHBOUR_KEY).select(*balanced.columns))
 
 
@@ -65,7 +66,7 @@ def _blended(start: Sql, end: Sql) -> Sql:
     return f"{start} + blend * ({end} - {start})"
 
 
-def with_blended_numbers(balanced: DataFrame, layout: FeatureLayout) -> DataFrame:
+def with_blended_numbers(balanced: DataFrame, layout: Encoding) -> DataFrame:
     """Add the numeric features of real and synthetic rows as columns."""
     numbers = {
         name: f"nvl2(blend, {_blended(f'point[{axis}]', f'neighbour_point[{axis}]')}, point[{axis}])"

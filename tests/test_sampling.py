@@ -11,9 +11,11 @@ from lanecost.operators.risk.features import (
     LABEL,
     NUMERIC_FEATURES,
     FeatureLayout,
+    LevelTable,
     class_counts,
     model_frame,
 )
+from lanecost.operators.scalars import with_scalars
 from tests.builders import facts
 from tests.compare import assert_same_rows
 
@@ -73,13 +75,38 @@ def test_split_is_even_and_ignores_layout_and_search_depth(spark, monkeypatch):
 def test_every_encoding_gives_the_same_vectors(frame):
     layout, expected = FeatureLayout.fit(frame), one_hot(frame)
     assert layout.names == list(expected.columns)
-    for encode in (layout.with_vector, layout.with_sparse_vector):
-        assert np.array_equal([row.features.toArray() for row in encode(frame).orderBy("order_id").collect()], expected)
+    assert np.array_equal([row.features for row in layout.with_vector(frame).orderBy("order_id").collect()], expected)
+    by_list, by_join = (each.with_point(frame).select("order_id", "point") for each in (layout, LevelTable.fit(frame)))
+    assert_same_rows(by_join.collect(), by_list.collect())
     weights = np.arange(len(layout.names)) + 1.0
     scores = layout.with_linear_score(layout.with_point(frame), "score", [-2, *weights]).orderBy("order_id").collect()
     assert [row.score for row in scores] == approx(list(expected @ weights - 2))
 
 
+def test_any_number_of_levels_can_be_encoded(spark, frame):
+    many = spark.range(100_100).selectExpr("format_string('%06d', id) AS product_category_name")
+    rows = with_scalars(many, frame.drop("product_category_name").limit(1))
+    last = LevelTable.fit(rows).with_indicators(rows).where("product_category_name = '100099'").first()
+    assert last[-3:] == (100_104, [100_103], ["product_category_name_100099"])
+
+
+def test_compared_pairs_grow_slowly_when_only_levels_differ(spark, monkeypatch):
+    compared, share_out = [], neighbours._share_out
+
+    def count_pairs(visits, members):
+        searches = visits.select("cell").union(members.select("cell"))
+        compared.append(searches.join(members.groupBy("cell").count(), "cell").groupBy().sum("count").first()[0])
+        return share_out(visits, members)
+
+    monkeypatch.setattr(neighbours, "_share_out", count_pairs)
+    codes = ", ".join(f"pmod(xxhash64(id, {axis}), {levels})" for axis, levels in enumerate([5, 70, 27, 27]))
+    point = f"array(pmod(hash(id), 100) / 1e4, {codes}) AS point"
+    for rows in (10_000, 40_000):
+        items = spark.range(rows).selectExpr("string(id) AS order_id", "1L AS order_item_id", point)
+        neighbours.nearest_neighbours(items, FeatureLayout(["price"], dict.fromkeys("abcd", [])), capacity=256)
+    assert compared[1] < 7 * compared[0] and compared[1] < 0.25 * 40_000**2
+
+
 def test_search_across_many_cells_equals_comparing_all_pairs(frame, monkeypatch):
     monkeypatch.setattr(neighbours, "_PROBES_PER_TASK", 30)
     layout = FeatureLayout.fit(frame)
@@ -94,7 +121,7 @@ def test_search_across_many_cells_equals_comparing_all_pairs(frame, monkeypatch)
 def test_approximate_search_mostly_finds_the_nearest(frame):
     layout, gaps = FeatureLayout.fit(frame), all_gaps(one_hot(frame))
     points = layout.with_point(frame)
-    found = neighbours.nearest_neighbours(points, layout, reach=neighbours.APPROXIMATE_REACH, capacity=128).collect()
+    found = neighbours.nearest_neighbours(points, layout, certainty=0.9, capacity=128).collect()
     assert len({(row.order_id, row.neighbour_order_id) for row in found}) == len(found) == 5 * len(gaps)
     assert [row.gap for row in found] == approx([gaps.at[row.order_id, row.neighbour_order_id] for row in found])
     fifth = gaps.apply(lambda column: column.nsmallest(5).iloc[-1])
