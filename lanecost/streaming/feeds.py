@@ -54,12 +54,11 @@ def upsert_into(workspace: Workspace, name: str, rows: DataFrame, key: Sequence[
     return _start(workspace, name, writer.foreachBatch(lambda batch, _: workspace.table(name).upsert(batch, key)), feed)
 
 
-def republish(
-    workspace: Workspace, name: str, rows: DataFrame, publish: Callable[[DataFrame], object], feed: Feed
+def for_each_batch(
+    workspace: Workspace, name: str, rows: DataFrame, process: Callable[[DataFrame, int], None], feed: Feed
 ) -> StreamingQuery:
-    """Hand the whole of a small aggregate to ``publish`` after each batch."""
-    writer = rows.writeStream.outputMode("complete")
-    return _start(workspace, name, writer.foreachBatch(lambda batch, _: publish(batch)), feed)
+    """Hand each batch of a stateless stream and its number to ``process``. The last one may come again."""
+    return _start(workspace, name, rows.writeStream.foreachBatch(process), feed)
 
 
 def _start(workspace: Workspace, name: str, writer: DataStreamWriter, feed: Feed) -> StreamingQuery:

@@ -1,4 +1,8 @@
-"""Turn arriving order items into facts and corridor figures; the other tables are static."""
+"""Turn arriving order items into facts and corridor figures; the other tables are static.
+
+Each batch is joined as a table of its own, so adaptive execution can split a hot seller, product or
+order over several tasks. What a batch stores carries its number, and a replayed batch is skipped.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,50 +12,46 @@ from lanecost.operators.corridors import corridor_contributions, corridor_means,
 from lanecost.operators.facts import costed_items, processed_orders
 from lanecost.operators.master import ItemLookups, attach_lookups
 from lanecost.sources.scratch import materialize
+from lanecost.sources.stored_table import StoredTable
 from lanecost.sources.workspace import Workspace
-from lanecost.streaming.feeds import Feed, append_to, republish
+from lanecost.streaming.feeds import Feed, for_each_batch
 
 LIVE_FACTS = "live_facts"
 LIVE_CORRIDORS = "live_corridors"
-
-_JOIN_KEYS = {"orders": "order_id", "products": "product_id", "sellers": "seller_id"}
+_LIVE_TOTALS = "live_corridor_totals"
 
 
 def prepare_lookups(workspace: Workspace) -> ItemLookups:
-    """Clean and join the static tables once, and cache each in the layout that its join needs.
-
-    A batch then shuffles only its own items. A lost executor's part is read again from the stored
-    copy. Streams may share the result; ``release_lookups`` frees it when they have stopped.
-    """
-    lookups = ItemLookups.from_tables(workspace.read)
-
-    def prepare(name: str) -> DataFrame:
-        key = _JOIN_KEYS[name]
-        cached = materialize(getattr(lookups, name), name).repartition(key).sortWithinPartitions(key).persist()
-        # Spark knows a cache's layout only once it is filled.
-        cached.count()
-        return cached
-
-    return ItemLookups(**dict(zip(_JOIN_KEYS, map_concurrently(workspace.spark, prepare, _JOIN_KEYS))))
-
-
-def release_lookups(lookups: ItemLookups) -> None:
-    """Drop prepared lookups from the executors' caches."""
-    for name in _JOIN_KEYS:
-        getattr(lookups, name).unpersist()
+    """Clean, join and store the static tables once. Streams may share the result."""
+    tables = vars(ItemLookups.from_tables(workspace.read))
+    return ItemLookups(*map_concurrently(workspace.spark, lambda name: materialize(tables[name], name), tables))
 
 
 def stream_facts(workspace: Workspace, feed: Feed, lookups: ItemLookups | None = None) -> StreamingQuery:
     """Append the located, costed facts of arriving items to ``live_facts``."""
-    return append_to(workspace, LIVE_FACTS, processed_orders(_joined_items(workspace, feed, lookups)), feed)
+    lookups, facts = lookups or prepare_lookups(workspace), workspace.table(LIVE_FACTS)
+
+    def add(items: DataFrame, batch: int) -> None:
+        if not _holds(facts, batch):
+            facts.append(processed_orders(attach_lookups(items, lookups)), batch=batch)
+
+    return for_each_batch(workspace, LIVE_FACTS, feed.read(workspace.spark, "order_items"), add, feed)
 
 
 def stream_corridors(workspace: Workspace, feed: Feed, lookups: ItemLookups | None = None) -> StreamingQuery:
     """Replace ``live_corridors`` after each batch with the figures of all items seen so far."""
-    costed = costed_items(_joined_items(workspace, feed, lookups))
-    corridors = corridor_means(corridor_totals(corridor_contributions(costed)))
-    return republish(workspace, LIVE_CORRIDORS, corridors, workspace.table(LIVE_CORRIDORS).replace, feed)
+    lookups, totals = lookups or prepare_lookups(workspace), workspace.table(_LIVE_TOTALS)
+
+    def add(items: DataFrame, batch: int) -> None:
+        if not _holds(totals, batch):
+            entries = corridor_contributions(costed_items(attach_lookups(items, lookups)))
+            entries = entries.unionByName(totals.read()) if totals.latest() else entries
+            totals.replace(corridor_totals(entries), batch=batch)
+        workspace.table(LIVE_CORRIDORS).replace(corridor_means(totals.read()))
+
+    return for_each_batch(workspace, LIVE_CORRIDORS, feed.read(workspace.spark, "order_items"), add, feed)
 
 
-def _joined_items(workspace: Workspace, feed: Feed, lookups: ItemLookups | None) -> DataFrame:
-    return attach_lookups(feed.read(workspace.spark, "order_items"), lookups or prepare_lookups(workspace))
+def _holds(table: StoredTable, batch: int) -> bool:
+    last = table.latest()
+    return last is not None and last.notes.get("batch") == batch

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lanecost.functions.columns import named
 from lanecost.operators.cleaning import LARGEST_PAYMENT, with_order_times
 from lanecost.operators.facts import delivery_flags
+from lanecost.operators.partitioning import drop_copies
 from lanecost.sources.workspace import Workspace
 from lanecost.streaming.feeds import Feed, upsert_into
 
@@ -20,7 +21,7 @@ LIVE_DAILY_PROBLEMS = "live_daily_problems"
 
 def running_primary_payment(payments: DataFrame) -> DataFrame:
     """Each order's largest payment so far and its number of distinct payments."""
-    orders = payments.dropDuplicates(["order_id", "payment_sequential"]).groupBy("order_id")
+    orders = drop_copies(payments, "order_id", "payment_sequential").groupBy("order_id")
     largest = orders.agg(*named(payment=LARGEST_PAYMENT, payment_count="count(*)"))
     return largest.select("order_id", "payment.*", "payment_count")
 
@@ -72,4 +73,4 @@ def stream_daily_problems(workspace: Workspace, feed: Feed) -> StreamingQuery:
 
 
 def _flagged_versions(updates: DataFrame) -> DataFrame:
-    return delivery_flags(with_order_times(updates.dropDuplicates(["update_id"])))
+    return delivery_flags(with_order_times(drop_copies(updates, "update_id")))

@@ -8,9 +8,11 @@ from lanecost.operators.cleaning import ORDER_TIMES
 from lanecost.operators.master import attach_lookups, master_table
 from lanecost.plans.catalog import all_queries
 from lanecost.plans.definitions import sql_definition
+from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.scratch import materialize
-from lanecost.sources.workspace import Workspace
-from lanecost.streaming.items import prepare_lookups, release_lookups
+from lanecost.sources.workspace import FACTS, Workspace
+from lanecost.streaming import items
+from lanecost.streaming.feeds import Feed
 from tests.compare import assert_matches_sql
 
 # These are plain DataFrame plans over the inputs or the stored facts, so one plan shows all their work.
@@ -20,6 +22,12 @@ SINGLE_PLAN_QUERIES = """
     did_bootstrap did_by_category threshold_grid basket_threshold_impact subsidised_items margin_impact_histogram
 """.split()
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+SKEW_SHOWS_EARLY = {
+    **NOTHING_IS_SMALL,
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def plan_of(rows) -> str:
@@ -40,13 +48,30 @@ def test_a_one_off_query_derives_only_the_fact_columns_that_it_uses(spark, tiny_
     assert_matches_sql(cells, sql_definition("did_cells"), tiny_dir)
 
 
-def test_a_batch_of_items_does_not_shuffle_the_prepared_lookups(spark, tiny_dir, configure):
-    configure(NOTHING_IS_SMALL)
-    workspace = Workspace(spark, tiny_dir)
-    lookups = prepare_lookups(workspace)
-    plan = plan_of(attach_lookups(workspace.read("order_items"), lookups))
-    release_lookups(lookups)
-    assert plan.count("ENSURE_REQUIREMENTS") == 3
+@pytest.mark.parametrize("name", ["distance_band_costs", "cost_subtotals", "basket_threshold_impact", "model_frame"])
+def test_queries_are_right_without_stored_facts(spark, odd_dir, tmp_path, name):
+    (tmp_path / "tables").symlink_to(odd_dir)
+    assert_matches_sql(all_queries()[name](spark, f"{tmp_path}/tables"), sql_definition(name), odd_dir)
+    assert open_workspace(spark, f"{tmp_path}/tables").table(FACTS).latest() is None
+
+
+@pytest.mark.parametrize("start", [items.stream_facts, items.stream_corridors])
+def test_a_stream_spreads_a_seller_with_a_third_of_the_items(spark, odd_dir, tmp_path, configure, monkeypatch, start):
+    plans = []
+
+    def join_and_explain(batch, lookups):
+        joined = attach_lookups(batch, lookups)
+        joined.collect()
+        plans.append(plan_of(joined))
+        return joined
+
+    monkeypatch.setattr(items, "attach_lookups", join_and_explain)
+    workspace = Workspace(spark, tmp_path / "workspace", Workspace(spark, odd_dir).read)
+    workspace.read("order_items").repartition(4).write.parquet(f"{tmp_path}/inbox")
+    lookups = items.prepare_lookups(workspace)
+    configure(SKEW_SHOWS_EARLY)
+    start(workspace, Feed(f"{tmp_path}/inbox"), lookups).awaitTermination()
+    assert len(plans) == 1 and "Join(skew=true) [seller_id#" in plans[0]
 
 
 def test_filters_and_columns_reach_the_scan_of_the_facts(spark, tiny_dir, configure):
@@ -86,14 +111,7 @@ def test_every_join_on_a_key_with_a_third_of_the_rows_is_split(spark, configure)
         filled = (f"md5(string(id)) AS {column}" for column in fillers.get(name, "").split())
         return materialize(spark.range(0, 30_000, 1, 4).selectExpr(*columns[name], *filled), name)
 
-    configure(
-        {
-            **NOTHING_IS_SMALL,
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    configure(SKEW_SHOWS_EARLY)
     joined = master_table(read)
     assert len(joined.toArrow()) == 30_000
     split_on = set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(joined)))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanecost.operators.cleaning import primary_payment
+from lanecost.operators.partitioning import drop_copies
 from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.tables import input_path
 from lanecost.sources.workspace import Workspace
@@ -83,3 +84,13 @@ def test_late_versions_revise_their_own_day(workspace, deliver):
     is_late = (versions.received_at - versions.changed_at).dt.total_seconds() > 86_400
     late = is_late.groupby(versions.changed_at.dt.date)
     assert_same_rows(((*row[:2], row.late_arrivals) for row in live), late.agg(["count", "sum"]).itertuples())
+
+
+def test_copies_of_a_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    spark.range(0, 30_000, 1, 3).selectExpr("if(id % 100 = 0, id, 0) AS key").write.parquet(f"{tmp_path}/inbox")
+    messages = drop_copies(spark.readStream.schema("key long").parquet(f"{tmp_path}/inbox"), "key")
+    writer = messages.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/progress")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 300 and state.customMetrics["numDroppedDuplicateRows"] < 10
