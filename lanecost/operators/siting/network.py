@@ -1,99 +1,170 @@
-"""How many regional warehouses to open and what to stock in each.
+"""Which regional warehouses to open and which products to stock in each.
 
-An item ships from its customer's nearest warehouse if that stocks its category and is closer than
-the seller. The kilometres this saves are valued at the rate by which paid freight rises with
-distance. A site stocks the categories whose saving covers the cost of stocking them.
+A network is a set of the proposed sites, and every item belongs to the open site nearest to its
+customer. Stocking a product there replaces the parcel from the seller by a bulk haul to the site and
+a shorter parcel, at the carrier's rates. A site stocks the products for which that saves more than
+stocking them costs. All networks are tried, on sums per product and region instead of on items.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lanecost.functions.columns import derive, double, named
-from lanecost.functions.geodesy import unit_vector
-from lanecost.operators.facts import CUSTOMER_POINT, PAID_FREIGHT
-from lanecost.operators.policy.baseline import DATASET_MONTHS, MEAN_PAID_FREIGHT
-from lanecost.operators.policy.thresholds import Scenario, threshold_impact
+from lanecost.functions.columns import Sql, derive, double, listed, named
+from lanecost.functions.geodesy import great_circle_km, squared_chord, unit_vector
+from lanecost.operators.facts import CUSTOMER_POINT, SELLER_POINT
+from lanecost.operators.policy.baseline import dataset_span
+from lanecost.operators.policy.thresholds import Scenario, scenario_impact
 from lanecost.operators.scalars import with_scalars
 from lanecost.operators.siting import sites
-from lanecost.sources.tables import small_table
+from lanecost.sources.scratch import materialize
+
+_AMOUNTS = ["item_count", "parcel_saved", "haul_cost", "stocking_cost", "net_saving"]
+# What one item costs on a leg in a band of the tariff.
+_PARCEL, _BULK = "band.parcel_base + band.parcel_per_kg * kg", "band.bulk_per_kg * kg"
 
 
 @dataclass(frozen=True)
-class NetworkCosts:
-    """Planning assumptions, which the order data cannot supply. Replace them with real quotes.
+class NetworkStudy:
+    """What each proposed site would cost and save. A ``network`` is a number whose bit ``n - 1`` opens site ``n``.
 
-    ``site`` and ``stocked_category`` are running costs as shares of the whole freight bill.
-    ``bulk_haul`` is what moving stock to a warehouse costs per kilometre, relative to a parcel.
+    ``sites`` has a row for each site with its quotes. ``demand`` has one for each product and order
+    in which its customers prefer the sites, with arrays of what each site would save and haul.
     """
 
-    site: float = 0.005
-    stocked_category: float = 0.0001
-    bulk_haul: float = 0.3
-
-
-def network_savings(
-    facts: DataFrame,
-    max_sites: int = sites.SITE_COUNT,
-    costs: NetworkCosts = NetworkCosts(),
-    scenario: Scenario = Scenario(),
-) -> DataFrame:
-    """One row per network size and site, with monthly amounts, beside the threshold policy's net.
-
-    The network with the highest net is recommended; none is if no network pays for itself.
-    """
-    months, freight_bill, rate_per_km = facts.selectExpr(
-        DATASET_MONTHS, f"count(*) * {MEAN_PAID_FREIGHT}", f"greatest(regr_slope({PAID_FREIGHT}, distance_km), 0D)"
-    ).first()
-    monthly_bill = freight_bill / months
-
-    demand = sites.demand_by_place(facts)
-    start = sites.starting_sites(demand, max_sites)
-    networks = sites.settle(demand, [start[: size + 1] for size in range(len(start))])
-    stock = _choose_stock(
-        facts, networks, rate_per_km * (1 - costs.bulk_haul) / months, costs.stocked_category * monthly_bill
-    )
-    plans = sites.site_table(demand, networks).join(stock, ["network", "site_no"], "left").selectExpr(
-        "network + 1 AS warehouse_count",
-        "site_no",
-        "lat",
-        "lng",
-        "coalesce(stocked_categories, array()) AS stocked_categories",
-        "coalesce(items_served, 0) AS items_served",
-        "coalesce(freight_saved, 0) AS freight_saved_monthly",
-        f"coalesce(stock_cost, 0) + {double(costs.site * monthly_bill)} AS running_cost_monthly",
-    )
-    net = "sum(freight_saved_monthly - running_cost_monthly) OVER (PARTITION BY warehouse_count)"
-    rank = "rank() OVER (ORDER BY network_net_monthly DESC, warehouse_count)"
-    return derive(
-        with_scalars(derive(plans, network_net_monthly=net), _threshold_net(facts, scenario)),
-        is_recommended=f"network_net_monthly > 0 AND {rank} = 1",
-        beats_threshold="network_net_monthly > threshold_net_monthly",
+    sites: DataFrame
+    demand: DataFrame
+    months: float
+    stocking_costs: list[float]
+
+    @classmethod
+    def prepare(
+        cls, facts: DataFrame, products: DataFrame, quotes: DataFrame, rates: DataFrame, count: int = sites.SITE_COUNT
+    ) -> "NetworkStudy":
+        """Place the sites and price every item that has a weight from each of them."""
+        places = sites.demand_by_place(facts)
+        start = sites.starting_sites(places, count)
+        positions = sites.settle(places, [start])[0] if start else []
+        quoted = materialize(_quoted_sites(places, positions, quotes), "sites")
+        months = dataset_span(facts).first().dataset_months
+        stocking_costs = [site.monthly_stocking_cost * months for site in quoted.orderBy("site_no").collect()]
+        return cls(quoted, materialize(_demand(facts, products, rates, positions), "demand"), months, stocking_costs)
+
+    def stock(self, networks: range) -> DataFrame:
+        """One row for each of these networks, open site and product that is worth stocking there."""
+        # A product that would not pay even if every region used its best site is left out at once.
+        best_case = "sum(greatest(array_max(zip_with(saved, hauled, (s, h) -> s - h)), 0))"
+        promise = self.demand.groupBy("product_id").agg(*named(best_case=best_case))
+        promising = promise.where(f"best_case > {double(min(self.stocking_costs, default=0))}")
+        assigned = derive(
+            self.demand.join(promising, "product_id", "left_semi").withColumn("network", _each_of(networks)),
+            site_no=f"filter(preference, site -> {_is_open('site')})[0]",
+        )
+        pairs = assigned.groupBy("network", "site_no", "product_id").agg(
+            *named(
+                item_count="sum(items)", parcel_saved="sum(saved[site_no - 1])", haul_cost="sum(hauled[site_no - 1])"
+            )
+        )
+        stocking_cost = f"{_array(map(double, self.stocking_costs))}[site_no - 1]"
+        costed = derive(pairs, stocking_cost=stocking_cost, net_saving="parcel_saved - haul_cost - stocking_cost")
+        return costed.where("round(net_saving, 4) > 0")
+
+    def best_networks(self) -> DataFrame:
+        """For each number of warehouses, the sites of the network with the highest monthly net.
+
+        The best of these is recommended, the smallest on a tie; none is if none pays for itself.
+        """
+        networks, months = range(1, 2 ** len(self.stocking_costs)), double(self.months)
+        stocked = self.stock(networks).groupBy("network", "site_no").agg(
+            *named(
+                stocked_products="count(*)",
+                items_served="sum(item_count)",
+                saving_monthly=f"sum(net_saving) / {months}",
+            )
+        )
+        opened = self.sites.withColumn("network", _each_of(networks)).where(_is_open("site_no"))
+        # From here on there is one row per network and site, about a thousand for eight sites.
+        plans = derive(
+            opened.join(stocked, ["network", "site_no"], "left").fillna(0, stocked.columns),
+            warehouse_count="bit_count(network)",
+            network_net_monthly="sum(saving_monthly - monthly_running_cost) OVER (PARTITION BY network)",
+        )
+        merit = "round(network_net_monthly, 4) DESC, warehouse_count, network"
+        ranked = derive(
+            plans,
+            place=f"rank() OVER (PARTITION BY warehouse_count ORDER BY {merit})",
+            is_recommended=f"network_net_monthly > 0 AND rank() OVER (ORDER BY {merit}) = 1",
+        )
+        return ranked.where("place = 1").drop("place")
+
+
+def network_savings(study: NetworkStudy, facts: DataFrame, scenario: Scenario = Scenario()) -> DataFrame:
+    """The best network of each size, one row per site, beside what restricting free shipping would net."""
+    threshold = scenario_impact(facts, scenario).selectExpr("net_monthly AS threshold_net_monthly")
+    compared = with_scalars(study.best_networks().drop("network"), threshold)
+    others = [name for name in compared.columns if name != "warehouse_count"]
+    beats = "network_net_monthly > threshold_net_monthly AS beats_threshold"
+    return compared.selectExpr("warehouse_count", *others, beats)
+
+
+def stock_plan(study: NetworkStudy) -> DataFrame:
+    """What each site of the recommended network stocks, with amounts for the whole period of the facts."""
+    chosen = study.best_networks().where("is_recommended").first()
+    networks = range(chosen.network, chosen.network + 1) if chosen else range(0)
+    return study.stock(networks).select("site_no", "product_id", *_AMOUNTS)
+
+
+def _quoted_sites(places: DataFrame, positions: sites.Network, quotes: DataFrame) -> DataFrame:
+    """A site is quoted for the state with most of its items. Without a quote there, it takes the highest ones."""
+    served = sites.with_nearest_site(places, [positions]).where("customer_state IS NOT NULL")
+    states = served.groupBy("site_no", "customer_state").agg(*named(items="sum(items)")).groupBy("site_no")
+    states = states.agg(*named(warehouse_state="min_by(customer_state, struct(-items, customer_state))"))
+    located = sites.site_table(places, [positions]).drop("network").join(states, "site_no", "left")
+    costs = ["monthly_running_cost", "monthly_stocking_cost"]
+    highest = quotes.selectExpr(*(f"max({cost}) AS highest_{cost}" for cost in costs))
+    return with_scalars(located.join(quotes, "warehouse_state", "left"), highest).selectExpr(
+        *located.columns, *(f"coalesce({cost}, highest_{cost}, 0D) AS {cost}" for cost in costs)
     )
 
 
-def _choose_stock(facts: DataFrame, networks: list[sites.Network], worth_per_km: float, upkeep: float) -> DataFrame:
-    """Per site: the categories whose monthly saving exceeds their ``upkeep``, and their totals."""
-    items = facts.where("product_category_name IS NOT NULL").selectExpr(
-        "product_category_name", "distance_km", f"{unit_vector(*CUSTOMER_POINT)} AS place"
-    )
-    places = sites.with_nearest_site(items.select("place").distinct(), networks)
-    options = places.groupBy("place").agg(*named(options="sort_array(collect_list(struct(network, site_no, site_km)))"))
-    routed = items.join(options.hint("rebalance"), "place").selectExpr("*", "inline(options)")
-    categories = routed.where("site_km < distance_km").groupBy("network", "site_no", "product_category_name").agg(
-        *named(items="count(*)", saving=f"sum(distance_km - site_km) * {double(worth_per_km)}")
+def _demand(facts: DataFrame, products: DataFrame, rates: DataFrame, positions: sites.Network) -> DataFrame:
+    weights = products.where("product_weight_g > 0").selectExpr("product_id", "product_weight_g / 1000 AS kg")
+    tariff = rates.selectExpr("sort_array(collect_list(struct(from_km AS start, *)), false) AS bands")
+    items = derive(
+        with_scalars(facts.join(weights, "product_id"), tariff),
+        sites=f"{sites.as_literal([positions])}[0]",
+        customer=unit_vector(*CUSTOMER_POINT),
+        seller=unit_vector(*SELLER_POINT),
+        today=_leg_cost("distance_km", _PARCEL),
     )
-    return categories.where(f"saving > {double(upkeep)}").groupBy("network", "site_no").agg(
+    delivery, haul = squared_chord("site", "customer"), squared_chord("site", "seller")
+    priced = items.select(
+        "product_id",
         *named(
-            stocked_categories="sort_array(collect_list(product_category_name))",
-            items_served="sum(items)",
-            freight_saved="sum(saving)",
-            stock_cost=f"count(*) * {double(upkeep)}",
-        )
+            preference=f"sort_array(transform(sites, (site, n) -> struct({delivery}, n + 1 AS site_no))).site_no",
+            saved=f"transform(sites, site -> today - {_leg_cost(great_circle_km(delivery), _PARCEL)})",
+            hauled=f"transform(sites, site -> {_leg_cost(great_circle_km(haul), _BULK)})",
+        ),
     )
+    sums = {name: _array(f"sum({name}[{n}])" for n in range(len(positions))) for name in ("saved", "hauled")}
+    return priced.groupBy("product_id", "preference").agg(*named(items="count(*)", **sums))
+
+
+def _leg_cost(km: Sql, charge: Sql) -> Sql:
+    """The charge in the last band that starts at or below the length; nothing if there is no such band."""
+    reached = f"transform(array({km}), km -> slice(filter(bands, band -> band.from_km <= km), 1, 1))[0]"
+    return f"aggregate({reached}, 0D, (nothing, band) -> {charge})"
+
+
+def _each_of(networks: range) -> Column:
+    return F.explode(F.expr(f"cast(array({listed(list(map(str, networks)))}) AS array<int>)"))
+
+
+def _is_open(site_no: Sql) -> Sql:
+    return f"getbit(network, {site_no} - 1) = 1"
 
 
-def _threshold_net(facts: DataFrame, scenario: Scenario) -> DataFrame:
-    schema = "scenario_id bigint, threshold int, drop_rate double, profit_margin double"
-    projected = threshold_impact(facts, small_table(facts.sparkSession, [(1, *scenario)], schema))
-    return projected.selectExpr("net_monthly AS threshold_net_monthly")
+def _array(values: Iterable[Sql]) -> Sql:
+    return f"cast(array({listed(list(values))}) AS array<double>)"

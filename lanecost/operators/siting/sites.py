@@ -45,7 +45,7 @@ def starting_sites(demand: DataFrame, count: int) -> Network:
 
 def with_nearest_site(places: DataFrame, networks: Sequence[Network]) -> DataFrame:
     """One row per place and ``network``, with the nearest ``site_no`` and ``site_km``; ties go to the lowest."""
-    choices = places.selectExpr("*", f"posexplode({_literal(networks)}) AS (network, sites)")
+    choices = places.selectExpr("*", f"posexplode({as_literal(networks)}) AS (network, sites)")
     return derive(
         derive(choices, chords=f"transform(sites, site -> {squared_chord('site', 'place')})"),
         site_no="int(array_position(chords, array_min(chords)))",
@@ -98,7 +98,9 @@ def _direction(pull: Sequence[float]) -> Vector | None:
     return tuple(part / length for part in pull) if length else None
 
 
-def _literal(networks: Sequence[Network]) -> Sql:
+def as_literal(networks: Sequence[Network]) -> Sql:
+    """The networks as nested arrays."""
+
     def nested(value) -> Sql:
         return double(value) if isinstance(value, float) else f"array({listed([nested(part) for part in value])})"
 

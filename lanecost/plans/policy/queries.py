@@ -12,7 +12,8 @@ from lanecost.sources.workspace import Workspace
 def threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved scenario, the margin impact of ending free shipping below its price threshold."""
     workspace = open_workspace(spark, data_dir)
-    return thresholds.threshold_impact(workspace.facts(), workspace.read("policy_scenarios"))
+    projected = thresholds.threshold_impact(workspace.facts(), workspace.read("policy_scenarios"))
+    return projected.drop("freight_saved_monthly", "margin_lost_monthly")
 
 
 def basket_threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,21 @@ def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_network_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Networks of one to eight warehouses with their stock and saving, against restricting free shipping."""
-    sale = ["product_category_name", "price", "freight_value", "purchase_ts", "is_problem_order"]
-    return network.network_savings(fact_columns(spark, data_dir, *_DESTINATION, *sale, reread=True))
+    """The best networks of one to eight warehouses with their saving, against restricting free shipping."""
+    return network.network_savings(*_study(spark, data_dir))
+
+
+def warehouse_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that each warehouse of the recommended network should stock, and what each saves."""
+    return network.stock_plan(_study(spark, data_dir)[0])
 
 
 def zip_geometric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal prefix located robustly, showing where stray points have pulled its mean away."""
     return medians.geometric_medians(Workspace(spark, data_dir).read("geolocation"))
+
+
+def _study(spark: SparkSession, data_dir: str) -> tuple[network.NetworkStudy, DataFrame]:
+    sale = ["product_id", "seller_lat", "seller_lng", "price", "freight_value", "purchase_ts", "is_problem_order"]
+    facts, read = fact_columns(spark, data_dir, *_DESTINATION, *sale, reread=True), Workspace(spark, data_dir).read
+    return network.NetworkStudy.prepare(facts, *map(read, ("products", "warehouse_costs", "haul_rates"))), facts

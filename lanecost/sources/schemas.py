@@ -39,6 +39,8 @@ FEED_SCHEMAS = {
         "product_category_name string, customer_state string, seller_state string"
     ),
     "policy_scenarios": "scenario_id bigint, threshold int, drop_rate double, profit_margin double",
+    "warehouse_costs": "warehouse_state string, monthly_running_cost double, monthly_stocking_cost double",
+    "haul_rates": "from_km bigint, parcel_base double, parcel_per_kg double, bulk_per_kg double",
 }
 
 INPUT_SCHEMAS = {**EXPORT_SCHEMAS, **FEED_SCHEMAS}

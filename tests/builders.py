@@ -1,5 +1,6 @@
 """Small tables for tests. All ids, places and amounts here are made up."""
 
+import csv
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lanecost.sources.schemas import INPUT_SCHEMAS
+from lanecost.sources.schemas import EXPORT_SCHEMAS, INPUT_SCHEMAS
 from lanecost.sources.tables import input_path, small_table
 
 BEFORE, AFTER = datetime(2017, 6, 1), datetime(2018, 6, 1)
@@ -29,6 +30,8 @@ _ORDINARY_FACT = {
     "payment_installments": ("int", 1),
     "customer_lat": ("double", 0.0),
     "customer_lng": ("double", 0.0),
+    "seller_lat": ("double", 0.0),
+    "seller_lng": ("double", 0.0),
     "distance_km": ("double", 100.0),
     "is_problem_order": ("int", 0),
     "cost_to_serve": ("double", 10.0),
@@ -42,6 +45,8 @@ _KEYS = {
     "order_updates": ["update_id", "order_id", "changed_at", "received_at"],
     "score_requests": ["request_id", "requested_at"],
     "policy_scenarios": ["scenario_id", "threshold", "drop_rate", "profit_margin"],
+    "warehouse_costs": ["warehouse_state", "monthly_running_cost", "monthly_stocking_cost"],
+    "haul_rates": ["from_km", "parcel_base", "parcel_per_kg", "bulk_per_kg"],
 }
 _MAY_REPEAT = {"order_payments", "order_reviews", "geolocation", "order_updates", "score_requests"}
 _ODD_LEVELS = ["", " ", 'a "b", c', "line\r\nbreak", "back\\slash'", "#", "～", "\U0001f4e6"]
@@ -73,6 +78,18 @@ def values(rows: DataFrame, expression: str) -> list:
     return [row[0] for row in rows.selectExpr(expression).collect()]
 
 
+def write_csv_export(source: str, target: Path) -> str:
+    """Write the export's tables as CSV files with their columns reversed, and return the new folder."""
+    target.mkdir()
+    for name in EXPORT_SCHEMAS:
+        rows = pq.read_table(input_path(source, name))
+        with open(target / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, rows.column_names[::-1])
+            writer.writeheader()
+            writer.writerows(rows.to_pylist())
+    return str(target)
+
+
 def write_odd_copy(source: str, target: Path) -> None:
     """Copy the tables with deliberate damage: nulls, repeats, awkward text, a hot seller and shuffled rows."""
     random = np.random.default_rng(7)

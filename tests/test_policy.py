@@ -43,8 +43,8 @@ def test_threshold_is_strict_and_nothing_affected_gives_zeros(spark):
     items += [(100.0, 20.0, 0), (100.0, 40.0, 0)]
     rows = facts(spark, *(dict(zip(("price", "freight_value", "is_problem_order"), item)) for item in items))
     impact = sorted(thresholds.threshold_impact(rows, scenarios(spark, 80, 40, 80, 2**31 - 1)).collect())
-    assert impact[0][1:] == impact[2][1:] == approx((2, 57, 2.25, 0.5, 58.75, 1, 58.75, True))
-    assert impact[1][1:] == (0, 0, 0, 0, 0, 1, 0, False)
+    assert impact[0][1:] == impact[2][1:] == approx((2, 57, 2.25, 0.5, 58.75, 1, 57, 0.5, 58.75, True))
+    assert impact[1][1:] == (0, 0, 0, 0, 0, 1, 0, 0, 0, False)
     assert impact[3].affected_items == 3
 
 

@@ -1,16 +1,20 @@
 """Medians and warehouse plans against brute-force versions."""
 
+from collections import defaultdict
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from lanecost.operators.siting.medians import geometric_medians
-from lanecost.operators.siting.network import NetworkCosts, network_savings
+from lanecost.operators.siting.network import NetworkStudy, network_savings, stock_plan
 from lanecost.operators.siting.sites import warehouse_sites
 from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.schemas import INPUT_SCHEMAS
 from lanecost.sources.tables import small_table
-from tests.builders import facts
+from tests.builders import facts, table
+from tests.compare import assert_same_rows
 
 
 def least_mean_distance(points):
@@ -88,25 +92,55 @@ def test_no_state_gives_no_site(spark):
     assert warehouse_sites(facts(spark, {"customer_state": None})).collect() == []
 
 
-def test_network_opens_the_sites_and_stocks_the_categories_that_pay(spark):
-    def shipments(count, state, lng, km, category):
-        place = dict(customer_state=state, customer_lng=lng, product_category_name=category)
-        return [dict(place, distance_km=km, freight_value=10 + km / 100)] * count
-
-    rows = [
-        *shipments(60, "AA", 0.0, 1000.0, "lamps"),
-        *shipments(1, "AA", 0.0, 100.0, "rugs"),
-        *shipments(37, "BB", 40.0, 2000.0, "rugs"),
-        *shipments(2, "CC", 40.0, 0.0, "rugs"),
-    ]
-    costs = NetworkCosts(site=0.05, stocked_category=0.01, bulk_haul=0.5)
-    plans = network_savings(facts(spark, *rows), costs=costs).collect()
-    chosen = sorted(row for row in plans if row.is_recommended)
-    assert len(plans) == 1 + 2 + 3
-    assert [(row.warehouse_count, row.stocked_categories, row.items_served) for row in chosen] == [
-        (2, ["lamps"], 60),
-        (2, ["rugs"], 37),
-    ]
-    bill = sum(row["freight_value"] for row in rows)
-    assert chosen[0].network_net_monthly == approx((60 * 10 + 37 * 20) / 2 - 0.12 * bill)
-    assert (chosen[0].threshold_net_monthly, chosen[0].beats_threshold) == (0, True)
+def test_the_recommended_network_is_the_best_of_all_and_stocks_what_pays(spark):
+    random = np.random.default_rng(5)
+    # Customers lie along the equator. CC has no exact quote, and the first band starts above zero.
+    places, sizes = {"AA": 0.0, "BB": 10.0, "CC": 13.0}, {"AA": 90, "BB": 60, "CC": 30}
+    quotes = {"AA": (900.0, 4.0), "BB": (40.0, 60.0), "cc": (1.0, 1.0)}
+    rates = [(100, 5.0, 1.0, 0.5), (800, 9.0, 2.0, 0.7), (1500, 20.0, 1.0, 0.2)]
+    grams = {"p0": 500, "p1": 3000, "p2": 1000, "p3": 200, "p4": 0, "p5": None}
+    rows = []
+    for state in (state for state, size in sizes.items() for _ in range(size)):
+        product, seller = random.choice(list(grams), p=[0.4, 0.3, 0.1, 0.05, 0.1, 0.05]), random.uniform(-8, 4)
+        route = dict(customer_lng=places[state], seller_lng=seller, distance_km=abs(places[state] - seller) * 111)
+        rows.append(dict(route, customer_state=state, product_id=str(product)))
+
+    def leg(km, kg):
+        _, base, per_kg, bulk = max((band for band in rates if band[0] <= km), default=(0, 0, 0, 0))
+        return base + per_kg * kg, bulk * kg
+
+    def plan_of(open_states):
+        costs = {state: quotes.get(state, (900.0, 60.0)) for state in open_states}
+        pairs = defaultdict(lambda: np.zeros(3))
+        for customer, seller, km, _, product in (row.values() for row in rows if grams[row["product_id"]]):
+            site, kg = min(open_states, key=lambda state: abs(places[state] - customer)), grams[product] / 1000
+            onward, inbound = (np.radians(abs(places[site] - end)) * 6371 for end in (customer, seller))
+            pairs[site, product] += 1, leg(km, kg)[0] - leg(onward, kg)[0], leg(inbound, kg)[1]
+        stock = [
+            (list(places).index(site) + 1, product, int(items), saved, hauled, costs[site][1], net)
+            for (site, product), (items, saved, hauled) in pairs.items()
+            if (net := saved - hauled - costs[site][1]) > 0
+        ]
+        return sum(pair[-1] for pair in stock) - sum(running for running, _ in costs.values()), stock
+
+    plans = {size: max(map(plan_of, combinations(places, size))) for size in (1, 2, 3)}
+    study = NetworkStudy.prepare(
+        facts(spark, *rows),
+        table(spark, "products", *(dict(product_id=key, product_weight_g=weight) for key, weight in grams.items())),
+        small_table(spark, [(state, *quote) for state, quote in quotes.items()], INPUT_SCHEMAS["warehouse_costs"]),
+        small_table(spark, rates, INPUT_SCHEMAS["haul_rates"]),
+    )
+    networks = network_savings(study, facts(spark, *rows))
+    best = max(plans, key=plans.get)
+    expected = [(size, net, size == best, net > 0) for size, (net, _) in plans.items() for _ in range(size)]
+    verdicts = networks.select("warehouse_count", "network_net_monthly", "is_recommended", "beats_threshold")
+    assert_same_rows(verdicts.collect(), expected)
+    assert 0 < len(plans[best][1]) < 4 * best
+    assert_same_rows(stock_plan(study).collect(), plans[best][1])
+
+
+def test_no_sites_give_no_network(spark):
+    nowhere = facts(spark, {"customer_state": None})
+    empty_tables = (table(spark, name) for name in ("products", "warehouse_costs", "haul_rates"))
+    study = NetworkStudy.prepare(nowhere, *empty_tables)
+    assert network_savings(study, nowhere).collect() == stock_plan(study).collect() == []
