@@ -7,8 +7,9 @@ import sys
 from collections.abc import Sequence
 
 from lanecost.errors import LanecostError
-from lanecost.jobs.incremental import apply_updates
+from lanecost.jobs.incremental import refresh_from_feed
 from lanecost.jobs.refresh import STAGE_NAMES, full_refresh
+from lanecost.jobs.results import saved_results
 from lanecost.operators.risk.model import BoostingSettings
 from lanecost.plans.catalog import TOPICS, all_queries, topic_queries
 from lanecost.session import build_session
@@ -53,6 +54,19 @@ def _refresh(args: argparse.Namespace) -> None:
     ).show(truncate=False)
 
 
+def _results(args: argparse.Namespace) -> None:
+    results = saved_results(Workspace(build_session(args.master), args.workspace))
+    results.overview.show(truncate=False, vertical=True)
+    for name, table in results.tables.items():
+        print(name)
+        table.orderBy(table.columns[0]).show(table.count(), truncate=False)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in Workspace(build_session(args.master), args.workspace).superseded():
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for topic in TOPICS:
         print(topic)
@@ -70,9 +84,9 @@ def _query(args: argparse.Namespace) -> None:
 
 def _update(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    workspace = Workspace(spark, args.workspace)
-    apply_updates(workspace, read_parquet(spark, args.updates, "order_updates"))
+    refresh_from_feed(read_parquet(spark, args.updates, "order_updates"), args.workspace)
     if args.compact:
+        workspace = Workspace(spark, args.workspace)
         workspace.merged_orders().compact()
         workspace.table(FACTS).compact()
 
@@ -106,6 +120,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--max-depth", type=int, default=BoostingSettings.max_depth, help="their largest depth")
     refresh.set_defaults(run=_refresh)
 
+    results = commands.add_parser("results", help="show what a refresh stored, without running any job again")
+    results.add_argument("workspace")
+    results.set_defaults(run=_results)
+
+    superseded = commands.add_parser("superseded", help="list the old versions that a retention policy may remove")
+    superseded.add_argument("workspace")
+    superseded.set_defaults(run=_superseded)
+
     commands.add_parser("list", help="describe the queries").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="run one query")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanecost.functions.columns import named
 from lanecost.functions.numeric import total
 from lanecost.sources.monthly_table import UNKNOWN_MONTH, MonthlyTable, with_purchase_month
+from lanecost.sources.scratch import materialize
 
 FACTS_BY_MONTH = "facts_by_month"
 
@@ -33,6 +34,16 @@ def load_month(table: MonthlyTable, facts: DataFrame, month: str) -> None:
     table.load_months(with_purchase_month(of_months(facts, [month])))
 
 
+def load_all(table: MonthlyTable, facts: DataFrame, recent_months: int = 3) -> list[str]:
+    """Load the history in one write and each recent month in a write of its own; returns those months."""
+    recent = latest_months(facts, recent_months)
+    load_history(table, facts, without=recent)
+    recent_facts = materialize(of_months(facts, recent), "recent-months")
+    for month in recent:
+        load_month(table, recent_facts, month)
+    return recent
+
+
 def monthly_totals(stored: DataFrame) -> DataFrame:
     """Control totals per month, to compare the stored table with its source."""
     return stored.groupBy("purchase_month").agg(

@@ -4,19 +4,24 @@ import logging
 
 from pyspark.sql import DataFrame, Observation
 
+from lanecost.operators.cleaning import zip_centroids
 from lanecost.operators.corridors import corridor_summary, rank_corridors
 from lanecost.operators.facts import processed_orders
 from lanecost.operators.master import master_table
 from lanecost.sources.reports import write_corridor_report
-from lanecost.sources.workspace import CORRIDOR_REPORT, FACTS, Workspace
+from lanecost.sources.workspace import CENTROIDS, CORRIDOR_REPORT, FACTS, Workspace
 
 log = logging.getLogger(__name__)
 
 
 def store_facts(workspace: Workspace) -> dict[str, int]:
-    """Replace the stored facts. Returns the ``dropped`` and ``remaining`` items, counted on the way."""
-    observed = Observation()
-    workspace.table(FACTS).replace(processed_orders(master_table(workspace.read_current), observed))
+    """Replace the stored facts. Returns the ``dropped`` and ``remaining`` items, counted on the way.
+
+    The centroids are stored as well, so that updates can locate items without the observed points.
+    """
+    workspace.table(CENTROIDS).replace(zip_centroids(workspace.read("geolocation")))
+    master, observed = master_table(workspace.read, workspace.read(CENTROIDS)), Observation()
+    workspace.table(FACTS).replace(processed_orders(master, observed))
     counts = observed.get
     log.info("Dropped %(dropped)d unlocated items; %(remaining)d remain.", counts)
     return counts

@@ -13,7 +13,7 @@ from lanecost.operators.risk.model import BoostingSettings, RiskModel, feature_i
 from lanecost.operators.risk.scoring import CLASS_PCT
 from lanecost.operators.risk.smote import smote_balance
 from lanecost.operators.risk.split import stratified_split
-from lanecost.sources.outputs import Output
+from lanecost.sources.outputs import Output, Version
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.scratch import materialize
 from lanecost.sources.tables import small_table
@@ -49,7 +49,7 @@ def train_risk_model(workspace: Workspace, settings: BoostingSettings = Boosting
 
     held_out = materialize(model.score(split.where("split = 'test'")).select(LABEL, "probability"), "held-out")
     positives, negatives, auc = roc_auc(held_out).first()
-    package = workspace.output(RISK_MODEL).publish(replace(model, auc=auc).save, split_seed=settings.seed)
+    package = _publish(workspace, replace(model, auc=auc), split)
     workspace.table(HOLDOUT_REPORT).replace(classification_report(held_out, [CLASS_PCT]))
     workspace.table(FEATURE_IMPORTANCE).replace(feature_importance(workspace.spark, package.path))
     log.info("Saved the risk model, with a held-out area under the ROC curve of %s.", auc)
@@ -74,12 +74,18 @@ def load_risk_model(workspace: Workspace) -> RiskModel:
     return RiskModel.load(workspace.spark, workspace.path(RISK_MODEL))
 
 
+def copy_risk_model(source: Workspace, target: Workspace) -> None:
+    """Give another workspace the same package, without training."""
+    _publish(target, load_risk_model(source), _saved_split(source))
+
+
 def score_history(workspace: Workspace) -> DataFrame:
-    """Every model row's label, ``split`` and ``probability`` under the saved package."""
-    model = load_risk_model(workspace)
-    seed = workspace.output(RISK_MODEL).current().notes["split_seed"]
-    split = stratified_split(model_frame(workspace.facts()), seed=seed)
-    return model.score(split).select(*ITEM_KEY, LABEL, "split", "probability")
+    """Every model row's label, ``split`` and ``probability`` under the saved package.
+
+    An item keeps the split that it had in training, whatever updates followed. Later items are ``new``.
+    """
+    frame = model_frame(workspace.facts()).join(_saved_split(workspace), ITEM_KEY, "left").fillna("new", ["split"])
+    return load_risk_model(workspace).score(frame).select(*ITEM_KEY, LABEL, "split", "probability")
 
 
 def calibrate_risk_model(workspace: Workspace) -> DataFrame:
@@ -88,3 +94,15 @@ def calibrate_risk_model(workspace: Workspace) -> DataFrame:
     mapping = fit_calibration(scored.where("split = 'test'"))
     Output(workspace.spark, f"{workspace.path(RISK_MODEL)}/calibration").publish(mapping.save)
     return mapping.transform(scored)
+
+
+def _publish(workspace: Workspace, model: RiskModel, split: DataFrame) -> Version:
+    def save(path: str) -> None:
+        model.save(path)
+        split.select(*ITEM_KEY, "split").write.parquet(f"{path}/split")
+
+    return workspace.output(RISK_MODEL).publish(save)
+
+
+def _saved_split(workspace: Workspace) -> DataFrame:
+    return workspace.spark.read.parquet(f"{workspace.path(RISK_MODEL)}/split")

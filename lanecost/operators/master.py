@@ -26,18 +26,22 @@ MASTER_COLUMNS = [
 
 @dataclass(frozen=True)
 class ItemLookups:
-    """Everything that an item refers to, with one row per order, product and seller."""
+    """Everything that an item refers to, with one row per order, product and seller.
+
+    A job that needs no category sets ``products`` to None, which saves their join.
+    """
 
     orders: DataFrame
-    products: DataFrame
+    products: DataFrame | None
     sellers: DataFrame
 
     @classmethod
-    def from_tables(cls, read: TableReader) -> "ItemLookups":
-        """Build the lookups from the six raw tables other than the items."""
-        # The extra shuffle of these few rows lets Spark measure the finished centroids. Without
-        # it, a join straight onto the aggregate could be neither broadcast nor split.
-        centroids = zip_centroids(read("geolocation")).hint("rebalance")
+    def from_tables(cls, read: TableReader, centroids: DataFrame | None = None) -> "ItemLookups":
+        """Build the lookups from the six raw tables other than the items, or from five and stored centroids."""
+        if centroids is None:
+            # The extra shuffle of these few rows lets Spark measure the finished centroids. Without
+            # it, a join straight onto the aggregate could be neither broadcast nor split.
+            centroids = zip_centroids(read("geolocation")).hint("rebalance")
         customers = attach_coordinates(read("customers"), centroids, "customer")
         paid_orders = attach_payment(clean_orders(read("market_orders")), read("order_payments"))
         return cls(
@@ -64,14 +68,12 @@ def attach_lookups(items: DataFrame, lookups: ItemLookups) -> DataFrame:
 
     The wide order rows are joined last, so they never travel through the other two shuffles.
     """
-    return (
-        items.join(lookups.products, "product_id", "left")
-        .join(lookups.sellers, "seller_id", "left")
-        .join(lookups.orders, "order_id")
-        .select(*MASTER_COLUMNS)
-    )
+    if lookups.products is not None:
+        items = items.join(lookups.products, "product_id", "left")
+    joined = items.join(lookups.sellers, "seller_id", "left").join(lookups.orders, "order_id")
+    return joined.select(*(name for name in MASTER_COLUMNS if name in joined.columns))
 
 
-def master_table(read: TableReader) -> DataFrame:
-    """The joined items of the seven raw tables."""
-    return attach_lookups(read("order_items"), ItemLookups.from_tables(read))
+def master_table(read: TableReader, centroids: DataFrame | None = None) -> DataFrame:
+    """The joined items of the seven raw tables. With ``centroids``, the observed points are not read."""
+    return attach_lookups(read("order_items"), ItemLookups.from_tables(read, centroids))

@@ -33,9 +33,15 @@ def sum_before(amount: Sql, window: Sql) -> Sql:
 
 def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number the rows from 1 in the given order."""
+    return with_running_total(rows, name, "1", *order)
+
+
+def with_running_total(rows: DataFrame, name: str, amount: Sql, *order: Column | str) -> DataFrame:
+    """Add the sum of an amount over each row and those before it in the given order."""
     blocks = materialize(in_blocks(rows, *order), "blocks")
-    sizes = blocks.groupBy("block").agg(*named(size="count(*)"))
+    sizes = blocks.groupBy("block").agg(*named(size=f"sum({amount})"))
     # One row per shuffle partition, however large the table is.
     offsets = F.broadcast(sizes.select("block", *named(offset=sum_before("size", "ORDER BY block"))))
-    position = F.col("offset") + F.row_number().over(Window.partitionBy("block").orderBy(*order))
-    return one_task_per_block(blocks).join(offsets, "block").withColumn(name, position).drop("block", "offset")
+    so_far = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("offset") + F.sum(F.expr(amount)).over(so_far)
+    return one_task_per_block(blocks).join(offsets, "block").withColumn(name, total).drop("block", "offset")

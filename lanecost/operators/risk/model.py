@@ -92,7 +92,12 @@ class RiskModel:
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """Read a package that ``save`` wrote."""
         trees = GBTClassificationModel.read().session(spark).load(f"{path}/trees")
-        return cls(trees, saved_layout(spark, path), _package_notes(spark, path)["auc"])
+        return cls(trees, saved_layout(spark, path), saved_auc(spark, path))
+
+
+def saved_auc(spark: SparkSession, path: str) -> float | None:
+    """A package's held-out area under the ROC curve, without loading its trees."""
+    return _package_notes(spark, path)["auc"]
 
 
 def saved_layout(spark: SparkSession, path: str) -> FeatureLayout:

@@ -72,7 +72,7 @@ def item_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of broken links between tables, unreadable times, impossible numbers and repeated rows."""
-    return quality.raw_data_audit(Workspace(spark, data_dir).read)
+    return quality.raw_data_audit(Workspace(spark, data_dir).read_as_loaded)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lanecost.jobs import training
 from lanecost.operators.partitioning import spread
 from lanecost.operators.risk import features, logistic, model, neighbours, requests, scoring, smote, split, validation
-from lanecost.operators.risk.features import FRAME_INPUTS, LABEL, NUMERIC_FEATURES, FeatureLayout
+from lanecost.operators.risk.drift import population_stability
+from lanecost.operators.risk.features import FRAME_INPUTS, LABEL, NUMERIC_FEATURES, LevelTable
 from lanecost.plans.workspaces import fact_columns, open_workspace
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.workspace import RISK_MODEL, Workspace
 
+_ACCEPTED = "status = 'accepted'"
+
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features known at purchase and the problem label of every usable item."""
@@ -29,7 +32,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row as numbers and named indicators."""
     frame = _frame_to_reread(spark, data_dir)
-    return features.one_hot_features(frame, FeatureLayout.fit(frame))
+    return features.one_hot_features(frame, LevelTable.fit(frame))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +42,18 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar problem items of every problem item, exactly."""
-    return _problem_neighbours(_frame_to_reread(spark, data_dir), reach=1.0)
+    return neighbours.nearest_neighbours(*_problem_points(spark, data_dir))
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near problem items for every problem item, from a search that visits fewer cells."""
-    return _problem_neighbours(_frame_to_reread(spark, data_dir), reach=neighbours.APPROXIMATE_REACH)
+    """Five near problem items for every problem item, at least nine in ten of them among the true nearest."""
+    return neighbours.approximate_neighbours(*_problem_points(spark, data_dir))
 
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, balanced with synthetic minority rows between near neighbours."""
     frame = _frame_to_reread(spark, data_dir)
-    layout = FeatureLayout.fit(frame)
+    layout = LevelTable.fit(frame)
     balanced = smote.smote_balance(split.stratified_split(frame).where("split = 'train'"), layout)
     return smote.with_blended_numbers(balanced, layout).select(
         *ITEM_KEY, "copy_no", *neighbours.NEIGHBOUR_KEY, "blend", *NUMERIC_FEATURES, LABEL
@@ -91,7 +94,7 @@ def open_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests, validated and encoded in the training layout."""
-    return requests.request_features(_requests(spark, data_dir), FeatureLayout.fit(model_frame(spark, data_dir)))
+    return requests.request_features(_requests(spark, data_dir), LevelTable.fit(model_frame(spark, data_dir)))
 
 
 def unseen_request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +103,11 @@ def unseen_request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.unseen_levels(_requests(spark, data_dir), known)
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the accepted requests has moved from the model rows, to tell when to retrain."""
+    return population_stability(_frame_to_reread(spark, data_dir), _requests(spark, data_dir).where(_ACCEPTED))
+
+
 def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned shipments scored by the saved model, with a risk tier and the main factors."""
     package = training.load_risk_model(open_workspace(spark, data_dir))
@@ -109,7 +117,7 @@ def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's risk, explained by resetting one feature at a time to a baseline."""
     package = training.load_risk_model(open_workspace(spark, data_dir))
-    accepted = _requests_to_explain(spark, data_dir, package).where("status = 'accepted'")
+    accepted = _requests_to_explain(spark, data_dir, package).where(_ACCEPTED)
     return scoring.ranked_factors(scoring.with_factors(accepted, package.score), ["request_id"])
 
 
@@ -142,6 +150,7 @@ def _requests_to_explain(spark: SparkSession, data_dir: str, package: model.Risk
     return spread(requests.validate_requests(sent), "request_id", work=tree_visits)
 
 
-def _problem_neighbours(frame: DataFrame, reach: float) -> DataFrame:
-    layout = FeatureLayout.fit(frame)
-    return neighbours.nearest_neighbours(layout.with_point(frame.where(f"{LABEL} = 1")), layout, reach=reach)
+def _problem_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LevelTable]:
+    frame = _frame_to_reread(spark, data_dir)
+    layout = LevelTable.fit(frame)
+    return layout.with_point(frame.where(f"{LABEL} = 1")), layout

@@ -3,35 +3,36 @@
 These queries work on their own copies, so they can preview a feed without touching a workspace.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lanecost.concurrency import map_concurrently
 from lanecost.jobs import backfill, incremental
-from lanecost.jobs.costing import store_facts
-from lanecost.operators.updates import compare_corridor_reports, halves_by_arrival, with_refresh_action
+from lanecost.jobs.costing import store_facts, summarize_corridors
+from lanecost.jobs.training import copy_risk_model
+from lanecost.operators.updates import compare_corridor_reports, key_changes, with_refresh_action
+from lanecost.plans.breakdowns.queries import overdue_orders
+from lanecost.plans.facts.queries import clean_orders, master_table
+from lanecost.plans.risk.queries import item_risk_scores, open_order_risk
 from lanecost.plans.workspaces import open_workspace, trial_workspace
 from lanecost.sources.monthly_table import MonthlyTable
-from lanecost.sources.schemas import ITEM_KEY
-from lanecost.sources.scratch import materialize, scratch_path
+from lanecost.sources.schemas import CORRIDOR_KEY, EXPORT_SCHEMAS, ITEM_KEY
+from lanecost.sources.scratch import scratch_path
+from lanecost.sources.workspace import Workspace
 
 
 def fact_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts by month: history first, then the last three months, then the first of them again."""
-    facts = open_workspace(spark, data_dir).facts()
+    """Control totals of the facts stored by month: history first, then each of the last three months."""
     table = MonthlyTable(spark, scratch_path(spark, backfill.FACTS_BY_MONTH))
-    recent = backfill.latest_months(facts, 3)
-    backfill.load_history(table, facts, without=recent)
-    recent_facts = materialize(backfill.of_months(facts, recent), "recent-months")
-    for month in [*recent, *recent[:1]]:
-        backfill.load_month(table, recent_facts, month)
+    backfill.load_all(table, open_workspace(spark, data_dir).facts())
     return backfill.monthly_totals(table.read())
 
 
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest state, merging the feed in two batches and the earlier one a second time."""
+    """Each order's latest state once the feed is merged."""
     workspace = trial_workspace(spark, data_dir)
-    earlier, later = halves_by_arrival(workspace.read("order_updates"))
-    for batch in (earlier, later, earlier):
-        incremental.merge_orders(workspace, batch)
+    incremental.merge_orders(workspace, workspace.read("order_updates"))
     return workspace.merged_orders().read().drop("last_changed_at")
 
 
@@ -54,3 +55,34 @@ def corridor_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     before = workspace.corridors()
     incremental.apply_updates(workspace, workspace.read("order_updates"))
     return compare_corridor_reports(before, workspace.corridors())
+
+
+def feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the feed adds to and removes from each view, report and worklist, without retraining."""
+    workspace = trial_workspace(spark, data_dir)
+    map_concurrently(spark, lambda name: workspace.table(name).replace(workspace.read(name)), EXPORT_SCHEMAS)
+    store_facts(workspace)
+    summarize_corridors(workspace)
+    copy_risk_model(open_workspace(spark, data_dir), workspace)
+
+    before = _output_keys(workspace)
+    incremental.refresh_from_feed(workspace.read("order_updates"), workspace.root)
+    changes = (
+        key_changes(before[name], after, after.columns).selectExpr(f"'{name}' AS output_name", "*")
+        for name, after in _output_keys(workspace).items()
+    )
+    return reduce(DataFrame.union, changes)
+
+
+def _output_keys(workspace: Workspace) -> dict[str, DataFrame]:
+    """Each output's keys. They stay those of this moment, because later writes go to new versions."""
+    folder = workspace.spark, workspace.root
+    return {
+        "clean_orders": clean_orders(*folder).select("order_id"),
+        "master_table": master_table(*folder).select(*ITEM_KEY),
+        "processed_orders": workspace.facts().select(*ITEM_KEY),
+        "corridor_summary": workspace.corridors().select(*CORRIDOR_KEY),
+        "overdue_orders": overdue_orders(*folder).select("order_id"),
+        "open_order_risk": open_order_risk(*folder).select("order_id"),
+        "item_risk_scores": item_risk_scores(*folder).select(*ITEM_KEY),
+    }

@@ -64,8 +64,8 @@ def fact_columns(spark: SparkSession, data_dir: str, *columns: str, reread: bool
         return workspace.facts().select(*columns)
     lookups = ItemLookups.from_tables(workspace.read)
     if "product_category_name" not in columns:
-        # Spark cannot know that products are unique, but it does drop a left join to an empty table.
-        lookups = replace(lookups, products=lookups.products.limit(0))
+        # Spark cannot know that products are unique, so it would not leave their join out by itself.
+        lookups = replace(lookups, products=None)
     build = processed_orders if "distance_km" in columns else costed_items
     derived = build(attach_lookups(workspace.read("order_items"), lookups)).select(*columns)
     return materialize(derived, "facts") if reread else derived

@@ -4,12 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanecost.sources.files import Location
 from lanecost.sources.outputs import Output
 from lanecost.sources.reports import read_corridor_report
 from lanecost.sources.schemas import INPUT_SCHEMAS
 from lanecost.sources.stored_table import StoredTable
 from lanecost.sources.tables import TableReader, read_input
 
+CATALOG = "catalog"
+CENTROIDS = "zip_centroids"
 FACTS = "processed_orders"
 CORRIDOR_REPORT = "corridor_summary"
 RISK_MODEL = "risk_model"
@@ -37,7 +40,13 @@ class Workspace:
         return StoredTable(self.spark, f"{self.root}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows; stops with a message if it has not been stored."""
+        """A table's current rows, which for the orders include all merged updates; stops if it is missing."""
+        if name == "market_orders" and (merged := self.merged_orders()).latest():
+            return merged.read()
+        return self.read_as_loaded(name)
+
+    def read_as_loaded(self, name: str) -> DataFrame:
+        """Like ``read``, except that the orders are those of the export."""
         table = self.table(name)
         version = table.latest()
         return self._inputs(name) if version is None and name in INPUT_SCHEMAS else table.read(version)
@@ -51,11 +60,10 @@ class Workspace:
         export = self.table("market_orders").latest()
         return self.table(f"merged_orders/export-{export.number if export else 0}")
 
-    def read_current(self, name: str) -> DataFrame:
-        """Like ``read``, except that the orders include any updates merged since their export."""
-        if name == "market_orders" and (merged := self.merged_orders()).latest():
-            return merged.read()
-        return self.read(name)
+    def superseded(self) -> list[str]:
+        """The version folders of all outputs that nothing reads any more."""
+        tables = [*map(self.table, Location(self.spark, self.root).names()), self.merged_orders()]
+        return [folder for table in tables if table.latest() for folder in table.superseded()]
 
     def facts(self) -> DataFrame:
         """The stored item facts."""

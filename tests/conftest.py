@@ -4,18 +4,26 @@ import os
 
 import pytest
 
+from lanecost import cli
 from lanecost.session import build_session
 from tests.builders import write_odd_copy
 
 pytest.register_assert_rewrite("tests.compare")
 
 
+def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone whose clocks change at midnight shows up any result that depends on the session's zone.
     # Keeping partitions apart makes even tiny inputs cross block and task boundaries.
     # The JVM's optimizing compiler would take longer than these short jobs themselves.
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
@@ -29,16 +37,23 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_copy(f"{os.environ['TEST_DATA_DIR']}/sf0.01", folder)
+    write_odd_copy(data_folder("sf0.01"), folder)
     return str(folder)
 
 
+@pytest.fixture
+def command(spark, monkeypatch):
+    """Run the command line in the tests' session."""
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    return lambda *words: cli.main(list(map(str, words)))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

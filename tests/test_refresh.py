@@ -1,6 +1,5 @@
 """The way from CSV files to reports and model, through the command line and the library."""
 
-import csv
 import logging
 import shutil
 from pathlib import Path
@@ -8,7 +7,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from lanecost import cli
 from lanecost.errors import MissingInputError
 from lanecost.jobs import load, training
 from lanecost.jobs.refresh import full_refresh
@@ -19,6 +17,7 @@ from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.schemas import EXPORT_SCHEMAS, FACT_INPUTS
 from lanecost.sources.tables import input_path
 from lanecost.sources.workspace import Workspace
+from tests.builders import write_csv_export
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 SMALL = BoostingSettings(trees=2, max_depth=2)
@@ -26,21 +25,7 @@ SMALL = BoostingSettings(trees=2, max_depth=2)
 
 @pytest.fixture
 def raw_dir(tiny_dir, tmp_path):
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    for name in EXPORT_SCHEMAS:
-        rows = pq.read_table(input_path(tiny_dir, name))
-        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, rows.column_names[::-1])
-            writer.writeheader()
-            writer.writerows(rows.to_pylist())
-    return str(folder)
-
-
-@pytest.fixture
-def command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *words: cli.main(list(map(str, words)))
+    return write_csv_export(tiny_dir, tmp_path / "raw")
 
 
 def test_loading_keeps_values_and_skips_a_missing_file(spark, tiny_dir, raw_dir, tmp_path, caplog):

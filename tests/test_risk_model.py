@@ -1,21 +1,25 @@
 """Training, scoring and judging the risk model, on items with a planted signal."""
 
+from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegressionModel
 from pytest import approx
 
 from lanecost.errors import MissingInputError, UnusableDataError
 from lanecost.jobs import training
-from lanecost.operators.risk import logistic, metrics, requests, scoring, validation
+from lanecost.operators import linear
+from lanecost.operators.risk import drift, logistic, metrics, requests, scoring, validation
 from lanecost.operators.risk.features import LABEL, FeatureLayout, model_frame
 from lanecost.operators.risk.model import BoostingSettings, RiskModel
 from lanecost.operators.risk.smote import smote_balance
+from lanecost.sources.outputs import Output
 from lanecost.sources.scratch import materialize
 from lanecost.sources.tables import small_table
-from lanecost.sources.workspace import FACTS, Workspace
+from lanecost.sources.workspace import FACTS, RISK_MODEL, Workspace
 from lanecost.streaming.feeds import Feed
 from lanecost.streaming.requests import LIVE_SCORES, stream_scores
 from tests.builders import BEFORE, facts, table, values
@@ -111,6 +115,12 @@ def test_importance_is_the_mean_gain_per_split(trained, model):
     assert [row.gain for row in ranked] == sorted((row.gain for row in ranked), reverse=True)
     assert sum(row.split_count for row in ranked) == (model.trees.totalNumNodes - SMALL.trees) / 2
 
+    gains, nodes = defaultdict(list), [tree._java_obj.rootNode() for tree in model.trees.trees]
+    for node in (node for node in nodes if node.numDescendants()):
+        gains[model.layout.names[node.split().featureIndex()]].append(node.gain() * node.impurityStats().rawCount())
+        nodes += node.leftChild(), node.rightChild()
+    assert {row.feature: row.gain for row in ranked} == approx({name: np.mean(each) for name, each in gains.items()})
+
 
 def test_training_ignores_input_layout_and_earlier_trees_ignore_later_ones(planted):
     frame = model_frame(planted)
@@ -174,11 +184,40 @@ def test_calibration_is_the_isotonic_fit_of_the_held_out_rows(trained):
         for n in range(len(pooled))
     ]
     assert list(rows.calibrated) == approx(np.interp(rows.probability, pooled.index, fitted))
-
-
-@pytest.mark.parametrize("widest_for_newton", [100, 0])
-def test_logistic_model_minimises_the_penalised_loss(planted, monkeypatch, widest_for_newton):
-    monkeypatch.setattr(logistic, "MAX_DENSE_FEATURES", widest_for_newton)
+    saved = Output(trained[0].spark, f"{trained[0].path(RISK_MODEL)}/calibration").current().path
+    assert IsotonicRegressionModel.load(saved).predict(float(rows.probability[0])) == approx(rows.calibrated[0])
+
+
+def test_drift_compares_smoothed_shares_of_deciles_and_levels(spark):
+    def psi(modelled, sent):
+        m, r = ((np.array(side) + 0.5) / (sum(side) + 0.5 * len(side)) for side in (modelled, sent))
+        return approx(sum((r - m) * np.log(r / m)))
+
+    prices = [10.0] * 6 + [20.0, 30.0, 40.0, 50.0, 60.0]
+    frame = model_frame(facts(spark, *({"price": p, "customer_state": "AA" if p < 50 else "BB"} for p in prices)))
+    asked = [(10.0, "AA"), (20.5, "aa"), (30.0, None), (999.0, "BB")]
+    sent = table(spark, "score_requests", *(dict(request_id=int(p), price=p, customer_state=s) for p, s in asked))
+    sent = requests.validate_requests(sent)
+    found = {row.feature: row[1:] for row in drift.population_stability(frame, sent).collect()}
+    assert len(found) == 9
+    assert found["price"] == (6, 11, 4, psi([6, 1, 1, 1, 1, 1], [1, 0, 2, 0, 0, 1]))
+    assert found["customer_state"] == (3, 11, 4, psi([9, 2, 0], [1, 1, 2]))
+    assert found["distance_km"] == (2, 11, 4, psi([11, 0], [0, 4]))
+    one_sided = drift.population_stability(frame.limit(0), sent)
+    assert [row[1:] for row in one_sided.collect()] == [(1, 0, 4, None)] * 9
+
+
+def test_a_linear_model_with_thousands_of_levels_reaches_its_minimum(spark):
+    rows = spark.range(15_000).selectExpr("id % 7 / 7 AS x", "string(id % 5000) AS kind", "3 * x + id % 4 AS label")
+    layout = FeatureLayout.fit(rows, ["x"], ["kind"])
+    weights = linear.fit_linear(rows, layout, linear.SQUARED, penalty=1e-6, intercept=0)
+    fitted = layout.with_linear_score(layout.with_point(rows), "score", weights).toPandas()
+    errors = (fitted.score - fitted.label) / len(fitted)
+    assert [errors.sum(), errors @ fitted.x] == approx([0, -2e-6 * weights[1]], abs=1e-10)
+    assert list(errors.groupby(fitted.kind).sum())[1:] == approx(-2e-6 * weights[2:], abs=1e-10)
+
+
+def test_logistic_model_minimises_the_penalised_loss(planted):
     frame = model_frame(planted)
     rows = frame.toPandas()
     numbers = rows[["distance_km", "price", "freight_value", "payment_installments", "order_month"]]

@@ -34,8 +34,14 @@ def rebuilt(spark, odd_dir):
 @pytest.fixture(scope="module")
 def updated(spark, odd_dir):
     """A workspace that got the feed's halves in the wrong order, the first run stopping before the report."""
-    workspace = trial_workspace(spark, odd_dir)
-    workspace.table(FACTS).replace(open_workspace(spark, odd_dir).facts())
+    exported = trial_workspace(spark, odd_dir)
+    store_facts(exported)
+
+    def read_input(name):
+        assert name != "geolocation", "an update must not scan the observed points"
+        return exported.read(name)
+
+    workspace = Workspace(spark, exported.root, read_input)
     incremental.refresh_corridors(workspace)
     earlier, later = halves_by_arrival(workspace.read("order_updates"))
     incremental.merge_orders(workspace, later)
@@ -92,7 +98,7 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
     assert_same_rows(merged.collect(), [("a", None, "updated"), ("b", "tie", "inserted")])
 
     workspace.table("market_orders").replace(table(spark, "market_orders", dict(order_id="c")))
-    assert [row.order_id for row in workspace.read_current("market_orders").collect()] == ["c"]
+    assert [row.order_id for row in workspace.read("market_orders").collect()] == ["c"]
 
 
 def test_reloading_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
