@@ -2,13 +2,18 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanecost.sources.files import ScratchFolder
 from lanecost.sources.scratch import application_folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILTER_BITS_PER_KEY = 32
+_MAX_FILTER_WORDS = 1 << 22
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -20,6 +25,22 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "2m")
 
 
+def may_be_among(keys: DataFrame, *columns: str) -> Column:
+    """A test that every row with one of these stored keys passes, and few others, to thin rows out before a join.
+
+    It is a bitmap of the keys' hashes, of 32 MB at most. More keys than suit that size only let more
+    other rows through.
+    """
+    words = min(_MAX_FILTER_WORDS, keys.count() * _FILTER_BITS_PER_KEY // 64 + 1)
+    place = F.pmod(F.xxhash64(*columns), F.lit(words * 64)).cast("int")
+    word, bit = F.shiftright(place, 6), place % 64
+    filled = keys.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    one_row = keys.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap]}))
+    return F.getbit(one_row.scalar()[word], bit) == 1
+
+
 class WorkTables:
     """The intermediate tables of one job, in the shared checkpoint folder.
 

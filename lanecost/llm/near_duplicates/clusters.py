@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecost.llm.columns import pack, packed, unpack, utf8
-from lanecost.llm.execution import WorkTables, use_small_batches
+from lanecost.llm.execution import WorkTables, may_be_among, use_small_batches
 from lanecost.llm.near_duplicates import verification
 from lanecost.llm.near_duplicates.components import connected_components
 from lanecost.llm.near_duplicates.overlaps import overlap_groups
@@ -45,7 +45,8 @@ def near_duplicate_clusters(
     with WorkTables(documents.sparkSession, "near-duplicates") as work:
         sketches = work.store(texts.select("doc_id", sketch("text").alias("set")).select("doc_id", "set.*"), "sketches")
         distinct_sets, copies = _collapse_equal_sets(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), work)
-        members = work.store(overlap_groups(distinct_sets, similarity, work).join(texts, "doc_id"), "members")
+        groups = overlap_groups(distinct_sets, similarity, work)
+        members = work.store(groups.join(texts.where(may_be_among(groups, "doc_id")), "doc_id"), "members")
         members = verification.with_blocks(members, block_bytes, work)
 
         components = connected_components(copies.union(verification.links_within_blocks(members, similarity)), work)
