@@ -39,11 +39,11 @@ def encode_pieces(
     """
     spark, model = rows.sparkSession, Path(model_file).read_bytes()
     use_small_batches(spark)
-    shared = spark.sparkContext.broadcast((model, normalization_rules(model)))
+    shared, rules = spark.sparkContext.broadcast(model), normalization_rules(model)
 
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in _RESULTS))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SpanEncoder(*shared.value, add_begin, add_end)
+        encoder = SpanEncoder(shared.value, rules, add_begin, add_end)
         for texts in batches:
             columns = zip(*map(encoder.encode, texts.to_pylist()))
             yield pa.StructArray.from_arrays([list_array(column, np.int32) for column in columns], _RESULTS)
