@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from lanecost.llm.execution import WorkTables
 from lanecost.llm.near_duplicates.components import LINK_COLUMNS
+from lanecost.llm.near_duplicates.pruning import drop_unlinkable
 from lanecost.llm.near_duplicates.sketches import Similarity, connect_block
 
 BLOCK_BYTES = 2 << 20
 # A short text counts as this long, which bounds the number of texts in a block as well.
 _LEAST_BYTES = 2048
+# Up to this many blocks of strays, comparing them costs less than finding out which of them can be left out.
+_FEW_BLOCKS = 4
 _WEIGHT = f"greatest(length(text), {_LEAST_BYTES})"
 _LINKS = pa.list_(pa.struct([("doc_id", pa.int64()), ("parent", pa.int64())]))
 
@@ -42,18 +45,18 @@ def links_between_blocks(
     """Compare what is still open in the large groups; nothing if no such pair is left.
 
     The documents of a group's largest component need not meet each other. Every other one, a stray,
-    meets the whole group, block against block, so the work follows the number of strays.
+    meets the whole group, block against block, so the work follows the number of strays. Where
+    those are many, the documents that provably have no link are left out first.
     """
     large = members.where("blocks > 1").join(components, "doc_id", "left")
     large = large.select("leader", "doc_id", "text", F.coalesce("parent", "doc_id").alias("component"))
     large = work.store(large, "large-members")
-    weights = large.groupBy("leader", "component").agg(F.sum(F.expr(_WEIGHT)).alias("weight"))
-    layout = weights.groupBy("leader").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        _blocks(F.sum("weight") - F.max("weight"), block_bytes).alias("stray_blocks"),
-        _blocks(F.max("weight"), block_bytes).alias("settled_blocks"),
-    )
-    layout = work.store(layout.where("stray_blocks > 0"), "layout")
+    layout = _layout(large, block_bytes, work)
+    crowded = layout.where(F.col("stray_blocks") > _FEW_BLOCKS).select("leader")
+    if not crowded.isEmpty():
+        hopeful = drop_unlinkable(large.join(crowded, "leader", "left_semi"), similarity, work)
+        large = work.store(large.join(crowded, "leader", "left_anti").unionByName(hopeful), "large-members")
+        layout = _layout(large, block_bytes, work)
     if layout.isEmpty():
         return None
 
@@ -66,6 +69,17 @@ def links_between_blocks(
     return _compare_tiles(placed.withColumns(tile), similarity)
 
 
+def _layout(members: DataFrame, block_bytes: int, work: WorkTables) -> DataFrame:
+    """For each group with strays: its ``largest`` component, and the blocks that this and the strays need."""
+    weights = members.groupBy("leader", "component").agg(F.sum(F.expr(_WEIGHT)).alias("weight"))
+    layout = weights.groupBy("leader").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        _blocks(F.sum("weight") - F.max("weight"), block_bytes).alias("stray_blocks"),
+        _blocks(F.max("weight"), block_bytes).alias("settled_blocks"),
+    )
+    return work.store(layout.where("stray_blocks > 0"), "layout")
+
+
 def _compare_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile compares block ``row`` of a group with block ``column``, or with itself if they are the same."""
 

@@ -11,6 +11,7 @@ from lanecost.llm.execution import WorkTables
 from lanecost.llm.near_duplicates.clusters import drop_near_duplicates, near_duplicate_clusters
 from lanecost.llm.near_duplicates.components import LINK_COLUMNS, connected_components
 from lanecost.llm.near_duplicates.overlaps import overlap_groups
+from lanecost.llm.near_duplicates.pruning import drop_unlinkable
 from lanecost.llm.near_duplicates.sketches import Similarity, sketch_texts
 from lanecost.sources.tables import small_table
 from tests.compare import assert_same_rows
@@ -68,6 +69,17 @@ def test_hot_values_give_few_rows(spark):
     assert set(members) == set(range(1000)) and len(members) < 3000
 
 
+def test_documents_with_one_template_drop_out_unless_they_can_link(spark):
+    template = prose("template", 94)
+    rows = [(number, f"{prose(number, 10 + number % 30)} {template}".encode()) for number in range(300)]
+    members = small_table(spark, rows, "doc_id long, text binary").withColumn("leader", F.lit(0))
+    with WorkTables(spark, "test") as work:
+        left = {row.doc_id for row in drop_unlinkable(members, Similarity(), work).collect()}
+    clusters = brute_force([(key, text.decode()) for key, text in rows])
+    assert left == {key for key, _, component, _ in clusters if component == 0}
+    assert len(left) == 110
+
+
 def test_components_span_tasks(spark):
     chain = random.Random(1).sample(range(100), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(200, 260)]
