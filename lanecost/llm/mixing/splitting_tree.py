@@ -19,29 +19,30 @@ _LEVELS_PER_SHUFFLE = 6
 
 
 def shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Split rows of ``source_no`` (0, 1, ...) and ``quota`` into ``shard``, ``source_no``, ``first_draw``, ``draws``.
+    """Split rows of ``source_no`` (0, 1, ...) and ``quota`` by ``shard``, adding ``first_draw`` and ``draws``.
 
     A source's ranges of draws are disjoint, and together they are the numbers below its quota.
     """
     in_order = F.sort_array(F.collect_list(F.struct("source_no", F.col("quota").cast("long").alias("quota"))))
-    nodes = quotas.agg(in_order["quota"].alias("draws")).select(
+    nodes = quotas.agg(in_order["quota"].alias("quota")).select(
+        "quota",
         F.lit(0).alias("shard"),
         F.lit(shards).alias("width"),
-        "draws",
-        F.transform("draws", lambda quota: quota * 0).alias("first_draw"),
+        F.col("quota").alias("draws"),
+        F.transform("quota", lambda quota: quota * 0).alias("first_draw"),
     )
     left_draws, children = _left_draws(seed), _children()
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", left_draws).select(F.inline(children)).where("width > 0")
+        nodes = nodes.withColumn("left", left_draws).select("quota", F.inline(children)).where("width > 0")
         if level % _LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition(min(2**level, nodes.sparkSession.sparkContext.defaultParallelism), "shard")
-    by_source = nodes.select("shard", F.posexplode(F.arrays_zip("first_draw", "draws")).alias("source_no", "range"))
-    return by_source.select("shard", "source_no", "range.*").where("draws > 0")
+    ranges = F.posexplode(F.arrays_zip("quota", "first_draw", "draws")).alias("source_no", "range")
+    return nodes.select("shard", ranges).select("shard", "source_no", "range.*").where("draws > 0")
 
 
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """``source_no``, ``block`` and ``shard`` for every block. Draw ``d`` is block ``d`` of a seeded permutation."""
-    ranges = shard_quotas(quotas, shards, seed).join(quotas.select("source_no", "quota"), "source_no")
+    ranges = shard_quotas(quotas, shards, seed)
     draws = ranges.withColumn("draw", F.explode(F.expr("sequence(first_draw, first_draw + draws - 1)")))
     shuffled = F.col("draw").cast("decimal(18, 0)") * _PRIME + F.xxhash64(F.lit(seed), "source_no")
     return draws.select("source_no", F.pmod(shuffled, "quota").cast("long").alias("block"), "shard")
