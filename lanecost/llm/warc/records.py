@@ -1,11 +1,8 @@
-"""The WARC 1.1 record format (ISO 28500), and access to archives from inside a task."""
+"""The WARC 1.1 record format (ISO 28500)."""
 
 import base64
 from collections.abc import Mapping
 from typing import NamedTuple
-from urllib.parse import quote
-
-from pyarrow.fs import FileSystem
 
 SUFFIX = ".warc.gz"
 # Extension fields that carry the pages' own ids.
@@ -71,9 +68,3 @@ def to_integer(value: str | None) -> int | None:
     except (TypeError, ValueError):
         return None
     return number if -(2**63) <= number < 2**63 else None
-
-
-def file_system_of(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Hadoop path."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -15,6 +15,7 @@ from lanecost.llm.columns import utf8
 from lanecost.llm.execution import WorkTables, use_small_batches
 from lanecost.llm.warc import records
 from lanecost.sources.files import Location
+from lanecost.sources.task_files import file_system_of
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_ESCAPES = {code: f"%{code:02X}" for code in (*range(0x21), 0x7F)}
@@ -75,7 +76,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, work: WorkTables)
 def _write_archive(members: Iterator[bytes], folder_uri: str) -> int:
     if (first := next(members, None)) is None:
         return 0
-    file_system, folder = records.file_system_of(folder_uri)
+    file_system, folder = file_system_of(folder_uri)
     file_system.create_dir(folder)
     draft, count = f"{folder}/.{uuid.uuid4().hex}.draft", 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
