@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanecost.llm.chat.conversations import format_conversations
 from lanecost.llm.classifiers.quality import grade_documents, train_quality
 from lanecost.llm.classifiers.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from lanecost.llm.classifiers.training import is_held_out
@@ -64,6 +65,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_report(read_table(spark, data_dir, "documents"), TRAINING_MIX).drop("shards")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the assistant's words under the loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its cluster of near copies and whether it is the one to keep."""
     return near_duplicate_clusters(_texts(spark, data_dir))
