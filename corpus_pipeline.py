@@ -5,6 +5,8 @@ were given. A null or empty text passes the first three stages unchanged, and th
 A row that is there twice stays once. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lanecost.llm.mixing.mix import mix_sources
 from lanecost.llm.near_duplicates.clusters import drop_near_duplicates
 from lanecost.llm.repeats.removal import remove_repeats
 from lanecost.llm.tables import on_all_cores, read_table
+from lanecost.session import build_session
 from lanecost.sources.scratch import IterationState
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
