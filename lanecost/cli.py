@@ -50,7 +50,7 @@ def _refresh(args: argparse.Namespace) -> None:
         only=args.stage or STAGE_NAMES,
         force=args.force,
         file_names=dict(args.file),
-        boosting=BoostingSettings(trees=args.trees, max_depth=args.max_depth),
+        boosting=BoostingSettings(args.trees, args.max_depth, tasks=args.tasks, max_rows=args.max_rows),
     ).show(truncate=False)
 
 
@@ -118,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--trees", type=int, default=BoostingSettings.trees, help="trees in the risk model")
     refresh.add_argument("--max-depth", type=int, default=BoostingSettings.max_depth, help="their largest depth")
+    refresh.add_argument("--max-rows", type=int, default=BoostingSettings.max_rows, help="most rows to learn from")
+    refresh.add_argument("--tasks", type=int, default=BoostingSettings.tasks, help="tasks that share those rows")
     refresh.set_defaults(run=_refresh)
 
     results = commands.add_parser("results", help="show what a refresh stored, without running any job again")

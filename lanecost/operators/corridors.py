@@ -61,14 +61,10 @@ def corridor_summary(facts: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
     return corridor_means(corridor_totals(corridor_contributions(facts)), min_items)
 
 
-def _rank_by_cost_ratio(rows: DataFrame, name: str, key: list[str]) -> DataFrame:
-    ranked = with_position(rows, name, F.desc_nulls_last("avg_cost_pct"), *key)
-    return ranked.withColumn(name, F.expr(f"int({name})")).orderBy(name)
-
-
 def rank_corridors(corridors: DataFrame) -> DataFrame:
     """Add ``cost_rank``, from 1 for the highest cost ratio; ties go by name."""
-    return _rank_by_cost_ratio(corridors, "cost_rank", CORRIDOR_KEY)
+    ranked = with_position(corridors, "cost_rank", F.desc_nulls_last("avg_cost_pct"), *CORRIDOR_KEY)
+    return ranked.withColumn("cost_rank", F.expr("int(cost_rank)")).orderBy("cost_rank")
 
 
 def top_corridors(corridors: DataFrame, count: int = 10) -> DataFrame:
@@ -102,7 +98,7 @@ def state_summary(corridors: DataFrame) -> DataFrame:
 
 def rank_states(states: DataFrame) -> DataFrame:
     """Add ``state_rank``, from 1 for the highest cost ratio; ties go by name."""
-    return _rank_by_cost_ratio(states, "state_rank", ["customer_state"])
+    return derive(states, state_rank="row_number() OVER (ORDER BY avg_cost_pct DESC NULLS LAST, customer_state)")
 
 
 def corridor_counts(corridors: DataFrame, quantile: float = WORST_QUANTILE) -> DataFrame:

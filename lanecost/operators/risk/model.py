@@ -1,6 +1,5 @@
 """Gradient-boosted trees for the risk of a late or cancelled order, and their saved package."""
 
-import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecost.functions.columns import derive, named
-from lanecost.functions.draws import DEFAULT_SEED
+from lanecost.functions.draws import DEFAULT_SEED, Draws
 from lanecost.operators.risk.features import LABEL, FeatureLayout
 from lanecost.operators.risk.smote import with_blended_vector
 from lanecost.sources.files import Location
@@ -17,19 +16,24 @@ from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.scratch import checkpoint_folder
 from lanecost.sources.tables import small_table
 
-_MAX_ROWS_PER_TASK = 500_000
 # Every task carries the trees since the last checkpoint, so frequent ones keep tasks light.
 _TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the ensemble and the seed of every random choice in training it."""
+    """The size of the ensemble, the seed of every random choice in training it, and the size of the fit.
+
+    Each level of each tree is a Spark job of ``tasks`` tasks. The trees learn from a random sample of
+    about ``max_rows`` balanced rows, or from all if there are no more. Raise both for a larger fit.
+    """
 
     trees: int = 200
     max_depth: int = 5
     learning_rate: float = 0.1
     seed: int = DEFAULT_SEED
+    tasks: int = 4
+    max_rows: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -45,11 +49,12 @@ class RiskModel:
         """Train on stored rows of ``smote_balance``.
 
         MLlib samples each partition to place its split candidates. The rows are therefore laid
-        out by their keys and count alone, so that the input's order and the cluster do not matter.
+        out by their keys alone, so that the input's order and the cluster do not matter.
         """
         checkpoint_folder(balanced.sparkSession)
         key = [*ITEM_KEY, "copy_no"]
-        laid_out = balanced.repartition(_task_count(balanced.count()), *key).sortWithinPartitions(*key)
+        in_sample = f"{Draws('fit', settings.seed).below(max(balanced.count(), 1), *key)} < {settings.max_rows}"
+        laid_out = balanced.where(in_sample).repartition(settings.tasks, *key).sortWithinPartitions(*key)
         classifier = GBTClassifier(
             labelCol=LABEL,
             lossType="logistic",
@@ -121,9 +126,3 @@ def feature_importance(spark: SparkSession, path: str, count: int = 10) -> DataF
 
 def _package_notes(spark: SparkSession, path: str) -> dict:
     return Location(spark, f"{path}/package.json").read_json()
-
-
-def _task_count(rows: int) -> int:
-    """Each tree level is a Spark job, so small inputs get few tasks; the count grows with their root."""
-    by_root = 2 ** max(0, round(math.log(max(rows, 1) / 2_000, 4)))
-    return max(by_root, math.ceil(rows / _MAX_ROWS_PER_TASK))

@@ -19,6 +19,7 @@ class Limits(NamedTuple):
     default: int
 
 
+ACCEPTED = "status = 'accepted'"
 # What a request may contain.
 REQUEST_LIMITS = {
     "price": Limits(1, 10_000, default=120),
@@ -31,7 +32,7 @@ REQUEST_LIMITS = {
 
 def if_accepted(value: Sql) -> Sql:
     """The value for an accepted request and null for a rejected one."""
-    return f"if(status = 'accepted', {value}, NULL)"
+    return f"if({ACCEPTED}, {value}, NULL)"
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -55,15 +56,11 @@ def request_features(validated: DataFrame, layout: LevelTable) -> DataFrame:
 
 def score_requests(validated: DataFrame, score: Scorer, factor_count: int = 3) -> DataFrame:
     """Each accepted request's probability, class, tier and strongest factors; null if rejected."""
-    explained = with_factors(validated, score).select(
-        "request_id",
-        "status",
-        *named(
-            probability=if_accepted("probability"),
-            top_factors=if_accepted(f"slice(factors.feature, 1, {factor_count})"),
-        ),
+    explained = with_factors(validated.where(ACCEPTED), score).selectExpr(
+        "request_id", "status", "probability", f"slice(factors.feature, 1, {factor_count}) AS top_factors"
     )
-    return with_decisions(explained).select(
+    rejected = validated.where(f"NOT {ACCEPTED}").select("request_id", "status")
+    return with_decisions(explained.unionByName(rejected, allowMissingColumns=True)).select(
         "request_id", "status", "probability", "predicted", "risk_tier", "top_factors"
     )
 

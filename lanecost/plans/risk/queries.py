@@ -11,8 +11,6 @@ from lanecost.plans.workspaces import fact_columns, open_workspace
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.workspace import RISK_MODEL, Workspace
 
-_ACCEPTED = "status = 'accepted'"
-
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features known at purchase and the problem label of every usable item."""
@@ -105,19 +103,19 @@ def unseen_request_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the accepted requests has moved from the model rows, to tell when to retrain."""
-    return population_stability(_frame_to_reread(spark, data_dir), _requests(spark, data_dir).where(_ACCEPTED))
+    return population_stability(_frame_to_reread(spark, data_dir), _requests(spark, data_dir).where(requests.ACCEPTED))
 
 
 def score_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned shipments scored by the saved model, with a risk tier and the main factors."""
     package = training.load_risk_model(open_workspace(spark, data_dir))
-    return requests.score_requests(_requests_to_explain(spark, data_dir, package), package.score)
+    return requests.score_requests(_requests_to_explain(spark, data_dir), package.score)
 
 
 def risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request's risk, explained by resetting one feature at a time to a baseline."""
     package = training.load_risk_model(open_workspace(spark, data_dir))
-    accepted = _requests_to_explain(spark, data_dir, package).where(_ACCEPTED)
+    accepted = _requests_to_explain(spark, data_dir).where(requests.ACCEPTED)
     return scoring.ranked_factors(scoring.with_factors(accepted, package.score), ["request_id"])
 
 
@@ -144,10 +142,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.validate_requests(Workspace(spark, data_dir).read("score_requests"))
 
 
-def _requests_to_explain(spark: SparkSession, data_dir: str, package: model.RiskModel) -> DataFrame:
-    sent = Workspace(spark, data_dir).read("score_requests")
-    tree_visits = sent.count() * (1 + len(scoring.BASELINES)) * package.trees.getNumTrees
-    return spread(requests.validate_requests(sent), "request_id", work=tree_visits)
+def _requests_to_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_requests(spark, data_dir), "request_id")
 
 
 def _problem_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LevelTable]:

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanecost.session import split_hot_keys
 from lanecost.sources.files import Location
 from lanecost.sources.outputs import Output
 from lanecost.sources.reports import read_corridor_report
@@ -27,6 +28,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: TableReader | None = None):
+        split_hot_keys(spark)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._inputs = inputs or partial(read_input, spark, self.root)

@@ -130,6 +130,10 @@ def test_training_ignores_input_layout_and_earlier_trees_ignore_later_ones(plant
     short = RiskModel.fit(balanced.repartition(5), layout, BoostingSettings(trees=2, max_depth=3))
     assert values(shortened.score(frame), "probability") == values(short.score(frame), "probability")
 
+    bounded = RiskModel.fit(balanced, layout, BoostingSettings(trees=1, max_depth=1, tasks=2, max_rows=500))
+    rows_seen = [fitted.trees.trees[0]._java_obj.rootNode().impurityStats().rawCount() for fitted in (short, bounded)]
+    assert rows_seen == [balanced.count(), approx(500, rel=0.15)]
+
 
 def test_jobs_stop_with_a_message_when_they_cannot_run(spark, planted, tmp_path):
     workspace = Workspace(spark, tmp_path)
