@@ -65,7 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, split_bytes: int = SPL
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows for batch in batches for part in batch.to_pylist() for rows in csv_ranges.parse(part, columns))
 
-    parts = _chain(_survey(small_table(spark, ranges, _RANGE).repartition(tasks)), columns)
+    parts = _chain(_probe(small_table(spark, ranges, _RANGE).repartition(tasks)), columns)
     parts = small_table(spark, parts, f"{_RANGE}, header array<string>, header_bytes long, starts_inside boolean")
     as_text = StructType([StructField(name, StringType()) for name in columns])
     return parts.repartition(tasks).mapInArrow(parse, as_text).selectExpr(*map(_typed, fields))
@@ -76,22 +76,22 @@ def _ranges(file: str, size: int, split_bytes: int) -> list[tuple[int, int | Non
     return list(zip(starts, [*starts[1:], None]))
 
 
-def _survey(ranges: DataFrame) -> list[Row]:
+def _probe(ranges: DataFrame) -> list[Row]:
     """One short row for each range, in the order of the files."""
-    found = StructType.fromDDL(csv_ranges.SURVEY_COLUMNS)
+    found = StructType.fromDDL(csv_ranges.PROBE_COLUMNS)
     arrow_type = to_arrow_type(found)
 
     @F.arrow_udf(found)
-    def survey(parts: pa.Array) -> pa.Array:
-        return pa.array([csv_ranges.survey(**part) for part in parts.to_pylist()], arrow_type)
+    def probe(parts: pa.Array) -> pa.Array:
+        return pa.array([csv_ranges.probe(**part) for part in parts.to_pylist()], arrow_type)
 
-    surveyed = ranges.withColumn("found", survey(F.struct("*"))).select(*ranges.columns, "found.*")
-    return sorted(surveyed.collect(), key=attrgetter("path", "start"))
+    probed = ranges.withColumn("found", probe(F.struct("*"))).select(*ranges.columns, "found.*")
+    return sorted(probed.collect(), key=attrgetter("path", "start"))
 
 
-def _chain(surveyed: list[Row], columns: list[str]) -> Iterator[tuple]:
+def _chain(probed: list[Row], columns: list[str]) -> Iterator[tuple]:
     """Give each range its file's header, and tell it whether it starts inside quotes."""
-    for file, group in groupby(surveyed, attrgetter("path")):
+    for file, group in groupby(probed, attrgetter("path")):
         ranges, inside = list(group), False
         header, header_bytes = ranges[0].header, ranges[0].header_bytes
         if not header:

@@ -1,7 +1,7 @@
 """The steps of the CSV reader that run inside a task, on one range of a file's bytes.
 
 A range owns the records that start in it. Its first line starts either a record or somewhere inside
-quotes, and which of the two depends on all ranges before it. So each range is first surveyed for
+quotes, and which of the two depends on all ranges before it. So each range is first probed for
 how it would end in both cases, and those answers are chained before any range is parsed.
 """
 
@@ -20,7 +20,7 @@ import pyarrow.csv as arrow_csv
 
 from lanecost.sources.task_files import file_system_of
 
-SURVEY_COLUMNS = "header array<string>, header_bytes long, if_outside boolean, if_inside boolean"
+PROBE_COLUMNS = "header array<string>, header_bytes long, if_outside boolean, if_inside boolean"
 COMPRESSED = (".gz", ".bz2", ".zst")
 
 _CHUNK_BYTES = 4 << 20
@@ -34,8 +34,8 @@ _FROM_INSIDE = re.compile(_TO_CLOSING_QUOTE + _FROM_OUTSIDE.pattern)
 _ZERO_STAND_IN = b"\xff"
 
 
-def survey(path: str, start: int, end: int | None) -> dict:
-    """``SURVEY_COLUMNS``: the header of a first range, and for all but a last one whether it ends inside quotes."""
+def probe(path: str, start: int, end: int | None) -> dict:
+    """``PROBE_COLUMNS``: the header of a first range, and for all but a last one whether it ends inside quotes."""
     with _opened(path) as file:
         found = _read_header(file) if start == 0 else {}
         if end is None:
@@ -46,7 +46,7 @@ def survey(path: str, start: int, end: int | None) -> dict:
 
 
 def parse(part: dict, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """The named columns of a surveyed range's records, as text with null for an empty field."""
+    """The named columns of a probed range's records, as text with null for an empty field."""
     with _opened(part["path"]) as file:
         if part["start"]:
             _seek_line(file, part["start"])

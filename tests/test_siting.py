@@ -133,8 +133,8 @@ def test_the_recommended_network_is_the_best_of_all_and_stocks_what_pays(spark):
     networks = network_savings(study, facts(spark, *rows))
     best = max(plans, key=plans.get)
     expected = [(size, net, size == best, net > 0) for size, (net, _) in plans.items() for _ in range(size)]
-    verdicts = networks.select("warehouse_count", "network_net_monthly", "is_recommended", "beats_threshold")
-    assert_same_rows(verdicts.collect(), expected)
+    outcomes = networks.select("warehouse_count", "network_net_monthly", "is_recommended", "beats_threshold")
+    assert_same_rows(outcomes.collect(), expected)
     assert 0 < len(plans[best][1]) < 4 * best
     assert_same_rows(stock_plan(study).collect(), plans[best][1])
 
