@@ -44,11 +44,11 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        self._last_seen = 0
 
     def publish(self, write: Callable[[str], None], **notes: Any) -> Version:
         """Have ``write`` fill a new folder, then make that folder the current version."""
-        last = max((int(name[1:]) for name in self.version_names()), default=0)
-        name = version_name(last + 1)
+        name = version_name(self._last_started() + 1)
         path = f"{self.folder.path}/{name}"
         write(path)
         (self.folder / f"{name}/{_MARKER}").write_json(notes)
@@ -69,7 +69,8 @@ class Output:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(filter(None, map(self.version, reversed(self.version_names()))), None)
+        newest_first = map(version_name, range(self._last_started(), 0, -1))
+        return next(filter(None, map(self.version, newest_first)), None)
 
     def current(self) -> Version:
         """The newest finished version; stops with a message if there is none."""
@@ -78,3 +79,12 @@ class Output:
             parent, _, name = self.folder.path.rpartition("/")
             raise MissingInputError(f"'{name}' is missing from {parent}. Run the job that stores it first.")
         return version
+
+    def _last_started(self) -> int:
+        """The folder is listed once. From then on only the next name is asked for, however many versions pile up."""
+        if not self._last_seen:
+            self._last_seen = max((int(name[1:]) for name in self.version_names()), default=0)
+        else:
+            while (self.folder / version_name(self._last_seen + 1)).exists():
+                self._last_seen += 1
+        return self._last_seen

@@ -50,8 +50,8 @@ def append_to(workspace: Workspace, name: str, rows: DataFrame, feed: Feed) -> S
 
 def upsert_into(workspace: Workspace, name: str, rows: DataFrame, key: Sequence[str], feed: Feed) -> StreamingQuery:
     """Upsert the groups that each batch changed. A replayed batch writes the same rows again."""
-    writer = rows.writeStream.outputMode("update")
-    return _start(workspace, name, writer.foreachBatch(lambda batch, _: workspace.table(name).upsert(batch, key)), feed)
+    table, writer = workspace.table(name), rows.writeStream.outputMode("update")
+    return _start(workspace, name, writer.foreachBatch(lambda batch, _: table.upsert(batch, key)), feed)
 
 
 def for_each_batch(

@@ -40,14 +40,15 @@ def stream_facts(workspace: Workspace, feed: Feed, lookups: ItemLookups | None =
 
 def stream_corridors(workspace: Workspace, feed: Feed, lookups: ItemLookups | None = None) -> StreamingQuery:
     """Replace ``live_corridors`` after each batch with the figures of all items seen so far."""
-    lookups, totals = lookups or prepare_lookups(workspace), workspace.table(_LIVE_TOTALS)
+    lookups = lookups or prepare_lookups(workspace)
+    totals, corridors = workspace.table(_LIVE_TOTALS), workspace.table(LIVE_CORRIDORS)
 
     def add(items: DataFrame, batch: int) -> None:
         if not _holds(totals, batch):
             entries = corridor_contributions(costed_items(attach_lookups(items, lookups)))
             entries = entries.unionByName(totals.read()) if totals.latest() else entries
             totals.replace(corridor_totals(entries), batch=batch)
-        workspace.table(LIVE_CORRIDORS).replace(corridor_means(totals.read()))
+        corridors.replace(corridor_means(totals.read()))
 
     return for_each_batch(workspace, LIVE_CORRIDORS, feed.read(workspace.spark, "order_items"), add, feed)
 

@@ -7,12 +7,15 @@ such as ``-- uses: processed_orders``.
 import re
 from pathlib import Path
 
+import lanecost
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def definition_files(*more_folders: Path) -> dict[str, Path]:
-    """The file of every definition by name, from this package and any further folders."""
-    return {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql")}
+    """The file of every definition by name, from the library and any further folders."""
+    folders = Path(lanecost.__file__).parent, *more_folders
+    return {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
 
 
 def sql_definition(name: str, *more_folders: Path) -> str:

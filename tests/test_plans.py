@@ -7,13 +7,13 @@ import pytest
 from lanecost.operators.cleaning import ORDER_TIMES
 from lanecost.operators.master import attach_lookups, master_table
 from lanecost.plans.catalog import all_queries
-from lanecost.plans.definitions import sql_definition
 from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.scratch import materialize
 from lanecost.sources.workspace import FACTS, Workspace
 from lanecost.streaming import items
 from lanecost.streaming.feeds import Feed
 from tests.compare import assert_matches_sql
+from tests.definitions import sql_definition
 
 # These are plain DataFrame plans over the inputs or the stored facts, so one plan shows all their work.
 SINGLE_PLAN_QUERIES = """

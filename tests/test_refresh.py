@@ -12,13 +12,13 @@ from lanecost.jobs import load, training
 from lanecost.jobs.refresh import full_refresh
 from lanecost.operators.risk.model import BoostingSettings
 from lanecost.plans.catalog import all_queries
-from lanecost.plans.definitions import sql_definition
 from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.schemas import EXPORT_SCHEMAS, FACT_INPUTS
 from lanecost.sources.tables import input_path
 from lanecost.sources.workspace import Workspace
 from tests.builders import write_csv_export
 from tests.compare import assert_matches_sql, assert_same_rows, connect
+from tests.definitions import sql_definition
 
 SMALL = BoostingSettings(trees=2, max_depth=2)
 

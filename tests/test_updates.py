@@ -4,12 +4,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanecost.jobs import backfill, incremental
 from lanecost.jobs.costing import store_facts
 from lanecost.operators.corridors import corridor_summary, worst_corridors
-from lanecost.operators.updates import halves_by_arrival
-from lanecost.plans.definitions import sql_definition
 from lanecost.plans.updates import queries
 from lanecost.plans.workspaces import open_workspace, trial_workspace
 from lanecost.sources.monthly_table import MonthlyTable
@@ -18,6 +17,7 @@ from lanecost.sources.tables import small_table
 from lanecost.sources.workspace import FACTS, Workspace
 from tests.builders import facts, table
 from tests.compare import assert_same_rows, connect
+from tests.definitions import sql_definition
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,9 @@ def updated(spark, odd_dir):
 
     workspace = Workspace(spark, exported.root, read_input)
     incremental.refresh_corridors(workspace)
-    earlier, later = halves_by_arrival(workspace.read("order_updates"))
+    updates = workspace.read("order_updates")
+    midway = updates.selectExpr("min(received_at) + (max(received_at) - min(received_at)) / 2").scalar()
+    earlier, later = updates.where(F.col("received_at") <= midway), updates.where(F.col("received_at") > midway)
     incremental.merge_orders(workspace, later)
     incremental.refresh_facts(workspace, later)
     incremental.apply_updates(workspace, earlier)
