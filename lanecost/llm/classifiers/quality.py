@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lanecost.llm.classifiers.training import Examples, SampleBounds, descend, fit_on_sample, hashed, sigmoid
 from lanecost.llm.columns import pack, unpack, utf8
-from lanecost.llm.execution import use_small_batches
+from lanecost.llm.execution import batch_udf, use_small_batches
 from lanecost.llm.words import split_words
 
 _SLOTS = 1 << 16
@@ -69,7 +69,7 @@ def grade_documents(
     use_small_batches(documents.sparkSession)
     weights = documents.sparkSession.sparkContext.broadcast(model.weights)
 
-    @F.arrow_udf("double")
+    @batch_udf("double")
     def merit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(TextFeatures(texts).merits(weights.value)) for texts in batches)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lanecost.llm.classifiers.training import Examples, SampleBounds, descend, fit_on_sample, hashed, sigmoid
 from lanecost.llm.columns import pack, unpack, utf8
-from lanecost.llm.execution import use_small_batches
+from lanecost.llm.execution import batch_udf, use_small_batches
 from lanecost.llm.words import WHITE_SPACE, is_any_of, split_words
 
 _SLOTS = 1 << 20
@@ -143,7 +143,7 @@ def _judged(documents: DataFrame, model: ToxicityModel, text_column: str, thresh
     use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @F.arrow_udf("score double, offending array<struct<start: int, end: int, score: double>>")
+    @batch_udf("score double, offending array<struct<start: int, end: int, score: double>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (judge_texts(texts, ToxicityModel(*shared.value), threshold) for texts in batches)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecost.llm.columns import utf8
-from lanecost.llm.execution import use_small_batches
+from lanecost.llm.execution import map_batches, use_small_batches
 from lanecost.llm.words import hash_all
 
 _DOCUMENTS_PER_STEP = 500
@@ -56,7 +56,7 @@ def fit_on_sample(
         yield pa.record_batch({"parameter": fit(_steps(batches, bounds))})
 
     ordered = sample.repartition(1).sortWithinPartitions(*order, "text")
-    parameters = ordered.mapInArrow(run, "parameter double").toArrow()["parameter"].to_numpy()
+    parameters = map_batches(ordered, run, "parameter double").toArrow()["parameter"].to_numpy()
     return parameters if len(parameters) else fit([])
 
 

@@ -1,5 +1,8 @@
 """Keeping the memory and the disk space of corpus jobs within bounds."""
 
+import ctypes
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import Self
 
 import numpy as np
@@ -25,6 +28,32 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "2m")
 
 
+def batch_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Make a column function of one that turns all Arrow arrays of a task into as many arrays of results."""
+
+    def define(process: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable[..., Column]:
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _then_release_memory(process(batches))
+
+        run.__name__ = process.__name__
+        return F.arrow_udf(run, return_type)
+
+    return define
+
+
+def map_batches(rows: DataFrame, process: Callable[[Iterator], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """``mapInArrow`` for a step that needs much memory while it runs."""
+    return rows.mapInArrow(lambda batches: _then_release_memory(process(batches)), columns)
+
+
+def _then_release_memory(results: Iterator) -> Iterator:
+    """Spark keeps idle Python workers, and their allocators would each hold on to the peak of their last tasks."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def may_be_among(keys: DataFrame, *columns: str) -> Column:
     """A test that every row with one of these stored keys passes, and few others, to thin rows out before a join.
 

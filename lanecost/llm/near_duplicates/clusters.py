@@ -8,12 +8,14 @@ A text that is null or has no words is linked with nothing, and so is a row with
 share an id are one document with several texts. An empty table gives an empty result.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecost.llm.columns import pack, packed, unpack, utf8
-from lanecost.llm.execution import WorkTables, may_be_among, use_small_batches
+from lanecost.llm.execution import WorkTables, batch_udf, may_be_among, use_small_batches
 from lanecost.llm.near_duplicates import verification
 from lanecost.llm.near_duplicates.components import connected_components
 from lanecost.llm.near_duplicates.overlaps import overlap_groups
@@ -38,9 +40,9 @@ def near_duplicate_clusters(
     use_small_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), utf8(text_column).alias("text"))
 
-    @F.arrow_udf(SKETCH_COLUMNS)
-    def sketch(batch: pa.Array) -> pa.Array:
-        return sketch_texts(batch, similarity)
+    @batch_udf(SKETCH_COLUMNS)
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (sketch_texts(batch, similarity) for batch in batches)
 
     with WorkTables(documents.sparkSession, "near-duplicates") as work:
         sketches = work.store(texts.select("doc_id", sketch("text").alias("set")).select("doc_id", "set.*"), "sketches")

@@ -3,12 +3,14 @@
 Sketches cannot tell such documents from near copies when they fall only a little short of the threshold.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanecost.llm.execution import WorkTables
+from lanecost.llm.execution import WorkTables, batch_udf
 from lanecost.llm.near_duplicates.sketches import Shingles, Similarity
 from lanecost.llm.words import list_array
 
@@ -33,9 +35,9 @@ def drop_unlinkable(members: DataFrame, similarity: Similarity, work: WorkTables
 def _shingle_counts(texts: DataFrame, similarity: Similarity, work: WorkTables) -> DataFrame:
     """For each text, the ``size`` of its set and how many of those shingles are ``shared`` with any other."""
 
-    @F.arrow_udf("array<long>")
-    def shingles(batch: pa.Array) -> pa.Array:
-        return list_array(Shingles(batch, similarity.shingle_words).hashed_sets(), np.int64)
+    @batch_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (list_array(Shingles(batch, similarity.shingle_words).hashed_sets(), np.int64) for batch in batches)
 
     sets = work.store(texts.select(*_TEXT, shingles("text").alias("shingles")), "shingle-sets")
     holders = sets.select(*_TEXT, F.explode("shingles").alias("shingle")).groupBy("shingle")

@@ -3,12 +3,14 @@
 A task returns only as many links as it takes to connect its near copies, never all their pairs.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanecost.llm.execution import WorkTables
+from lanecost.llm.execution import WorkTables, batch_udf
 from lanecost.llm.near_duplicates.components import LINK_COLUMNS
 from lanecost.llm.near_duplicates.pruning import drop_unlinkable
 from lanecost.llm.near_duplicates.sketches import Similarity, connect_block
@@ -83,9 +85,9 @@ def _layout(members: DataFrame, block_bytes: int, work: WorkTables) -> DataFrame
 def _compare_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile compares block ``row`` of a group with block ``column``, or with itself if they are the same."""
 
-    @F.arrow_udf(f"array<struct<{LINK_COLUMNS}>>")
-    def compare(tiles: pa.Array) -> pa.Array:
-        return pa.array([_tile_links(tile.values, similarity) for tile in tiles], _LINKS)
+    @batch_udf(f"array<struct<{LINK_COLUMNS}>>")
+    def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array([_tile_links(tile.values, similarity) for tile in tiles], _LINKS) for tiles in batches)
 
     spark = placed.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -12,7 +12,7 @@ from lanecost.llm.mixing.mix import MixSettings, mix_report
 from lanecost.llm.near_duplicates.clusters import near_duplicate_clusters
 from lanecost.llm.repeats.removal import find_repeats
 from lanecost.llm.tables import on_all_cores, read_table
-from lanecost.llm.tokenization.pieces import decode_pieces, encode_pieces, model_path
+from lanecost.llm.tokenization.pieces import encode_pieces, model_path
 from lanecost.llm.vectors.approximate import build_index, nearest_neighbours
 from lanecost.llm.vectors.exact import quantized, top_matches
 from lanecost.llm.warc.reader import read_archives
@@ -30,8 +30,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(documents: DataFrame) -> DataFrame:
     """Encode the texts, decode them again, and add the figures by which two runs can be compared."""
-    model = model_path(TOKENIZER)
-    return decode_pieces(encode_pieces(documents, model), model).withColumns(
+    return encode_pieces(documents, model_path(TOKENIZER), round_trip=True).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),

@@ -29,15 +29,17 @@ class _Bucket:
     """
 
     def __init__(self, places: np.ndarray, contents: bytearray, window: int, boundaries: list[bytes]):
-        margin = bytes(window + KEY_BYTES)
-        data = np.frombuffer(b"".join([margin, contents, *(key[:window] for key in boundaries), margin]), np.uint8)
+        margin = contents[:0] = bytes(window + KEY_BYTES)
+        first_boundary = len(contents)
+        contents += b"".join(key[:window] for key in boundaries) + margin
+        data = np.frombuffer(contents, np.uint8)
         suffixes = len(margin) + places["size"].cumsum(dtype=np.int64) - places["size"] + places["anchor"]
         order, shared = suffix_array(data, suffixes, window)
         suffixes, places = suffixes[order], places[order]
 
         with_boundary = np.zeros(len(order), np.int64)
         for number in range(len(boundaries)):
-            boundary = np.full(len(order), len(margin) + len(contents) + number * window)
+            boundary = np.full(len(order), first_boundary + number * window)
             near = common_prefixes(data, suffixes, boundary, ANCHOR_BYTES) == ANCHOR_BYTES
             shared_with_it = common_prefixes(data, suffixes[near], boundary[near], window)
             with_boundary[near] = np.maximum(with_boundary[near], shared_with_it)

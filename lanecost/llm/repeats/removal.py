@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecost.llm.columns import PACKED, pack, packed, unpack, utf8
-from lanecost.llm.execution import WorkTables, use_small_batches
+from lanecost.llm.execution import WorkTables, map_batches, use_small_batches
 from lanecost.llm.repeats.buckets import FINDING_COLUMNS, search_buckets
 from lanecost.llm.repeats.segments import ANCHOR_BYTES, PARCEL_COLUMNS, pack_parcels, sample_keys
 from lanecost.sources.scratch import materialize
@@ -77,9 +77,9 @@ def _with_repeats(documents: DataFrame, window: int, id_column: str, text_column
 
     with WorkTables(spark, "repeats") as work:
         splitters = spark.sparkContext.broadcast(_choose_splitters(texts, window, bucket_bytes, work))
-        parcels = texts.mapInArrow(lambda rows: pack_parcels(rows, window, splitters.value), PARCEL_COLUMNS)
+        parcels = map_batches(texts, lambda rows: pack_parcels(rows, window, splitters.value), PARCEL_COLUMNS)
         buckets = parcels.repartitionById(len(splitters.value) + 1, "bucket")
-        findings = buckets.mapInArrow(lambda rows: search_buckets(rows, window, splitters.value), FINDING_COLUMNS)
+        findings = map_batches(buckets, lambda rows: search_buckets(rows, window, splitters.value), FINDING_COLUMNS)
         repeats = materialize(_maximal_runs(_across_boundaries(work.store(findings, "findings"))), "repeats")
     joined = pack(documents, *key).join(repeats, _ROW, "left")
     return joined.select(PACKED, utf8(packed(text_column)).alias("bytes"), F.nvl("repeats", F.array()).alias("repeats"))

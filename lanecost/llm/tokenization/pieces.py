@@ -12,12 +12,12 @@ from sentencepiece import SentencePieceProcessor
 
 from lanecost.errors import ConfigurationError
 from lanecost.llm.columns import pack, unpack, utf8
-from lanecost.llm.execution import use_small_batches
+from lanecost.llm.execution import batch_udf, use_small_batches
 from lanecost.llm.tokenization.model_file import NormalizationRules, normalization_rules, without_normalization
 from lanecost.llm.tokenization.normalizer import Normalizer
 from lanecost.llm.words import list_array
 
-_RESULTS = ("ids", "starts", "ends")
+_ARRAYS = dict.fromkeys(("ids", "starts", "ends"), "array<int>")
 
 
 def model_path(name: str) -> str:
@@ -28,7 +28,13 @@ def model_path(name: str) -> str:
 
 
 def encode_pieces(
-    rows: DataFrame, model_file: str, *, text_column: str = "text", add_begin: bool = False, add_end: bool = True
+    rows: DataFrame,
+    model_file: str,
+    *,
+    text_column: str = "text",
+    add_begin: bool = False,
+    add_end: bool = True,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add the arrays ``ids``, ``starts`` and ``ends``, replacing any columns of those names.
 
@@ -36,20 +42,24 @@ def encode_pieces(
     normalisation changed them. Where one character gives several pieces, the last has its span and
     the others are empty; so are the spans of the begin and end ids. Texts are encoded whole, each
     row on its own, and a null text is empty. ``model_file`` is read on the submitting machine.
+    A ``round_trip`` adds ``decoded`` as ``decode_pieces`` does, without sending the ids to a second worker.
     """
     spark, model = rows.sparkSession, Path(model_file).read_bytes()
     use_small_batches(spark)
     shared, rules = spark.sparkContext.broadcast(model), normalization_rules(model)
+    results = _ARRAYS | ({"decoded": "string"} if round_trip else {})
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in _RESULTS))
+    @batch_udf(", ".join(f"{name} {kind}" for name, kind in results.items()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = SpanEncoder(shared.value, rules, add_begin, add_end)
+        decoder = SentencePieceProcessor(model_proto=shared.value) if round_trip else None
         for texts in batches:
-            columns = zip(*map(encoder.encode, texts.to_pylist()))
-            yield pa.StructArray.from_arrays([list_array(column, np.int32) for column in columns], _RESULTS)
+            arrays = [list_array(column, np.int32) for column in zip(*map(encoder.encode, texts.to_pylist()))]
+            decoded = [_decode_all(decoder, arrays[0])] if round_trip else []
+            yield pa.StructArray.from_arrays([*arrays, *decoded], list(results))
 
     encoded = pack(rows, encode(utf8(text_column)).alias("pieces"))
-    return unpack(encoded, **{name: F.col("pieces")[name] for name in _RESULTS})
+    return unpack(encoded, **{name: F.col("pieces")[name] for name in results})
 
 
 def decode_pieces(rows: DataFrame, model_file: str, *, ids_column: str = "ids") -> DataFrame:
@@ -60,11 +70,10 @@ def decode_pieces(rows: DataFrame, model_file: str, *, ids_column: str = "ids")
     use_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
-    @F.arrow_udf("string")
+    @batch_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=shared.value)
-        for lists in batches:
-            yield pa.array([_decode(processor, ids.values) for ids in lists], pa.string())
+        return (_decode_all(processor, lists) for lists in batches)
 
     return rows.withColumn("decoded", decode(F.col(ids_column).cast("array<int>")))
 
@@ -92,6 +101,10 @@ class SpanEncoder:
         return ids, origins[ends - widths], origins[ends]
 
 
+def _decode_all(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    return pa.array([_decode(processor, ids.values) for ids in lists], pa.string())
+
+
 def _decode(processor: SentencePieceProcessor, ids: pa.Array | None) -> str | None:
     if ids is None or ids.null_count:
         return None
