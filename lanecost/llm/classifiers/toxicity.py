@@ -26,7 +26,7 @@ _SENTENCE_ENDS = b".!?\n"
 _OTHER_PUNCTUATION = "«»‹›“”„‘’‚¿¡…–—。、"
 _STEM_LENGTHS = (4, 5, 7)
 _START_BIAS = -7.0
-_SPARSITY = 0.3
+_SPARSITY = 1.0
 
 
 class ToxicityModel(NamedTuple):
@@ -58,16 +58,16 @@ def score_toxicity(
     reaches it only in sum, with their ``start`` and ``end`` in UTF-8 bytes and their ``score``. Every
     row is scored alone and on its whole text. A text that is null or has no words scores 0.
     """
-    judged = _judged(documents, model, text_column, threshold)
-    score = F.col("verdict.score")
-    return unpack(judged, score=score, predicted=(score >= threshold).cast("int"), offending=F.col("verdict.offending"))
+    assessed = _assessed(documents, model, text_column, threshold)
+    score, offending = F.col("assessment.score"), F.col("assessment.offending")
+    return unpack(assessed, score=score, predicted=(score >= threshold).cast("int"), offending=offending)
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = 0.5
 ) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
-    return unpack(_judged(documents, model, text_column, threshold).where(F.col("verdict.score") < threshold))
+    return unpack(_assessed(documents, model, text_column, threshold).where(F.col("assessment.score") < threshold))
 
 
 class _Sentences:
@@ -98,18 +98,22 @@ class _Sentences:
 
 
 def fit_noisy_or(examples: list[Examples]) -> np.ndarray:
-    """The weights, then the bias, that maximise the likelihood of the document labels less an L1 penalty."""
+    """The weights, then the bias, that maximise the likelihood of the document labels less an L1 penalty.
+
+    One insult is enough to explain a document, so the others in it would get no credit. Features
+    therefore start from their own association with the label, and a clear one lowers their penalty.
+    """
     steps = [(_Sentences(texts), labels) for texts, labels in examples]
-    # Only the features of toxic documents can gain weight.
-    suspects = np.zeros(_SLOTS, bool)
-    for sentences, labels in steps:
-        suspects[sentences.features[sentences.codes[(labels[sentences.rows] > 0).repeat(sentences.lengths)]]] = True
+    in_harmless, in_toxic = _document_counts(steps)
+    suspects = in_toxic > 0
     if not suspects.any():
         return np.append(np.zeros(_SLOTS), -np.inf)
     # The suspects are numbered from one. All other features share the number zero, whose weight stays zero.
     numbers, size = (suspects.cumsum() * suspects).astype(np.int32), int(suspects.sum()) + 1
     for sentences, _ in steps:
         sentences.features = numbers[sentences.features]
+    association = _least_log_ratio(in_toxic, in_harmless)[suspects]
+    penalty = _SPARSITY * np.exp(-2 * association)
 
     def gradient(parameters: np.ndarray, step: int) -> np.ndarray:
         sentences, labels = steps[step % len(steps)]
@@ -118,14 +122,33 @@ def fit_noisy_or(examples: list[Examples]) -> np.ndarray:
         by_sentence = by_hazard[sentences.rows] * sigmoid(log_odds)
         by_word = np.bincount(sentences.codes, by_sentence.repeat(sentences.lengths), len(sentences.features))
         by_weight = np.bincount(sentences.features.ravel(), by_word.repeat(sentences.features.shape[1]), size)
-        return np.concatenate([[0], by_weight[1:] + _SPARSITY / len(steps), [by_sentence.sum()]])
+        return np.concatenate([[0], by_weight[1:] + penalty, [by_sentence.sum()]])
 
-    start, lowest = np.append(np.zeros(size), _START_BIAS), np.append(np.zeros(size), -np.inf)
-    fitted = descend(gradient, start, lowest)
+    start = np.concatenate([[0], association, [_START_BIAS]])
+    fitted = descend(gradient, start, lowest=np.append(np.zeros(size), -np.inf))
     return np.append(fitted[numbers], fitted[-1])
 
 
-def judge_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
+def _document_counts(steps: list[tuple[_Sentences, np.ndarray]]) -> np.ndarray:
+    """By label, how many documents hold each feature."""
+    counts = np.zeros((2, _SLOTS), np.int32)
+    for sentences, labels in steps:
+        rows = sentences.rows.repeat(sentences.lengths)
+        for features in sentences.features.T:
+            cells = np.sort(rows * _SLOTS + features[sentences.codes])
+            row, slot = np.divmod(cells[np.diff(cells, prepend=-1) > 0], _SLOTS)
+            np.add.at(counts, (labels[row], slot), 1)
+    return counts
+
+
+def _least_log_ratio(in_toxic: np.ndarray, in_harmless: np.ndarray) -> np.ndarray:
+    """The log of how much more common each feature is in toxic documents, less two standard errors; zero at least."""
+    toxic, harmless = in_toxic + 0.5, in_harmless + 0.5
+    log_ratio = np.log(toxic / harmless * (in_harmless.sum() + 1) / (in_toxic.sum() + 1))
+    return np.maximum(0, log_ratio - 2 * np.sqrt(1 / toxic + 1 / harmless))
+
+
+def assess_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     """The ``score`` and the ``offending`` sentences of each text in a batch."""
     sentences = _Sentences(texts)
     log_odds = sentences.log_odds(*model)
@@ -139,12 +162,12 @@ def judge_texts(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.A
     return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])
 
 
-def _judged(documents: DataFrame, model: ToxicityModel, text_column: str, threshold: float) -> DataFrame:
+def _assessed(documents: DataFrame, model: ToxicityModel, text_column: str, threshold: float) -> DataFrame:
     use_small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     @batch_udf("score double, offending array<struct<start: int, end: int, score: double>>")
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (judge_texts(texts, ToxicityModel(*shared.value), threshold) for texts in batches)
+    def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (assess_texts(texts, ToxicityModel(*shared.value), threshold) for texts in batches)
 
-    return pack(documents, judge(utf8(text_column)).alias("verdict"))
+    return pack(documents, assess(utf8(text_column)).alias("assessment"))

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,15 +83,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _steps(batches: Iterator[pa.RecordBatch], bounds: SampleBounds) -> list[Examples]:
-    taken, rows, size = [], 0, 0
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        fitting = min(int((size + sizes.cumsum() - sizes < bounds.text_bytes).sum()), bounds.documents - rows)
-        if fitting:
-            taken.append(batch[:fitting])
-        rows, size = rows + fitting, size + int(sizes.sum())
-    if not taken:
-        return []
-    sample = pa.Table.from_batches(taken)
-    parts = (sample.take(part) for part in np.array_split(np.arange(rows), -(-rows // _DOCUMENTS_PER_STEP)))
-    return [Examples(part["text"].combine_chunks(), part["label"].to_numpy()) for part in parts]
+    """Each text counts once, so that a much-copied one cannot lend its label to all of its words."""
+    labels, size = {}, 0
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["text"] not in labels and size < bounds.text_bytes and len(labels) < bounds.documents:
+            labels[row["text"]] = row["label"]
+            size += len(row["text"])
+    texts, steps = list(labels), -(-len(labels) // _DOCUMENTS_PER_STEP)
+    parts = (texts[step::steps] for step in range(steps))
+    return [Examples(pa.array(part, pa.binary()), np.array([labels[text] for text in part])) for part in parts]

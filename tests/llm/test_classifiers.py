@@ -42,7 +42,7 @@ def test_document_labels_locate_the_offending_sentence(spark):
     long = ". ".join(prose(number, 10) for number in range(3000))
     fresh = [(1, paragraph(901, True)), (1, f"{long}.\n{INSULT}!")]
     fresh += [(0, paragraph(902, False)), (0, None), (0, ""), (0, "")]
-    table = documents(spark, fresh).withColumns({"score": F.lit("old"), "verdict": F.lit(1)})
+    table = documents(spark, fresh).withColumns({"score": F.lit("old"), "assessment": F.lit(1)})
     for row in score_toxicity(table, model).collect():
         assert row.predicted == row.doc_id and 0 <= row.score <= 1 and (row.text or row.score == 0)
         assert [row.text.encode()[span.start : span.end].decode() for span in row.offending] == [INSULT] * row.doc_id
@@ -73,10 +73,10 @@ def test_no_examples_give_neutral_models(spark):
     assert grade_documents(one, quality, 1).first().expected_grade == approx(1)
 
 
-def test_the_sample_keeps_within_both_bounds(spark):
-    table = documents(spark, [(number, "x" * 100) for number in range(50)])
+def test_the_sample_keeps_within_both_bounds_and_has_no_copies(spark):
+    table = documents(spark, [(number, f"{number % 30:100}") for number in range(50)])
     labels = spark.range(500).selectExpr("id AS doc_id", "1 AS label")
-    for bounds, expected in ((SampleBounds(20, 10**6), 20), (SampleBounds(20, 700), 7)):
+    for bounds, expected in ((SampleBounds(1, 10**6), 1), (SampleBounds(20, 700), 7), (SampleBounds(), 30)):
         seen = fit_on_sample(table, labels, lambda steps: np.array([float(len(step.labels)) for step in steps]), bounds)
         assert seen.sum() == expected
 
