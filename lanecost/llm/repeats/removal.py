@@ -18,6 +18,7 @@ from lanecost.llm.columns import PACKED, pack, packed, unpack, utf8
 from lanecost.llm.execution import WorkTables, map_batches, use_small_batches
 from lanecost.llm.repeats.buckets import FINDING_COLUMNS, search_buckets
 from lanecost.llm.repeats.segments import ANCHOR_BYTES, PARCEL_COLUMNS, pack_parcels, sample_keys
+from lanecost.operators.ordering import with_position
 from lanecost.sources.scratch import materialize
 
 BUCKET_BYTES = 24 << 20
@@ -119,9 +120,8 @@ def _choose_splitters(texts: DataFrame, window: int, bucket_bytes: int, work: Wo
     sampler = partial(sample_keys, window=window, rate=wanted / (row_rate * segments))
     sample = work.store(chosen.mapInArrow(sampler, "key binary"), "sample")
     step = sample.count() // buckets + 1
-    # Each sorted partition numbers its rows from zero in the lower 33 bits of the id.
-    numbered = sample.orderBy("key").withColumn("number", F.monotonically_increasing_id() % 2**33)
-    return sorted({bytes(row.key) for row in numbered.where(F.col("number") % step == step - 1).collect()})
+    evenly_spaced = with_position(sample, "number", "key").where(F.col("number") % step == 0)
+    return sorted({bytes(row.key) for row in evenly_spaced.collect()})
 
 
 def _across_boundaries(findings: DataFrame) -> DataFrame:
