@@ -32,7 +32,7 @@ class BoostingSettings:
     max_depth: int = 5
     learning_rate: float = 0.1
     seed: int = DEFAULT_SEED
-    tasks: int = 4
+    tasks: int = 8
     max_rows: int = 2_000_000
 
 

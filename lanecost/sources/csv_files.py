@@ -1,6 +1,6 @@
 """Headed UTF-8 CSV files as RFC 4180 describes them, read and written without altering any text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
 
@@ -59,16 +59,20 @@ def read_csv(spark: SparkSession, path: str, schema: str, split_bytes: int = SPL
     fields, sizes = StructType.fromDDL(schema), location.data_files()
     columns = fields.names
     ranges = [(file, *bounds) for file, size in sizes.items() for bounds in _ranges(file, size, split_bytes)]
-    by_size = max(sum(sizes.values()) // SPLIT_BYTES, spark.sparkContext.defaultParallelism)
-    tasks = max(1, min(len(ranges), by_size))
+    tasks = sum(sizes.values()) // SPLIT_BYTES
+
+    def dealt_out(rows: Iterable[tuple], layout: str) -> DataFrame:
+        """Spark gives each core a share of such a table by itself; large inputs need more tasks than that."""
+        table = small_table(spark, rows, layout)
+        return table.repartition(tasks) if tasks > spark.sparkContext.defaultParallelism else table
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (rows for batch in batches for part in batch.to_pylist() for rows in csv_ranges.parse(part, columns))
 
-    parts = _chain(_probe(small_table(spark, ranges, _RANGE).repartition(tasks)), columns)
-    parts = small_table(spark, parts, f"{_RANGE}, header array<string>, header_bytes long, starts_inside boolean")
+    parts = _chain(_probe(dealt_out(ranges, _RANGE)), columns)
+    parts = dealt_out(parts, f"{_RANGE}, header array<string>, header_bytes long, starts_inside boolean")
     as_text = StructType([StructField(name, StringType()) for name in columns])
-    return parts.repartition(tasks).mapInArrow(parse, as_text).selectExpr(*map(_typed, fields))
+    return parts.mapInArrow(parse, as_text).selectExpr(*map(_typed, fields))
 
 
 def _ranges(file: str, size: int, split_bytes: int) -> list[tuple[int, int | None]]:

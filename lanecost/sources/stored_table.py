@@ -12,6 +12,7 @@ from lanecost.sources.outputs import Output, Version, version_name
 
 # This many batches of changes, each standing for equally many upserts, are folded into one.
 BATCHES_PER_FOLD = 4
+_LAYOUT_NOTES = ("schema", "key", "base", "earlier_changes", "upserts")
 
 
 class StoredTable(Output):
@@ -73,7 +74,9 @@ class StoredTable(Output):
 
     def compact(self) -> Version:
         """Rewrite the table with its changes applied, which makes reading it a plain scan again."""
-        return self.replace(self.read())
+        current = self.current()
+        writers_notes = {name: value for name, value in current.notes.items() if name not in _LAYOUT_NOTES}
+        return self.replace(self.read(current), **writers_notes)
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to remove."""

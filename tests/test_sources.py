@@ -142,10 +142,10 @@ def test_upserts_and_deletes_survive_folding_and_compaction(stored, pairs, monke
     stored.replace(pairs((1, "a"), (2, "b"), (3, "c"), (5, "e")))
     stored.upsert(pairs((1, None), (4, "d")), ["k"], deleted=pairs((2, None), (3, None)))
     stored.append(pairs((3, "back")))
-    stored.upsert(pairs((4, "newer")), ["k"])
+    stored.upsert(pairs((4, "newer")), ["k"], batch=7)
     expected = [(1, None), (3, "back"), (4, "newer"), (5, "e")]
     assert_same_rows(stored.read().collect(), expected)
-    stored.compact()
+    assert stored.compact().notes.keys() == {"schema", "batch"}
     assert_same_rows(stored.read().collect(), expected)
 
 
