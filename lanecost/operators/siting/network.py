@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lanecost.functions.columns import Sql, derive, double, listed, named
 from lanecost.functions.geodesy import great_circle_km, squared_chord, unit_vector
 from lanecost.operators.facts import CUSTOMER_POINT, SELLER_POINT
+from lanecost.operators.partitioning import spread
 from lanecost.operators.policy.baseline import dataset_span
 from lanecost.operators.policy.thresholds import Scenario, scenario_impact
 from lanecost.operators.scalars import with_scalars
@@ -22,8 +23,6 @@ from lanecost.operators.siting import sites
 from lanecost.sources.scratch import materialize
 
 _AMOUNTS = ["item_count", "parcel_saved", "haul_cost", "stocking_cost", "net_saving"]
-# What one item costs on a leg in a band of the tariff.
-_PARCEL, _BULK = "band.parcel_base + band.parcel_per_kg * kg", "band.bulk_per_kg * kg"
 
 
 @dataclass(frozen=True)
@@ -58,10 +57,10 @@ class NetworkStudy:
         best_case = "sum(greatest(array_max(zip_with(saved, hauled, (s, h) -> s - h)), 0))"
         promise = self.demand.groupBy("product_id").agg(*named(best_case=best_case))
         promising = promise.where(f"best_case > {double(min(self.stocking_costs, default=0))}")
-        assigned = derive(
-            self.demand.join(promising, "product_id", "left_semi").withColumn("network", _each_of(networks)),
-            site_no=f"filter(preference, site -> {_is_open('site')})[0]",
-        )
+        candidates = spread(self.demand.join(promising, "product_id", "left_semi"), "product_id")
+        choices = (f"preference[{rank}]" for rank in range(len(self.stocking_costs)))
+        nearest_open = listed([*(f"if({_is_open(site)}, {site}, NULL)" for site in choices), "int(NULL)"])
+        assigned = derive(candidates.withColumn("network", _each_of(networks)), site_no=f"coalesce({nearest_open})")
         pairs = assigned.groupBy("network", "site_no", "product_id").agg(
             *named(
                 item_count="sum(items)", parcel_saved="sum(saved[site_no - 1])", haul_cost="sum(hauled[site_no - 1])"
@@ -130,32 +129,41 @@ def _quoted_sites(places: DataFrame, positions: sites.Network, quotes: DataFrame
 
 
 def _demand(facts: DataFrame, products: DataFrame, rates: DataFrame, positions: sites.Network) -> DataFrame:
+    # The tariff has one row per distance band, whatever the size of the data.
+    bands = rates.orderBy("from_km").collect()
+    starts = [band.from_km for band in bands]
+    parcel = ["0D", *(f"{double(band.parcel_base)} + {double(band.parcel_per_kg)} * kg" for band in bands)]
+    bulk = ["0D", *(f"{double(band.bulk_per_kg)} * kg" for band in bands)]
+
+    def lengths_from(point: tuple[str, str]) -> Sql:
+        length = great_circle_km(squared_chord("site", "place"))
+        to_sites = f"transform({sites.as_literal([positions])}[0], site -> {length})"
+        return f"transform(array({unit_vector(*point)}), place -> {to_sites})[0]"
+
     weights = products.where("product_weight_g > 0").selectExpr("product_id", "product_weight_g / 1000 AS kg")
-    tariff = rates.selectExpr("sort_array(collect_list(struct(from_km AS start, *)), false) AS bands")
     items = derive(
-        with_scalars(facts.join(weights, "product_id"), tariff),
-        sites=f"{sites.as_literal([positions])}[0]",
-        customer=unit_vector(*CUSTOMER_POINT),
-        seller=unit_vector(*SELLER_POINT),
-        today=_leg_cost("distance_km", _PARCEL),
+        facts.join(weights, "product_id"),
+        today=_charge("distance_km", starts, parcel),
+        deliveries=lengths_from(CUSTOMER_POINT),
+        hauls=lengths_from(SELLER_POINT),
     )
-    delivery, haul = squared_chord("site", "customer"), squared_chord("site", "seller")
-    priced = items.select(
-        "product_id",
-        *named(
-            preference=f"sort_array(transform(sites, (site, n) -> struct({delivery}, n + 1 AS site_no))).site_no",
-            saved=f"transform(sites, site -> today - {_leg_cost(great_circle_km(delivery), _PARCEL)})",
-            hauled=f"transform(sites, site -> {_leg_cost(great_circle_km(haul), _BULK)})",
-        ),
+    priced = derive(
+        items,
+        preference="sort_array(transform(deliveries, (km, n) -> struct(km, n + 1 AS site_no))).site_no",
+        saved=f"transform(deliveries, km -> today - {_charge('km', starts, parcel)})",
+        hauled=f"transform(hauls, km -> {_charge('km', starts, bulk)})",
     )
     sums = {name: _array(f"sum({name}[{n}])" for n in range(len(positions))) for name in ("saved", "hauled")}
     return priced.groupBy("product_id", "preference").agg(*named(items="count(*)", **sums))
 
 
-def _leg_cost(km: Sql, charge: Sql) -> Sql:
-    """The charge in the last band that starts at or below the length; nothing if there is no such band."""
-    reached = f"transform(array({km}), km -> slice(filter(bands, band -> band.from_km <= km), 1, 1))[0]"
-    return f"aggregate({reached}, 0D, (nothing, band) -> {charge})"
+def _charge(km: Sql, starts: list[int], charges: list[Sql]) -> Sql:
+    """The charge of a length's band, by binary search. The first charge applies below all of the starts."""
+    if not starts:
+        return f"({charges[0]})"
+    middle = len(starts) // 2 + 1
+    shorter = _charge(km, starts[: middle - 1], charges[:middle])
+    return f"if({km} < {starts[middle - 1]}, {shorter}, {_charge(km, starts[middle:], charges[middle:])})"
 
 
 def _each_of(networks: range) -> Column:
