@@ -1,4 +1,4 @@
-"""Partitioning for the few steps where Spark's own choice would leave cores idle."""
+"""Partitioning for the few steps where Spark's own choice would leave cores idle or overload one."""
 
 from collections.abc import Iterator
 
@@ -15,7 +15,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, *key: str, work: int = 0) -> DataFrame:
-    """Hash rows over all cores before a costly step; ``work`` counts its draws or tree visits.
+    """Hash rows over all cores before a costly step; ``work`` counts its random draws.
 
     Adaptive execution sizes partitions by their bytes and would put such rows into very few tasks.
     """
