@@ -66,11 +66,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept rows with all their columns. Of rows that share an id, the one whose text sorts last stays."""
     clusters = near_duplicate_clusters(documents, similarity, id_column=id_column, text_column=text_column)
+    by_id = clusters.groupBy("doc_id", "kept").count()
+    losing_rows = materialize(by_id.where("NOT kept OR count > 1"), "losing-ids")
+    # Only rows that may have to go are shuffled. All others pass straight through.
+    in_doubt = F.col("doc_id").isNotNull() & may_be_among(losing_rows, "doc_id")
     rows = pack(documents, F.col(id_column).cast("long").alias("doc_id"))
-    kept = rows.where("doc_id IS NOT NULL").join(clusters.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    kept = rows.where(in_doubt).join(losing_rows.where("NOT kept"), "doc_id", "left_anti")
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(packed(text_column).desc()))
     once = kept.withColumn("copy_no", copy_no).where("copy_no = 1")
-    return unpack(once).unionByName(unpack(rows.where("doc_id IS NULL")))
+    return unpack(rows.where(~in_doubt)).union(unpack(once))
 
 
 def _collapse_equal_sets(sketches: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame]:
