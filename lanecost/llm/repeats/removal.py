@@ -21,7 +21,7 @@ from lanecost.llm.repeats.segments import ANCHOR_BYTES, PARCEL_COLUMNS, pack_par
 from lanecost.operators.ordering import with_position
 from lanecost.sources.scratch import materialize
 
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 # This bounds the splitters that every task needs, to about 55 MB for windows of 200 bytes.
 MAX_BUCKETS = 1 << 18
 _SAMPLES_PER_BUCKET = 64

@@ -21,7 +21,7 @@ _PLACE_FORMAT = "<qqiiii"
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _POSITION_MASK = np.uint64(2**32 - 1)
 _WINDOWS_AT_ONCE = 1 << 15
-_BUFFERED_TEXT_BYTES = 8 << 20
+_BUFFERED_TEXT_BYTES = 4 << 20
 
 
 def cut_segments(text: bytes, window: int) -> Iterator[tuple[bytes, int, int, int]]:
