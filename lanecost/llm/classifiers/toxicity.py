@@ -4,6 +4,9 @@ A logistic model scores each sentence, and the document's score is their noisy-o
 chance that all are harmless (Viola, Platt and Zhang, 2005). It is trained on document labels alone,
 yet it learns which sentences offend. Weights are never negative, so that padding an insult with
 friendly words does not hide it.
+
+The slight doubts about thousands of harmless sentences would add up and condemn any book. A long text
+therefore spreads the prior odds of ``_USUAL_SENTENCES`` sentences over all of its own.
 """
 
 import string
@@ -27,6 +30,7 @@ _OTHER_PUNCTUATION = "«»‹›“”„‘’‚¿¡…–—。、"
 _STEM_LENGTHS = (4, 5, 7)
 _START_BIAS = -7.0
 _SPARSITY = 1.0
+_USUAL_SENTENCES = 256
 
 
 class ToxicityModel(NamedTuple):
@@ -83,6 +87,7 @@ class _Sentences:
         self.rows, self.text_count = words.rows[self.first_words], len(texts)
         self.starts = words.starts[self.first_words] - words.text_starts[self.rows]
         self.ends = words.ends[bounds[1:] - 1] - words.text_starts[self.rows]
+        self.dilution = np.log(np.maximum(1, np.bincount(self.rows) / _USUAL_SENTENCES))[self.rows]
 
         plain = [word.decode(errors="replace").strip(_OTHER_PUNCTUATION).casefold() for word in words.vocabulary]
         stems = ([f"{length} {word[:length]}" for word in plain] for length in _STEM_LENGTHS)
@@ -90,7 +95,7 @@ class _Sentences:
 
     def log_odds(self, weights: np.ndarray, bias: float) -> np.ndarray:
         of_words = weights[self.features].sum(axis=1, dtype=float)[self.codes]
-        return bias + np.add.reduceat(of_words, self.first_words)
+        return bias - self.dilution + np.add.reduceat(of_words, self.first_words)
 
     def hazards(self, log_odds: np.ndarray) -> np.ndarray:
         """For each text, minus the log of the chance that all its sentences are harmless."""

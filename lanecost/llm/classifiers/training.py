@@ -43,13 +43,15 @@ def fit_on_sample(
     """Run ``fit`` in one task on the sample, and fetch the parameters that it returns.
 
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label``. Null ids and
-    labels are left out, and of several labels for one id the highest counts.
+    labels are left out. Of several labels or texts for one id the highest counts, so that a
+    much-repeated id cannot swell the sample.
     """
     use_small_batches(documents.sparkSession)
     known = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     order = F.xxhash64("doc_id"), "doc_id"
     chosen = known.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(bounds.documents)
-    sample = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"parameter": fit(_steps(batches, bounds))})

@@ -49,6 +49,14 @@ def test_document_labels_locate_the_offending_sentence(spark):
     assert [(row.doc_id, row.score) for row in drop_toxic(table, model).collect()] == [(0, "old")] * 4
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    table = documents(spark, [(number, paragraph(number, number % 4 == 0)) for number in range(200)])
+    model = train_toxicity(table, spark.range(200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic"))
+    book = ". ".join(paragraph(number, False) for number in range(1000, 6000))
+    scored = score_toxicity(documents(spark, [(0, book), (1, f"{book}. {INSULT}! {INSULT}!")]), model)
+    assert dict(scored.select("doc_id", "predicted").collect()) == {0: 0, 1: 1}
+
+
 def test_grades_come_out_in_order(spark):
     ratings = [(number, number % 4) for number in range(400)] + [(None, 1), (1, None), (2, 99), (400, 0)]
     table = documents(spark, [(number, graded_text(number)) for number in range(400)] + [(400, None)])
@@ -81,6 +89,12 @@ def test_the_sample_keeps_within_both_bounds_and_has_no_copies(spark):
         assert seen.sum() == expected
 
 
+def test_a_repeated_id_gives_the_sample_one_text(spark):
+    table = documents(spark, [(min(number, 3), f"text {number}") for number in range(50)])
+    labels = spark.range(4).selectExpr("id AS doc_id", "1 AS label")
+    assert fit_on_sample(table, labels, lambda steps: steps[0].labels.astype(float), SampleBounds()).sum() == 4
+
+
 def test_held_out_accuracy_on_the_corpus(spark, tiny_dir):
     folder = str(Path(tiny_dir).with_name("sf0.1"))
     assert held_out_accuracy(queries.toxicity_scores(spark, folder).collect(), folder, "toxic") > 0.9
