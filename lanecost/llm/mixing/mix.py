@@ -6,23 +6,28 @@ document at most. The stream is cut into blocks, and a document goes where its f
 
 A word is a run of characters other than ASCII white space. A null source is a source of its own, and
 a text that is null or has no words is never taken. Rows with a null or repeated id are documents
-like any other. An empty table gives an empty mix. The result depends on the rows and the settings
-alone, not on their order or the cluster.
+like any other, and so is each copy of a repeated row; copies are counted, never gathered in one task.
+An empty table gives an empty mix. The result depends on the rows and the settings alone, not on their
+order or the cluster.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanecost.llm.columns import PACKED, pack, unpack
+from lanecost.llm.columns import PACKED, pack, packed, unpack
 from lanecost.llm.mixing.splitting_tree import deal_blocks
 from lanecost.llm.mixing.targets import Weights, source_targets
+from lanecost.operators.partitioning import spread
 from lanecost.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_ROW = ["row_hash", "copy_no"]
+# The copies of a row share its content key, and are told apart by their number.
+_CONTENT = ["text_hash", "rest_hash"]
+_ROW = [*_CONTENT, "copy_no"]
+_COPIES_PER_RUN = 10_000
 _ROWS_PER_STRATUM = 250_000
 _MIN_STRATUM_BITS = 8
 
@@ -46,11 +51,14 @@ def mix_sources(documents: DataFrame, settings: MixSettings, *, label: bool = Tr
     All columns are kept; with ``label``, ``epoch`` and ``shard`` are added or replaced. Each shard is
     one partition in shuffled order, so writing the result gives one file for each.
     """
-    rows = _identified(documents)
+    rows = _keyed(documents)
     plan, shards = _plan(rows, settings)
-    taken = rows.select(PACKED, *_ROW).join(plan.where("shard IS NOT NULL").select(*_ROW, "epoch", "shard"), _ROW)
-    order = F.xxhash64(*_ROW, "epoch")
-    dealt = taken.repartitionById(shards, "shard").sortWithinPartitions(order)
+    takings = plan.where("shard IS NOT NULL").groupBy(*_CONTENT, "repeated", "epoch", "shard").count()
+    taken = _with_rows(materialize(takings, "takings"), rows.select(PACKED, *_CONTENT))
+    # The copies of a row travel to a shard as one, and multiply there.
+    copy_no = F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))
+    dealt = taken.repartitionById(shards, "shard").withColumn("copy_no", copy_no)
+    dealt = dealt.sortWithinPartitions(F.xxhash64(*_ROW, "epoch"))
     return unpack(dealt, epoch=F.col("epoch"), shard=F.col("shard")) if label else unpack(dealt)
 
 
@@ -60,24 +68,47 @@ def mix_report(documents: DataFrame, settings: MixSettings) -> DataFrame:
     The columns are ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words
     ``taken`` with repeats counted, ``source``, and the ``shards`` that get the document.
     """
-    plan, _ = _plan(_identified(documents), settings)
+    plan, _ = _plan(_keyed(documents), settings)
     shards = F.sort_array(F.collect_list("shard")).alias("shards")
     per_row = plan.groupBy(*_ROW, "doc_id", "size", "source_size", "target", "source").agg(shards)
     taken = (F.col("size") * F.size("shards")).alias("taken")
     return per_row.select("doc_id", "size", "source_size", "target", taken, "source", "shards")
 
 
-def _identified(documents: DataFrame) -> DataFrame:
-    """Packed rows with their size and a key that is unique even for repeated rows."""
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Packed rows with their size and their content key, which covers every column."""
+
+    def hashed(name: str, kind: str) -> Column:
+        # Spark hashes neither maps nor variants.
+        return F.xxhash64(packed(name).cast("string") if "map<" in kind or "variant" in kind else packed(name))
+
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    row_hash = F.xxhash64("doc_id", "source", "text")
-    rows = pack(documents, F.col("doc_id"), F.col("source"), size.alias("size"), row_hash.alias("row_hash"))
-    return rows.withColumn("copy_no", F.row_number().over(Window.partitionBy("row_hash").orderBy("doc_id", "source")))
+    rows = pack(documents, F.col("doc_id"), F.col("source"), size.alias("size"), F.xxhash64("text").alias("text_hash"))
+    rest = (hashed(name, kind) for name, kind in documents.dtypes if name != "text")
+    return rows.withColumn("rest_hash", F.xxhash64(*rest))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows without their texts, with a ``copy_no`` and whether they are ``repeated``."""
+    tallies = materialize(rows.groupBy(*_CONTENT, "doc_id", "source", "size").count(), "document-sizes")
+    run_start = F.explode(F.sequence(F.lit(2), "count", F.lit(_COPIES_PER_RUN)))
+    runs = spread(tallies.where("count > 1").withColumn("run_start", run_start), *_CONTENT, "run_start")
+    run = F.sequence("run_start", F.least(F.col("run_start") + _COPIES_PER_RUN - 1, "count"))
+    numbered = tallies.withColumn("copy_no", F.lit(1).cast("long")).union(runs.select(*tallies.columns, F.explode(run)))
+    return numbered.withColumn("repeated", F.col("count") > 1).drop("count")
+
+
+def _with_rows(takings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each taking its packed row. Every task thins out its own copies of the repeated ones first."""
+    of_repeated = takings.where("repeated")
+    repeated_keys = materialize(of_repeated.select(*_CONTENT).distinct(), "repeated-rows")
+    once = rows.join(repeated_keys, _CONTENT, "left_semi").dropDuplicates(_CONTENT)
+    return rows.join(takings.where("NOT repeated"), _CONTENT).union(once.join(of_repeated, _CONTENT))
 
 
 def _plan(rows: DataFrame, settings: MixSettings) -> tuple[DataFrame, int]:
     """A row for each taking of a document, or one without a shard if there is none; and the number of shards."""
-    sized = materialize(rows.select(*_ROW, "doc_id", "source", "size"), "document-sizes")
+    sized = _numbered(rows)
     source_sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(source_sizes, settings.weights, settings.budget_ratio, settings.max_epochs)
     targets = materialize(targets.withColumn("quota", F.ceil(F.col("target") / settings.block_words)), "targets")
@@ -93,7 +124,7 @@ def _plan(rows: DataFrame, settings: MixSettings) -> tuple[DataFrame, int]:
     epochs = F.filter(F.sequence(F.lit(0), F.lit(math.floor(settings.max_epochs))), is_taken)
     takings = _in_stream_order(sized, targets, settings.seed).withColumn("epoch", F.explode_outer(epochs))
     # Rows that are not taken get keys of their own below zero, so that they do not meet in one task.
-    block = F.coalesce(F.floor(position(F.col("epoch")) / settings.block_words), F.col("row_hash").bitwiseOR(-(2**63)))
+    block = F.coalesce(F.floor(position(F.col("epoch")) / settings.block_words), F.col("order").bitwiseOR(-(2**63)))
     blocks = deal_blocks(targets, shards, settings.seed)
     return takings.withColumn("block", block).join(blocks, ["source_no", "block"], "left"), shards
 

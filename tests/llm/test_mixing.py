@@ -65,6 +65,23 @@ def test_mix_meets_targets_with_odd_rows_and_reruns_agree(spark):
     assert sum(a.source != b.source for a, b in zip(taken, taken[1:])) > len(taken) / 2
 
 
+def test_a_much_repeated_row_spreads_over_the_shards(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 25000, 0, id) AS doc_id", "'web' AS source", "'two words' AS text")
+    mixed = mix_sources(rows, replace(SETTINGS, budget_ratio=2, block_words=400))
+    counts = mixed.groupBy((F.col("doc_id") == 0).alias("repeated"), "shard").count().collect()
+    of_repeated = [row["count"] for row in counts if row.repeated]
+    assert sum(row["count"] for row in counts) == 120_000 and sum(of_repeated) == 50_000
+    assert of_repeated == approx([10_000] * 5, rel=0.05)
+
+
+def test_rows_that_differ_only_in_other_columns_stay_apart(spark):
+    extras = [("a", None, {"k": 1}), (None, "a", {"k": 1}), (None, "a", {"k": 2}), (None, "a", {"k": 2})]
+    columns = f"{DOCUMENTS}, count string, repeated string, tags map<string, int>"
+    table = spark.createDataFrame([(1, "web", "same text", *extra) for extra in extras], columns)
+    mixed = mix_sources(table, replace(SETTINGS, budget_ratio=2), label=False).collect()
+    assert Counter(map(str, mixed)) == Counter(map(str, table.collect() * 2))
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(small_table(spark, [], DOCUMENTS), SETTINGS).collect() == []
 
