@@ -89,16 +89,21 @@ class ArchiveScanner:
         return offset >= far_enough
 
     def _member_at(self, offset: int) -> tuple[records.Message, int] | None:
-        """The record in the gzip member here and the offset after it, if checksum and header are right."""
+        """The record in the gzip member here and the offset after it, if checksum and header are right.
+
+        A member that does not begin like a record is left at once: it may be a payload of any size.
+        """
         self._file.seek(offset)
-        inflater, parts = zlib.decompressobj(_GZIP_FORMAT), []
+        inflater, data = zlib.decompressobj(_GZIP_FORMAT), bytearray()
         try:
             while not inflater.eof and (chunk := self._file.read(_READ_BYTES)):
-                parts.append(inflater.decompress(chunk))
+                data += inflater.decompress(chunk)
                 offset += len(chunk)
+                if not records.SIGNATURE.startswith(data[: len(records.SIGNATURE)]):
+                    return None
         except zlib.error:
             return None
-        record = records.parse_record(b"".join(parts)) if inflater.eof else None
+        record = records.parse_record(bytes(data)) if inflater.eof else None
         return record and (record, offset - len(inflater.unused_data))
 
 

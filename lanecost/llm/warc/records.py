@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 SUFFIX = ".warc.gz"
+SIGNATURE = b"WARC/"
 # Extension fields that carry the pages' own ids.
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
@@ -41,7 +42,7 @@ def parse_record(data: bytes) -> Message | None:
     """The record, if ``data`` is exactly one with a type and the length that it declares."""
     first_line, fields, body = parse_message(data)
     size = to_integer(fields.get("content-length"))
-    if not first_line.startswith("WARC/") or "warc-type" not in fields or size != len(body) - len(_BLANK_LINE):
+    if not data.startswith(SIGNATURE) or "warc-type" not in fields or size != len(body) - len(_BLANK_LINE):
         return None
     return Message(first_line, fields, body[:size])
 

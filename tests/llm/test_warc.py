@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,16 @@ def test_a_long_archive_inside_a_payload_is_not_mistaken_for_records():
     assert scan(member(b"first") + member(inner, level=0) + member(b"last"), 30_000) == [b"first", inner, b"last"]
 
 
+def test_a_compressed_payload_is_not_inflated_whole():
+    download = gzip.compress(bytes(60 << 20))
+    archive = member(b"first") + member(download, level=0) + member(b"last")
+    tracemalloc.start()
+    found = list(ArchiveScanner(io.BytesIO(archive), "test").records_between(len(member(b"first")) + 1, len(archive)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [record.body for _, record in found] == [b"last"] and peak < 40 << 20
+
+
 @pytest.mark.parametrize("split", [50, 700, 10**6])
 def test_damage_stops_the_read(split):
     # Deliberately corrupted archives, made up for this test.
