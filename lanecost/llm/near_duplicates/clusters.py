@@ -48,7 +48,9 @@ def near_duplicate_clusters(
         sketches = work.store(texts.select("doc_id", sketch("text").alias("set")).select("doc_id", "set.*"), "sketches")
         distinct_sets, copies = _collapse_equal_sets(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), work)
         groups = overlap_groups(distinct_sets, similarity, work)
-        members = work.store(groups.join(texts.where(may_be_among(groups, "doc_id")), "doc_id"), "members")
+        # Copies of one row would all fall into the same block, however many they are.
+        candidates = texts.where(may_be_among(groups, "doc_id")).distinct()
+        members = work.store(groups.join(candidates, "doc_id"), "members")
         members = verification.with_blocks(members, block_bytes, work)
 
         components = connected_components(copies.union(verification.links_within_blocks(members, similarity)), work)
@@ -71,10 +73,11 @@ def drop_near_duplicates(
     # Only rows that may have to go are shuffled. All others pass straight through.
     in_doubt = F.col("doc_id").isNotNull() & may_be_among(losing_rows, "doc_id")
     rows = pack(documents, F.col(id_column).cast("long").alias("doc_id"))
-    kept = rows.where(in_doubt).join(losing_rows.where("NOT kept"), "doc_id", "left_anti")
+    # The window comes before the join, so that each task thins out a much-repeated id before the shuffle.
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(packed(text_column).desc()))
-    once = kept.withColumn("copy_no", copy_no).where("copy_no = 1")
-    return unpack(rows.where(~in_doubt)).union(unpack(once))
+    once = rows.where(in_doubt).withColumn("copy_no", copy_no).where("copy_no = 1")
+    kept = once.join(losing_rows.where("NOT kept"), "doc_id", "left_anti")
+    return unpack(rows.where(~in_doubt)).union(unpack(kept))
 
 
 def _collapse_equal_sets(sketches: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame]:
@@ -85,4 +88,4 @@ def _collapse_equal_sets(sketches: DataFrame, work: WorkTables) -> tuple[DataFra
     distinct_sets = work.store(by_set, "distinct-sets")
     originals = distinct_sets.where("copies > 1").select("fingerprint", F.col("doc_id").alias("parent"))
     copies = sketches.join(originals, "fingerprint").where("doc_id > parent").select("doc_id", "parent")
-    return distinct_sets, copies
+    return distinct_sets, copies.distinct()

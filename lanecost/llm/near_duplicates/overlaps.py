@@ -28,9 +28,11 @@ def _telling_postings(sketches: DataFrame, similarity: Similarity, work: WorkTab
     frequent of either (Chaudhuri, Ganti and Kaushik, 2006). Documents that share only a line or a
     passage with many others thus drop out, and no near copy does.
     """
-    postings = sketches.select("doc_id", F.size("sketch").alias("retained"), F.explode("sketch").alias("value"))
+    # The hash keeps the sketches of one id apart, so that none of the lists below outgrows a sketch.
+    owned = sketches.withColumns({"sketch_hash": F.hash("sketch"), "retained": F.size("sketch")})
+    postings = owned.select("doc_id", "sketch_hash", "retained", F.explode("sketch").alias("value"))
     frequencies = work.store(postings.groupBy("value").count().where("count > 1"), "frequencies")
-    by_document = postings.join(frequencies, "value").groupBy("doc_id", "retained")
+    by_document = postings.join(frequencies, "value").groupBy("doc_id", "sketch_hash", "retained")
     shared = by_document.agg(
         F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)["value"].alias("values"),
         (F.sum("count") / F.col("retained")).alias("typicality"),

@@ -25,8 +25,14 @@ _LINKS = pa.list_(pa.struct([("doc_id", pa.int64()), ("parent", pa.int64())]))
 
 
 def with_blocks(members: DataFrame, block_bytes: int, work: WorkTables) -> DataFrame:
-    """Add to rows of ``leader``, ``doc_id`` and ``text`` how many ``blocks`` their group needs."""
-    sizes = members.groupBy("leader").agg(_blocks(F.sum(F.expr(_WEIGHT)), block_bytes).alias("blocks"))
+    """Add to rows of ``leader``, ``doc_id`` and ``text`` how many ``blocks`` their group needs.
+
+    A group of several blocks also gets ``leading_text``, the hash of one of its leader's texts.
+    """
+    sizes = members.groupBy("leader").agg(
+        _blocks(F.sum(F.expr(_WEIGHT)), block_bytes).alias("blocks"),
+        F.min(F.when(F.col("doc_id") == F.col("leader"), F.xxhash64("text"))).alias("leading_text"),
+    )
     large = work.store(sizes.where("blocks > 1"), "large-groups")
     return members.join(large, "leader", "left").fillna({"blocks": 1})
 
@@ -37,7 +43,8 @@ def links_within_blocks(members: DataFrame, similarity: Similarity) -> DataFrame
     The leader joins each block of its group, so a large family of near copies comes out connected.
     """
     own, every = F.array(_block_of(F.col("blocks"))), F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = members.withColumn("row", F.explode(F.when(F.col("doc_id") == F.col("leader"), every).otherwise(own)))
+    leads = (F.col("doc_id") == F.col("leader")) & (F.xxhash64("text") == F.col("leading_text"))
+    placed = members.withColumn("row", F.explode(F.when(leads, every).otherwise(own)))
     return _compare_tiles(placed.withColumns({"column": F.col("row"), "block": F.col("row")}), similarity)
 
 
@@ -110,4 +117,4 @@ def _blocks(weight: Column, block_bytes: int) -> Column:
 
 
 def _block_of(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("doc_id", "text"), blocks)

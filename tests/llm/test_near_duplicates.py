@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lanecost.llm import queries
 from lanecost.llm.execution import WorkTables
+from lanecost.llm.near_duplicates import verification
 from lanecost.llm.near_duplicates.clusters import drop_near_duplicates, near_duplicate_clusters
 from lanecost.llm.near_duplicates.components import LINK_COLUMNS, connected_components
 from lanecost.llm.near_duplicates.overlaps import overlap_groups
@@ -54,6 +55,22 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [(None, text), (None, text), (3, text), (6, None)])
 
 
+def test_a_much_repeated_id_fills_no_tile(spark, monkeypatch):
+    largest, compare = [], verification._compare_tiles
+
+    def measured(placed, similarity):
+        largest.append(placed.groupBy("leader", "row", "column").count().agg(F.max("count")).first()[0])
+        return compare(placed, similarity)
+
+    monkeypatch.setattr(verification, "_compare_tiles", measured)
+    base = prose("base", 120)
+    rows = [(7, base)] * 500 + [(7, with_edits(base, 1, number)) for number in range(300)]
+    rows += [(3, with_edits(base, 1, "other")), (9, prose(9, 120))]
+    clusters = near_duplicate_clusters(documents(spark, rows), block_bytes=60_000)
+    assert_same_rows(clusters.groupBy("doc_id", "component_id").count().collect(), [(3, 3, 1), (7, 3, 800), (9, 9, 1)])
+    assert max(largest) < 100
+
+
 def test_an_empty_table_has_no_clusters(spark):
     assert near_duplicate_clusters(documents(spark, [])).collect() == []
 
