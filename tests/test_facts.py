@@ -121,6 +121,32 @@ def test_every_item_gets_the_first_outcome_that_applies(read):
     )
 
 
+def test_the_audit_counts_nulls_apart_from_failures(spark):
+    tables = {
+        "market_orders": [dict(order_id="a", order_purchase_timestamp="soon"), dict(order_id="b", customer_id="gone")],
+        "order_items": [
+            dict(order_id="a", price=0.0, freight_value=0.0),
+            dict(order_id="A", price=5.0, freight_value=-1.0),
+            dict(order_id="A"),
+        ],
+        "geolocation": [point(1, 90.0, 0.0), point(1, -90.5, 0.0), *[point(1, None, 0.0)] * 3],
+    }
+    audit = quality.raw_data_audit(lambda name: table(spark, name, *tables.get(name, []))).collect()
+    assert len(audit) == 17
+    assert_same_rows(
+        [row for row in audit if row.failed_rows],
+        [
+            ("market_orders", "order_purchase_timestamp", "unreadable", 2, 1, 1),
+            ("market_orders", "customer_id", "orphan", 2, 1, 1),
+            ("order_items", "order_id", "orphan", 3, 0, 2),
+            ("order_items", "price", "not_positive", 3, 1, 1),
+            ("order_items", "freight_value", "negative", 3, 1, 1),
+            ("geolocation", "geolocation_lat", "out_of_range", 5, 3, 1),
+            ("geolocation", "*", "repeated", 5, 0, 2),
+        ],
+    )
+
+
 def test_reconciliation_tolerates_exactly_one_real(spark):
     items = table(spark, "order_items", *map(item, "abcd"))
     paid = [("a", 71.0), ("a", 71.0), ("b", 71.01), ("c", None), ("e", 0.0)]
