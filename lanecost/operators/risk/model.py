@@ -2,38 +2,34 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecost.functions.columns import derive, named
 from lanecost.functions.draws import DEFAULT_SEED, Draws
-from lanecost.operators.risk.features import LABEL, FeatureLayout
-from lanecost.operators.risk.smote import with_blended_vector
+from lanecost.operators.risk.boosting import ROW_KEY, boost
+from lanecost.operators.risk.features import FeatureLayout
 from lanecost.sources.files import Location
 from lanecost.sources.schemas import ITEM_KEY
-from lanecost.sources.scratch import checkpoint_folder
 from lanecost.sources.tables import small_table
 
-# Every task carries the trees since the last checkpoint, so frequent ones keep tasks light.
-_TREES_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """The size of the ensemble, the seed of every random choice in training it, and the size of the fit.
 
-    Each level of each tree is a Spark job of ``tasks`` tasks. The trees learn from a random sample of
-    about ``max_rows`` balanced rows, or from all if there are no more. Raise both for a larger fit.
+    Each level of each tree is a Spark job of ``tasks`` tasks, by default up to one per core. The trees
+    learn from all balanced rows, unless ``max_rows`` asks for a trial on a random sample of about that size.
     """
 
     trees: int = 200
     max_depth: int = 5
     learning_rate: float = 0.1
     seed: int = DEFAULT_SEED
-    tasks: int = 8
-    max_rows: int = 2_000_000
+    tasks: int | None = None
+    max_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -46,25 +42,12 @@ class RiskModel:
 
     @classmethod
     def fit(cls, balanced: DataFrame, layout: FeatureLayout, settings: BoostingSettings) -> "RiskModel":
-        """Train on stored rows of ``smote_balance``.
-
-        MLlib samples each partition to place its split candidates. The rows are therefore laid
-        out by their keys alone, so that the input's order and the cluster do not matter.
-        """
-        checkpoint_folder(balanced.sparkSession)
-        key = [*ITEM_KEY, "copy_no"]
-        in_sample = f"{Draws('fit', settings.seed).below(max(balanced.count(), 1), *key)} < {settings.max_rows}"
-        laid_out = balanced.where(in_sample).repartition(settings.tasks, *key).sortWithinPartitions(*key)
-        classifier = GBTClassifier(
-            labelCol=LABEL,
-            lossType="logistic",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            seed=settings.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-        return cls(classifier.fit(with_blended_vector(laid_out, layout).select("features", LABEL)), layout)
+        """Train on stored rows of ``smote_balance``. The input's order and the cluster do not matter."""
+        if settings.max_rows is not None:
+            draw = Draws("fit", settings.seed).below(max(balanced.count(), 1), *ROW_KEY)
+            balanced = balanced.where(f"{draw} < {settings.max_rows}")
+        size = settings.trees, settings.max_depth
+        return cls(boost(balanced, layout, *size, settings.learning_rate, settings.seed, settings.tasks), layout)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` to rows with the nine features. Needs no shuffle and accepts a stream."""

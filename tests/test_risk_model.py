@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import IsotonicRegressionModel
 from pytest import approx
@@ -15,7 +16,7 @@ from lanecost.operators import linear
 from lanecost.operators.risk import drift, logistic, metrics, requests, scoring, validation
 from lanecost.operators.risk.features import LABEL, FeatureLayout, model_frame
 from lanecost.operators.risk.model import BoostingSettings, RiskModel
-from lanecost.operators.risk.smote import smote_balance
+from lanecost.operators.risk.smote import smote_balance, with_blended_vector
 from lanecost.sources.outputs import Output
 from lanecost.sources.scratch import materialize
 from lanecost.sources.tables import small_table
@@ -135,6 +136,30 @@ def test_training_ignores_input_layout_and_earlier_trees_ignore_later_ones(plant
     assert rows_seen == [balanced.count(), approx(500, rel=0.15)]
 
 
+def test_trees_are_those_of_mllib_without_ever_widening_a_row(planted, monkeypatch):
+    frame = model_frame(planted)
+    layout = FeatureLayout.fit(frame)
+    balanced = materialize(smote_balance(frame, layout), "balanced")
+    vectors = with_blended_vector(balanced, layout)
+    expected = GBTClassifier(labelCol=LABEL, maxIter=23, maxDepth=3).fit(vectors)
+    monkeypatch.delattr(FeatureLayout, "widen")
+    fitted = RiskModel.fit(balanced, layout, BoostingSettings(trees=23, max_depth=3, tasks=3)).trees
+    ours, theirs = ([row.probability[1] for row in trees.transform(vectors).collect()] for trees in (fitted, expected))
+    assert ours == approx(theirs, abs=1e-6)
+    gains = ([tree._java_obj.rootNode().gain() for tree in trees.trees] for trees in (fitted, expected))
+    assert next(gains) == approx(next(gains), abs=1e-6)
+
+
+def test_the_trees_learn_from_every_one_of_millions_of_rows(spark):
+    balanced = spark.range(2_200_000).selectExpr(
+        *("string(id) AS order_id", "1L AS order_item_id", "0 AS copy_no", f"int(id % 10 > 6) AS {LABEL}"),
+        *("array(double(id % 10)) AS point", "cast(NULL AS array<double>) AS neighbour_point", "double(NULL) AS blend"),
+    )
+    fitted = RiskModel.fit(balanced, FeatureLayout(["price"], {}), BoostingSettings(trees=1, max_depth=2))
+    root = fitted.trees.trees[0]._java_obj.rootNode()
+    assert (root.impurityStats().rawCount(), root.split().threshold(), root.numDescendants()) == (2_200_000, 6.5, 2)
+
+
 def test_jobs_stop_with_a_message_when_they_cannot_run(spark, planted, tmp_path):
     workspace = Workspace(spark, tmp_path)
     with pytest.raises(MissingInputError, match="processed_orders"):
