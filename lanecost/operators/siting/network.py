@@ -8,7 +8,9 @@ stocking them costs. All networks are tried, on sums per product and region inst
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from lanecost.operators.partitioning import spread
 from lanecost.operators.policy.baseline import dataset_span
 from lanecost.operators.policy.thresholds import Scenario, scenario_impact
 from lanecost.operators.scalars import with_scalars
-from lanecost.operators.siting import sites
+from lanecost.operators.siting import network_trials, sites
 from lanecost.sources.scratch import materialize
 
 _AMOUNTS = ["item_count", "parcel_saved", "haul_cost", "stocking_cost", "net_saving"]
 
+# Tasks receive the trials with their work, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(network_trials)
+
 
 @dataclass(frozen=True)
 class NetworkStudy:
@@ -53,14 +58,9 @@ class NetworkStudy:
 
     def stock(self, networks: range) -> DataFrame:
         """One row for each of these networks, open site and product that is worth stocking there."""
-        # A product that would not pay even if every region used its best site is left out at once.
-        best_case = "sum(greatest(array_max(zip_with(saved, hauled, (s, h) -> s - h)), 0))"
-        promise = self.demand.groupBy("product_id").agg(*named(best_case=best_case))
-        promising = promise.where(f"best_case > {double(min(self.stocking_costs, default=0))}")
-        candidates = spread(self.demand.join(promising, "product_id", "left_semi"), "product_id")
         choices = (f"preference[{rank}]" for rank in range(len(self.stocking_costs)))
         nearest_open = listed([*(f"if({_is_open(site)}, {site}, NULL)" for site in choices), "int(NULL)"])
-        assigned = derive(candidates.withColumn("network", _each_of(networks)), site_no=f"coalesce({nearest_open})")
+        assigned = derive(self.demand.withColumn("network", _each_of(networks)), site_no=f"coalesce({nearest_open})")
         pairs = assigned.groupBy("network", "site_no", "product_id").agg(
             *named(
                 item_count="sum(items)", parcel_saved="sum(saved[site_no - 1])", haul_cost="sum(hauled[site_no - 1])"
@@ -76,10 +76,10 @@ class NetworkStudy:
         The best of these is recommended, the smallest on a tie; none is if none pays for itself.
         """
         networks, months = range(1, 2 ** len(self.stocking_costs)), double(self.months)
-        stocked = self.stock(networks).groupBy("network", "site_no").agg(
+        stocked = self._trials().groupBy("network", "site_no").agg(
             *named(
-                stocked_products="count(*)",
-                items_served="sum(item_count)",
+                stocked_products="sum(products)",
+                items_served="sum(items)",
                 saving_monthly=f"sum(net_saving) / {months}",
             )
         )
@@ -98,6 +98,23 @@ class NetworkStudy:
         )
         return ranked.where("place = 1").drop("place")
 
+    def _trials(self) -> DataFrame:
+        """The totals of ``stock`` for every network, in parts, without making a row per network and product.
+
+        A product has one entry per region, and the number of regions depends on the sites alone.
+        """
+        gains = "zip_with(saved, hauled, (s, h) -> s - h) AS gains"
+        regions = spread(self.demand.selectExpr("product_id", "preference", "items", gains), "product_id")
+        products = regions.groupBy("product_id").agg(
+            *named(
+                regions="collect_list(struct(preference, items, gains))", best_case="sum(greatest(array_max(gains), 0))"
+            )
+        )
+        # A product that would not pay even if every region used its best site is left out at once.
+        promising = products.where(f"best_case > {double(min(self.stocking_costs, default=0))}").select("regions")
+        trials = partial(network_trials.site_totals, stocking_costs=self.stocking_costs)
+        return promising.mapInArrow(trials, network_trials.TOTALS_SCHEMA)
+
 
 def network_savings(study: NetworkStudy, facts: DataFrame, scenario: Scenario = Scenario()) -> DataFrame:
     """The best network of each size, one row per site, beside what restricting free shipping would net."""

@@ -43,3 +43,18 @@ def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 10)
     return a == b
+
+
+def plan_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """Run a query, and return a metric of each step of its final plan that has it."""
+
+    def values(step) -> list[int]:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return values(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return values(step.plan())
+        own = [step.metrics().apply(metric).value()] if step.metrics().contains(metric) else []
+        return own + [value for n in range(step.children().size()) for value in values(step.children().apply(n))]
+
+    rows.collect()
+    return values(rows._jdf.queryExecution().executedPlan())

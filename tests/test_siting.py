@@ -14,7 +14,7 @@ from lanecost.plans.workspaces import open_workspace
 from lanecost.sources.schemas import INPUT_SCHEMAS
 from lanecost.sources.tables import small_table
 from tests.builders import facts, table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_metrics
 
 
 def least_mean_distance(points):
@@ -139,6 +139,25 @@ def test_the_recommended_network_is_the_best_of_all_and_stocks_what_pays(spark):
     assert_same_rows(stock_plan(study).collect(), plans[best][1])
 
 
+def test_all_networks_are_tried_without_a_row_per_network_and_product(spark):
+    quoted = spark.range(1, 9).selectExpr("int(id) AS site_no", "1D AS monthly_running_cost")
+    demand = spark.range(3000).selectExpr(
+        "string(id div 3) AS product_id",
+        "transform(sequence(0, 7), n -> int((id + 3 * n) % 8 + 1)) AS preference",
+        "id % 4 + 1 AS items",
+        "transform(sequence(0, 7), n -> double(pmod(hash(id, n), 9))) AS saved",
+        "array_repeat(2D, 8) AS hauled",
+    )
+    study = NetworkStudy(quoted, demand, 1.0, [3.0] * 8)
+    assert max(plan_metrics(study.best_networks(), "numOutputRows")) < 10 * 3000
+    stocked = study.stock(range(1, 256)).groupBy("network", "site_no")
+    totals = {row[:2]: row[2:] for row in stocked.sum("stocking_cost", "item_count", "net_saving").collect()}
+    best = study.best_networks().collect()
+    assert len(best) == 36
+    for site in best:
+        assert (3 * site.stocked_products, site.items_served, site.saving_monthly) == totals[site.network, site.site_no]
+
+
 def test_no_sites_give_no_network(spark):
     nowhere = facts(spark, {"customer_state": None})
     empty_tables = (table(spark, name) for name in ("products", "warehouse_costs", "haul_rates"))
