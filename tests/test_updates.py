@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanecost.jobs import backfill, incremental
 from lanecost.jobs.costing import store_facts
 from lanecost.operators.corridors import corridor_summary, worst_corridors
+from lanecost.operators.updates import with_refresh_action
 from lanecost.plans.updates import queries
 from lanecost.plans.workspaces import open_workspace, trial_workspace
 from lanecost.sources.monthly_table import MonthlyTable
@@ -16,7 +17,7 @@ from lanecost.sources.schemas import INPUT_SCHEMAS
 from lanecost.sources.tables import small_table
 from lanecost.sources.workspace import FACTS, Workspace
 from tests.builders import facts, table
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_same_rows, connect, plan_metrics
 from tests.definitions import sql_definition
 
 
@@ -103,6 +104,19 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
     assert [row.order_id for row in workspace.read("market_orders").collect()] == ["c"]
 
 
+def test_untouched_facts_are_not_shuffled_when_a_feed_is_too_large_to_broadcast(spark, tmp_path, configure):
+    def items(start, end):
+        return spark.range(start, end).selectExpr("string(id) AS order_id", "1L AS order_item_id")
+
+    stored, changes = Workspace(spark, tmp_path).table(FACTS), items(19_970, 20_020)
+    before = stored.read(stored.replace(items(0, 20_000)))
+    stored.upsert(changes, changes.columns, deleted=items(0, 10))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    labelled = with_refresh_action(stored.read(), before, changes)
+    assert sum(plan_metrics(labelled, "shuffleRecordsWritten")) < 2_000
+    assert dict(labelled.groupBy("refresh_action").count().collect()) == {"kept": 19_960, "updated": 30, "inserted": 20}
+
+
 def test_reloading_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
     rows = facts(spark, *({"purchase_ts": datetime(2018, month, 28)} for month in (1, 2, 2, 3)), {"purchase_ts": None})
     stored = MonthlyTable(spark, str(tmp_path))
