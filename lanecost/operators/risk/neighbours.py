@@ -53,13 +53,13 @@ def nearest_neighbours(
     leading = materialize(leading, "points")
 
     index = CellIndex.build(leading, len(layout.numeric), layout.dimensions, capacity)
-    candidates = _candidates(index, len(layout.numeric), count, certainty).where(
-        "order_id != neighbour_order_id OR order_item_id != neighbour_item_id"
+    others = "filter(found, f -> f.neighbour_order_id != order_id OR f.neighbour_item_id != order_item_id)"
+    gaps = f"transform({others}, f -> struct(sqrt(f.squared_gap) AS gap, f.neighbour_order_id, f.neighbour_item_id))"
+    ranked = _candidates(index, len(layout.numeric), count, certainty).selectExpr(
+        *ITEM_KEY, f"posexplode(slice(sort_array({gaps}), 1, {count})) AS (index, neighbour)"
     )
-    rank = f"row_number() OVER (PARTITION BY {listed(ITEM_KEY)} ORDER BY gap, {listed(NEIGHBOUR_KEY)})"
-    ranked = derive(derive(candidates, gap="sqrt(squared_gap)"), neighbour_rank=rank)
     columns = [*ITEM_KEY, "neighbour_rank", *NEIGHBOUR_KEY, "gap"]
-    searched = ranked.where(f"neighbour_rank <= {count}").select(*columns)
+    searched = ranked.selectExpr(*ITEM_KEY, "index + 1 AS neighbour_rank", "neighbour.*").select(*columns)
     return searched.union(_neighbours_of_later_copies(points, leading, count).select(*columns))
 
 
@@ -69,7 +69,7 @@ def approximate_neighbours(items: DataFrame, layout: Encoding, count: int = NEIG
 
 
 def _candidates(index: CellIndex, numeric_axes: int, count: int, certainty: float) -> DataFrame:
-    """Each item's nearest members of every cell that it searches, itself included."""
+    """One row per item, with the nearest members ``found`` in every cell that it searches, itself included."""
 
     def search(probes, members):
         return cell_search.nearest_members(probes, members, numeric_axes, count + 1)
@@ -77,22 +77,31 @@ def _candidates(index: CellIndex, numeric_axes: int, count: int, certainty: floa
     cells = (spread(index.points, "cell") if index.cuts_by_depth else index.points).groupBy("cell")
     at_home = cells.applyInArrow(lambda cell: search(cell, cell), _with_found(index.points))
     if not index.cuts_by_depth:
-        return at_home.selectExpr(*ITEM_KEY, "inline(found)")
+        return at_home.select(*ITEM_KEY, "found")
     # An item whose cell has too few members gets more doubts than it can have neighbours.
     doubts = f"if(size(found) > {count}, size(filter(found, f -> f.squared_gap * (1 + 1e-9) >= margin)), {count + 1})"
     at_home = materialize(derive(at_home, doubts=doubts), "home-neighbours")
-    found_at_home = at_home.selectExpr(*ITEM_KEY, "inline(found)")
     if (fewest := _fewest_doubts_to_settle(at_home, count, certainty)) is None:
-        return found_at_home
+        return at_home.select(*ITEM_KEY, "found")
 
     # A cell with too few members gives no distance, but the cell that it was cut from had enough.
     reach = f"coalesce(get(found, {count}).squared_gap, extent) * (1 + 1e-9)"
-    probes = at_home.where(f"doubts >= {fewest}").select(*ITEM_KEY, "point", *named(home="cell", reach=reach))
+    doubtful, settled = at_home.where(f"doubts >= {fewest}"), at_home.where(f"doubts < {fewest}")
+    probes = doubtful.select(*ITEM_KEY, "point", *named(home="cell", reach=reach))
     visits = index.cells_in_reach(probes).where("cell != home").drop("home")
     visitors, hosts = _share_out(visits, index.points)
     away = visitors.groupBy("cell", "shard").cogroup(hosts.groupBy("cell", "shard"))
     found_away = away.applyInArrow(search, _with_found(visitors)).selectExpr(*ITEM_KEY, "reach", "inline(found)")
-    return found_at_home.union(found_away.where("squared_gap <= reach").drop("reach"))
+    found_at_home = doubtful.selectExpr(*ITEM_KEY, "inline(found)")
+    found = found_at_home.union(found_away.where("squared_gap <= reach").drop("reach"))
+    # Only the items that left their cell have finds to merge, so only theirs are shuffled.
+    return settled.select(*ITEM_KEY, "found").union(_nearest_per_item(found, count + 1))
+
+
+def _nearest_per_item(found: DataFrame, count: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {listed(ITEM_KEY)} ORDER BY sqrt(squared_gap), {listed(NEIGHBOUR_KEY)})"
+    nearest = derive(found, rank=rank).where(f"rank <= {count}").groupBy(*ITEM_KEY)
+    return nearest.agg(*named(found=f"collect_list(struct(squared_gap, {listed(NEIGHBOUR_KEY)}))"))
 
 
 def _fewest_doubts_to_settle(at_home: DataFrame, count: int, certainty: float) -> int | None:

@@ -17,7 +17,7 @@ from lanecost.operators.risk.features import (
 )
 from lanecost.operators.scalars import with_scalars
 from tests.builders import facts
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_metrics
 
 
 def labelled(spark, negatives, positives):
@@ -152,3 +152,11 @@ def test_either_class_can_be_the_minority_if_it_has_two_rows(spark, classes, bal
     rows = model_frame(facts(spark, *items))
     result = smote.smote_balance(rows, FeatureLayout.fit(rows))
     assert class_counts(result.dropDuplicates(["order_id", "copy_no"])) == balanced
+
+
+def test_neighbours_that_are_certain_at_home_are_not_shuffled(spark):
+    items = spark.range(3000).selectExpr("'a' AS order_id", "id AS order_item_id", "array(double(id)) AS point")
+    found = neighbours.nearest_neighbours(items, FeatureLayout(["price"], {}))
+    assert sum(plan_metrics(found, "shuffleRecordsWritten")) < 3 * 3000
+    assert len(found.collect()) == 5 * 3000
+    assert max(row.gap for row in found.collect() if 3 <= row.order_item_id < 2997) == 3
