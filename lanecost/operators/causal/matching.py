@@ -33,8 +33,12 @@ _CATEGORICAL = ["product_category_name", "customer_state", "seller_state"]
 
 
 def with_propensity(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Each row's order, cell and price with its ``log_odds`` of shipping free, given what goes where."""
-    weighed = derive(rows.join(products.select("product_id", "product_weight_g"), "product_id", "left"), **_NUMERIC)
+    """Each row's order, cell and price with its ``log_odds`` of shipping free, given what goes where.
+
+    Rows without a category column get it along with the weight, so that they meet the products only once.
+    """
+    lacking = [name for name in ("product_category_name", "product_weight_g") if name not in rows.columns]
+    weighed = derive(rows.join(products.select("product_id", *lacking), "product_id", "left"), **_NUMERIC)
     rows = materialize(weighed.select("order_id", *CELL_KEY, "price", *_NUMERIC, *_CATEGORICAL), "covariates")
     layout = FeatureLayout.fit(rows, list(_NUMERIC), _CATEGORICAL)
     weights = fit_logistic(rows, layout, "treated", _PENALTY)

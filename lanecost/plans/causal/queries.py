@@ -7,7 +7,7 @@ from lanecost.operators.causal import design, diagnostics, regression, robustnes
 from lanecost.operators.causal.fixed_effects import fixed_effects
 from lanecost.operators.causal.matching import matched_effect
 from lanecost.plans.workspaces import fact_columns, open_workspace
-from lanecost.sources.schemas import ITEM_KEY, SHIPMENT_COLUMNS
+from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.workspace import Workspace
 
 
@@ -76,7 +76,7 @@ def did_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_matched_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect against paid-shipping items with the same likelihood of shipping free."""
-    facts = _facts(spark, data_dir, "order_id", *SHIPMENT_COLUMNS)
+    facts = _facts(spark, data_dir, "order_id", "product_id", "customer_state", "seller_state", "distance_km")
     return matched_effect(facts, Workspace(spark, data_dir).read("products"))
 
 

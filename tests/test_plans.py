@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lanecost.operators.causal import matching
 from lanecost.operators.cleaning import ORDER_TIMES
 from lanecost.operators.master import attach_lookups, master_table
 from lanecost.plans.catalog import all_queries
@@ -12,7 +13,7 @@ from lanecost.sources.scratch import materialize
 from lanecost.sources.workspace import FACTS, Workspace
 from lanecost.streaming import items
 from lanecost.streaming.feeds import Feed
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.definitions import sql_definition
 
 # These are plain DataFrame plans over the inputs or the stored facts, so one plan shows all their work.
@@ -74,6 +75,21 @@ def test_a_stream_spreads_a_seller_with_a_third_of_the_items(spark, odd_dir, tmp
     assert len(plans) == 1 and "Join(skew=true) [seller_id#" in plans[0]
 
 
+def test_matching_joins_the_products_once(spark, tiny_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(matching, "materialize", explain_and_store)
+    (tmp_path / "tables").symlink_to(tiny_dir)
+    estimates = all_queries()["did_matched_effect"](spark, f"{tmp_path}/tables").collect()
+    assert plans[0].count("Join [product_id#") == 1
+    stored = open_workspace(spark, tiny_dir)
+    assert_same_rows(estimates, matching.matched_effect(stored.facts(), stored.read("products")).collect())
+
+
 def test_filters_and_columns_reach_the_scan_of_the_facts(spark, tiny_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(all_queries()["subsidised_items"](spark, tiny_dir))
