@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.functions.draws import Draws
@@ -74,8 +73,11 @@ def boost(
     learning_rate: float,
     seed: int,
     tasks: int | None = None,
-) -> GBTClassificationModel:
-    """Fit trees to all stored rows of ``smote_balance``. Neither their layout nor ``tasks`` changes the result."""
+) -> str:
+    """Fit trees to all stored rows of ``smote_balance``, and return the scratch folder that holds them.
+
+    Neither the rows' layout nor ``tasks`` changes the result.
+    """
     if trees < 1 or max_depth < 0 or not 0 < learning_rate <= 1:
         raise ValueError("Boosting needs a tree, a depth of 0 or more, and a learning rate above 0 and up to 1.")
     spark, row_count = balanced.sparkSession, balanced.count()
@@ -106,7 +108,7 @@ def boost(
         for blocks in cached:
             blocks.unpersist()
     parameters = {"maxIter": trees, "maxDepth": max_depth, "stepSize": float(learning_rate), "seed": seed}
-    return _as_mllib_model(spark, grown, len(layout.names), parameters)
+    return _save_as_mllib_model(spark, grown, len(layout.names), parameters)
 
 
 def _split_candidates(sample: pa.Table, numeric_axes: int) -> list[np.ndarray]:
@@ -198,10 +200,8 @@ def _best_split(histogram: np.ndarray, total: np.ndarray, slots: np.recarray) ->
     return best, float(gains[best]), right[:, best]
 
 
-def _as_mllib_model(
-    spark: SparkSession, trees: Sequence[_Tree], feature_count: int, parameters: dict
-) -> GBTClassificationModel:
-    """MLlib scores and stores the trees. It takes them in through the format of its saved models."""
+def _save_as_mllib_model(spark: SparkSession, trees: Sequence[_Tree], feature_count: int, parameters: dict) -> str:
+    """MLlib takes the trees in through the format of its saved models."""
     path = scratch_path(spark, "trees")
 
     def metadata(kind: str, settings: dict, **sizes: int) -> str:
@@ -216,7 +216,7 @@ def _as_mllib_model(
     small_table(spark, [[whole]], "value string").write.text(f"{path}/metadata")
     small_table(spark, weights, "treeID int, metadata string, weights double").write.parquet(f"{path}/treesMetadata")
     small_table(spark, nodes, _NODE_SCHEMA).write.parquet(f"{path}/data")
-    return GBTClassificationModel.read().session(spark).load(path)
+    return path
 
 
 def _node_records(nodes: dict[int, _Node]) -> Iterator[tuple]:

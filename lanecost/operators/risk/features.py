@@ -97,6 +97,13 @@ class FeatureLayout:
         indicators = (f"{name}_{level}" for name, levels in self.levels.items() for level in levels[1:])
         return [*self.numeric, *indicators]
 
+    @property
+    def inputs(self) -> list[tuple[int, int | None]]:
+        """Where a point holds every input, by position: its axis and, for an indicator, the code that sets it."""
+        by_axis = enumerate(self.levels.values(), len(self.numeric))
+        indicators = ((axis, code) for axis, levels in by_axis for code in range(1, len(levels)))
+        return [*((axis, None) for axis in range(len(self.numeric))), *indicators]
+
     def with_point(self, rows: DataFrame) -> DataFrame:
         """Add ``point``."""
         lists = {f"_{name}_levels": _constant(levels, "array<string>") for name, levels in self.levels.items()}

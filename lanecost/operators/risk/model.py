@@ -1,20 +1,25 @@
 """Gradient-boosted trees for the risk of a late or cancelled order, and their saved package."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecost.functions.columns import derive, named
 from lanecost.functions.draws import DEFAULT_SEED, Draws
+from lanecost.operators.risk import tree_scores
 from lanecost.operators.risk.boosting import ROW_KEY, boost
 from lanecost.operators.risk.features import FeatureLayout
 from lanecost.sources.files import Location
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.tables import small_table
 
+# Tasks receive the scoring code with their work, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tree_scores)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -34,9 +39,10 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Trees together with the feature layout that they were trained on."""
+    """Trees together with the feature layout that they were trained on. ``nodes`` lists them for tasks."""
 
     trees: GBTClassificationModel
+    nodes: list[tree_scores.Nodes] = field(repr=False)
     layout: FeatureLayout
     auc: float | None = None
 
@@ -47,13 +53,21 @@ class RiskModel:
             draw = Draws("fit", settings.seed).below(max(balanced.count(), 1), *ROW_KEY)
             balanced = balanced.where(f"{draw} < {settings.max_rows}")
         size = settings.trees, settings.max_depth
-        return cls(boost(balanced, layout, *size, settings.learning_rate, settings.seed, settings.tasks), layout)
+        path = boost(balanced, layout, *size, settings.learning_rate, settings.seed, settings.tasks)
+        return cls(*_read_trees(balanced.sparkSession, path), layout)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` to rows with the nine features. Needs no shuffle and accepts a stream."""
-        scored = self.trees.transform(self.layout.with_vector(rows))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.withColumn("probability", probability).drop("features", "rawPrediction", "prediction")
+        """Add ``probability`` to rows with the nine features. Needs no shuffle and accepts a stream.
+
+        Rows are scored in batches and never widened, so the cost does not grow with the number of indicators.
+        """
+        nodes, inputs = self.nodes, self.layout.inputs
+
+        @F.arrow_udf("double")
+        def probability(points: pa.Array) -> pa.Array:
+            return tree_scores.probabilities(points, nodes, inputs)
+
+        return self.layout.with_point(rows).withColumn("probability", probability("point")).drop("point")
 
     def first_trees(self, count: int) -> "RiskModel":
         """The model as it was after ``count`` trees: boosting never changes an earlier tree."""
@@ -61,7 +75,7 @@ class RiskModel:
         construct = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
         fitted = self.trees._java_obj
         shorter = construct(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count])
-        return replace(self, trees=GBTClassificationModel(shorter), auc=None)
+        return replace(self, trees=GBTClassificationModel(shorter), nodes=self.nodes[:count], auc=None)
 
     def save(self, path: str) -> None:
         """Write the package: the trees, and beside them all that is needed to feed them."""
@@ -79,8 +93,7 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """Read a package that ``save`` wrote."""
-        trees = GBTClassificationModel.read().session(spark).load(f"{path}/trees")
-        return cls(trees, saved_layout(spark, path), saved_auc(spark, path))
+        return cls(*_read_trees(spark, f"{path}/trees"), saved_layout(spark, path), saved_auc(spark, path))
 
 
 def saved_auc(spark: SparkSession, path: str) -> float | None:
@@ -107,5 +120,16 @@ def feature_importance(spark: SparkSession, path: str, count: int = 10) -> DataF
     return derive(top, importance_rank=rank).select("importance_rank", "feature", "gain", "split_count")
 
 
+def _read_trees(spark: SparkSession, path: str) -> tuple[GBTClassificationModel, list[tree_scores.Nodes]]:
+    trees = GBTClassificationModel.read().session(spark).load(path)
+    weights = trees.treeWeights
+    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    split = ["split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild"]
+    nodes = [[] for _ in weights]
+    for tree, _, prediction, *rule in sorted(stored.selectExpr("treeID", "id", "prediction", *split).collect()):
+        nodes[tree].append((weights[tree] * prediction, *rule))
+    return trees, nodes
+
+
 def _package_notes(spark: SparkSession, path: str) -> dict:
     return Location(spark, f"{path}/package.json").read_json()

@@ -5,9 +5,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.sql import functions as F
 from pytest import approx
 
 from lanecost.errors import MissingInputError, UnusableDataError
@@ -150,6 +152,19 @@ def test_trees_are_those_of_mllib_without_ever_widening_a_row(planted, monkeypat
     assert next(gains) == approx(next(gains), abs=1e-6)
 
 
+def test_scores_are_those_of_mllib_without_ever_widening_a_row(planted, model, monkeypatch):
+    frame = model_frame(planted)
+    odd_distance = F.expr("array(double('Infinity'), double('NaN'), double('-Infinity'))[order_month % 3]")
+    rows = frame.union(frame.withColumns({"distance_km": odd_distance, "customer_state": F.lit("never seen")}))
+    vectors = model.layout.with_vector(rows)
+    monkeypatch.delattr(FeatureLayout, "widen")
+    for each in (model, model.first_trees(1)):
+        expected = [row.probability[1] for row in each.trees.transform(vectors).collect()]
+        assert values(each.score(rows), "probability") == approx(expected, abs=1e-12)
+    with pytest.raises(PythonException, match="lacks a numeric feature"):
+        model.score(frame.withColumn("price", F.lit(None))).collect()
+
+
 def test_the_trees_learn_from_every_one_of_millions_of_rows(spark):
     balanced = spark.range(2_200_000).selectExpr(
         *("string(id) AS order_id", "1L AS order_item_id", "0 AS copy_no", f"int(id % 10 > 6) AS {LABEL}"),
