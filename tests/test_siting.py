@@ -158,6 +158,17 @@ def test_all_networks_are_tried_without_a_row_per_network_and_product(spark):
         assert (3 * site.stocked_products, site.items_served, site.saving_monthly) == totals[site.network, site.site_no]
 
 
+def test_a_stock_plan_makes_rows_for_the_recommended_network_only(spark):
+    quoted = spark.range(1, 9).selectExpr("int(id) AS site_no", "1D AS monthly_running_cost")
+    demand = spark.range(1000).selectExpr(
+        *("string(id) AS product_id", "sequence(1, 8) AS preference", "1L AS items"),
+        *("array_repeat(9D, 8) AS saved", "array_repeat(2D, 8) AS hauled"),
+    )
+    plan = stock_plan(NetworkStudy(quoted, demand, 1.0, [3.0] * 8))
+    assert max(plan_metrics(plan, "numOutputRows")) == 1000
+    assert plan.groupBy("site_no", "net_saving").count().collect() == [(1, 4.0, 1000)]
+
+
 def test_no_sites_give_no_network(spark):
     nowhere = facts(spark, {"customer_state": None})
     empty_tables = (table(spark, name) for name in ("products", "warehouse_costs", "haul_rates"))
