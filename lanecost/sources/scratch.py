@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.errors import ConfigurationError
 from lanecost.sources.files import ScratchFolder
+from lanecost.sources.tables import parquet_writer
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _lock = threading.Lock()
@@ -71,5 +72,5 @@ class IterationState:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    parquet_writer(rows)(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lanecost.functions.columns import derive, listed
 from lanecost.sources.key_filter import drop_keys
 from lanecost.sources.outputs import Output, Version, version_name
+from lanecost.sources.tables import parquet_writer
 
 # This many batches of changes, each standing for equally many upserts, are folded into one.
 BATCHES_PER_FOLD = 4
@@ -27,7 +28,7 @@ class StoredTable(Output):
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Make these rows the whole table."""
-        return self.publish(rows.write.parquet, schema=rows.schema.jsonValue(), **notes)
+        return self.publish(parquet_writer(rows), schema=rows.schema.jsonValue(), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
         """Add rows. In a table that has been upserted, they replace stored rows with their keys."""
@@ -37,7 +38,7 @@ class StoredTable(Output):
         if "key" in last.notes:
             return self.upsert(rows, last.notes["key"], **notes)
         rows = rows.select(*_schema(last).names)
-        return self.publish(rows.write.parquet, schema=last.notes["schema"], base=_base_runs(last), **notes)
+        return self.publish(parquet_writer(rows), schema=last.notes["schema"], base=_base_runs(last), **notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, **notes: Any) -> Version:
         """Insert or replace rows by key and remove the ``deleted`` keys. No key may occur twice.
@@ -53,7 +54,7 @@ class StoredTable(Output):
         earlier, upserts = _change_names(last), last.notes.get("upserts", 0) + 1
         kept = len(earlier) - (BATCHES_PER_FOLD - 1) * _carries(upserts)
         return self.publish(
-            _newest_by_key([*self._change_batches(last, earlier[kept:]), changes], key).write.parquet,
+            parquet_writer(_newest_by_key([*self._change_batches(last, earlier[kept:]), changes], key)),
             schema=last.notes["schema"],
             key=list(key),
             base=_base_runs(last),

@@ -32,6 +32,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, input_path(folder, name), name)
 
 
+def parquet_writer(rows: DataFrame) -> Callable[[str], None]:
+    """Writes the rows to a new folder. Zstandard also shrinks text keys that never repeat, which Snappy cannot."""
+    return rows.write.option("compression", "zstd").parquet
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few computed values, such as model coefficients, into a DataFrame.
 

@@ -14,6 +14,7 @@ from lanecost.plans.updates import queries
 from lanecost.plans.workspaces import open_workspace, trial_workspace
 from lanecost.sources.monthly_table import MonthlyTable
 from lanecost.sources.schemas import INPUT_SCHEMAS
+from lanecost.sources.scratch import materialize
 from lanecost.sources.tables import small_table
 from lanecost.sources.workspace import FACTS, Workspace
 from tests.builders import facts, table
@@ -117,6 +118,15 @@ def test_untouched_facts_are_not_shuffled_when_a_feed_is_too_large_to_broadcast(
     assert dict(labelled.groupBy("refresh_action").count().collect()) == {"kept": 19_960, "updated": 30, "inserted": 20}
 
 
+def test_stored_keys_take_much_less_room_than_their_text(spark, tmp_path):
+    orders = spark.range(0, 50_000, 1, 1).selectExpr("md5(string(id)) AS order_id")
+    stored = Workspace(spark, tmp_path).table("market_orders")
+    versions = stored.replace(orders), stored.append(orders), stored.upsert(orders, ["order_id"])
+    for rows in (materialize(orders, "orders"), *(spark.read.parquet(version.path) for version in versions)):
+        assert rows.count() == 50_000
+        assert sum(Path(name.removeprefix("file://")).stat().st_size for name in rows.inputFiles()) < 50_000 * 22
+
+
 def test_reloading_a_month_leaves_the_other_months_files_alone(spark, tmp_path):
     rows = facts(spark, *({"purchase_ts": datetime(2018, month, 28)} for month in (1, 2, 2, 3)), {"purchase_ts": None})
     stored = MonthlyTable(spark, str(tmp_path))
