@@ -15,7 +15,7 @@ from pytest import approx
 from lanecost.errors import MissingInputError, UnusableDataError
 from lanecost.jobs import training
 from lanecost.operators import linear
-from lanecost.operators.risk import drift, logistic, metrics, requests, scoring, validation
+from lanecost.operators.risk import boosting, drift, logistic, metrics, requests, scoring, validation
 from lanecost.operators.risk.features import LABEL, FeatureLayout, model_frame
 from lanecost.operators.risk.model import BoostingSettings, RiskModel
 from lanecost.operators.risk.smote import smote_balance, with_blended_vector
@@ -295,3 +295,16 @@ def test_cross_validation_scores_every_row_and_keeps_orders_together(planted):
     assert all(0.7 < row.min_auc <= row.mean_auc <= row.max_auc for row in grid)
     best = min(grid, key=lambda row: (-row.mean_auc, row.trees, row.max_depth))
     assert [row for row in grid if row.is_best] == [best]
+
+
+def test_folds_that_train_side_by_side_share_the_cores(planted, monkeypatch):
+    tasks, grow = [], boosting._grow
+
+    def count_and_grow(blocks, *rest):
+        tasks.append(blocks.getNumPartitions())
+        return grow(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 230)
+    monkeypatch.setattr(boosting, "_grow", count_and_grow)
+    grid = validation.cross_validate(model_frame(planted), depths=(1,), tree_counts=(1,), folds=2)
+    assert (tasks, grid.first().scored_rows) == ([2, 2], 1500)
