@@ -1,5 +1,7 @@
 """The in-task steps of boosting, against sums taken slot by slot."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,3 +37,12 @@ def test_a_huge_batch_of_the_largest_residuals_is_summed_exactly_in_bounded_bloc
     assert max(len(scores) for *_, scores in blocks) < 120_000
     (sums,) = binned_rows.histograms(blocks, [({}, np.array([0, 1000.0]))], {}, [1], [4])
     assert sums[:, 1, 0].tolist() == [300_000, -4 / binned_rows.RESIDUAL_UNIT * 300_000]
+
+
+def test_a_pass_leaves_the_garbage_collector_little_to_search():
+    gc.unfreeze()
+    loaded = len(gc.get_objects())
+    list(binned_rows.histograms(blocks_of(np.ones(10), np.zeros(10, int)), [], {}, [1], [4]))
+    searched = len(gc.get_objects())
+    gc.unfreeze()
+    assert searched < loaded / 100
