@@ -96,7 +96,8 @@ def boost(
             if index % _TREES_PER_CACHE == 0:
                 source, missing = (cached[-1], pending) if index % _TREES_PER_LINEAGE else (unscored, grown)
                 scored = source.map(partial(binned_rows.add_trees, trees=[tree.for_tasks() for tree in missing]))
-                cached.append(scored.persist(StorageLevel.MEMORY_AND_DISK))
+                # Blocks are bytes already. At a serialized level, every pass would decompress them again.
+                cached.append(scored.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 pending = []
             # The first tree counts in full and is fitted to the labels, which are half of the first residuals.
             unit, weight = (RESIDUAL_UNIT, learning_rate) if index else (RESIDUAL_UNIT / 2, 1.0)

@@ -308,3 +308,22 @@ def test_folds_that_train_side_by_side_share_the_cores(planted, monkeypatch):
     monkeypatch.setattr(boosting, "_grow", count_and_grow)
     grid = validation.cross_validate(model_frame(planted), depths=(1,), tree_counts=(1,), folds=2)
     assert (tasks, grid.first().scored_rows) == ([2, 2], 1500)
+
+
+def priced_rows(spark):
+    return spark.range(700).selectExpr(
+        *("string(id) AS order_id", "1L AS order_item_id", "0 AS copy_no", f"int(id % 10 > id % 7) AS {LABEL}"),
+        *("array(double(id % 10)) AS point", "cast(NULL AS array<double>) AS neighbour_point", "double(NULL) AS blend"),
+    )
+
+
+def test_cached_blocks_need_no_decoding_and_may_spill(spark, monkeypatch):
+    levels, grow = [], boosting._grow
+
+    def note_and_grow(blocks, *rest):
+        levels.append(blocks.getStorageLevel())
+        return grow(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "_grow", note_and_grow)
+    RiskModel.fit(priced_rows(spark), FeatureLayout(["price"], {}), BoostingSettings(trees=1, max_depth=1))
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)]
