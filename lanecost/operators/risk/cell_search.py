@@ -1,5 +1,7 @@
 """The step of the neighbour search that runs inside a task, on one cell of bounded size."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,13 +16,14 @@ def nearest_members(probes: pa.Table, members: pa.Table, numeric_axes: int, coun
     probe_points, member_points = _by_axis(probes), _by_axis(members)
     chosen = np.empty((len(probes), count), np.int64)
     chosen_gaps = np.empty((len(probes), count))
-    for start in range(0, len(probes), _PROBES_PER_BATCH):
-        batch = slice(start, start + _PROBES_PER_BATCH)
-        gaps = _squared_gaps(probe_points[:, batch], member_points, numeric_axes)
+    for batch in _close_batches(probe_points[:numeric_axes], np.arange(len(probes))):
+        points = probe_points[:, batch]
+        in_reach = _members_in_reach(points, member_points, numeric_axes, count)
+        gaps = _squared_gaps(points, member_points.take(in_reach, axis=1), numeric_axes)
         rows = np.arange(len(gaps))
         for rank in range(count):
             nearest = gaps.argmin(axis=1)
-            chosen[batch, rank], chosen_gaps[batch, rank] = nearest, gaps[rows, nearest]
+            chosen[batch, rank], chosen_gaps[batch, rank] = in_reach[nearest], gaps[rows, nearest]
             gaps[rows, nearest] = np.inf
     keys = members.select(["order_id", "order_item_id"]).take(chosen.ravel())
     found = pa.StructArray.from_arrays(
@@ -35,6 +38,32 @@ def _by_axis(table: pa.Table) -> np.ndarray:
     return table["point"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).T.copy()
 
 
+def _close_batches(numbers: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve the rows along their widest number until each part is a batch."""
+    if len(rows) <= _PROBES_PER_BATCH:
+        yield rows
+        return
+    if len(numbers):
+        with np.errstate(over="ignore", invalid="ignore"):
+            widest = np.ptp(numbers.take(rows, axis=1), axis=1).argmax()
+        rows = rows[numbers[widest, rows].argpartition(len(rows) // 2)]
+    for half in np.split(rows, [len(rows) // 2]):
+        yield from _close_batches(numbers, half)
+
+
+def _members_in_reach(probes: np.ndarray, members: np.ndarray, numeric_axes: int, count: int) -> np.ndarray:
+    """All members but those that are further from the box around the probes than any probe's nearest can be."""
+    numbers, theirs = probes[:numeric_axes], members[:numeric_axes]
+    with np.errstate(over="ignore", invalid="ignore"):
+        in_box = theirs.clip(numbers.min(axis=1, keepdims=True), numbers.max(axis=1, keepdims=True))
+        least_gaps = np.square(theirs - in_box).sum(axis=0)
+        trials = min(len(least_gaps), 2 * _PROBES_PER_BATCH + count)
+        tried = members.take(least_gaps.argpartition(trials - 1)[:trials], axis=1)
+        reach = np.partition(_squared_gaps(probes, tried, numeric_axes), count - 1)[:, count - 1].max()
+        # A comparison with NaN rules nothing out.
+        return np.flatnonzero(~(least_gaps > reach * (1 + 1e-9)))
+
+
 def _squared_gaps(probes: np.ndarray, members: np.ndarray, numeric_axes: int) -> np.ndarray:
     """Two different levels differ in two indicators, or in one if either is the base level 0."""
     unlike = np.zeros((probes.shape[1], members.shape[1]), np.int16)

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
-from lanecost.operators.risk import neighbours, smote, split
+from lanecost.operators.risk import cell_search, neighbours, smote, split
 from lanecost.operators.risk.features import (
     CATEGORICAL_FEATURES,
     LABEL,
@@ -160,3 +161,19 @@ def test_neighbours_that_are_certain_at_home_are_not_shuffled(spark):
     assert sum(plan_metrics(found, "shuffleRecordsWritten")) < 3 * 3000
     assert len(found.collect()) == 5 * 3000
     assert max(row.gap for row in found.collect() if 3 <= row.order_item_id < 2997) == 3
+
+
+def test_a_cell_is_searched_exactly_without_comparing_most_pairs(monkeypatch):
+    points = np.random.default_rng(4).integers(0, [300, 100, 3], (3000, 3)).astype(float)
+    cell = pa.table(dict(order_id=["o"] * 3000, order_item_id=range(3000), point=points.tolist()))
+    compared, squared_gaps = [], cell_search._squared_gaps
+
+    def count_and_compare(probes, members, numeric_axes):
+        compared.append(probes.shape[1] * members.shape[1])
+        return squared_gaps(probes, members, numeric_axes)
+
+    monkeypatch.setattr(cell_search, "_squared_gaps", count_and_compare)
+    found = cell_search.nearest_members(cell, cell, 2, 6)["found"].to_pylist()
+    expected = squared_gaps(points.T, points.T, 2).argsort(kind="stable")[:, :6]
+    assert [[member["neighbour_item_id"] for member in members] for members in found] == expected.tolist()
+    assert sum(compared) < 3000**2 / 4
