@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from lanecost.concurrency import run_concurrently
 from lanecost.errors import UnusableDataError
 from lanecost.operators.risk.calibration import fit_calibration
 from lanecost.operators.risk.features import LABEL, FeatureLayout, class_counts, model_frame
@@ -33,7 +34,9 @@ _SUMMARY_SCHEMA = (
 def train_risk_model(workspace: Workspace, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Save a model package, its held-out report and its top features; returns a one-row summary."""
     frame = model_frame(workspace.facts())
-    split = stratified_split(frame, seed=settings.seed)
+    split, layout = run_concurrently(
+        workspace.spark, lambda: stratified_split(frame, seed=settings.seed), lambda: FeatureLayout.fit(frame)
+    )
     train = split.where("split = 'train'")
     train_counts = class_counts(train)
     if not all(train_counts):
@@ -41,7 +44,6 @@ def train_risk_model(workspace: Workspace, settings: BoostingSettings = Boosting
             "Training needs both classes, but has {:,} sound and {:,} problem items.".format(*train_counts)
         )
 
-    layout = FeatureLayout.fit(frame)
     balanced = materialize(smote_balance(train, layout, seed=settings.seed), "balanced")
     balanced_counts = class_counts(balanced)
     log.info("Training rows by class: %s before balancing, %s after.", train_counts, balanced_counts)
@@ -50,8 +52,11 @@ def train_risk_model(workspace: Workspace, settings: BoostingSettings = Boosting
     held_out = materialize(model.score(split.where("split = 'test'")).select(LABEL, "probability"), "held-out")
     positives, negatives, auc = roc_auc(held_out).first()
     package = _publish(workspace, replace(model, auc=auc), split)
-    workspace.table(HOLDOUT_REPORT).replace(classification_report(held_out, [CLASS_PCT]))
-    workspace.table(FEATURE_IMPORTANCE).replace(feature_importance(workspace.spark, package.path))
+    run_concurrently(
+        workspace.spark,
+        lambda: workspace.table(HOLDOUT_REPORT).replace(classification_report(held_out, [CLASS_PCT])),
+        lambda: workspace.table(FEATURE_IMPORTANCE).replace(feature_importance(workspace.spark, package.path)),
+    )
     log.info("Saved the risk model, with a held-out area under the ROC curve of %s.", auc)
 
     model_rows = sum(train_counts) + positives + negatives

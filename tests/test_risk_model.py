@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -327,3 +328,16 @@ def test_cached_blocks_need_no_decoding_and_may_spill(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_grow", note_and_grow)
     RiskModel.fit(priced_rows(spark), FeatureLayout(["price"], {}), BoostingSettings(trees=1, max_depth=1))
     assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)]
+
+
+def test_the_split_and_the_vocabulary_are_found_side_by_side(trained, monkeypatch):
+    both_started = Barrier(2, timeout=20)
+
+    def meet_and_stop(*_, **__):
+        both_started.wait()
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "stratified_split", meet_and_stop)
+    monkeypatch.setattr(FeatureLayout, "fit", meet_and_stop)
+    with pytest.raises(InterruptedError):
+        training.train_risk_model(trained[0], SMALL)
