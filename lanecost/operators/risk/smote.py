@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanecost.concurrency import run_concurrently
 from lanecost.functions.columns import Sql, derive, named
 from lanecost.functions.draws import DEFAULT_SEED, Draws
 from lanecost.operators.ordering import with_position
@@ -11,6 +12,7 @@ from lanecost.operators.partitioning import spread
 from lanecost.operators.risk.features import LABEL, Encoding, FeatureLayout, class_counts
 from lanecost.operators.risk.neighbours import NEIGHBOUR_COUNT, NEIGHBOUR_KEY, approximate_neighbours
 from lanecost.sources.schemas import ITEM_KEY
+from lanecost.sources.scratch import materialize
 
 _COPIES_PER_RUN = 1_000
 
@@ -38,14 +40,19 @@ def smote_balance(
     if fewer < 2 or fewer == more:
         return balanced
 
-    minority = originals.where(f"{LABEL} = {counts.index(fewer)}")
+    minority = materialize(originals.where(f"{LABEL} = {counts.index(fewer)}").hint("rebalance"), "minority")
+    drawn, nearest = run_concurrently(
+        train.sparkSession,
+        lambda: _draw_copies(minority, fewer, more - fewer, seed),
+        lambda: approximate_neighbours(minority, layout, neighbours),
+    )
     copies = derive(
-        _draw_copies(minority, fewer, more - fewer, seed),
+        drawn,
         neighbour_rank=f"int({Draws('neighbour', seed).below(min(neighbours, fewer - 1), 'base', 'copy_no')}) + 1",
         blend=Draws("blend", seed).uniform("base", "copy_no"),
     )
     targets = minority.select(*ITEM_KEY, "point").toDF(*NEIGHBOUR_KEY, "neighbour_point")
-    paired = copies.join(approximate_neighbours(minority, layout, neighbours), [*ITEM_KEY, "neighbour_rank"])
+    paired = copies.join(nearest, [*ITEM_KEY, "neighbour_rank"])
     return balanced.union(paired.join(targets, NEIGHBOUR_KEY).select(*balanced.columns))
 
 

@@ -17,6 +17,7 @@ from lanecost.operators.risk.features import (
     model_frame,
 )
 from lanecost.operators.scalars import with_scalars
+from lanecost.sources.scratch import materialize
 from tests.builders import facts
 from tests.compare import assert_same_rows, plan_metrics
 
@@ -177,3 +178,9 @@ def test_a_cell_is_searched_exactly_without_comparing_most_pairs(monkeypatch):
     expected = squared_gaps(points.T, points.T, 2).argsort(kind="stable")[:, :6]
     assert [[member["neighbour_item_id"] for member in members] for members in found] == expected.tolist()
     assert sum(compared) < 3000**2 / 4
+
+
+def test_synthetic_rows_are_made_without_scanning_the_majority_again(frame):
+    train = materialize(frame, "train")
+    synthetic = smote.smote_balance(train, FeatureLayout.fit(train)).where("copy_no > 0")
+    assert synthetic.inputFiles() and set(synthetic.inputFiles()).isdisjoint(train.inputFiles())
