@@ -3,12 +3,13 @@
 import logging
 import shutil
 from pathlib import Path
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 
 from lanecost.errors import MissingInputError
-from lanecost.jobs import load, training
+from lanecost.jobs import load, refresh, training
 from lanecost.jobs.refresh import full_refresh
 from lanecost.operators.risk.model import BoostingSettings
 from lanecost.plans.catalog import all_queries
@@ -99,3 +100,19 @@ def test_command_line_catches_up_with_a_stream(command, spark, tiny_dir, tmp_pat
     assert command("stream", "payments", tmp_path / "inbox", tmp_path / "out") == 0
     live = Workspace(spark, tmp_path / "out").read("live_payments").drop("payment_sequential", "payment_count")
     assert_matches_sql(live, sql_definition("primary_payment"), tiny_dir)
+
+
+def test_results_are_counted_while_the_next_stage_runs(spark, tmp_path, monkeypatch):
+    both_started = Barrier(2, timeout=20)
+
+    def count():
+        both_started.wait()
+        return 7
+
+    stages = {
+        "load_and_clean": refresh.Stage(run=lambda: None, inputs=[], results={"master_table": count}),
+        "corridor_summary": refresh.Stage(run=both_started.wait, inputs=[], results={}),
+    }
+    monkeypatch.setattr(refresh, "_stages", lambda *_: stages)
+    counted = full_refresh(spark, f"{tmp_path}/raw", f"{tmp_path}/out", only=list(stages))
+    assert counted.collect() == [("master_table", "load_and_clean", 7, 1)]
