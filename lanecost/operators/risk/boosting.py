@@ -22,7 +22,7 @@ from lanecost.operators.risk import binned_rows
 from lanecost.operators.risk.binned_rows import RESIDUAL_UNIT, Splits, Tree
 from lanecost.operators.risk.features import LABEL, FeatureLayout
 from lanecost.sources.schemas import ITEM_KEY
-from lanecost.sources.scratch import scratch_path
+from lanecost.sources.scratch import checkpoint_folder, scratch_path
 from lanecost.sources.tables import small_table
 
 ROW_KEY = [*ITEM_KEY, "copy_no"]
@@ -34,7 +34,7 @@ _MIN_ROWS_PER_TASK = 100_000
 _HISTOGRAMS_PER_MERGE = 64
 # Caching scores moves every block twice, which costs more than applying one tree in each pass.
 _TREES_PER_CACHE = 2
-# Cached scores build on those cached before. This often they are made anew, which keeps their lineage short.
+# Cached scores build on those cached before. This often they are checkpointed, which keeps their lineage short.
 _TREES_PER_LINEAGE = 25 * _TREES_PER_CACHE
 _NODE_SCHEMA = """treeID int, nodeData struct<id: int, prediction: double, impurity: double,
     impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
@@ -88,16 +88,18 @@ def boost(
     slots = _slot_table(candidates, layout)
     to_bins = partial(binned_rows.bin_batches, numeric_axes=len(layout.numeric), candidates=candidates)
     packed = balanced.selectExpr(*inputs, f"{LABEL} AS label").mapInArrow(to_bins, "packed binary")
-    unscored = packed.repartition(tasks).rdd.mapPartitions(binned_rows.into_blocks)
+    scored = packed.repartition(tasks).rdd.mapPartitions(binned_rows.into_blocks)
+    checkpoint_folder(spark)
 
     grown, pending, cached = [], [], []
     try:
         for index in range(trees):
             if index % _TREES_PER_CACHE == 0:
-                source, missing = (cached[-1], pending) if index % _TREES_PER_LINEAGE else (unscored, grown)
-                scored = source.map(partial(binned_rows.add_trees, trees=[tree.for_tasks() for tree in missing]))
+                scored = scored.map(partial(binned_rows.add_trees, trees=[tree.for_tasks() for tree in pending]))
                 # Blocks are bytes already. At a serialized level, every pass would decompress them again.
                 cached.append(scored.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                if index and index % _TREES_PER_LINEAGE == 0:
+                    scored.checkpoint()
                 pending = []
             # The first tree counts in full and is fitted to the labels, which are half of the first residuals.
             unit, weight = (RESIDUAL_UNIT, learning_rate) if index else (RESIDUAL_UNIT / 2, 1.0)

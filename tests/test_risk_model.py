@@ -341,3 +341,19 @@ def test_the_split_and_the_vocabulary_are_found_side_by_side(trained, monkeypatc
     monkeypatch.setattr(FeatureLayout, "fit", meet_and_stop)
     with pytest.raises(InterruptedError):
         training.train_risk_model(trained[0], SMALL)
+
+
+def test_a_long_fit_never_applies_its_early_trees_again(spark, monkeypatch):
+    def fit():
+        return RiskModel.fit(priced_rows(spark), FeatureLayout(["price"], {}), BoostingSettings(trees=9, max_depth=1))
+
+    def note_and_send(tree):
+        weights.append(tree.weight)
+        return for_tasks(tree)
+
+    expected, weights, for_tasks = fit(), [], boosting._Tree.for_tasks
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 4)
+    monkeypatch.setattr(boosting._Tree, "for_tasks", note_and_send)
+    assert fit().nodes == expected.nodes
+    # Only the first tree has the weight 1. It is sent while it is pending, and once more to be cached.
+    assert weights.count(1.0) == 2
