@@ -9,6 +9,7 @@ import gc
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +84,7 @@ def into_blocks(packed: Iterable[tuple[bytes]]) -> Iterator[Block]:
 def add_trees(block: Block, trees: Iterable[Tree]) -> Block:
     """Add to the scores what these trees give."""
     _freeze_modules()
-    columns, sign, scores = block
-    for splits, outputs in trees:
-        scores = scores + outputs.take(_nodes_reached(columns, splits))
-    return columns, sign, scores
+    return *block[:2], _scores(block, trees)
 
 
 def histograms(
@@ -98,41 +96,62 @@ def histograms(
     holds the totals of all the nodes instead.
     """
     _freeze_modules()
-    sums, totals = np.zeros((2, sum(widths), len(nodes)), np.int64), np.zeros(2, np.int64)
-    block_sums = np.zeros(sums.shape[1:], np.int64)
-    by_axis = [part.ravel() for part in np.split(block_sums, np.cumsum(widths[:-1]))]
+    *starts, width = accumulate(widths, initial=0)
+    sums, totals = np.zeros((2, len(nodes) * width), np.int64), np.zeros(2, np.int64)
+    places = np.full(2 * max(splits, default=0) + 2, len(nodes), np.min_scalar_type(len(nodes)))
+    places[nodes] = range(len(nodes))
     for columns, sign, scores in blocks:
         if splits:
-            reached = _nodes_reached(columns, splits)
-            members = [np.flatnonzero(reached == node) for node in nodes]
-            rows, places = np.hstack(members), np.repeat(np.arange(len(nodes)), list(map(len, members)))
+            reached = _marks_reached(columns, splits, places)
+            rows = np.flatnonzero(reached < len(nodes))
+            offsets = reached.take(rows).astype(np.min_scalar_type(len(nodes) * width)) * width
             columns, scores = [slots.take(rows, axis=1) for slots in columns], scores.take(rows)
-        *_, scores = add_trees((columns, sign, scores), pending)
-        with np.errstate(over="ignore"):
-            residuals = np.rint(4 / RESIDUAL_UNIT * sign / (1 + np.exp(2 * sign * scores)))
-        entries = (residuals.astype(np.int64) << _COUNT_BITS) + 1
-        block_sums.fill(0)
-        for axis, cells in zip(columns, by_axis):
+        entries = _entries(sign, _scores((columns, sign, scores), pending))
+        block_sums, cells = np.zeros_like(sums[0]), np.empty(len(entries), np.intp)
+        for axis, start in zip(columns, starts):
             for slots in axis:
-                slots = slots.astype(np.intp)
-                np.add.at(cells, slots * len(nodes) + places if len(nodes) > 1 else slots, entries)
+                cells[:] = slots + offsets if len(nodes) > 1 else slots
+                np.add.at(block_sums[start:], cells, entries)
         sums[0] += block_sums & (2**_COUNT_BITS - 1)
         sums[1] += block_sums >> _COUNT_BITS
-        totals += len(entries), int(residuals.sum())
+        totals += len(entries), entries.sum() >> _COUNT_BITS
+    sums = sums.reshape(2, len(nodes), width).transpose(0, 2, 1)
     sums[:, 0] = totals[:, None]
     yield sums
 
 
-def _nodes_reached(columns: list[np.ndarray], splits: Splits) -> np.ndarray:
-    """Each row's leaf. From the bottom up, a split chooses between the leaves that its two sides would give."""
-    number, leaves = np.min_scalar_type(2 * max(splits, default=0) + 1).type, {}
+def _scores(block: Block, trees: Iterable[Tree]) -> np.ndarray:
+    columns, _, scores = block
+    for splits, outputs in trees:
+        numbers = np.arange(len(outputs), dtype=np.min_scalar_type(len(outputs)))
+        scores = scores + outputs.take(_marks_reached(columns, splits, numbers))
+    return scores
+
+
+def _entries(sign: int, scores: np.ndarray) -> np.ndarray:
+    """Each row's residual in whole units, above a count of one."""
+    residuals = 2 * sign * scores
+    with np.errstate(over="ignore"):
+        np.exp(residuals, out=residuals)
+    residuals += 1
+    np.divide(4 / RESIDUAL_UNIT * sign, residuals, out=residuals)
+    entries = np.rint(residuals, out=residuals).astype(np.int64)
+    entries <<= _COUNT_BITS
+    entries += 1
+    return entries
+
+
+def _marks_reached(columns: list[np.ndarray], splits: Splits, marks: np.ndarray) -> np.ndarray:
+    """The mark of each row's leaf. From the bottom up, a split chooses between what its two sides would give."""
+    reached = {}
     for node, (axis, first, last) in sorted(splits.items(), reverse=True):
         # Slots are unsigned, so those below the first wrap around to beyond the last.
-        inside = columns[axis] - first <= last - first
+        inside = columns[axis] == first if first == last else columns[axis] - first <= last - first
         goes_right = inside[0] | inside[1] if len(inside) > 1 else inside[0]
-        left, right = (leaves.pop(child, number(child)) for child in (2 * node, 2 * node + 1))
-        leaves[node] = goes_right.view(np.uint8) * (left ^ right) ^ left
-    return leaves.get(1, number(1))
+        left, right = reached.pop(2 * node, marks[2 * node]), reached.pop(2 * node + 1, marks[2 * node + 1])
+        reached[node] = goes_right.view(np.uint8) * (left ^ right)
+        reached[node] ^= left
+    return reached.get(1, marks[1])
 
 
 def _freeze_modules() -> None:

@@ -46,3 +46,11 @@ def test_a_pass_leaves_the_garbage_collector_little_to_search():
     searched = len(gc.get_objects())
     gc.unfreeze()
     assert searched < loaded / 100
+
+
+def test_the_rows_of_all_nodes_of_a_level_are_picked_in_one_search(monkeypatch):
+    blocks, searches, search = blocks_of(np.repeat(range(4), [1, 2, 3, 4]), np.ones(10, int)), [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda chosen: searches.append(chosen) or search(chosen))
+    (sums,) = binned_rows.histograms(blocks, [], {1: (0, 2, 3), 2: (0, 1, 3), 3: (0, 3, 3)}, [7, 5], [4])
+    assert sums[0].tolist() == [[6, 6], [0, 2], [0, 0], [4, 0]]
+    assert len(searches) == 1
