@@ -357,3 +357,13 @@ def test_a_long_fit_never_applies_its_early_trees_again(spark, monkeypatch):
     assert fit().nodes == expected.nodes
     # Only the first tree has the weight 1. It is sent while it is pending, and once more to be cached.
     assert weights.count(1.0) == 2
+
+
+def test_training_stores_only_the_columns_that_boosting_reads(trained, monkeypatch):
+    def stop_at_the_fit(balanced, *_):
+        raise InterruptedError(set(balanced.columns))
+
+    monkeypatch.setattr(RiskModel, "fit", stop_at_the_fit)
+    with pytest.raises(InterruptedError) as stopped:
+        training.train_risk_model(trained[0], SMALL)
+    assert stopped.value.args[0] == {*boosting.ROW_KEY, LABEL, "point", "neighbour_point", "blend"}
