@@ -16,7 +16,7 @@ def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_network_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best networks of one to eight warehouses with their saving, against restricting free shipping."""
-    return network.network_savings(*_study(spark, data_dir))
+    return network.network_savings(*_study(spark, data_dir, "price", "freight_value", "is_problem_order"))
 
 
 def warehouse_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def zip_geometric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.geometric_medians(Workspace(spark, data_dir).read("geolocation"))
 
 
-def _study(spark: SparkSession, data_dir: str) -> tuple[network.NetworkStudy, DataFrame]:
-    sale = ["product_id", "seller_lat", "seller_lng", "price", "freight_value", "purchase_ts", "is_problem_order"]
+def _study(spark: SparkSession, data_dir: str, *also: str) -> tuple[network.NetworkStudy, DataFrame]:
+    sale = ["product_id", "seller_lat", "seller_lng", "purchase_ts", *also]
     facts, read = fact_columns(spark, data_dir, *_DESTINATION, *sale, reread=True), Workspace(spark, data_dir).read
     return network.NetworkStudy.prepare(facts, *map(read, ("products", "warehouse_costs", "haul_rates"))), facts

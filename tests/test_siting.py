@@ -11,6 +11,7 @@ from lanecost.operators.siting.medians import geometric_medians
 from lanecost.operators.siting.network import NetworkStudy, network_savings, stock_plan
 from lanecost.operators.siting.sites import warehouse_sites
 from lanecost.plans.workspaces import open_workspace
+from lanecost.plans.siting import queries
 from lanecost.sources.schemas import INPUT_SCHEMAS
 from lanecost.sources.tables import small_table
 from tests.builders import facts, table
@@ -174,3 +175,13 @@ def test_no_sites_give_no_network(spark):
     empty_tables = (table(spark, name) for name in ("products", "warehouse_costs", "haul_rates"))
     study = NetworkStudy.prepare(nowhere, *empty_tables)
     assert network_savings(study, nowhere).collect() == stock_plan(study).collect() == []
+
+
+def test_a_stock_plan_carries_no_prices_or_outcomes_through_its_joins(spark, tmp_path, monkeypatch):
+    def stop_at_the_facts(spark, data_dir, *columns, reread):
+        raise InterruptedError(set(columns))
+
+    monkeypatch.setattr(queries, "fact_columns", stop_at_the_facts)
+    with pytest.raises(InterruptedError) as stopped:
+        queries.warehouse_stock_plan(spark, str(tmp_path))
+    assert stopped.value.args[0].isdisjoint({"price", "freight_value", "is_problem_order"})
