@@ -23,8 +23,10 @@ _MAX_SEARCHED_OBJECTS = 20_000
 
 # Each axis's columns of slots, the label that all rows share as -1 or 1, and the scores of the trees so far.
 Block = tuple[list[np.ndarray], int, np.ndarray]
-# By node: an axis, and the first and last slot that go right. Node n, from 1, has the children 2n and 2n + 1.
-Splits = dict[int, tuple[int, int, int]]
+# An axis, and the first and last slot that go right.
+Split = tuple[int, int, int]
+# By node. Node n, from 1, has the children 2n and 2n + 1.
+Splits = dict[int, Split]
 # A tree's splits and its outputs by node.
 Tree = tuple[Splits, np.ndarray]
 
@@ -103,9 +105,10 @@ def histograms(
     for columns, sign, scores in blocks:
         if splits:
             reached = _marks_reached(columns, splits, places)
-            rows = np.flatnonzero(reached < len(nodes))
-            offsets = reached.take(rows).astype(np.min_scalar_type(len(nodes) * width)) * width
-            columns, scores = [slots.take(rows, axis=1) for slots in columns], scores.take(rows)
+            if not (is_wanted := reached < len(nodes)).all():
+                rows = np.flatnonzero(is_wanted)
+                *columns, scores, reached = (values.take(rows, axis=-1) for values in (*columns, scores, reached))
+            offsets = reached.astype(np.min_scalar_type(len(nodes) * width)) * width
         entries = _entries(sign, _scores((columns, sign, scores), pending))
         block_sums, cells = np.zeros_like(sums[0]), np.empty(len(entries), np.intp)
         for axis, start in zip(columns, starts):

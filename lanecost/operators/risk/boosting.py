@@ -3,6 +3,7 @@
 The method is that of MLlib's ``GBTClassifier``, which however visits every indicator of every row at
 each level of each tree. Here the rows are binned once and cached on the executors. A level is one
 aggregate over the few inputs that a row sets, and of two sibling nodes only the smaller is summed.
+The root is summed in parts, cut by the splits that it is likely to take, which often gives its children too.
 """
 
 import json
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanecost.functions.draws import Draws
 from lanecost.operators.risk import binned_rows
-from lanecost.operators.risk.binned_rows import RESIDUAL_UNIT, Splits, Tree
+from lanecost.operators.risk.binned_rows import RESIDUAL_UNIT, Split, Splits, Tree
 from lanecost.operators.risk.features import LABEL, FeatureLayout
 from lanecost.sources.schemas import ITEM_KEY
 from lanecost.sources.scratch import checkpoint_folder, scratch_path
@@ -32,6 +33,8 @@ _BINS = 32
 _QUANTILE_SAMPLE = 10_000
 _MIN_ROWS_PER_TASK = 100_000
 _HISTOGRAMS_PER_MERGE = 64
+# Each guess at the root's split doubles the histograms of the first pass, but a row is still summed once.
+_ROOT_GUESSES = 3
 # Caching scores moves every block twice, which costs more than applying one tree in each pass.
 _TREES_PER_CACHE = 2
 # Cached scores build on those cached before. This often they are checkpointed, which keeps their lineage short.
@@ -57,6 +60,7 @@ class _Node(NamedTuple):
 class _Tree(NamedTuple):
     nodes: dict[int, _Node]
     splits: Splits
+    leading_at_root: list[Split]
     weight: float
 
     def for_tasks(self) -> Tree:
@@ -103,7 +107,8 @@ def boost(
                 pending = []
             # The first tree counts in full and is fitted to the labels, which are half of the first residuals.
             unit, weight = (RESIDUAL_UNIT, learning_rate) if index else (RESIDUAL_UNIT / 2, 1.0)
-            grown.append(_Tree(*_grow(cached[-1], pending, slots, max_depth, unit), weight))
+            guesses = _root_guesses(grown) if grown and max_depth > 1 else []
+            grown.append(_Tree(*_grow(cached[-1], pending, slots, max_depth, unit, guesses), weight))
             pending.append(grown[-1])
             if len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -159,32 +164,44 @@ def _slot_table(candidates: Sequence[np.ndarray], layout: FeatureLayout) -> np.r
     return np.rec.fromrecords(rows, names=["axis", "slot", "above", "feature", "threshold"])
 
 
+def _root_guesses(grown: Sequence[_Tree]) -> list[Split]:
+    """A tree uses up some of its root's gain, so the next tends to take a runner-up, unless one split keeps winning."""
+    leading = grown[-1].leading_at_root
+    keeps_winning = len(grown) > 1 and grown[-2].leading_at_root[:1] == leading[:1]
+    return leading[:_ROOT_GUESSES] if keeps_winning else leading[1:]
+
+
 def _grow(
-    blocks: RDD, pending: Sequence[_Tree], slots: np.recarray, max_depth: int, unit: float
-) -> tuple[dict[int, _Node], Splits]:
-    """A regression tree for the residuals that the blocks' scores and the ``pending`` trees leave, level by level."""
+    blocks: RDD, pending: Sequence[_Tree], slots: np.recarray, max_depth: int, unit: float, guesses: list[Split]
+) -> tuple[dict[int, _Node], Splits, list[Split]]:
+    """A regression tree for the residuals that the blocks' scores and the ``pending`` trees leave, level by level.
+
+    The ``guesses`` never change the tree. If the root takes one of them, its children need no pass of their own.
+    """
     splits, widths = {}, np.bincount(slots.axis).tolist()
     histograms = partial(binned_rows.histograms, pending=[tree.for_tasks() for tree in pending], widths=widths)
     merges = max(1, math.ceil(math.log(blocks.getNumPartitions(), _HISTOGRAMS_PER_MERGE)))
 
-    def measure(numbers: list[int]) -> dict[int, np.ndarray]:
-        parts = blocks.mapPartitions(partial(histograms, splits=splits, nodes=numbers))
+    def measure(cuts: Splits, numbers: list[int]) -> dict[int, np.ndarray]:
+        parts = blocks.mapPartitions(partial(histograms, splits=cuts, nodes=numbers))
         sums = parts.treeReduce(np.add, merges) if merges > 1 else sum(parts.collect())
         return dict(zip(numbers, sums.transpose(2, 0, 1)))
 
     def leaf(rows: int, total: int) -> _Node:
         return _Node(int(rows), float(total / rows * unit))
 
-    level = measure([1])
-    totals = {1: level[1][:, 0]}
-    nodes = {1: leaf(*totals[1])}
+    # A trial tree asks one guess per level, so the bits of a leaf's number tell its side of each.
+    leaves = range(2 ** len(guesses), 2 ** (len(guesses) + 1))
+    trial = measure({number: guesses[number.bit_length() - 1] for number in range(1, leaves.start)}, list(leaves))
+    level, totals = {1: sum(trial.values())}, {1: trial[leaves.start][:, 0]}
+    nodes, leading = {1: leaf(*totals[1])}, _leading_splits(level[1], totals[1], slots)
     for depth in range(1, max_depth + 1):
         smaller = []
         for number, histogram in level.items():
             place, gain, right = _best_split(histogram, totals[number], slots)
             if gain > 0:
-                axis, slot, above, feature, threshold = slots[place].item()
-                splits[number] = axis, slot, slot + above
+                *_, feature, threshold = slots[place].item()
+                splits[number] = _split_at(slots, place)
                 nodes[number] = nodes[number]._replace(feature=feature, threshold=threshold, gain=gain * unit**2)
                 children = {2 * number: totals[number] - right, 2 * number + 1: right}
                 totals |= children
@@ -192,20 +209,44 @@ def _grow(
                 smaller.append(min(children, key=lambda child: nodes[child].rows))
         if depth == max_depth or not smaller:
             break
-        measured = measure(smaller)
+        if depth == 1 and splits[1] in guesses:
+            goes_right = leaves.start >> (guesses.index(splits[1]) + 1)
+            measured = {3: sum(histogram for number, histogram in trial.items() if number & goes_right)}
+        else:
+            measured = measure(splits, smaller)
         level = measured | {number ^ 1: level[number // 2] - histogram for number, histogram in measured.items()}
-    return nodes, splits
+    return nodes, splits, leading
 
 
 def _best_split(histogram: np.ndarray, total: np.ndarray, slots: np.recarray) -> tuple[int, float, np.ndarray]:
     """The first slot whose split lowers the variance most, that gain, and the count and sum that go right."""
+    gains, right = _gains(histogram, total, slots)
+    best = int(gains.argmax())
+    return best, float(gains[best]), right[:, best]
+
+
+def _leading_splits(histogram: np.ndarray, total: np.ndarray, slots: np.recarray) -> list[Split]:
+    """The best split of each of the few best inputs, best first."""
+    gains, _ = _gains(histogram, total, slots)
+    leading = []
+    while len(leading) <= _ROOT_GUESSES and gains[best := int(gains.argmax())] > 0:
+        leading.append(_split_at(slots, best))
+        gains[slots.feature == slots.feature[best]] = 0
+    return leading
+
+
+def _split_at(slots: np.recarray, place: int) -> Split:
+    axis, slot, above, *_ = slots[place].item()
+    return axis, slot, slot + above
+
+
+def _gains(histogram: np.ndarray, total: np.ndarray, slots: np.recarray) -> tuple[np.ndarray, np.ndarray]:
+    """By slot, how much its split lowers the variance, and the count and sum that go right."""
     running = histogram.cumsum(axis=1)
     right = running[:, np.arange(len(slots)) + slots.above] - running + histogram
     left = total[:, None] - right
     contrast = left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
-    gains = np.where(slots.slot > 0, (left[0] / total[0]) * (right[0] / total[0]) * contrast**2, 0)
-    best = int(gains.argmax())
-    return best, float(gains[best]), right[:, best]
+    return np.where(slots.slot > 0, (left[0] / total[0]) * (right[0] / total[0]) * contrast**2, 0), right
 
 
 def _save_as_mllib_model(spark: SparkSession, trees: Sequence[_Tree], feature_count: int, parameters: dict) -> str:

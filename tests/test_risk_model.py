@@ -6,6 +6,7 @@ from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -367,3 +368,24 @@ def test_training_stores_only_the_columns_that_boosting_reads(trained, monkeypat
     with pytest.raises(InterruptedError) as stopped:
         training.train_risk_model(trained[0], SMALL)
     assert stopped.value.args[0] == {*boosting.ROW_KEY, LABEL, "point", "neighbour_point", "blend"}
+
+
+def test_guessing_the_root_saves_passes_and_changes_no_tree(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        *("string(id) AS order_id", "1L AS order_item_id", "0 AS copy_no"),
+        f"int(id % 2 + id div 2 % 2 + id div 4 % 2 > id % 5 - 1) AS {LABEL}",
+        "cast(array(id % 2, id div 2 % 2, id div 4 % 2) AS array<double>) AS point",
+        *("cast(NULL AS array<double>) AS neighbour_point", "double(NULL) AS blend"),
+    )
+    passes, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda parts: passes.append(parts) or collect(parts))
+
+    def fit():
+        passes.clear()
+        fitted = RiskModel.fit(rows, FeatureLayout(["a", "b", "c"], {}), BoostingSettings(trees=10, max_depth=2))
+        return fitted.nodes, len(passes)
+
+    nodes, with_guesses = fit()
+    assert with_guesses <= 17
+    monkeypatch.setattr(boosting, "_ROOT_GUESSES", 0)
+    assert fit() == (nodes, 20)
