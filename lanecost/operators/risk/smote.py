@@ -46,14 +46,13 @@ def smote_balance(
         lambda: _draw_copies(minority, fewer, more - fewer, seed),
         lambda: approximate_neighbours(minority, layout, neighbours),
     )
-    copies = derive(
-        drawn,
-        neighbour_rank=f"int({Draws('neighbour', seed).below(min(neighbours, fewer - 1), 'base', 'copy_no')}) + 1",
-        blend=Draws("blend", seed).uniform("base", "copy_no"),
-    )
     targets = minority.select(*ITEM_KEY, "point").toDF(*NEIGHBOUR_KEY, "neighbour_point")
-    paired = copies.join(nearest, [*ITEM_KEY, "neighbour_rank"])
-    return balanced.union(paired.join(targets, NEIGHBOUR_KEY).select(*balanced.columns))
+    # Copies are made only once their row has met its neighbours, so that no join has to move them.
+    copies = _expand(drawn.join(nearest.join(targets, NEIGHBOUR_KEY), ITEM_KEY), fewer, more - fewer)
+    drawn_rank = f"int({Draws('neighbour', seed).below(min(neighbours, fewer - 1), 'base', 'copy_no')}) + 1"
+    paired = copies.where(f"neighbour_rank = {drawn_rank}")
+    blended = derive(paired, blend=Draws("blend", seed).uniform("base", "copy_no"))
+    return balanced.union(blended.select(*balanced.columns))
 
 
 def store_for_training(balanced: DataFrame) -> DataFrame:
@@ -62,16 +61,20 @@ def store_for_training(balanced: DataFrame) -> DataFrame:
 
 
 def _draw_copies(rows: DataFrame, row_count: int, draws: int, seed: int) -> DataFrame:
-    """Draw rows with replacement, numbering each row's copies from 1."""
+    """Draw rows with replacement, and give each drawn row its position ``base`` and its number of ``copies``."""
     picks = rows.sparkSession.range(draws).selectExpr(f"{Draws('base', seed).below(row_count, 'id')} + 1 AS base")
     tallies = picks.groupBy("base").agg(*named(copies="int(count(*))"))
+    return with_position(rows, "base", *ITEM_KEY).join(tallies, "base")
+
+
+def _expand(drawn: DataFrame, row_count: int, draws: int) -> DataFrame:
+    """Repeat each row once for each of its ``copies``, numbering them from 1."""
     # With a tiny minority one row is drawn very often, so its copies are made in separate runs.
-    runs = with_position(rows, "base", *ITEM_KEY).join(tallies, "base")
-    runs = runs.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_RUN})) AS run_start")
+    runs = drawn.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_RUN})) AS run_start")
     if draws > row_count * _COPIES_PER_RUN:
         runs = spread(runs, "base", "run_start", work=draws)
     run = f"sequence(run_start, least(run_start + {_COPIES_PER_RUN - 1}, copies))"
-    return runs.selectExpr(*rows.columns, "base", f"explode({run}) AS copy_no")
+    return runs.selectExpr(*drawn.columns, f"explode({run}) AS copy_no")
 
 
 def _blended(start: Sql, end: Sql) -> Sql:

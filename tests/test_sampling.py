@@ -184,3 +184,13 @@ def test_synthetic_rows_are_made_without_scanning_the_majority_again(frame):
     train = materialize(frame, "train")
     synthetic = smote.smote_balance(train, FeatureLayout.fit(train)).where("copy_no > 0")
     assert synthetic.inputFiles() and set(synthetic.inputFiles()).isdisjoint(train.inputFiles())
+
+
+def test_synthetic_rows_are_made_after_the_last_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr(
+        "string(id) AS order_id", "1L AS order_item_id", "double(id) AS price", f"int(id < 100) AS {LABEL}"
+    )
+    balanced = smote.smote_balance(rows, FeatureLayout(["price"], {}))
+    assert sum(plan_metrics(balanced, "shuffleRecordsWritten")) < 5_000
+    assert class_counts(balanced) == (19_900, 19_900)
