@@ -3,10 +3,14 @@
 A row sets one level of a categorical feature, or two if it is a blend, so a block needs one or two
 columns per axis of a point however many indicators there are. A column holds *slots*: the number,
 from 1, of the axis's last split candidate that the row's input exceeds, or 0 if there is none.
+
+No tree can tell rows with the same slots apart, so a block keeps them once, with their number of copies.
+It stores a slot as its rank among those that occur on the axis, which mostly fits in one byte.
 """
 
 import gc
 import pickle
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
@@ -19,10 +23,14 @@ RESIDUAL_UNIT = 2.0**-24
 _ROWS_PER_BLOCK = 60_000
 # A block has under twice that many rows. So these low bits of a 64-bit sum can count them, beside their residuals.
 _COUNT_BITS = 18
+_ROWS_PER_SORT = 16 * _ROWS_PER_BLOCK
 _MAX_SEARCHED_OBJECTS = 20_000
+# Two columns are summed in one step, into a table of their pairs, if there are this many rows for each of its cells.
+_ROWS_PER_PAIR = 2
 
-# Each axis's columns of slots, the label that all rows share as -1 or 1, and the scores of the trees so far.
-Block = tuple[list[np.ndarray], int, np.ndarray]
+# Each axis's columns of ranks and its slots by rank, the label that all rows share as -1 or 1,
+# and each row's copies and score from the trees so far.
+Block = tuple[list[np.ndarray], list[np.ndarray], int, np.ndarray, np.ndarray]
 # An axis, and the first and last slot that go right.
 Split = tuple[int, int, int]
 # By node. Node n, from 1, has the children 2n and 2n + 1.
@@ -59,34 +67,44 @@ def bin_batches(
             for inputs, thresholds in zip(inputs_by_axis(piece.filter(labels == label), numeric_axes), candidates):
                 slots = np.searchsorted(thresholds, inputs)
                 slots[np.append(0, thresholds.real)[slots] != inputs.real] = 0
-                columns.append(slots[: 1 + slots[1:].any()].astype(np.min_scalar_type(len(thresholds))))
+                columns.append(_needed_columns(slots).astype(np.min_scalar_type(len(thresholds))))
             yield pa.record_batch({"packed": [pickle.dumps((columns, 2 * int(label) - 1))]})
 
 
 def into_blocks(packed: Iterable[tuple[bytes]]) -> Iterator[Block]:
-    """Join packed batches that have the same label and columns."""
+    """Join packed batches that have the same label and columns, and cut them into blocks of similar rows.
+
+    Rows that blend the same axes need no second column for the others, and many splits send them all one way.
+    """
 
     def size(batches: list) -> int:
         return sum(columns[0].shape[1] for columns, _ in batches)
 
-    def joined(batches: list) -> Block:
-        columns, signs = zip(*batches)
-        return [np.hstack(axis) for axis in zip(*columns)], signs[0], np.zeros(size(batches))
+    def regrouped(batches: list) -> Iterator[Block]:
+        parts, signs = zip(*batches)
+        columns = [np.hstack(axis) for axis in zip(*parts)]
+        blended = sorted((axis[1] > 0 for axis in columns if len(axis) > 1), key=np.count_nonzero, reverse=True)
+        order = np.lexsort([columns[0][0], *blended])
+        for rows in np.array_split(order, max(1, len(order) // _ROWS_PER_BLOCK)):
+            distinct, copies = _merge_copies([_needed_columns(_take(axis, rows)) for axis in columns])
+            ranks, slots = map(list, zip(*map(_ranked, distinct)))
+            yield ranks, slots, signs[0], copies, np.zeros(len(copies))
 
     waiting = defaultdict(list)
     for (value,) in packed:
         columns, sign = pickle.loads(value)
         kind = sign, *map(len, columns)
         waiting[kind].append((columns, sign))
-        if size(waiting[kind]) >= _ROWS_PER_BLOCK:
-            yield joined(waiting.pop(kind))
-    yield from map(joined, waiting.values())
+        if size(waiting[kind]) >= _ROWS_PER_SORT:
+            yield from regrouped(waiting.pop(kind))
+    for batches in waiting.values():
+        yield from regrouped(batches)
 
 
 def add_trees(block: Block, trees: Iterable[Tree]) -> Block:
     """Add to the scores what these trees give."""
     _freeze_modules()
-    return *block[:2], _scores(block, trees)
+    return *block[:-1], _scores(block, trees)
 
 
 def histograms(
@@ -99,35 +117,74 @@ def histograms(
     """
     _freeze_modules()
     *starts, width = accumulate(widths, initial=0)
-    sums, totals = np.zeros((2, len(nodes) * width), np.int64), np.zeros(2, np.int64)
+    sums, totals = np.zeros((2, len(nodes), width), np.int64), np.zeros(2, np.int64)
     places = np.full(2 * max(splits, default=0) + 2, len(nodes), np.min_scalar_type(len(nodes)))
     places[nodes] = range(len(nodes))
-    for columns, sign, scores in blocks:
-        if splits:
-            reached = _marks_reached(columns, splits, places)
-            if not (is_wanted := reached < len(nodes)).all():
-                rows = np.flatnonzero(is_wanted)
-                *columns, scores, reached = (values.take(rows, axis=-1) for values in (*columns, scores, reached))
-            offsets = reached.astype(np.min_scalar_type(len(nodes) * width)) * width
-        entries = _entries(sign, _scores((columns, sign, scores), pending))
-        block_sums, cells = np.zeros_like(sums[0]), np.empty(len(entries), np.intp)
-        for axis, start in zip(columns, starts):
-            for slots in axis:
-                cells[:] = slots + offsets if len(nodes) > 1 else slots
-                np.add.at(block_sums[start:], cells, entries)
+    for columns, slots, sign, copies, scores in blocks:
+        reached = np.broadcast_to(_marks_reached(columns, slots, splits, places), len(scores))
+        if not (is_wanted := reached < len(nodes)).all():
+            rows = np.flatnonzero(is_wanted)
+            *columns, copies, scores, reached = (_take(values, rows) for values in (*columns, copies, scores, reached))
+        entries = _entries(sign, _scores((columns, slots, sign, copies, scores), pending))
+        entries *= copies
+        # A slot that this block lacks takes the empty cell after its last rank.
+        present = np.concatenate([start + axis.astype(np.intp) for start, axis in zip(starts, slots)])
+        ranks = np.full(width, len(present))
+        ranks[present] = np.arange(len(present))
+        block_sums = _take(_sums_by_rank(columns, list(map(len, slots)), reached, len(nodes), entries), ranks)
         sums[0] += block_sums & (2**_COUNT_BITS - 1)
         sums[1] += block_sums >> _COUNT_BITS
-        totals += len(entries), entries.sum() >> _COUNT_BITS
-    sums = sums.reshape(2, len(nodes), width).transpose(0, 2, 1)
+        totals += divmod(entries.sum(), 2**_COUNT_BITS)[::-1]
+    sums = sums.transpose(0, 2, 1)
     sums[:, 0] = totals[:, None]
     yield sums
 
 
+def _needed_columns(slots: np.ndarray) -> np.ndarray:
+    return slots[: 1 + slots[1:].any()]
+
+
+def _merge_copies(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows, and how often each occurs."""
+    rows = pa.table({f"{axis}_{n}": column for axis, own in enumerate(columns) for n, column in enumerate(own)})
+    merged = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+    distinct = [np.vstack([merged[f"{axis}_{n}"] for n in range(len(own))]) for axis, own in enumerate(columns)]
+    return distinct, _narrowed(merged["count_all"].to_numpy())
+
+
+def _ranked(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot's rank among those that occur, and these in order."""
+    occurs = np.bincount(slots.ravel()) > 0
+    return _take(_narrowed(occurs.cumsum() - occurs), slots), _narrowed(np.flatnonzero(occurs))
+
+
+def _sums_by_rank(
+    columns: list[np.ndarray], sizes: list[int], reached: np.ndarray, node_count: int, entries: np.ndarray
+) -> np.ndarray:
+    """Sum the entries by node and by rank on each axis in turn. Each node's last cell stays empty."""
+    *starts, width = accumulate(sizes, initial=0)
+    sums = np.zeros((node_count, width + 1), np.int64)
+    offsets = reached.astype(np.min_scalar_type(sums.size)) * (width + 1)
+    waiting = [(column, sizes[axis], starts[axis]) for axis in np.argsort(sizes) for column in columns[axis]]
+    while waiting:
+        column, size, start = waiting.pop()
+        if not waiting or node_count * size * waiting[0][1] * _ROWS_PER_PAIR > len(entries):
+            np.add.at(sums.ravel()[start:], (column + offsets).astype(np.intp), entries)
+            continue
+        other, other_size, other_start = waiting.pop(0)
+        pairs = np.zeros((node_count, other_size, size), np.int64)
+        cells = (reached.astype(np.min_scalar_type(pairs.size)) * other_size + other) * size + column
+        np.add.at(pairs.ravel(), cells.astype(np.intp), entries)
+        sums[:, start : start + size] += np.einsum("noc->nc", pairs)
+        sums[:, other_start : other_start + other_size] += np.einsum("noc->no", pairs)
+    return sums
+
+
 def _scores(block: Block, trees: Iterable[Tree]) -> np.ndarray:
-    columns, _, scores = block
+    columns, slots, *_, scores = block
     for splits, outputs in trees:
         numbers = np.arange(len(outputs), dtype=np.min_scalar_type(len(outputs)))
-        scores = scores + outputs.take(_marks_reached(columns, splits, numbers))
+        scores = scores + _take(outputs, _marks_reached(columns, slots, splits, numbers))
     return scores
 
 
@@ -144,17 +201,36 @@ def _entries(sign: int, scores: np.ndarray) -> np.ndarray:
     return entries
 
 
-def _marks_reached(columns: list[np.ndarray], splits: Splits, marks: np.ndarray) -> np.ndarray:
-    """The mark of each row's leaf. From the bottom up, a split chooses between what its two sides would give."""
-    reached = {}
-    for node, (axis, first, last) in sorted(splits.items(), reverse=True):
-        # Slots are unsigned, so those below the first wrap around to beyond the last.
-        inside = columns[axis] == first if first == last else columns[axis] - first <= last - first
-        goes_right = inside[0] | inside[1] if len(inside) > 1 else inside[0]
-        left, right = reached.pop(2 * node, marks[2 * node]), reached.pop(2 * node + 1, marks[2 * node + 1])
-        reached[node] = goes_right.view(np.uint8) * (left ^ right)
-        reached[node] ^= left
-    return reached.get(1, marks[1])
+def _marks_reached(
+    columns: list[np.ndarray], slots: list[np.ndarray], splits: Splits, marks: np.ndarray, node: int = 1
+) -> np.ndarray:
+    """The mark of each row's leaf, or one for all. A split chooses between what its two sides would give."""
+    if node not in splits:
+        return marks[node]
+    axis, first, last = splits[node]
+    low, high = bisect_left(slots[axis].data, first), bisect_left(slots[axis].data, last + 1)
+    if high - low in (0, len(slots[axis])):
+        return _marks_reached(columns, slots, splits, marks, 2 * node + (high > low))
+    left = _marks_reached(columns, slots, splits, marks, 2 * node)
+    right = _marks_reached(columns, slots, splits, marks, 2 * node + 1)
+    if high == len(slots[axis]):
+        inside = columns[axis] >= low
+    else:
+        # Ranks are unsigned, so those below the lowest wrap around to beyond the highest.
+        inside = columns[axis] == low if high - low == 1 else columns[axis] - low < high - low
+    goes_right = inside[0] | inside[1] if len(inside) > 1 else inside[0]
+    reached = goes_right.view(np.uint8) * (left ^ right)
+    reached ^= left
+    return reached
+
+
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Pick along the last dimension. The places are in range, and checking that would take longer than the picking."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _freeze_modules() -> None:

@@ -1,6 +1,7 @@
 """The in-task steps of boosting, against sums taken slot by slot."""
 
 import gc
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -54,3 +55,39 @@ def test_the_rows_of_all_nodes_of_a_level_are_picked_in_one_search(monkeypatch):
     (sums,) = binned_rows.histograms(blocks, [], {1: (0, 2, 3), 2: (0, 1, 3), 3: (0, 3, 3)}, [7, 5], [4])
     assert sums[0].tolist() == [[6, 6], [0, 2], [0, 0], [4, 0]]
     assert len(searches) == 1
+
+
+def test_rows_with_the_same_slots_are_kept_once_and_count_in_full():
+    blocks = blocks_of(np.arange(1000) % 4 + np.linspace(0, 0.4, 1000), np.ones(1000, int))
+    assert [len(scores) for *_, scores in blocks] == [4]
+    (sums,) = binned_rows.histograms(blocks, [], {}, [1], [4])
+    assert sums[0, :, 0].tolist() == [1000, 250, 250, 250]
+    assert np.array_equal(sums[1], sums[0] * 2 / binned_rows.RESIDUAL_UNIT)
+
+
+def test_copies_count_towards_the_bound_of_a_block():
+    sizes = [int(copies.sum()) for *_, copies, _ in blocks_of(np.ones(1_200_000), np.zeros(1_200_000, int))]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 120_000
+
+
+def test_blended_rows_are_regrouped_into_narrow_blocks_with_the_same_sums():
+    random, widths, count = np.random.default_rng(8), [32, 9, 12, 1000], 130_000
+    numbers = [random.integers(0, width, (1, count), np.uint8) for width in widths[:3]]
+    levels = random.integers([[0], [500]], [[500], [1000]], (2, count), np.uint16)
+    levels[0, ::2], levels[1, ::2] = random.integers(0, 20, count // 2) * 50, 0
+    columns = [*numbers, levels]
+    blocks = list(binned_rows.into_blocks([(pickle.dumps((columns, -1)),)]))
+    assert [(len(ranks[3]), ranks[3].itemsize) for ranks, *_ in blocks] == [(1, 1), (2, 2)]
+
+    splits = {1: (3, 401, 800), 2: (0, 7, 31), 3: (3, 410, 440), 5: (3, 50, 50), 6: (1, 0, 8)}
+    nodes, outputs, reached = [4, 7, 11, 13], np.arange(14) / 8, np.ones(count, int)
+    for node, (axis, first, last) in splits.items():
+        goes_right = ((first <= columns[axis]) & (columns[axis] <= last)).any(axis=0)
+        reached = np.where(reached == node, 2 * node + goes_right, reached)
+    residuals = np.rint(-4 / binned_rows.RESIDUAL_UNIT / (1 + np.exp(-2 * outputs[reached])))
+    (sums,) = binned_rows.histograms(blocks, [(splits, outputs)], splits, nodes, widths)
+    is_candidate = np.concatenate([np.arange(size) > 0 for size in widths])
+    for place, node in enumerate(nodes):
+        for found, amounts in zip(sums[:, :, place], (reached == node, residuals * (reached == node))):
+            by_axis = [sum(np.bincount(slots, amounts, size) for slots in axis) for axis, size in zip(columns, widths)]
+            assert np.array_equal(found[is_candidate], np.concatenate(by_axis)[is_candidate])
