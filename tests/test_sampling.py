@@ -194,3 +194,11 @@ def test_synthetic_rows_are_made_after_the_last_shuffle(spark, configure):
     balanced = smote.smote_balance(rows, FeatureLayout(["price"], {}))
     assert sum(plan_metrics(balanced, "shuffleRecordsWritten")) < 5_000
     assert class_counts(balanced) == (19_900, 19_900)
+
+
+def test_training_rows_are_stored_without_arrays_and_read_back_unchanged(spark, frame):
+    layout = FeatureLayout.fit(frame)
+    balanced = smote.smote_balance(frame, layout)
+    stored = smote.store_for_training(balanced, layout)
+    assert not any(kind.startswith("array") for _, kind in spark.read.parquet(*stored.inputFiles()).dtypes)
+    assert_same_rows(stored.collect(), balanced.select(*stored.columns).collect(), tolerance=0)
